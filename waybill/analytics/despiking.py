@@ -1,0 +1,114 @@
+"""Removing GPS spikes by judging each fix against the last one kept.
+
+The rule is sequential, yet no task sees more than a day of one courier. A kept fix older than
+``MAX_STEP_S`` rejects nothing, so a day's outcome depends only on which fix, if any, of the
+minutes before midnight was the last kept. Each day first reports its outcome for every such
+case. Chaining these few reports gives each day its true case, and the days are then filtered
+independently.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waybill.analytics.tracks import MAX_SPEED_MPS, MAX_STEP_S
+from waybill.functions.geo import array_distance_m
+from waybill.operators.groups import map_sorted_groups
+from waybill.operators.timelines import BLOCK, BLOCK_S, with_overlapping_blocks
+
+DAY = ["courier_id", BLOCK]
+
+# Stands for the case in which no fix kept before the day is recent enough to matter.
+FRESH_START = np.iinfo(np.int64).min
+
+
+def despike_tracks(fixes: DataFrame) -> DataFrame:
+    """The fixes that can be reached from the last kept one, each with its ``dropped_before``."""
+    timed = fixes.select("courier_id", F.unix_seconds("event_time").alias("t"), "lat", "lon")
+    days = with_overlapping_blocks(timed, F.col("t"), MAX_STEP_S).repartition(*DAY)
+    day_columns = f"courier_id string, {BLOCK} long"
+    outcomes = map_sorted_groups(
+        days, DAY, ["t"], _outcomes, f"{day_columns}, entry long, exit long, dropped long"
+    )
+    entries = map_sorted_groups(
+        outcomes, ["courier_id"], [BLOCK, "entry"], _chain, f"{day_columns}, entry long, dropped long"
+    )
+    kept = map_sorted_groups(
+        days.join(entries, DAY),
+        DAY,
+        ["t"],
+        _keep,
+        "courier_id string, t long, lat double, lon double, dropped_before long",
+    )
+    event_time = F.timestamp_seconds("t").alias("event_time")
+    return kept.select("courier_id", event_time, "lat", "lon", "dropped_before")
+
+
+def _successors(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each fix, the next one kept if it is, or itself if none is; and its day's last fix."""
+    t, lat, lon = (days[name].to_numpy() for name in ("t", "lat", "lon"))
+    ends = np.append(starts[1:], len(days))
+    last = np.repeat(ends - 1, ends - starts)
+    successor = np.arange(len(days))
+    undecided, ahead = np.flatnonzero(successor < last), 1
+    while len(undecided):
+        later = undecided + ahead
+        seconds = t[later] - t[undecided]
+        metres = array_distance_m(lat[undecided], lon[undecided], lat[later], lon[later])
+        is_kept = (seconds > MAX_STEP_S) | (metres <= MAX_SPEED_MPS * seconds)
+        successor[undecided[is_kept]] = later[is_kept]
+        undecided, ahead = undecided[~is_kept & (later < last[undecided])], ahead + 1
+    return successor, last
+
+
+def _first_own(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which fixes are borrowed from the day before, and which is a day's first of its own."""
+    is_borrowed = (days["t"] < days[BLOCK] * BLOCK_S).to_numpy()
+    follows_none_of_own = np.roll(is_borrowed, 1)
+    follows_none_of_own[starts] = True
+    return is_borrowed, follows_none_of_own & ~is_borrowed
+
+
+def _outcomes(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """For each way to enter a day, its last kept fix and the number dropped after that."""
+    final, last = _successors(days, starts)
+    while (final[final] != final).any():
+        final = final[final]
+    is_borrowed, is_first = _first_own(days, starts)
+    t = days["t"].to_numpy()
+    outcomes = days[DAY].assign(
+        entry=np.where(is_borrowed, t, FRESH_START), exit=t[final], dropped=last - final
+    )
+    return outcomes[is_borrowed | is_first]
+
+
+def _chain(outcomes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Follow each courier from day to day: the true entry, and the fixes dropped just before."""
+    days = {}
+    for courier, block, entry, *outcome in outcomes.itertuples(index=False, name=None):
+        days.setdefault((courier, block), {})[entry] = outcome
+    state, entries = {}, []
+    for (courier, block), cases in days.items():
+        last_kept, dropped = state.get(courier, (FRESH_START, 0))
+        entry = last_kept if last_kept in cases else FRESH_START
+        if entry in cases:
+            entries.append((courier, block, entry, dropped))
+            state[courier] = cases[entry]
+    return pd.DataFrame(entries, columns=[*DAY, "entry", "dropped"])
+
+
+def _keep(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Each day's own fixes that lie on the chain of successors from its true entry."""
+    successor, _ = _successors(days, starts)
+    is_borrowed, is_first = _first_own(days, starts)
+    is_entry = np.where(days["entry"] == FRESH_START, is_first, days["entry"] == days["t"])
+    # Doubling the stride marks a chain in a logarithmic number of passes.
+    is_kept, stride = is_entry.copy(), successor
+    while not is_kept[successor[is_kept]].all():
+        is_kept[stride[is_kept]] = True
+        stride = stride[stride]
+    kept = np.flatnonzero(is_kept)
+    dropped = np.where(is_entry[kept], days["dropped"].to_numpy()[kept], np.diff(kept, prepend=0) - 1)
+    result = days.iloc[kept][["courier_id", "t", "lat", "lon"]].assign(dropped_before=dropped)
+    return result[~is_borrowed[kept]]

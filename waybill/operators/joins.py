@@ -1,0 +1,134 @@
+"""Joins that Spark lacks, or that it would leave unbalanced."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from waybill.functions import geo
+from waybill.operators.rows import stack
+from waybill.operators.timelines import BLOCK, time_block
+
+# Bounds the broadcast list of hot keys. Any other key has under 1/10,000 of the rows, and is
+# joined in the ordinary way.
+MAX_HOT_KEYS = 10_000
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, rows_per_salt: int
+) -> DataFrame:
+    """An inner or left many-to-many join that spreads hot keys of ``left`` over many tasks.
+
+    Adaptive execution splits a partition by the size of its input, so it misses a key whose
+    cost lies in its output. Here the left rows of such a key are dealt into salts of about
+    ``rows_per_salt`` rows, and its right rows are copied to every salt.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is inner or left, not {how}")
+    most_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = (
+        left.groupBy(F.col(key).alias("_hot_key"))
+        .count()
+        .where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+        .withColumn("_salts", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)))
+        .drop("count")
+    )
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+        return rows.join(F.broadcast(hot_keys), is_hot, "left").select(
+            *rows.columns, salt.alias("_salt")
+        )
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition number parts equal rows, and unlike a random number is the same on a retry.
+    dealt = with_salt(left, F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), salts))
+    copied = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def asof_join(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, block_s: int = 900
+) -> DataFrame:
+    """Give each left row the columns of its key's latest right row at or before its time.
+
+    ``right`` must hold at most one row per key and second. Its rows become periods of validity
+    within short time blocks, so the left rows are shuffled once, by key and block, and each is
+    compared with at most ``block_s`` periods. Rows with no match get nulls.
+    """
+    values = [name for name in right.columns if name != key]
+    match = F.struct(right_time, *(name for name in values if name != right_time))
+    valid_from = F.col("_match")[right_time]
+
+    def block_of(time: str) -> Column:
+        return time_block(F.unix_seconds(time), block_s)
+
+    changes = right.select(key, block_of(right_time).alias(BLOCK), match.alias("_match")).dropna()
+    asked = left.select(key, block_of(left_time).alias(BLOCK), F.lit(True).alias("_asked"))
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = (
+        stack([changes, asked.distinct()])
+        .groupBy(key, BLOCK)
+        .agg(F.max("_match").alias("_match"), F.bool_or("_asked").alias("_asked"))
+        .withColumn("_match", F.max("_match").over(earlier))
+        .where(F.col("_asked") & F.col("_match").isNotNull())
+        .drop("_asked")
+    )
+    in_block = Window.partitionBy(key, BLOCK).orderBy(valid_from)
+    periods = (
+        stack([changes, carried_in])
+        .withColumn("_until", F.lead(valid_from).over(in_block))
+        .withColumnRenamed(key, "_key")
+    )
+    time, until = F.col(left_time), F.col("_until")
+    holds = [
+        F.col(key) == F.col("_key"),
+        block_of(left_time) == F.col(BLOCK),
+        time >= valid_from,
+        until.isNull() | (time < until),
+    ]
+    matched = (F.col("_match")[name].alias(name) for name in values)
+    return left.join(periods, holds, "left").select(*left.columns, *matched)
+
+
+def proximity_join(
+    probes: DataFrame, points: DataFrame, radius_m: float, before_s: int, after_s: int
+) -> DataFrame:
+    """Pair each probe with the points near it in space and time, once each.
+
+    Both tables need ``lat``, ``lon`` and ``event_time``. A point matches if it lies within
+    ``radius_m``, and from ``before_s`` before the probe to ``after_s`` after it. The result has
+    the structs ``probe`` and ``point``, and ``distance_m``.
+
+    Points lie in one box of a grid over earth-centred axes and time, and a probe visits only the
+    few boxes that it can reach, so the poles and longitude 180 need no special care.
+    """
+    box_m, box_s = 4.0 * radius_m, 2 * max(before_s + after_s, 1)
+    # A chord is never longer than its arc; the millimetre absorbs floating-point error.
+    reach_m = radius_m + 0.001
+    axes = dict(zip(("_x", "_y", "_z"), geo.earth_centred(F.col("lat"), F.col("lon"))))
+    grid = {name: (box_m, reach_m, reach_m) for name in axes} | {"_t": (box_s, before_s, after_s)}
+
+    def located(rows: DataFrame, name: str) -> DataFrame:
+        position = (axis.alias(axis_name) for axis_name, axis in axes.items())
+        seconds = F.unix_seconds("event_time").alias("_t")
+        return rows.select(F.struct(*rows.columns).alias(name), *position, seconds)
+
+    own_box = F.xxhash64(*(F.floor(F.col(name) / size) for name, (size, _, _) in grid.items()))
+    boxed = located(points, "point").select(own_box.alias("_box"), "point")
+    visits = located(probes, "probe")
+    for name, (size, back, ahead) in grid.items():
+        first, last = F.floor((F.col(name) - back) / size), F.floor((F.col(name) + ahead) / size)
+        visits = visits.withColumn(name, F.explode(F.sequence(first, last)))
+    visits = visits.select(F.xxhash64(*grid).alias("_box"), "probe")
+
+    probe, point = F.col("probe"), F.col("point")
+    delay = F.unix_seconds(point["event_time"]) - F.unix_seconds(probe["event_time"])
+    return (
+        salted_join(boxed, visits, "_box", "inner", rows_per_salt=1_000)
+        .where(delay.between(-before_s, after_s))
+        .select(probe, point, geo.metres_apart(probe, point).alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
+    )
