@@ -1,11 +1,16 @@
 """Running SQL definitions, and comparing tables whatever their row order."""
 
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
+
+from waybill.definitions import sql_definition
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -39,3 +44,16 @@ def _canonical(table: pa.Table) -> pa.Table:
     table = table.cast(pa.schema(zip(table.column_names, types)))
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def assert_as_defined(rows: DataFrame, name: str, data_dir: str | Path) -> None:
+    assert_same_rows(rows.toArrow(), run_sql(sql_definition(name), data_dir))
+
+
+def defined_rows(name: str, data_dir: str | Path) -> list[Row]:
+    return [Row(**row) for row in run_sql(sql_definition(name), data_dir).to_pylist()]
+
+
+def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
+    """The rows as a multiset of tuples."""
+    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

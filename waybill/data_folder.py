@@ -5,10 +5,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.analytics.views import Views
-from waybill.files import literal_path
+from waybill.files import Folder, literal_path
 from waybill.lake import Lake
 from waybill.session import configure, scratch_folder
-from waybill.sources.landing import LandedTable
+from waybill.sources.landing import LandedTable, Landing
 from waybill.sources.topics import read_archived_topic
 from waybill.streaming.runs import StreamRun
 
@@ -17,7 +17,9 @@ class DataFolder:
     """A folder of Parquet tables, ``<name>.parquet``, that stand for the sources.
 
     It holds ``orders_source``, ``inventory_docs``, ``<topic>_messages``, ``<dataset>_landed`` and
-    ``csv_files``. It is only read; what a job stores goes to a new ``lake`` in the shared folder.
+    ``csv_files``. Where a landed table is missing, the CSV files in ``landing/<dataset>`` serve
+    instead, so the reports also run on the root of a lake. The folder is only read; what a job
+    stores goes to a new ``lake`` in the shared folder.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,8 +32,10 @@ class DataFolder:
             self._tables[name] = self.spark.read.parquet(literal_path(self._locate(name)))
         return self._tables[name]
 
-    def landing(self, dataset: str) -> LandedTable:
-        return LandedTable(self.table(f"{dataset}_landed"))
+    def landing(self, dataset: str) -> Landing:
+        if Folder(self.spark, self._locate(f"{dataset}_landed")).exists():
+            return LandedTable(self.table(f"{dataset}_landed"))
+        return Lake(self.spark, self.path).landing(dataset)
 
     def topic(self, name: str) -> DataFrame:
         return read_archived_topic(self.spark, self._locate(f"{name}_messages"))

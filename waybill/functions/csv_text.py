@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Possessive repeats never backtrack, so the cost is linear however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
+_QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -21,10 +22,10 @@ def fields(record: Column | str) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of a field without its quoting; null if it is empty."""
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
+    inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
     return (
         F.when(field.isin("", '""', '"'), F.lit(None))
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
         .otherwise(field)
     )
 

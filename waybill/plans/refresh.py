@@ -1,6 +1,7 @@
 """The whole system in one run: extract, land and curate."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,14 @@ from waybill.lake import Lake
 from waybill.plans.curate import curate_all
 from waybill.plans.extract import snapshot_inventory, snapshot_orders
 from waybill.session import run_together
-from waybill.streaming.landing import land_messages
+from waybill.streaming.landing import land_messages, quarantine_table
 from waybill.streaming.runs import StreamRun
 
 REPORT = "dataset string, rows_source long, rows_landed long, rows_written long"
 
 
 class Refreshed(NamedTuple):
-    """Rows read from a source in this run, rows landed so far, and rows of the curated table."""
+    """The rows of a source, those of them that have landed, and those of its curated table."""
 
     dataset: str
     rows_source: int
@@ -37,27 +38,22 @@ def refresh_from_sources(
     The topics resume from their checkpoints, so a rerun lands no message twice.
     """
 
-    def extract_orders() -> int:
-        return snapshot_orders(orders, lake.folder("landing", "orders"), run_time).row_count
-
-    def extract_inventory() -> int:
-        snapshot_inventory(documents, lake.folder("landing", "inventory"), run_time)
-        return documents.count()
-
     def drain(topic: str, messages: DataFrame) -> int:
-        run = StreamRun.drain(lake.folder("checkpoints", topic))
-        folders = lake.folder("landing", topic), lake.folder("quarantine", topic)
-        landed = land_messages(messages, topic, *folders, run)
-        return landed.accepted + landed.rejected
+        run = StreamRun.drain(lake.folder("checkpoints", f"land-{topic}"))
+        land_messages(messages, topic, lake, run)
+        return quarantine_table(lake.spark, lake.folder("quarantine", topic)).row_count()
 
-    rows_read = run_together(
+    _, inventory, document_count, bad_status, bad_gps = run_together(
         lake.spark,
-        extract_orders,
-        extract_inventory,
-        lambda: drain("status", status_topic),
-        lambda: drain("gps", gps_topic),
+        partial(snapshot_orders, orders, lake.folder("landing", "orders"), run_time),
+        partial(snapshot_inventory, documents, lake.folder("landing", "inventory"), run_time),
+        documents.count,
+        partial(drain, "status", status_topic),
+        partial(drain, "gps", gps_topic),
     )
+    not_landed = (0, document_count - inventory.row_count, bad_status, bad_gps)
+    stages = curate_all(lake.landing, lake.curated, all_event_files=True)
     return [
-        Refreshed(stage.dataset, read, stage.rows_loaded, stage.rows_written)
-        for read, stage in zip(rows_read, curate_all(lake.landing, lake.curated, True))
+        Refreshed(stage.dataset, stage.rows_loaded + left_out, stage.rows_loaded, stage.rows_written)
+        for stage, left_out in zip(stages, not_landed)
     ]

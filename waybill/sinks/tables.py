@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.files import CSV_READ, CSV_WRITE, Folder, literal_path
-from waybill.operators.rows import best_per_key
+from waybill.operators.rows import best_per_key, column_named
 
 _RECORD = "_commit.json"
 _WRITE_OPTIONS = {"csv": CSV_WRITE}
@@ -61,12 +61,17 @@ class Table:
         return sum(self._latest_record().get("sizes", []))
 
     def read(self) -> DataFrame:
+        return self.read_with_notes()[0]
+
+    def read_with_notes(self) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows and the notes as of one and the same commit."""
         commits = list(self._live_commits())
         if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self}")
-            return self.spark.createDataFrame([], self._schema)
-        schema = StructType.fromJson(self._record(commits[0])["schema"])
+            return self.spark.createDataFrame([], self._schema), {}
+        record = self._record(commits[0])
+        schema = StructType.fromJson(record["schema"])
         rows = (
             self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
             .options(basePath=self._folder.path, **_READ_OPTIONS.get(self._format, {}))
@@ -74,7 +79,7 @@ class Table:
         )
         if self._keys and len(commits) > 1:
             rows = best_per_key(rows, self._keys, [F.desc("commit")])
-        return rows.select(*schema.names) if self._partition_by else rows.drop("commit")
+        return rows.select(*map(column_named, schema.names)), record["notes"]
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make these rows the whole content, and return their number."""

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from waybill import schemas
 from waybill.files import CSV_READ, CSV_WRITE
 from waybill.functions import times
+from waybill.lake import Lake
 from waybill.operators.decoding import decode_messages
-from waybill.operators.rows import stack
+from waybill.operators.rows import known_columns, stack
 from waybill.sinks.snapshots import write_snapshot
 from waybill.sinks.tables import Table
 from waybill.streaming import runs
@@ -20,7 +21,7 @@ from waybill.streaming.runs import StreamRun
 
 log = logging.getLogger(__name__)
 
-INGEST_INTERVAL_S = 10
+APPEND_INTERVAL_S = 10
 REJECTED = "topic string, message_id long, publish_time timestamp, reason string, payload binary"
 
 
@@ -38,27 +39,25 @@ def timed_pings(messages: DataFrame) -> DataFrame:
     return pings.withColumn("event_time", times.lenient_time(F.col("ts")))
 
 
-def ingest_gps_stream(messages: DataFrame, folder: str, run: StreamRun) -> None:
-    """Append one CSV row for every GPS message, whatever it holds."""
-    writer = timed_pings(messages).writeStream.format("csv").options(path=folder, **CSV_WRITE)
-    run.execute(writer, INGEST_INTERVAL_S)
+def ingest_gps_stream(messages: DataFrame, folder: str, run: StreamRun) -> DataFrame:
+    """Append one CSV row for every GPS message, whatever it holds; return the folder's rows."""
+    return append_csv(timed_pings(messages), folder, run)
 
 
-def read_ingested_pings(spark: SparkSession, folder: str) -> DataFrame:
-    schema = StructType(list(schemas.PING)).add("event_time", "timestamp")
-    return spark.read.options(**CSV_READ).schema(schema).csv(folder)
+def append_csv(rows: DataFrame, folder: str, run: StreamRun) -> DataFrame:
+    """Append a stream to a CSV folder exactly once, and return the folder's rows when it ends."""
+    run.execute(rows.writeStream.format("csv").options(path=folder, **CSV_WRITE), APPEND_INTERVAL_S)
+    return rows.sparkSession.read.options(**CSV_READ).schema(rows.schema).csv(folder)
 
 
-def land_messages(
-    messages: DataFrame, topic: str, folder: str, quarantine_path: str, run: StreamRun
-) -> Landed:
+def land_messages(messages: DataFrame, topic: str, lake: Lake, run: StreamRun) -> Landed:
     """Land the ``status`` or ``gps`` topic as one stamped CSV file per interval.
 
     Only the declared columns are kept. Rejected messages go to the quarantine, and an interval
     with no accepted message leaves no file.
     """
-    schema, landed = schemas.DATASETS[topic], Landed()
-    quarantine = quarantine_table(messages.sparkSession, quarantine_path)
+    schema, folder, landed = schemas.DATASETS[topic], lake.folder("landing", topic), Landed()
+    quarantine = quarantine_table(lake.spark, lake.folder("quarantine", topic))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with runs.cached(batch):
@@ -68,7 +67,7 @@ def land_messages(
             if count > rejected:
                 # A replayed batch has its original time, so it finds its own file and keeps it.
                 stem = f"{topic}_{stamp}_{runs.stream_id(batch)[:8]}-{batch_id}"
-                write_snapshot(_accepted(batch).select(*schema.names), folder, stem)
+                write_snapshot(known_columns(_accepted(batch), schema.names), folder, stem)
             if rejected:
                 runs.add_once(quarantine, _rejected(batch, topic), batch_id)
         log.info("Batch %d of %s: %d messages, %d rejected", batch_id, topic, count, rejected)

@@ -1,107 +1,75 @@
-"""Alerts for orders that are picked up and not closed in time.
+"""Alerts for orders that are picked up and not closed in time."""
 
-Time is told by the latest event of any order, so an order that falls silent is still caught.
-While a late message could change an alert it is provisional, and is derived from a small watch
-list of the last few hours. After that it is appended to the alert table, once.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.rows import best_per_key
+from waybill.operators.rows import best_per_key, stack_labelled
 from waybill.schemas import CLOSING_STATUSES
-from waybill.sinks.tables import Table
-from waybill.streaming import events, runs
+from waybill.streaming import events
 from waybill.streaming.runs import StreamRun
+from waybill.streaming.settling import SettlingTable
 
 ALLOWED_S = 1800
-ALERT = "order_id long, courier_id string, picked_up_at timestamp, deadline timestamp"
-
-
-class OverdueAlerts:
-    """The alert table and its watch list, in one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.final = Table(spark, f"{path}/alerts", schema=ALERT)
-        self._watch_list = Table(spark, f"{path}/watch_list")
-
-    def watch(self, messages: DataFrame, run: StreamRun) -> None:
-        """Follow the status topic. The state remembers the first pickup of every order."""
-        facts = _order_facts(events.status_events(messages))
-        run.execute(facts.writeStream.outputMode("update").foreachBatch(self._advance))
-
-    def read(self) -> DataFrame:
-        """All alerts so far, final and provisional."""
-        clock_s = self._watch_list.notes().get("clock_s")
-        if clock_s is None:
-            return self.final.read()
-        settled_s = self.final.notes()["settled_s"]
-        return self.final.read().union(_overdue(self._watch_list.read(), settled_s, clock_s))
 
-    def _advance(self, changed: DataFrame, batch_id: int) -> None:
-        with runs.cached(changed):
-            latest_s = changed.agg(F.max("latest_s")).first()[0]
-            if latest_s is None or runs.is_stored(self._watch_list, changed, batch_id):
-                return
-            clock_s = max(latest_s, self._watch_list.notes().get("clock_s", latest_s))
-            settled_s = clock_s - events.WATERMARK_S
-            progress = {runs.stream_id(changed): batch_id}
-            facts = changed
-            if self._watch_list.exists():
-                versions = changed.withColumn("age", F.lit(0)).union(
-                    self._watch_list.read().withColumn("age", F.lit(1))
-                )
-                facts = best_per_key(versions, ["order_id", "slot"], ["age"]).drop("age")
 
-            if not runs.is_stored(self.final, changed, batch_id):
-                newly_final = _overdue(facts, self.final.notes().get("settled_s"), settled_s)
-                self.final.add(newly_final, settled_s=settled_s, **progress)
-            can_matter = F.coalesce("pickup_s", "last_closing_s") >= settled_s - ALLOWED_S
-            self._watch_list.replace(facts.where(can_matter), clock_s=clock_s, **progress)
+class OverdueAlerts(SettlingTable):
+    """One alert per order that is not delivered or cancelled within half an hour of its pickup.
 
-
-def _order_facts(status_events: DataFrame) -> DataFrame:
-    """Per order, one row for its first pickup, and one for each half hour with a closing.
-
-    The first and last closing of a half hour are enough to judge any deadline, so no row grows
-    with the number of messages.
+    Time is told by the latest event of any order, so an order that falls silent is still caught.
     """
-    seconds, status = F.unix_seconds("ts"), F.col("status")
-    closing_s = F.when(status.isin(*CLOSING_STATUSES), seconds)
-    pickup = F.struct(seconds.alias("pickup_s"), F.isnull("courier_id"), "courier_id")
-    return (
-        status_events.where(events.is_timely("ts") & F.col("order_id").isNotNull())
-        .groupBy("order_id", F.floor(closing_s / ALLOWED_S).alias("slot"))
-        .agg(
-            F.min(F.when(status == "picked_up", pickup)).alias("pickup"),
-            F.min(closing_s).alias("first_closing_s"),
-            F.max(closing_s).alias("last_closing_s"),
-            F.max(seconds).alias("latest_s"),
-        )
-        .select("*", "pickup.pickup_s", "pickup.courier_id")
-        .drop("pickup")
-    )
 
+    columns = "order_id long, courier_id string, picked_up_at timestamp, deadline timestamp"
 
-def _overdue(facts: DataFrame, from_s: int | None, before_s: int) -> DataFrame:
-    """Alerts for the pickups that have no closing in time and a deadline in the given period."""
-    pickup_s, deadline_s = F.col("pickup_s"), F.col("pickup_s") + ALLOWED_S
-    pickups = facts.where(deadline_s < before_s).select("order_id", "courier_id", pickup_s)
-    if from_s is not None:
-        pickups = pickups.where(deadline_s >= from_s)
-    slots = F.array(F.floor(pickup_s / ALLOWED_S), F.floor(deadline_s / ALLOWED_S))
-    closings = facts.select("order_id", "slot", "first_closing_s", "last_closing_s")
-    in_time = (F.col("last_closing_s") >= pickup_s) & (F.col("first_closing_s") <= deadline_s)
-    return (
-        pickups.withColumn("slot", F.explode(slots))
-        .join(closings, ["order_id", "slot"], "left")
-        .groupBy(
-            "order_id",
-            "courier_id",
-            F.timestamp_seconds(pickup_s).alias("picked_up_at"),
-            F.timestamp_seconds(deadline_s).alias("deadline"),
+    def watch(self, messages: DataFrame, run: StreamRun) -> None:
+        """Follow the status topic.
+
+        The state has a row for each order's first pickup, and one for each half hour in which the
+        order was closed. The first and last closing of a half hour are enough to judge any
+        deadline, so no row grows with the number of messages.
+        """
+        seconds, status = F.unix_seconds("ts"), F.col("status")
+        closing_s = F.when(status.isin(*CLOSING_STATUSES), seconds)
+        pickup = F.struct(seconds.alias("pickup_s"), F.isnull("courier_id"), "courier_id")
+        facts = (
+            events.status_events(messages)
+            .where(events.is_timely("ts") & F.col("order_id").isNotNull())
+            .groupBy("order_id", F.floor(closing_s / ALLOWED_S).alias("slot"))
+            .agg(
+                F.min(F.when(status == "picked_up", pickup)).alias("pickup"),
+                F.min(closing_s).alias("earliest_s"),
+                F.max(seconds).alias("latest_s"),
+            )
+            .select("*", "pickup.pickup_s", "pickup.courier_id")
+            .drop("pickup")
+        )
+        run.execute(facts.writeStream.outputMode("update").foreachBatch(self.advance))
+
+    def merge(self, new: DataFrame, pending: DataFrame | None) -> DataFrame:
+        if pending is None:
+            return new
+        versions = stack_labelled({"new": new, "old": pending}, "version")
+        return best_per_key(versions, ["order_id", "slot"], ["version"]).drop("version")
+
+    def results(self, facts: DataFrame, clock_s: int) -> DataFrame:
+        pickup_s, deadline_s = F.col("pickup_s"), F.col("pickup_s") + ALLOWED_S
+        slots = F.array(F.floor(pickup_s / ALLOWED_S), F.floor(deadline_s / ALLOWED_S))
+        closings = facts.select("order_id", "slot", "earliest_s", "latest_s")
+        in_time = (F.col("latest_s") >= pickup_s) & (F.col("earliest_s") <= deadline_s)
+        return (
+            facts.where(deadline_s < clock_s)
+            .select("order_id", "courier_id", pickup_s, F.explode(slots).alias("slot"))
+            .join(closings, ["order_id", "slot"], "left")
+            .groupBy("order_id", "courier_id", pickup_s)
+            .agg(F.count_if(in_time).alias("closings"))
+            .where(F.col("closings") == 0)
+            .select(
+                "order_id",
+                "courier_id",
+                F.timestamp_seconds(pickup_s).alias("picked_up_at"),
+                F.timestamp_seconds(deadline_s).alias("deadline"),
+                deadline_s.alias("decided_s"),
+            )
         )
-        .agg(F.count_if(in_time).alias("closings"))
-        .where(F.col("closings") == 0)
-        .drop("closings")
-    )
+
+    def needed_until_s(self) -> Column:
+        return F.coalesce("pickup_s", "latest_s") + ALLOWED_S

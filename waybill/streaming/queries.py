@@ -10,13 +10,13 @@ from waybill.plans.curate import curate_orders
 from waybill.sinks.tables import Table
 from waybill.streaming import curation, landing, latest, proof, windows
 from waybill.streaming.overdue import OverdueAlerts
+from waybill.streaming.sessions import CourierSessions
 
 
 def ingest_gps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One timed row for every GPS message."""
     data = DataFolder(spark, data_dir)
-    landing.ingest_gps_stream(data.topic("gps"), data.output("pings"), data.drain())
-    return landing.read_ingested_pings(spark, data.output("pings"))
+    return landing.ingest_gps_stream(data.topic("gps"), data.output("pings"), data.drain())
 
 
 def land_gps_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +90,9 @@ def stream_active_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_courier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each device was online, the open ones included."""
     data = DataFolder(spark, data_dir)
-    closed, run = Table(spark, data.output("courier_sessions")), data.drain()
-    windows.track_courier_sessions(data.topic("gps"), closed, run)
-    return windows.read_courier_sessions(closed, run.checkpoint)
+    sessions = CourierSessions(spark, data.output("courier_sessions"))
+    sessions.watch(data.topic("gps"), data.drain())
+    return sessions.read()
 
 
 def stream_delivery_proof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,5 @@ def stream_overdue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(data: DataFolder, topic: str) -> DataFrame:
-    folders = data.lake.folder("landing", topic), data.lake.folder("quarantine", topic)
-    landing.land_messages(data.topic(topic), topic, *folders, data.drain())
+    landing.land_messages(data.topic(topic), topic, data.lake, data.drain())
     return data.lake.landing(topic).read_all()

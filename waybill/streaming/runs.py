@@ -63,6 +63,11 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
+def progress(batch: DataFrame, batch_id: int) -> dict[str, int]:
+    """The note to commit with the rows of a batch."""
+    return {stream_id(batch): batch_id}
+
+
 def is_stored(table: Table, batch: DataFrame, batch_id: int) -> bool:
     """Whether the batch is a replay of one that reached the table before a crash."""
     return table.notes().get(stream_id(batch), -1) >= batch_id
@@ -74,7 +79,7 @@ def add_once(table: Table, batch: DataFrame, batch_id: int) -> None:
         # A replayed batch must still be evaluated, because that is what rebuilds its state.
         batch.write.format("noop").mode("append").save()
     else:
-        rows = table.add(batch, **{stream_id(batch): batch_id})
+        rows = table.add(batch, **progress(batch, batch_id))
         log.info("Batch %d wrote %d rows to %s", batch_id, rows, table)
 
 

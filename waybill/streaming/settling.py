@@ -1,0 +1,65 @@
+"""Live results that a late message may still change."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waybill.sinks.tables import Table
+from waybill.streaming import events, runs
+
+
+class SettlingTable(ABC):
+    """A stored result that is visible at once, and final when no late message can change it.
+
+    Spark's append mode would hold each row back until the watermark passes it: for hours, or for
+    ever if the topic falls silent. Here each batch merges its facts into a small pending table of
+    the last few hours, and appends the results that have settled to the final table, once.
+    The clock is the latest event time seen, which facts carry in ``latest_s``.
+    """
+
+    columns: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.final = Table(spark, f"{path}/final", schema=self.columns)
+        self.pending = Table(spark, f"{path}/pending")
+
+    @abstractmethod
+    def merge(self, new: DataFrame, pending: DataFrame | None) -> DataFrame:
+        """The facts of a batch combined with those that were pending."""
+
+    @abstractmethod
+    def results(self, facts: DataFrame, clock_s: int) -> DataFrame:
+        """The result rows, each with ``decided_s``: the last event time that can affect it."""
+
+    @abstractmethod
+    def needed_until_s(self) -> Column:
+        """The latest ``decided_s`` of any result that a fact can affect."""
+
+    def read(self) -> DataFrame:
+        """The final rows and the provisional ones."""
+        clock_s = self.pending.notes().get("clock_s")
+        if clock_s is None:
+            return self.final.read()
+        # The final table is written first and read last, so it is never the one that lags.
+        provisional = self.results(self.pending.read(), clock_s)
+        final, notes = self.final.read_with_notes()
+        unsettled = provisional.where(F.col("decided_s") >= notes["settled_s"])
+        return final.unionByName(unsettled.drop("decided_s"))
+
+    def advance(self, new: DataFrame, batch_id: int) -> None:
+        """Take in the facts of one batch; a replay completes whatever a crash left undone."""
+        with runs.cached(new):
+            latest_s = new.agg(F.max("latest_s")).first()[0]
+            if latest_s is None or runs.is_stored(self.pending, new, batch_id):
+                return
+            clock_s = max(latest_s, self.pending.notes().get("clock_s", latest_s))
+            settled_s, progress = clock_s - events.WATERMARK_S, runs.progress(new, batch_id)
+            facts = self.merge(new, self.pending.read() if self.pending.exists() else None)
+            if not runs.is_stored(self.final, new, batch_id):
+                since_s = self.final.notes().get("settled_s", -(2**63))
+                has_settled = F.col("decided_s").between(since_s, settled_s - 1)
+                settled = self.results(facts, clock_s).where(has_settled).drop("decided_s")
+                self.final.add(settled, settled_s=settled_s, **progress)
+            still_needed = facts.where(self.needed_until_s() >= settled_s)
+            self.pending.replace(still_needed, clock_s=clock_s, **progress)

@@ -1,4 +1,4 @@
-"""Live counts and sessions in event time. The watermark bounds the state of all of them."""
+"""Live counts in windows of event time. The watermark bounds their state."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from waybill.streaming.runs import StreamRun
 COUNT_WINDOW_S = 900
 ACTIVITY_WINDOW_S, ACTIVITY_SLIDE_S = 1800, 600
 AREAS_PER_DEGREE = 10
-SESSION_GAP_S = 600
 
 
 def status_counts_table(spark: SparkSession, path: str) -> Table:
@@ -69,32 +68,3 @@ def count_active_couriers(messages: DataFrame, target: Table, run: StreamRun) ->
         .select("window_start", "area_y", "area_x", "pings", "couriers")
     )
     runs.keep_updated(counts, target, run)
-
-
-def track_courier_sessions(messages: DataFrame, closed: Table, run: StreamRun) -> None:
-    """Store each period in which a device was online, once no late ping can extend it.
-
-    ``read_courier_sessions`` adds the sessions that are still open.
-    """
-    sessions = (
-        events.timely_once(events.pings(messages), "event_time")
-        .groupBy("courier_id", F.session_window("event_time", f"{SESSION_GAP_S} seconds"))
-        .count()
-    )
-    runs.keep_appending(_session_columns(sessions), closed, run)
-
-
-def read_courier_sessions(closed: Table, checkpoint: str) -> DataFrame:
-    """The closed sessions and the open ones, both as of the stream's last finished batch."""
-    state = closed.spark.read.load(str(checkpoint), "statestore", operatorId=0)
-    return closed.read().unionByName(_session_columns(state.select("value.*")))
-
-
-def _session_columns(sessions: DataFrame) -> DataFrame:
-    last_ping = F.timestamp_add("second", F.lit(-SESSION_GAP_S), "session_window.end")
-    return sessions.select(
-        "courier_id",
-        F.col("session_window.start").alias("started_at"),
-        last_ping.alias("ended_at"),
-        F.col("count").alias("pings"),
-    )
