@@ -5,12 +5,15 @@ import pytest
 from tests.comparing import assert_as_defined
 from waybill.catalog import QUERIES
 from waybill.definitions import defined_names
+from waybill.session import session_setting
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
 def test_query_returns_the_rows_of_its_definition(spark, data_dir, name, capsys):
-    rows = QUERIES[name](spark, data_dir)
-    assert_as_defined(rows, name, data_dir)
+    # With no automatic broadcasts, small tables get the joins that large ones would.
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = QUERIES[name](spark, data_dir)
+        assert_as_defined(rows, name, data_dir)
     rows.explain()
     plan = capsys.readouterr().out
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import bag
-from waybill.operators import graphs, joins, timelines
+from waybill.operators import graphs, joins, salting, timelines
 from waybill.operators.groups import map_sorted_groups
 from waybill.operators.rows import known_columns, small_table, sort_evenly, stack
 from waybill.operators.totals import with_subtotals
@@ -80,12 +80,20 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_tasks, h
     values = moments(300) + [(None, 0), ("z", 0)] * 30
     left = small_table(spark, values, "key string, t long")
     right = small_table(spark, moments(20, 2) + [(None, 0)], "key string, u long")
-    joined = joins.salted_join(left, right, "key", how, rows_per_salt=10)
+    joined = salting.salted_join(left, right, "key", how, rows_per_salt=10)
     assert bag(joined) == bag(left.join(right, "key", how))
     placed = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == "a"}) > 3
 
 
+def test_bundles_are_bounded_and_hold_every_row(spark):
+    values = moments(300) + [("a", 0)] * 100
+    rows = small_table(spark, values, "key string, t long")
+    bundles = salting.bundled(rows, "key", size=8, rows_per_salt=50).collect()
+    assert max(len(bundle) for _, bundle in bundles) == 8
+    assert bag((key, t) for key, bundle in bundles for (t,) in bundle) == bag(values)
+
+
 def test_an_asof_join_takes_the_latest_row_however_old(spark):
     asked, changes = moments(300) * 2 + [("a", None), (None, 5), ("z", 5)], moments(40, 2)
     left = small_table(spark, [(k, at(t)) for k, t in asked], "key string, t timestamp")

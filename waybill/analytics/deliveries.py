@@ -57,19 +57,16 @@ def _odometer_readings(steps: DataFrame, moments: DataFrame) -> DataFrame:
     # Decimals add exactly, so the difference of two readings carries no error from earlier rides.
     metres = if_plausible("step_m").cast("decimal(18,12)").alias("metres")
     fix = F.col("fix")
-    timeline = stack(
-        [
-            moments.withColumn("is_fix", F.lit(False)),
-            steps.select(
-                "courier_id",
-                F.unix_seconds("event_time").alias("second"),
-                F.lit(True).alias("is_fix"),
-                F.struct(*FIX, metres).alias("fix"),
-            ),
-        ]
+    ridden = steps.select(
+        "courier_id",
+        BLOCK,
+        F.unix_seconds("event_time").alias("second"),
+        F.lit(True).alias("is_fix"),
+        F.struct(*FIX, metres).alias("fix"),
     )
+    asked = moments.withColumns({BLOCK: time_block(F.col("second")), "is_fix": F.lit(False)})
     readings = with_running(
-        timeline.withColumn(BLOCK, time_block(F.col("second"))),
+        stack([ridden, asked]),
         COURIER,
         ["second", "is_fix"],
         sums={"fixes": F.col("is_fix").cast("int"), "metres": fix["metres"]},

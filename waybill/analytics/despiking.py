@@ -35,7 +35,7 @@ def despike_tracks(fixes: DataFrame) -> DataFrame:
         outcomes, ["courier_id"], [BLOCK, "entry"], _chain, f"{day_columns}, entry long, dropped long"
     )
     kept = map_sorted_groups(
-        days.join(entries, DAY),
+        days.join(entries, DAY, "left"),
         DAY,
         ["t"],
         _keep,

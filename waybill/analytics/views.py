@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from waybill.analytics import deliveries, timings, tracks
 from waybill.functions.snapshots import SnapshotCalendar
+from waybill.operators.rows import shared
 from waybill.plans import cleaning, inventory_history
 from waybill.sources.landing import Landings, Snapshot
 
@@ -57,7 +58,7 @@ class Views:
 
     @cached_property
     def fixes(self) -> DataFrame:
-        return tracks.courier_fixes(self.raw_pings)
+        return shared(tracks.courier_fixes(self.raw_pings))
 
     @cached_property
     def steps(self) -> DataFrame:

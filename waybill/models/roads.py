@@ -96,12 +96,15 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     ``is_routed`` says that the distance follows the network. Otherwise it is the straight line,
     or null for a step that is not plausible.
     """
-    nearby = materialize(_segments_by_cell(segments))
-    turn_from = F.when(~F.col("is_straight"), F.col("previous"))
-    snapped = _with_snap(steps, F.struct("lat", "lon"), nearby, "road")
-    snapped = materialize(_with_snap(snapped, turn_from, nearby, "origin"))
-    road, origin = F.col("road"), F.col("origin")
-    trips = snapped.withColumns({"source": origin["node"], "target": road["node"]})
+    snaps, road, origin = materialize(snap_fixes(steps, segments)), F.col("road"), F.col("origin")
+    trips = materialize(
+        steps.join(snaps, ["courier_id", "event_time"], "left")
+        .withColumn("left_at", F.coalesce("previous.event_time", "event_time"))
+        .join(snaps.toDF("courier_id", "left_at", "origin"), ["courier_id", "left_at"], "left")
+        .withColumn("origin", F.when(~F.col("is_straight"), origin))
+        .withColumns({"source": origin["node"], "target": road["node"]})
+        .drop("previous", "left_at")
+    )
     paths = _shortest_paths(trips.select("source", "target").dropna().distinct(), segments)
     routed_m = (
         geo.metres_apart(origin, F.col("first_via"))
@@ -129,46 +132,39 @@ def _cells_between(a: str, b: str, margin: Column) -> Column:
     return F.explode(F.sequence(F.floor(low * CELLS_PER_DEGREE), F.floor(high * CELLS_PER_DEGREE)))
 
 
-def _segments_by_cell(segments: DataFrame) -> DataFrame:
-    """For each cell, the segments within snapping distance; a cell starts at most eight."""
+def snap_fixes(fixes: DataFrame, segments: DataFrame) -> DataFrame:
+    """For each fix near the network, the ``road``: its nearest point, segment and node.
+
+    A fix meets only the segments that pass its cell, and a node has at most eight.
+    """
     margin = F.lit(SNAP_WITHIN_M / geo.METRES_PER_DEGREE)
     lon_margin = margin / F.greatest(F.cos(F.radians("lat_a")), F.lit(0.1))
-    segment = F.struct(*segments.drop("length_m", "rides").columns)
-    return (
-        segments.withColumn("cell_y", _cells_between("lat_a", "lat_b", margin))
-        .withColumn("cell_x", _cells_between("lon_a", "lon_b", lon_margin))
-        .groupBy("cell_y", "cell_x")
-        .agg(F.collect_list(segment).alias("nearby"))
+    by_cell = segments.withColumn("cell_y", _cells_between("lat_a", "lat_b", margin)).withColumn(
+        "cell_x", _cells_between("lon_a", "lon_b", lon_margin)
     )
-
-
-def _with_snap(rows: DataFrame, place: Column, nearby: DataFrame, name: str) -> DataFrame:
-    """Add the point of the network nearest to a place, with its segment and nearer ``node``."""
-
-    def project(segment: Column) -> Column:
-        a, b = ({axis: segment[f"{axis}_{end}"] for axis in ("lat", "lon")} for end in "ab")
-        east, north = (b["lon"] - a["lon"]) * F.col("squeeze"), b["lat"] - a["lat"]
-        x, y = (place["lon"] - a["lon"]) * F.col("squeeze"), place["lat"] - a["lat"]
-        along = F.try_divide(x * east + y * north, east * east + north * north)
-        along = F.greatest(F.least(along, F.lit(1.0)), F.lit(0.0))
-        return F.struct(
-            (F.hypot(x - along * east, y - along * north) * geo.METRES_PER_DEGREE).alias("offset_m"),
-            segment["node_a"].alias("node_a"),
-            segment["node_b"].alias("node_b"),
-            F.when(along < 0.5, segment["node_a"]).otherwise(segment["node_b"]).alias("node"),
-            *((a[axis] + along * (b[axis] - a[axis])).alias(axis) for axis in ("lat", "lon")),
-        )
-
+    lat, lon, along = F.col("lat"), F.col("lon"), F.col("along")
     in_cell = [
-        geo.cell_index(place["lat"], CELLS_PER_DEGREE) == F.col("cell_y"),
-        geo.cell_index(place["lon"], CELLS_PER_DEGREE) == F.col("cell_x"),
+        geo.cell_index(lat, CELLS_PER_DEGREE) == F.col("cell_y"),
+        geo.cell_index(lon, CELLS_PER_DEGREE) == F.col("cell_x"),
     ]
-    nearest = F.col("nearest")
+    north, run = F.col("lat_b") - F.col("lat_a"), F.col("lon_b") - F.col("lon_a")
+    squeeze, x, y, east = F.cos(F.radians(lat)), F.col("x"), lat - F.col("lat_a"), F.col("east")
+    projection = F.try_divide(x * east + y * north, east * east + north * north)
+    road = F.struct(
+        (F.hypot(x - along * east, y - along * north) * geo.METRES_PER_DEGREE).alias("offset_m"),
+        "node_a",
+        "node_b",
+        F.when(along < 0.5, F.col("node_a")).otherwise(F.col("node_b")).alias("node"),
+        (F.col("lat_a") + along * north).alias("lat"),
+        (F.col("lon_a") + along * run).alias("lon"),
+    )
     return (
-        rows.join(nearby, in_cell, "left")
-        .withColumn("squeeze", F.cos(F.radians(place["lat"])))
-        .withColumn("nearest", F.array_min(F.transform("nearby", project)))
-        .select(*rows.columns, F.when(nearest["offset_m"] <= SNAP_WITHIN_M, nearest).alias(name))
+        fixes.join(by_cell, in_cell)
+        .withColumns({"x": (lon - F.col("lon_a")) * squeeze, "east": run * squeeze})
+        .withColumn("along", F.greatest(F.least(projection, F.lit(1.0)), F.lit(0.0)))
+        .groupBy("courier_id", "event_time")
+        .agg(F.min(road).alias("road"))
+        .where(F.col("road.offset_m") <= SNAP_WITHIN_M)
     )
 
 

@@ -1,4 +1,4 @@
-"""Joins that Spark lacks, or that it would leave unbalanced."""
+"""Joins by time and by distance, as equi-joins on small blocks."""
 
 from collections.abc import Sequence
 
@@ -6,48 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import geo
-from waybill.operators.rows import stack
+from waybill.operators.rows import shared, stack
+from waybill.operators.salting import salted_join
 from waybill.operators.timelines import BLOCK, time_block
 
-# Bounds the broadcast list of hot keys. Any other key has under 1/10,000 of the rows, and is
-# joined in the ordinary way.
-MAX_HOT_KEYS = 10_000
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, rows_per_salt: int
-) -> DataFrame:
-    """An inner or left many-to-many join that spreads hot keys of ``left`` over many tasks.
-
-    Adaptive execution splits a partition by the size of its input, so it misses a key whose
-    cost lies in its output. Here the left rows of such a key are dealt into salts of about
-    ``rows_per_salt`` rows, and its right rows are copied to every salt.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}")
-    most_salts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = (
-        left.groupBy(F.col(key).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_salts", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)))
-        .drop("count")
-    )
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-        return rows.join(F.broadcast(hot_keys), is_hot, "left").select(
-            *rows.columns, salt.alias("_salt")
-        )
-
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number parts equal rows, and unlike a random number is the same on a retry.
-    dealt = with_salt(left, F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), salts))
-    copied = with_salt(right, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
-
 
 def asof_join(
     left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, block_s: int = 900
@@ -65,7 +27,8 @@ def asof_join(
     def block_of(time: str) -> Column:
         return time_block(F.unix_seconds(time), block_s)
 
-    changes = right.select(key, block_of(right_time).alias(BLOCK), match.alias("_match")).dropna()
+    keyed = right.select(key, block_of(right_time).alias(BLOCK), match.alias("_match"))
+    changes = shared(keyed.dropna())
     asked = left.select(key, block_of(left_time).alias(BLOCK), F.lit(True).alias("_asked"))
     earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
@@ -105,7 +68,7 @@ def proximity_join(
     Points lie in one box of a grid over earth-centred axes and time, and a probe visits only the
     few boxes that it can reach, so the poles and longitude 180 need no special care.
     """
-    box_m, box_s = 4.0 * radius_m, 2 * max(before_s + after_s, 1)
+    box_m, box_s = 8.0 * radius_m, 3 * max(before_s + after_s, 1)
     # A chord is never longer than its arc; the millimetre absorbs floating-point error.
     reach_m = radius_m + 0.001
     axes = dict(zip(("_x", "_y", "_z"), geo.earth_centred(F.col("lat"), F.col("lon"))))

@@ -42,6 +42,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated.select("*", "_computed.*").drop("_computed")
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Have all branches of a plan reuse the shuffles that these rows come from.
+
+    Spark reuses a shuffle only if the plans below it are equal, so this keeps each branch's own
+    filters and column choice from being pushed down into it.
+    """
+    return with_computed(rows, **{name: column_named(name) for name in rows.columns})
+
+
 def known_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Those of the named columns that exist, in the order named."""
     return rows.select(*(name for name in names if name in rows.columns))

@@ -1,0 +1,70 @@
+"""Spreading the rows of hot keys over many tasks."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+# Bounds the broadcast list of hot keys. Any other key has under 1/10,000 of the rows, and simply
+# gets a single salt.
+MAX_HOT_KEYS = 10_000
+
+
+class Salts:
+    """How many salts each key of a table needs, to have about ``rows_per_salt`` rows in each."""
+
+    def __init__(self, rows: DataFrame, key: str, rows_per_salt: int):
+        most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
+        self._key, self._count = key, F.coalesce("_salts", F.lit(1))
+        self._hot_keys = (
+            rows.groupBy(F.col(key).alias("_hot_key"))
+            .count()
+            .where(F.col("count") > rows_per_salt)
+            .orderBy(F.desc("count"), "_hot_key")
+            .limit(MAX_HOT_KEYS)
+            .select("_hot_key", salts.alias("_salts"))
+        )
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts."""
+        # The partition number parts equal rows, and unlike a random number is the same on a retry.
+        row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+        return self._with_salt(rows, F.pmod(row_hash, self._count))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._count - 1)))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        is_hot = F.col(self._key).eqNullSafe(F.col("_hot_key"))
+        marked = rows.join(F.broadcast(self._hot_keys), is_hot, "left")
+        return marked.select(*rows.columns, salt.alias(SALT))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, rows_per_salt: int
+) -> DataFrame:
+    """An inner or left many-to-many join that spreads hot keys of ``left`` over many tasks.
+
+    Adaptive execution splits a partition by the size of its input, so it misses a key whose
+    cost lies in its output.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A salted join is inner or left, not {how}")
+    salts = Salts(left, key, rows_per_salt)
+    return salts.deal(left).join(salts.copy(right), [key, SALT], how).drop(SALT)
+
+
+def bundled(rows: DataFrame, key: str, size: int, rows_per_salt: int = 100_000) -> DataFrame:
+    """The rows of each key packed into arrays of at most ``size``, in the column ``bundle``."""
+    values = rows.drop(key).columns
+    position = F.row_number().over(Window.partitionBy(key, SALT).orderBy(*values)) - 1
+    return (
+        Salts(rows, key, rows_per_salt)
+        .deal(rows)
+        .withColumn("_bundle_no", F.floor(position / size))
+        .groupBy(key, SALT, "_bundle_no")
+        .agg(F.collect_list(F.struct(*values)).alias("bundle"))
+        .select(key, "bundle")
+    )

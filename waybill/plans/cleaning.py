@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions import geo, numbers, text, times
-from waybill.operators.joins import salted_join
-from waybill.operators.rows import best_per_key, column_named, with_computed
+from waybill.operators.rows import best_per_key, column_named, sort_evenly, with_computed
+from waybill.operators.salting import bundled, salted_join
 
 
 def latest_order_rows(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -87,9 +87,14 @@ def usable_pings(pings: DataFrame) -> DataFrame:
 
 
 def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
-    """Each clean ping once for every clean event of its courier, or once with no event.
+    """Each clean ping once for every clean event of its courier, or once with no event, sorted
+    by courier and ping time.
 
-    The output is pings times events per courier. ``analytics.deliveries.with_latest_status``
-    is the alternative that grows no faster than the pings.
+    The output is pings times events per courier. Events therefore travel in bundles, which are
+    unpacked only after the sort. ``analytics.deliveries.with_latest_status`` is the alternative
+    that grows no faster than the pings.
     """
-    return salted_join(pings, events, "courier_id", "left", rows_per_salt=20_000)
+    bundles = bundled(events.dropna(subset="courier_id"), "courier_id", size=128)
+    paired = salted_join(pings, bundles, "courier_id", "left", rows_per_salt=20_000)
+    in_order = sort_evenly(paired, "courier_id", "event_time")
+    return in_order.select("*", F.inline_outer("bundle")).drop("bundle")

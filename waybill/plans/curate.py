@@ -62,8 +62,7 @@ def curate_gps_events(
     """Replace the enriched pings: each with its courier's stored events, by courier and time."""
 
     def enriched(pings: DataFrame) -> DataFrame:
-        pairs = cleaning.pair_pings_with_events(cleaning.clean_pings(pings), events.read())
-        return sort_evenly(pairs, "courier_id", "event_time")
+        return cleaning.pair_pings_with_events(cleaning.clean_pings(pings), events.read())
 
     log.info("Enriching with %s status events in %s", events.row_count(), events)
     return _curate("gps", landing, all_files, enriched, "event_time", target)

@@ -10,10 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Results depend on these: days and hours are UTC, and the last of a repeated JSON key counts.
+# Results depend on these.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The last of a repeated JSON key counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Otherwise Spark 4.1 can skip a shuffle that is needed after a union, and split a group.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # These keep hot keys and large stream state manageable. A value set by the cluster wins.
