@@ -49,12 +49,28 @@ def test_messages_are_rejected_exactly_when_a_strict_parser_would(spark):
     assert {p: row[-1] for p, row in decoded.items()} == {p: plain_reason(p) for p in payloads}
 
 
+def test_messages_in_and_near_the_standard_layout_decode_alike(spark):
+    dice = random.Random(1)
+    whole = b'{"order_id": 123456789012345678, "courier_id": "K1", "status": "a", "ts": "b"}'
+    payloads = set()
+    for _ in range(3000):
+        at, extra = dice.randrange(len(whole)), dice.choice(b'{}",:\\ e.-09\t\x7f\xff')
+        payloads.add(whole[:at] + bytes([extra]) + whole[at + dice.randrange(2) :])
+    decoded = decode(spark, payloads, schemas.STATUS_EVENT)
+    assert {p: row[-1] for p, row in decoded.items()} == {p: plain_reason(p) for p in payloads}
+    for payload in (p for p in payloads if not plain_reason(p)):
+        fields = json.loads(payload)
+        assert decoded[payload][:-1] == tuple(map(fields.get, schemas.STATUS_EVENT.names))
+
+
 def test_fields_are_decoded_by_exact_name_and_the_last_repeat_counts(spark):
     expected = {
         b"{}": (None, None, None, None, None),
         b'{"lat": "x", "lat": 1, "LON": 2, "ts": ""}': (None, 1.0, None, None, None),
         b'{"courier_id": 7, "ts": [1, true], "l\\u006fn": 1e2}': ("7", None, 100.0, "[1,true]", None),
         b'{"courier_id": " k ", "lat": "1.5", "lon": -0.1}': (" k ", None, -0.1, None, "bad_type"),
+        b'{"courier_id": 5.0, "ts": {"b": 1, "a": 2}}': ("5.0", None, None, '{"b":1,"a":2}', None),
+        b'{"courier_id":"a: b}","lat":-1,"lon": 0.10, "ts": "t"}': ("a: b}", -1.0, 0.1, "t", None),
         b'[{"lat": 1}]': (None, None, None, None, "not_object"),
     }
     assert decode(spark, expected, schemas.PING) == expected

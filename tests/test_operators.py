@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import bag
-from waybill.operators import graphs, joins, salting, timelines
+from waybill.operators import asof, graphs, proximity, skew, timelines
 from waybill.operators.groups import map_sorted_groups
 from waybill.operators.rows import known_columns, small_table, sort_evenly, stack
 from waybill.operators.totals import with_subtotals
@@ -80,7 +80,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_tasks, h
     values = moments(300) + [(None, 0), ("z", 0)] * 30
     left = small_table(spark, values, "key string, t long")
     right = small_table(spark, moments(20, 2) + [(None, 0)], "key string, u long")
-    joined = salting.salted_join(left, right, "key", how, rows_per_salt=10)
+    joined = skew.salted_join(left, right, "key", how, rows_per_salt=10)
     assert bag(joined) == bag(left.join(right, "key", how))
     placed = joined.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in placed if key == "a"}) > 3
@@ -89,7 +89,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_tasks, h
 def test_bundles_are_bounded_and_hold_every_row(spark):
     values = moments(300) + [("a", 0)] * 100
     rows = small_table(spark, values, "key string, t long")
-    bundles = salting.bundled(rows, "key", size=8, rows_per_salt=50).collect()
+    bundles = skew.bundled(rows, "key", size=8, rows_per_salt=50).collect()
     assert max(len(bundle) for _, bundle in bundles) == 8
     assert bag((key, t) for key, bundle in bundles for (t,) in bundle) == bag(values)
 
@@ -102,7 +102,7 @@ def test_an_asof_join_takes_the_latest_row_however_old(spark):
     def latest(key, t):
         return max((s for k, s in changes if k == key and t is not None and s <= t), default=None)
 
-    joined = joins.asof_join(left, right, "key", "t", "u", block_s=30)
+    joined = asof.asof_join(left, right, "key", "t", "u", block_s=30)
     assert bag(joined) == bag((k, at(t), latest(k, t), at(latest(k, t))) for k, t in asked)
 
 
@@ -117,10 +117,25 @@ def test_a_proximity_join_finds_each_near_pair_once_anywhere_on_the_globe(spark)
         for a, b in itertools.product(values, repeat=2)
         if brute_force.metres(a[1:3], b[1:3]) <= 50 and -10 <= (b[3] - a[3]).total_seconds() <= 30
     ]
-    pairs = joins.proximity_join(rows, rows, 50, before_s=10, after_s=30)
+    pairs = proximity.proximity_join(rows, rows, proximity.Reach(50, before_s=10, after_s=30))
     assert bag(pairs.select("probe.id", "point.id")) == bag(expected)
 
 
+def test_the_nearest_points_are_found_in_a_crowd_and_on_its_outskirts(spark):
+    dice = random.Random(1)
+    spreads = dice.choices([0, 0.0005, 0.005, 0.05], weights=[1, 30, 3, 2], k=1500)
+    values = [(n, dice.gauss(40, s), dice.gauss(7, s), at(0)) for n, s in enumerate(spreads)]
+    rows = small_table(spark, values, "id int, lat double, lon double, event_time timestamp")
+    expected = []
+    for a in values:
+        others = sorted((brute_force.metres(a[1:3], b[1:3]), b[0]) for b in values if b != a)
+        expected += [(a[0], n, b) for n, (metres, b) in enumerate(others[:3], 1) if metres <= 2000]
+    is_other = F.col("point.id") != F.col("probe.id")
+    reach = proximity.Reach(2000)
+    nearest = proximity.nearest_join(rows, rows, reach, "id", 3, is_other, ["point.id"])
+    assert bag(nearest.select("id", "nearness", "point.id")) == bag(expected)
+
+
 def test_groups_stay_whole_across_arrow_batches(spark, many_tasks):
     values = moments(200)
     rows = small_table(spark, values, "key string, t long")

@@ -8,14 +8,15 @@ from waybill.functions import geo
 from waybill.functions.numbers import total
 from waybill.functions.text import event_rank
 from waybill.functions.times import seconds_between
-from waybill.operators.joins import asof_join, proximity_join
-from waybill.operators.rows import stack, top_per_key
+from waybill.operators.asof import asof_join
+from waybill.operators.proximity import Reach, nearest_join
+from waybill.operators.rows import stack
 from waybill.operators.timelines import BLOCK, time_block, with_recent_previous, with_running
 
 # A fix says where a courier is for this long.
 FIX_HOLDS_S = 300
 FLOW_CELLS_PER_DEGREE = 100
-DISPATCH_RADIUS_M = 2000
+DISPATCH = Reach(radius_m=2000, before_s=FIX_HOLDS_S)
 
 
 def with_latest_status(pings: DataFrame, events: DataFrame) -> DataFrame:
@@ -43,12 +44,12 @@ def locate_status_events(events: DataFrame, fixes: DataFrame) -> DataFrame:
         F.col(BLOCK) == time_block(F.unix_seconds("fix_time"), block_s),
         gap_s <= FIX_HOLDS_S,
     ]
-    candidate = F.when(gap_s.isNotNull(), F.struct(gap_s, "fix_time", "lat", "lon"))
+    # Of two equally near fixes, the earlier wins.
+    remoteness = 2 * gap_s + (F.col("fix_time") > F.col("ts")).cast("int")
     return (
         probes.join(candidates, is_near, "left")
         .groupBy(*events.columns)
-        .agg(F.min(candidate).alias("nearest"))
-        .select(*events.columns, "nearest.fix_time", "nearest.lat", "nearest.lon")
+        .agg(*(F.min_by(name, remoteness).alias(name) for name in ("fix_time", "lat", "lon")))
     )
 
 
@@ -167,12 +168,10 @@ def nearest_couriers(routes: DataFrame, fixes: DataFrame, count: int = 3) -> Dat
         fixes, COURIER, -F.unix_seconds("event_time"), ["event_time"], FIX_HOLDS_S
     ).select("courier_id", *FIX, F.col("previous.event_time").alias("superseded_at"))
     superseded_at = F.col("point.superseded_at")
-    candidates = (
-        proximity_join(departures, positions, DISPATCH_RADIUS_M, before_s=FIX_HOLDS_S, after_s=0)
-        .where(F.col("point.courier_id") != F.col("probe.courier_id"))
-        .where(superseded_at.isNull() | (superseded_at > F.col("probe.event_time")))
-        .select("probe.order_id", "point.courier_id", "point.event_time", "distance_m")
-        .withColumnRenamed("event_time", "fix_time")
+    is_latest = superseded_at.isNull() | (superseded_at > F.col("probe.event_time"))
+    eligible = is_latest & (F.col("point.courier_id") != F.col("probe.courier_id"))
+    nearest = nearest_join(
+        departures, positions, DISPATCH, "order_id", count, eligible, ties=["point.courier_id"]
     )
-    nearest = top_per_key(candidates, ["order_id"], ["distance_m", "courier_id"], count, "nearness")
-    return nearest.select("order_id", "nearness", "courier_id", "fix_time", "distance_m")
+    fix_time = F.col("point.event_time").alias("fix_time")
+    return nearest.select("order_id", "nearness", "point.courier_id", fix_time, "distance_m")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from waybill.analytics.tracks import if_plausible
 from waybill.functions.geo import cell_index
 from waybill.operators.graphs import connected_components, with_component_size
-from waybill.operators.joins import proximity_join
+from waybill.operators.proximity import Reach, proximity_join
+from waybill.operators.skew import lookup_join
 
 HEATMAP_CELLS_PER_DEGREE = 100
-CONTACT_WITHIN_M = 50
-CONTACT_WITHIN_S = 60
+# Every fix is a probe, so wide boxes pay.
+CONTACT = Reach(radius_m=50, after_s=60, box_scale=4)
 
 
 def ping_heatmap(steps: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def courier_encounters(fixes: DataFrame) -> DataFrame:
     # Fixes look ahead only, so just those of the same second find each other twice.
     counts_once = (time < F.col("point.event_time")) | (earlier < later)
     return (
-        proximity_join(fixes, fixes, CONTACT_WITHIN_M, before_s=0, after_s=CONTACT_WITHIN_S)
+        proximity_join(fixes, fixes, CONTACT)
         .where((earlier != later) & counts_once)
         .groupBy(
             F.least(earlier, later).alias("courier_a"),
@@ -53,6 +54,6 @@ def handoff_groups(events: DataFrame) -> DataFrame:
     handlers = events.select("order_id", F.col("courier_id").alias("target")).dropna().distinct()
     # Linking an order's couriers to one of them connects them as well as linking every pair.
     hubs = handlers.groupBy("order_id").agg(F.min("target").alias("source"))
-    links = handlers.join(hubs, "order_id").select("source", "target").distinct()
+    links = lookup_join(handlers, hubs, "order_id").select("source", "target").distinct()
     groups = with_component_size(connected_components(links))
     return groups.toDF("courier_id", "group_id", "group_size")

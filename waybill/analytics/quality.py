@@ -10,6 +10,7 @@ from waybill.functions import geo, text, times
 from waybill.functions.numbers import total
 from waybill.operators.decoding import accepted_messages
 from waybill.operators.rows import column_named, stack_labelled, with_computed
+from waybill.operators.skew import lookup_join
 from waybill.plans.cleaning import latest_order_rows
 from waybill.sources.landing import Landing
 
@@ -54,7 +55,7 @@ def orphan_status_events(raw_events: DataFrame, raw_orders: DataFrame) -> DataFr
         .when(F.isnull("is_kept"), "unknown_order")
         .when(~F.col("is_kept"), "dropped_order")
     )
-    judged = raw_events.join(_order_fates(raw_orders), "order_id", "left")
+    judged = lookup_join(raw_events, _order_fates(raw_orders), "order_id", "left")
     return judged.select(*raw_events.columns, reason.alias("reason")).dropna(subset="reason")
 
 

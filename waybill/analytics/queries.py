@@ -197,7 +197,7 @@ def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three other couriers nearest to each delivery as it set out."""
-    views = DataFolder(spark, data_dir).views
+    views = DataFolder(spark, data_dir).views.with_stored_fixes()
     return deliveries.nearest_couriers(views.routes, views.fixes)
 
 
@@ -258,7 +258,7 @@ def cell_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_time_from_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least riding time from any pickup point to each map cell."""
-    views = DataFolder(spark, data_dir).views
+    views = DataFolder(spark, data_dir).views.with_stored_fixes()
     return map_cells.travel_time_from_pickups(views.steps, views.located_events)
 
 

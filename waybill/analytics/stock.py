@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.numbers import total
 from waybill.functions.snapshots import SnapshotCalendar
+from waybill.operators.skew import lookup_join
 from waybill.operators.timelines import with_balanced_blocks, with_running
 from waybill.operators.totals import with_subtotals
 
@@ -69,7 +70,7 @@ def allocate_pending_orders(orders: DataFrame, current_levels: DataFrame) -> Dat
     allocated = F.greatest(F.least(quantity, left_over), F.lit(0)).cast("int")
     return (
         with_running(queue, ["item_id"], turn, sums={"wanted": quantity})
-        .join(item_stock(current_levels), "item_id", "left")
+        .transform(lookup_join, item_stock(current_levels), "item_id", "left")
         .select("order_id", "item_id", quantity, allocated.alias("allocated"))
         .withColumn("backordered", quantity - F.col("allocated"))
     )
@@ -105,7 +106,7 @@ def stock_at_order_time(
     """Each order with its item's stock in the last snapshot taken before it was placed."""
     return (
         orders.withColumn("snapshot_no", calendar.number_at(F.col("order_ts")))
-        .join(item_stock(levels), ["snapshot_no", "item_id"], "left")
+        .transform(lookup_join, item_stock(levels), ["snapshot_no", "item_id"], "left")
         .withColumn("snapshot_time", calendar.time_of(F.col("snapshot_no")))
         .select("order_id", "item_id", "quantity", "order_ts", "snapshot_time", "on_hand")
         .withColumn("in_stock", F.col("on_hand") >= F.col("quantity"))

@@ -11,6 +11,7 @@ from waybill.analytics.tracks import with_shift_start
 from waybill.functions import geo
 from waybill.operators.groups import map_sorted_groups
 from waybill.operators.rows import stack
+from waybill.operators.skew import lookup_join
 from waybill.session import materialize
 
 # A stretch is a part of a shift between two kept fixes, named by the time of its first.
@@ -89,7 +90,7 @@ def _split_at_worst(fixes: DataFrame, tolerance_m: float) -> DataFrame:
         .otherwise(F.array("stretch"))
     )
     return (
-        fixes.join(cuts, STRETCH, "left")
+        lookup_join(fixes, cuts, STRETCH, "left")
         .where(cut.isNotNull() | ~is_inner)
         .select("courier_id", F.explode(stretches).alias("stretch"), "shift", "t", "lat", "lon")
     )

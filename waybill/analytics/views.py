@@ -8,6 +8,7 @@ from waybill.analytics import deliveries, timings, tracks
 from waybill.functions.snapshots import SnapshotCalendar
 from waybill.operators.rows import shared
 from waybill.plans import cleaning, inventory_history
+from waybill.session import materialize
 from waybill.sources.landing import Landings, Snapshot
 
 
@@ -17,6 +18,12 @@ class Views:
     def __init__(self, landings: Landings):
         self._landings = landings
 
+    def with_stored_fixes(self) -> "Views":
+        """Views that compute the fixes only once, for a job that needs them in several passes."""
+        views = Views(self._landings)
+        views.fixes = materialize(tracks.courier_fixes(self.raw_pings))
+        return views
+
     @cached_property
     def raw_orders(self) -> DataFrame:
         return self._landings("orders").read_newest()
@@ -50,7 +57,7 @@ class Views:
     def milestones(self) -> DataFrame:
         # Condensed before the orders are looked up, so the join sees one row per order.
         events = cleaning.normalise_events(self._landings("status").read_all())
-        return cleaning.of_known_orders(timings.order_milestones(events), self.orders)
+        return timings.order_milestones(events).join(self.orders, "order_id", "left_semi")
 
     @cached_property
     def raw_pings(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType
 
 
 def member(document: Column, name: str) -> Column:
@@ -20,13 +20,8 @@ def as_text(value: Column) -> Column:
     return F.nullif(value.try_cast("string"), F.lit(""))
 
 
-def as_type(value: Column, data_type: DataType) -> Column:
-    """The value as text or as a number; null if JSON wrote a number any other way.
-
-    A quoted number is no number, and an integer has neither a point nor an exponent.
-    """
-    if isinstance(data_type, StringType):
-        return as_text(value)
+def as_number(value: Column, data_type: DataType) -> Column:
+    """A number, or null. A quoted one is none, and an integer has no point or exponent."""
     if isinstance(data_type, IntegralType):
         fits = F.schema_of_variant(value) == "BIGINT"
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waybill.analytics import tracks
 from waybill.functions.geo import metres_apart
 from waybill.functions.times import seconds_between
-from waybill.operators.joins import asof_join
+from waybill.operators.asof import asof_join
 from waybill.operators.timelines import merge_chains
 from waybill.session import materialize
 

@@ -48,7 +48,7 @@ def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shift, scored for signs of faked positions or false delivery reports."""
-    views = DataFolder(spark, data_dir).views
+    views = DataFolder(spark, data_dir).views.with_stored_fixes()
     return anomalies.score_shifts(anomalies.shift_signs(views.steps, views.located_events))
 
 

@@ -51,10 +51,15 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     values, mistyped = {}, F.lit(False)
     for field, cut_value in zip(schema, cut_values):
         member = json_values.member(document, field.name)
-        parsed_value = json_values.as_type(member, field.dataType)
-        values[field.name] = F.when(is_standard, cut_value).otherwise(parsed_value)
-        if field.dataType != StringType():
+        if field.dataType == StringType():
+            # A variant would print 5.0 as 5, and the keys of an object in sorted order.
+            own_text = F.from_json(text, StructType([field]))[field.name]
+            is_other_type = json_values.json_type(member) != "string"
+            parsed_value = F.when(is_other_type, own_text).otherwise(json_values.as_text(member))
+        else:
+            parsed_value = json_values.as_number(member, field.dataType)
             mistyped |= F.col(field.name).isNull() & json_values.is_filled(member)
+        values[field.name] = F.when(is_standard, cut_value).otherwise(parsed_value)
     reason = (
         F.when(is_standard, None)
         .when(F.octet_length(text) == 0, "empty")

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.numbers import total
-from waybill.session import materialize, materialize_measured
+from waybill.operators.skew import lookup_join
+from waybill.session import cached, materialize, materialize_measured
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` with the smallest node of its ``component``; direction is ignored.
 
     Tasks contract bounded chunks of neighbouring edges, and nodes shared between chunks link the
@@ -57,7 +60,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     labels = levels.pop()
     for level in reversed(levels):
-        merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
+        merged = lookup_join(level, labels.toDF("component", "merged_into"), "component", "left")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
@@ -65,7 +68,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 def with_component_size(labels: DataFrame) -> DataFrame:
     """Add the ``size`` of its component to each labelled node."""
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "component").select("node", "component", "size")
+    return lookup_join(labels, sizes, "component").select("node", "component", "size")
 
 
 def _smallest_connected(edges: pd.DataFrame) -> pd.DataFrame:
@@ -92,7 +95,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
     )
     # An empty share to itself keeps a node that receives nothing in the result.
-    shares = materialize(shares.union(inflow.select("node", "node", F.lit(0.0))))
+    with_loops = shares.union(inflow.select("node", "node", F.lit(0.0)))
+    shares, share_count = materialize_measured(with_loops, F.count("*"))
 
     def scores(inflow: DataFrame, passed_on: float) -> DataFrame:
         # Whatever did not travel along an edge is spread evenly.
@@ -100,13 +104,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         return inflow.select("node", (damping * F.col("inflow") + even_share).alias("score"))
 
     passed_on = 0.0
-    for _ in range(iterations):
-        inflow, passed_on = materialize_measured(
-            shares.join(scores(inflow, passed_on), "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow")),
-            total("inflow"),
-        )
+    # The edges are partitioned once, so an iteration shuffles only scores.
+    by_source = shares.repartition(share_count // EDGES_PER_TASK + 1, "node")
+    with cached(by_source.sortWithinPartitions("node")) as shares:
+        for _ in range(iterations):
+            inflow, passed_on = materialize_measured(
+                shares.join(scores(inflow, passed_on), "node")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow")),
+                total("inflow"),
+            )
     return scores(inflow, passed_on)
 
 

@@ -1,8 +1,13 @@
 """Spreading the rows of hot keys over many tasks."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.operators.rows import shared
+
 SALT = "_salt"
 
 # Bounds the broadcast list of hot keys. Any other key has under 1/10,000 of the rows, and simply
@@ -10,6 +15,30 @@ SALT = "_salt"
 MAX_HOT_KEYS = 10_000
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list, how: str = "inner") -> DataFrame:
+    """A many-to-one join in which adaptive execution can split the hot keys of ``rows``.
+
+    It does so only if both sides come straight from a shuffle, which a lookup that was just
+    aggregated by the same key does not. Hiding that partitioning costs one small shuffle.
+    """
+    return rows.join(shared(lookup), on, how)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, ahead of an exact deduplication.
+
+    Unlike on a table, ``dropDuplicates`` on a stream folds nothing before its shuffle, so a flood
+    of copies would all go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class Salts:
     """How many salts each key of a table needs, to have about ``rows_per_salt`` rows in each."""
 

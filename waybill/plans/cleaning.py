@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions import geo, numbers, text, times
 from waybill.operators.rows import best_per_key, column_named, sort_evenly, with_computed
-from waybill.operators.salting import bundled, salted_join
+from waybill.operators.skew import bundled, lookup_join, salted_join
 
 
 def latest_order_rows(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +65,7 @@ def normalise_events(events: DataFrame) -> DataFrame:
 
 def of_known_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows whose ``order_id`` is that of a clean order."""
-    return rows.join(orders.select("order_id"), "order_id", "left_semi")
+    return lookup_join(rows, orders.select("order_id"), "order_id", "left_semi")
 
 
 def clean_events(events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def create_session(app_name: str = "waybill") -> SparkSession:
     """Start a configured session; the master and the resources come from spark-submit."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    return configure(builder.appName(app_name).getOrCreate())
 
 
 @contextmanager
@@ -81,6 +82,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows, and their partitioning, for several uses within a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)

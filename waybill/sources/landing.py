@@ -18,6 +18,7 @@ from waybill.functions.times import file_time
 from waybill.operators.rows import column_named, small_table, stack
 
 LISTING_THREADS = 16
+MAX_BROADCAST_NAMES = 100_000
 
 
 class Snapshot(NamedTuple):
@@ -64,6 +65,8 @@ class Landing(ABC):
     def read_snapshots(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """The rows of the given snapshots, each with its ``snapshot_no``."""
         numbers = small_table(self.spark, snapshots, "snapshot_no int, file_name string")
+        if len(snapshots) <= MAX_BROADCAST_NAMES:
+            numbers = F.broadcast(numbers)
         rows = self.read([snapshot.file_name for snapshot in snapshots])
         return rows.join(numbers, "file_name").drop("file_name")
 

@@ -7,7 +7,8 @@ in their state store.
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schemas
-from waybill.plans.cleaning import of_known_orders
+from waybill.operators.skew import thin_copies
+from waybill.session import cached
 from waybill.sinks.tables import Table
 from waybill.streaming import events
 from waybill.streaming.runs import StreamRun, keep_appending
@@ -15,8 +16,12 @@ from waybill.streaming.runs import StreamRun, keep_appending
 
 def curate_status(messages: DataFrame, orders: Table, target: Table, run: StreamRun) -> None:
     """Add each distinct clean event of a stored clean order; the orders are read at the start."""
-    known = of_known_orders(events.status_events(messages), orders.read())
-    keep_appending(known.select(*schemas.STATUS_EVENT.names).dropDuplicates(), target, run)
+    cleaned = thin_copies(events.status_events(messages).select(*schemas.STATUS_EVENT.names))
+    # Partitioned and sorted once, so that a batch shuffles only its own events.
+    order_ids = orders.read().select("order_id").repartition("order_id")
+    with cached(order_ids.sortWithinPartitions("order_id")) as order_ids:
+        known = cleaned.join(order_ids, "order_id", "left_semi")
+        keep_appending(known.dropDuplicates(), target, run)
 
 
 def pings_table(spark: SparkSession, path: str) -> Table:
@@ -26,5 +31,5 @@ def pings_table(spark: SparkSession, path: str) -> Table:
 
 def curate_pings(messages: DataFrame, target: Table, run: StreamRun) -> None:
     """Add each valid GPS message once, marked as ``timely`` or not."""
-    pings = events.pings(messages).dropDuplicates(["message_id"])
+    pings = thin_copies(events.pings(messages)).dropDuplicates(["message_id"])
     keep_appending(pings.withColumn("timely", events.is_timely("event_time")), target, run)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.operators.decoding import accepted_messages
+from waybill.operators.skew import thin_copies
 from waybill.plans import cleaning
 
 # A message is timely if its own time is at most this far from the time it was published.
@@ -38,5 +39,5 @@ def timely_once(rows: DataFrame, time: str) -> DataFrame:
 
     Untimely messages go first, so that one wrong clock cannot push the watermark ahead.
     """
-    timely = rows.where(is_timely(time)).withWatermark(time, f"{WATERMARK_S} seconds")
+    timely = thin_copies(rows.where(is_timely(time))).withWatermark(time, f"{WATERMARK_S} seconds")
     return timely.dropDuplicates(["message_id", time])

@@ -14,6 +14,8 @@ from waybill.functions import times
 from waybill.lake import Lake
 from waybill.operators.decoding import decode_messages
 from waybill.operators.rows import known_columns, stack
+from waybill.operators.skew import thin_copies
+from waybill.session import cached
 from waybill.sinks.snapshots import write_snapshot
 from waybill.sinks.tables import Table
 from waybill.streaming import runs
@@ -60,7 +62,7 @@ def land_messages(messages: DataFrame, topic: str, lake: Lake, run: StreamRun) -
     quarantine = quarantine_table(lake.spark, lake.folder("quarantine", topic))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with runs.cached(batch):
+        with cached(batch):
             count, rejected, stamp = batch.agg(
                 F.count("*"), F.count("reason"), times.stamp(F.max("batch_time"))
             ).first()
@@ -93,15 +95,15 @@ def ingest_status_once(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with runs.cached(batch):
+        with cached(batch):
             count, rejected = batch.agg(F.count("*"), F.count("reason")).first()
             if count > rejected:
                 runs.add_once(stored, _accepted(batch), batch_id)
             if rejected:
                 runs.add_once(quarantine, _rejected(batch, "status"), batch_id)
 
-    first_deliveries = _triaged(messages, schemas.STATUS_EVENT).dropDuplicates(["message_id"])
-    run.execute(first_deliveries.writeStream.foreachBatch(store))
+    deliveries = thin_copies(_triaged(messages, schemas.STATUS_EVENT))
+    run.execute(deliveries.dropDuplicates(["message_id"]).writeStream.foreachBatch(store))
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:

@@ -1,8 +1,7 @@
 """Running a stream endlessly, for a set time, or until its input is drained."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+import threading
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +15,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL_S = 30
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -51,11 +52,14 @@ class StreamRun:
 
 
 def _start(writer: DataStreamWriter) -> StreamingQuery:
-    # State is not coalesced adaptively, so where nobody chose a partition count it fits the cores.
+    """Start a stream. State is never coalesced, so by default it gets a partition per core."""
     spark, setting = SparkSession.active(), "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
-    with session_setting(spark, setting, partitions):
-        return writer.start()
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    with _starting:
+        if may_grow or spark.conf.get(setting, None):
+            return writer.start()
+        with session_setting(spark, setting, str(spark.sparkContext.defaultParallelism)):
+            return writer.start()
 
 
 def stream_id(batch: DataFrame) -> str:
@@ -83,16 +87,6 @@ def add_once(table: Table, batch: DataFrame, batch_id: int) -> None:
         log.info("Batch %d wrote %d rows to %s", batch_id, rows, table)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Evaluate a batch once although it is written to several places."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def keep_updated(rows: DataFrame, table: Table, run: StreamRun) -> None:
     """Upsert the rows of a streaming aggregation that each batch changes."""
     run.execute(rows.writeStream.outputMode("update").foreachBatch(partial(add_once, table)))

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.session import cached
 from waybill.sinks.tables import Table
 from waybill.streaming import events, runs
 
@@ -49,7 +50,7 @@ class SettlingTable(ABC):
 
     def advance(self, new: DataFrame, batch_id: int) -> None:
         """Take in the facts of one batch; a replay completes whatever a crash left undone."""
-        with runs.cached(new):
+        with cached(new):
             latest_s = new.agg(F.max("latest_s")).first()[0]
             if latest_s is None or runs.is_stored(self.pending, new, batch_id):
                 return

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.geo import cell_index
+from waybill.operators.skew import thin_copies
 from waybill.sinks.tables import Table
 from waybill.streaming import events, runs
 from waybill.streaming.runs import StreamRun
@@ -58,6 +59,7 @@ def count_active_couriers(messages: DataFrame, target: Table, run: StreamRun) ->
             cell_index(F.col("lon"), AREAS_PER_DEGREE).alias("area_x"),
             F.inline(F.array(*marks)),
         )
+        .transform(thin_copies)
         .withWatermark("mark_time", f"{events.WATERMARK_S + ACTIVITY_WINDOW_S} seconds")
         .dropDuplicates()
         .withColumn("window", window)
