@@ -70,7 +70,8 @@ def test_a_failure_stops_dependent_stages_and_a_rerun_completes(spark, sample_di
     assert [name for name in CURATED if lake.curated(name).exists()] == ["orders", "inventory"]
 
     land_as_csv(sample_dir, lake, "status")
-    assert bag(curate_all(lake.landing, lake.curated)) == bag(defined_rows("curate_all", sample_dir))
+    report = curate_all(lake.landing, lake.curated)
+    assert bag(report) == bag(defined_rows("curate_all", sample_dir))
     for dataset, name in CURATED.items():
         expected = run_sql(sql_definition(name), sample_dir)
         # Ids that are inferred from CSV get the narrowest type that fits.
@@ -78,10 +79,11 @@ def test_a_failure_stops_dependent_stages_and_a_rerun_completes(spark, sample_di
     assert_as_defined(reports.courier_scorecard(spark, lake.root), "courier_scorecard", sample_dir)
 
 
-def test_event_tables_are_written_in_order_with_nulls_first(spark, awkward_dir, tmp_path, many_tasks):
+def test_event_tables_are_written_sorted_nulls_first(spark, awkward_dir, tmp_path, many_tasks):
     lake = Lake(spark, str(tmp_path), curated_format="parquet")
     curate_all(DataFolder(spark, awkward_dir).landing, lake.curated)
-    for dataset, keys in {"status": ["order_id", "ts"], "gps": ["courier_id", "event_time"]}.items():
+    sort_keys = {"status": ["order_id", "ts"], "gps": ["courier_id", "event_time"]}
+    for dataset, keys in sort_keys.items():
         parts = sorted(Path(lake.folder("curated", dataset)).glob("*/part-*"))
         rows = pa.concat_tables(pq.ParquetFile(part).read(keys) for part in parts).to_pylist()
         order = [[(value is not None, value) for value in row.values()] for row in rows]
@@ -127,7 +129,11 @@ STOCK_JOBS = {
     "stock_history": (inventory_history.versions_table, inventory_history.merge_stock_history),
 }
 # The snapshots in the landing area at each run.
-ARRIVALS = {"replayed": ["0", "01", "01", "0123"], "late": ["013", "0123"], "expiring": ["01", "123"]}
+ARRIVALS = {
+    "replayed": ["0", "01", "01", "0123"],
+    "late": ["013", "0123"],
+    "expiring": ["01", "123"],
+}
 
 
 @pytest.mark.parametrize("arrivals", ARRIVALS)

@@ -11,6 +11,7 @@ from waybill.analytics.file_audits import infer_column_types, json_field_census
 from waybill.operators.decoding import decode_messages
 from waybill.operators.rows import small_table
 from waybill.plans.extract import flatten_documents
+from waybill.plans.recovery import repair_messages
 from waybill.sources.uploads import parse_uploads, read_uploads
 
 
@@ -39,12 +40,15 @@ def plain_reason(payload: bytes) -> str | None:
 def test_messages_are_rejected_exactly_when_a_strict_parser_would(spark):
     numbers = ["5.0", "5e0", '"5"', '""', "true", "[5]", "-0", "05", "NaN", 2**63, -(2**63), 10**40]
     payloads = [f'{{"order_id": {number}}}'.encode() for number in numbers]
-    payloads += [b"", b" ", b"{} x", b"{}{}", b"{},{}", b"{}]", b"{},1]", b" \n{}\t", b"null", b"[]"]
+    payloads += [b"", b" ", b"{} x", b"{}{}", b"{},{}", b"{}]", b"{},1]", b" \n{}\t"]
+    payloads += [b"null", b"[]", b'{"order_id": "x", "order_id": 1}']
     payloads += [b"\xef\xbb\xbf{}", b'{"a": "\xff"}', b"{'a': 1}", b'{"a": 1,}', b'"{}"', b"{}\0"]
-    dice, whole = random.Random(1), '{"order_id": 12, "a": [1.5, {"b": null}], "ts": "é\\n"}'.encode()
+    dice = random.Random(1)
+    whole = '{"order_id": 12, "a": [1.5, {"b": null}], "ts": "é\\n"}'.encode()
     for _ in range(3000):
         at, extra = dice.randrange(len(whole) + 1), dice.choices(b'{}[]",:\\ e.-01\t\xc3', k=2)
-        payloads.append(whole[:at] + bytes(extra[: dice.randrange(3)]) + whole[at + dice.randrange(3) :])
+        added, removed = dice.randrange(3), dice.randrange(3)
+        payloads.append(whole[:at] + bytes(extra[:added]) + whole[at + removed :])
     decoded = decode(spark, payloads, schemas.STATUS_EVENT)
     assert {p: row[-1] for p, row in decoded.items()} == {p: plain_reason(p) for p in payloads}
 
@@ -67,7 +71,7 @@ def test_fields_are_decoded_by_exact_name_and_the_last_repeat_counts(spark):
     expected = {
         b"{}": (None, None, None, None, None),
         b'{"lat": "x", "lat": 1, "LON": 2, "ts": ""}': (None, 1.0, None, None, None),
-        b'{"courier_id": 7, "ts": [1, true], "l\\u006fn": 1e2}': ("7", None, 100.0, "[1,true]", None),
+        b'{"courier_id": 7, "ts": [true], "l\\u006fn": 1e2}': ("7", None, 100.0, "[true]", None),
         b'{"courier_id": " k ", "lat": "1.5", "lon": -0.1}': (" k ", None, -0.1, None, "bad_type"),
         b'{"courier_id": 5.0, "ts": {"b": 1, "a": 2}}': ("5.0", None, None, '{"b":1,"a":2}', None),
         b'{"courier_id":"a: b}","lat":-1,"lon": 0.10, "ts": "t"}': ("a: b}", -1.0, 0.1, "t", None),
@@ -76,6 +80,17 @@ def test_fields_are_decoded_by_exact_name_and_the_last_repeat_counts(spark):
     assert decode(spark, expected, schemas.PING) == expected
 
 
+def test_only_faults_that_leave_no_doubt_are_repaired(spark):
+    repairable = {
+        b'[{"lat": 1}]': ("unwrapped", '{"lat": 1}'),
+        b"{'lat': 1}": ("double_quoted", '{"lat": 1}'),
+        b'{"lat": "-1.5", "ts": "7"}': ("unquoted_numbers", '{"lat": -1.5, "ts": "7"}'),
+    }
+    doubtful = [b"[{}, {}]", b'{"lat": "1.2.3"}', b"{'ts': 'o\\'clock'}", b'[{"ts": "\xff"}]', b"{"]
+    rejected = small_table(spark, ([p] for p in [*repairable, *doubtful]), "payload binary")
+    assert bag(repair_messages(rejected, schemas.PING)) == bag(repairable.values())
+
+
 def test_the_census_counts_top_level_fields_only(spark):
     records = ['{"a": 1, "a": "x", "b": {"c": 1}}', '{"a": 1e3, "A": null, "": []}', "[1]", "{"]
     census = json_field_census({"d": small_table(spark, ([r] for r in records), "payload string")})
@@ -107,9 +122,10 @@ def test_uploaded_files_split_as_the_csv_module_splits_them(spark):
 def test_types_are_inferred_from_files_on_disk(spark, tmp_path):
     folder = tmp_path / "depot 1" / "orders"
     folder.mkdir(parents=True)
-    lines = ["a,b,c,d,e,f,g", "+1,2147483648,1,2024-01-01,TRUE, 1", ",1,.5e3,2024-01-01T10:00Z,false"]
-    (folder / "x.csv").write_text("\n".join(lines))
+    records = ["+1,2147483648,1,2024-01-01,TRUE, 1", ",1,.5e3,2024-01-01T10:00Z,false"]
+    (folder / "x.csv").write_text("\n".join(["a,b,c,d,e,f,g", *records]))
     types = infer_column_types(read_uploads(spark, str(tmp_path)), "orders").orderBy("column_no")
-    expected = zip("int bigint double timestamp boolean string string".split(), [1, 2, 2, 2, 2, 1, 0])
+    names = ["int", "bigint", "double", "timestamp", "boolean", "string", "string"]
+    expected = zip(names, [1, 2, 2, 2, 2, 1, 0])
     assert [(row.inferred_type, row.filled) for row in types.collect()] == list(expected)
     assert types.first().file_path == "depot 1/orders/x.csv"

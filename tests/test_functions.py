@@ -41,8 +41,8 @@ def test_test_orders_and_orders_without_status_are_not_real(check):
 
 
 def test_only_a_space_starts_a_word(check):
-    cases = {" mIxed-case o'neil 2ND a_b": "Mixed-case O'neil 2nd A_b", "ÜBER\tgut é": "Über\tgut É"}
-    check(text.title_case, cases | {"  ": "", None: None})
+    cases = {" mIxed-case o'neil 2ND a_b": "Mixed-case O'neil 2nd A_b"}
+    check(text.title_case, cases | {"ÜBER\tgut é": "Über\tgut É", "  ": "", None: None})
 
 
 def test_the_price_goes_to_the_cent_before_it_is_multiplied(check):
@@ -83,7 +83,8 @@ def test_lenient_times_take_any_iso_form(check):
 
 def test_update_times_are_read_day_first(check):
     bad = ["5-3-2024 9:07", "31-02-2024 09:07", "05-03-2024 09:07:01", "2024-03-05T09:07:00", None]
-    check(times.day_first_to_iso, {" 05-03-2024 09:07 ": "2024-03-05T09:07:00"} | dict.fromkeys(bad))
+    good = {" 05-03-2024 09:07 ": "2024-03-05T09:07:00"}
+    check(times.day_first_to_iso, good | dict.fromkeys(bad))
 
 
 def test_only_the_first_stamp_of_a_name_counts(check):

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from statistics import fmean
 
 import pytest
 
@@ -26,6 +27,13 @@ def moves(data_dir, per_degree: int) -> list[tuple]:
     return [move for move in cells if move[0] != move[1]]
 
 
+def busy_regions(counts: Counter) -> dict:
+    busy = {place for place, count in counts.items() if count >= 5}
+    around = list(itertools.product((-1, 0, 1), repeat=2))
+    touching = [((y, x), (y + dy, x + dx)) for y, x in busy for dy, dx in around]
+    return brute_force.components(pair for pair in touching if pair[1] in busy)
+
+
 def by_courier(fixes):
     for courier, rows in itertools.groupby(sorted(fixes), key=lambda fix: fix[0]):
         yield courier, [tuple(row[1:4]) for row in rows]
@@ -82,15 +90,26 @@ def test_a_shift_too_long_for_one_task_thins_to_the_same_fixes(spark, shared_log
 
 def test_hotspot_regions(spark, data_dir):
     counts = Counter(cell(fix, 1000) for fix in defined_rows("courier_tracks", data_dir))
-    busy = {place for place, count in counts.items() if count >= 5}
-    around = list(itertools.product((-1, 0, 1), repeat=2))
-    touching = [((y, x), (y + dy, x + dx)) for y, x in busy for dy, dx in around]
-    regions = brute_force.components(pair for pair in touching if pair[1] in busy)
+    regions = busy_regions(counts)
     sizes = Counter(regions.values())
-    expected = ((*place, counts[place], *region, sizes[region]) for place, region in regions.items())
+    expected = ((*at, counts[at], *region, sizes[region]) for at, region in regions.items())
     assert bag(queries.hotspot_regions(spark, data_dir)) == bag(expected)
 
 
+def test_waiting_sites(spark, sample_dir):
+    stops, sites = defined_rows("courier_stops", sample_dir), defaultdict(list)
+    regions = busy_regions(Counter(cell(stop, 1000) for stop in stops))
+    for stop in (stop for stop in stops if cell(stop, 1000) in regions):
+        sites[regions[cell(stop, 1000)]].append((stop.lat, stop.lon, stop.duration_s))
+    expected = {}
+    for site, waits in sites.items():
+        lats, lons, seconds = zip(*waits)
+        centre = pytest.approx(fmean(lats)), pytest.approx(fmean(lons))
+        expected[site] = (*centre, len(waits), sum(seconds), max(seconds))
+    found = queries.waiting_sites(spark, sample_dir).collect()
+    assert expected and {row[:2]: row[2:] for row in found} == expected
+
+
 def test_handoff_groups(spark, data_dir):
     couriers = defaultdict(set)
     for event in defined_rows("backfill_status_events", data_dir):

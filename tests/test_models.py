@@ -20,6 +20,7 @@ from waybill.session import materialize
 from waybill.sinks.tables import Table
 
 FIXES = "courier_id string, event_time timestamp, lat double, lon double"
+EVENTS = "order_id long, courier_id string, status string, ts timestamp"
 NOON = datetime(2025, 3, 1, 12)
 
 
@@ -90,7 +91,8 @@ def test_a_steady_weekly_pattern_is_forecast_exactly_and_without_the_test_week(s
 
 def test_zones_are_tight_and_each_delivery_gets_the_nearest(spark, data_dir):
     rows = queries.delivery_zones(spark, data_dir).toPandas()
-    ends = [(r.order_id, r.end_lat, r.end_lon) for r in defined_rows("delivery_routes", data_dir) if r.fixes]
+    routes = defined_rows("delivery_routes", data_dir)
+    ends = [(r.order_id, r.end_lat, r.end_lon) for r in routes if r.fixes]
     assert bag(rows.iloc[:, :3].itertuples(index=False)) == bag(ends)
     within_zones = within_areas = 0
     for _, area in rows.groupby(["area_y", "area_x"]):
@@ -118,7 +120,7 @@ def test_planted_cheats_are_flagged_and_honest_couriers_are_not(spark):
             for status, minute in (("picked_up", start), ("delivered", start + ride)):
                 events.append((order_id, courier, status, NOON + timedelta(minutes=minute)))
     fixes = small_table(spark, fixes, FIXES)
-    events = small_table(spark, events, "order_id long, courier_id string, status string, ts timestamp")
+    events = small_table(spark, events, EVENTS)
     located = deliveries.locate_status_events(events, fixes)
     scores = anomalies.score_shifts(anomalies.shift_signs(tracks.shift_steps(fixes), located))
     flagged = scores.where("is_unusual").select("courier_id", "main_sign")
@@ -127,7 +129,8 @@ def test_planted_cheats_are_flagged_and_honest_couriers_are_not(spark):
 
 def test_every_shift_is_scored(spark, data_dir):
     scores = queries.unusual_shifts(spark, data_dir).collect()
-    assert bag(r[:3] for r in scores) == bag(r[:3] for r in defined_rows("courier_shifts", data_dir))
+    shifts = defined_rows("courier_shifts", data_dir)
+    assert bag(row[:3] for row in scores) == bag(row[:3] for row in shifts)
     assert all(0 <= row.score < math.inf for row in scores)
 
 
@@ -161,7 +164,8 @@ def test_a_street_grid_is_recovered_and_corners_are_no_longer_cut(spark, tilt):
     assert len(rows) == len(fixes) and rows[rows.courier_id == "astray"].road_lat.isna().all()
     snapped = rows.dropna(subset="road_lat")
     true = np.array([truth[key] for key in zip(snapped.courier_id, snapped.event_time)])
-    raw, on_road = (((snapped[c].values - true) ** 2).sum() for c in (["lat", "lon"], ["road_lat", "road_lon"]))
+    raw = np.linalg.norm(snapped[["lat", "lon"]] - true)
+    on_road = np.linalg.norm(snapped[["road_lat", "road_lon"]] - true)
     assert len(snapped) > 0.98 * len(rows) and on_road < raw
     cut = rows[rows.straight_m < 0.85 * step_m]
     assert (cut.riding_m - step_m).abs().mean() < 0.5 * (cut.straight_m - step_m).abs().mean()

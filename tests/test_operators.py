@@ -97,7 +97,8 @@ def test_bundles_are_bounded_and_hold_every_row(spark):
 def test_an_asof_join_takes_the_latest_row_however_old(spark):
     asked, changes = moments(300) * 2 + [("a", None), (None, 5), ("z", 5)], moments(40, 2)
     left = small_table(spark, [(k, at(t)) for k, t in asked], "key string, t timestamp")
-    right = small_table(spark, [(k, t, at(t)) for k, t in changes], "key string, v int, u timestamp")
+    versions = [(k, t, at(t)) for k, t in changes]
+    right = small_table(spark, versions, "key string, v int, u timestamp")
 
     def latest(key, t):
         return max((s for k, s in changes if k == key and t is not None and s <= t), default=None)
@@ -156,7 +157,8 @@ def test_components_are_found_when_the_graph_spans_many_chunks(spark, many_tasks
 def test_cheapest_paths_cross_tiles_back_and_forth(spark):
     dice = random.Random(1)
     costs = {(dice.randrange(80), dice.randrange(80)): dice.randint(1, 30) for _ in range(200)}
-    edges = small_table(spark, [(*e, c) for e, c in costs.items()], "source long, target long, cost long")
+    values = [(*edge, cost) for edge, cost in costs.items()]
+    edges = small_table(spark, values, "source long, target long, cost long")
     starts = small_table(spark, [(0,), (0,), (999,)], "node long")
     best = graphs.cheapest_paths(edges, starts, lambda node: F.floor(node / 20))
     expected = brute_force.cheapest(costs, [0, 999])
@@ -164,7 +166,7 @@ def test_cheapest_paths_cross_tiles_back_and_forth(spark):
 
 
 def test_a_sort_splits_a_flood_of_equal_keys(spark, many_tasks):
-    rows = sort_evenly(spark.range(800, numPartitions=8).select(F.lit(None).cast("int").alias("k")), "k")
+    rows = sort_evenly(spark.range(800, numPartitions=8).selectExpr("sign(id + 1) AS k"), "k")
     assert len(set(rows.select(F.spark_partition_id()).collect())) > 3
 
 

@@ -135,6 +135,13 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
     assert table.notes() == {"step": 3, "kept": True}
 
 
+def test_a_writer_sees_what_another_wrote_since(spark, tmp_path):
+    one, other = (Table(spark, str(tmp_path / "odd [name] %41")) for _ in range(2))
+    for table in (one, other, one):
+        table.add(spark.range(2))
+    assert one.read().count() == other.read().count() == 6
+
+
 def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_path):
     table = Table(spark, str(tmp_path), keys=["key"])
     table.MIN_ADDITIONS = 2

@@ -1,7 +1,9 @@
 """The streaming jobs over several batches, restarts and a crash give their one-pass results."""
 
 import os
+import signal
 import threading
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,9 +55,9 @@ class Broker:
 
     def state_rows(self) -> int:
         operators = self.spark.read.load(self.run.checkpoint, "state-metadata").collect()
-        reader = self.spark.read.format("statestore")
+        reader = self.spark.read.format("statestore").option("path", self.run.checkpoint)
         return sum(
-            reader.load(self.run.checkpoint, operatorId=o.operatorId, storeName=o.stateStoreName).count()
+            reader.load(operatorId=o.operatorId, storeName=o.stateStoreName).count()
             for o in operators
         )
 
@@ -174,9 +176,9 @@ def test_batches_restarts_and_replays_do_not_change_the_result(broker, crash_aft
         # Made-up messages of a much later day, which leave nothing older worth remembering.
         payload = b'{"courier_id": "K1", "lat": 1, "lon": 1, "status": "delivered", "ts": "%s"}'
         for number in range(3):
-            time = f"2025-04-0{number + 1}T00:00:00Z"
-            message = {"message_id": [number], "payload": [payload % time.encode()]}
-            message["publish_time"] = pa.array([time]).cast(pa.timestamp("us", "UTC"))
+            moment = f"2025-04-0{number + 1}T00:00:00Z"
+            message = {"message_id": [number], "payload": [payload % moment.encode()]}
+            message["publish_time"] = pa.array([moment]).cast(pa.timestamp("us", "UTC"))
             for topic in ("status", "gps"):
                 pq.write_table(pa.table(message), broker.folder / topic / f"later{number}.parquet")
         job(broker)
@@ -203,14 +205,25 @@ def test_a_redelivery_in_a_later_run_adds_nothing(spark, broker, crash_after_com
     assert bag(rejected.read()) == bag(set(defined_rows("route_bad_messages", broker.data_dir)))
 
 
-def test_a_timed_run_stores_what_arrived_after_its_last_batch(spark, tmp_path):
+@pytest.mark.parametrize("stop", [None, signal.SIGINT, signal.SIGTERM])
+def test_a_run_that_stops_stores_what_arrived_after_its_last_batch(spark, tmp_path, stop):
     topic, lake = tmp_path / "topic", Lake(spark, str(tmp_path))
     topic.mkdir()
     # The second line is made up to be undecodable.
     (topic / "1").write_text('{"order_id": 1, "extra": 2}\nkeepalive\n')
-    threading.Timer(2, (topic / "2").write_text, ['{"ts": "t", "order_id": 2}\n']).start()
-    run = StreamRun(str(tmp_path / "progress"), duration_s=3, interval_s=3600)
-    landed = landing.land_messages(read_topic(spark, "text", {"path": str(topic)}), "status", lake, run)
+
+    def publish_after_the_first_batch():
+        while not list(tmp_path.glob("progress/offsets/0")):
+            time.sleep(0.01)
+        time.sleep(1)
+        (topic / "2").write_text('{"ts": "t", "order_id": 2}\n')
+        if stop:
+            signal.raise_signal(stop)
+
+    threading.Thread(target=publish_after_the_first_batch, daemon=True).start()
+    run = StreamRun(str(tmp_path / "progress"), duration_s=120 if stop else 5, interval_s=3600)
+    messages = read_topic(spark, "text", {"path": str(topic)})
+    landed = landing.land_messages(messages, "status", lake, run)
     assert (landed.accepted, landed.rejected) == (2, 1)
     parts = sorted(Path(lake.folder("landing", "status")).glob("status_*.csv/*.csv"))
     header = "order_id,courier_id,status,ts\n"
@@ -221,7 +234,8 @@ def test_a_timed_run_stores_what_arrived_after_its_last_batch(spark, tmp_path):
 def test_a_batch_with_nothing_accepted_leaves_no_file(spark, tmp_path):
     (tmp_path / "1.txt").write_text("keepalive\n")
     lake, run = Lake(spark, str(tmp_path / "lake")), StreamRun.drain(str(tmp_path / "progress"))
-    landing.land_messages(read_topic(spark, "text", {"path": f"{tmp_path}/*.txt"}), "gps", lake, run)
+    messages = read_topic(spark, "text", {"path": f"{tmp_path}/*.txt"})
+    landing.land_messages(messages, "gps", lake, run)
     assert lake.landing("gps").files().count() == 0
 
 

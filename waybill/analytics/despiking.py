@@ -1,4 +1,4 @@
-"""Removing GPS spikes by judging each fix against the last one kept.
+"""Removing GPS spikes by checking each fix against the last one kept.
 
 The rule is sequential, yet no task sees more than a day of one courier. A kept fix older than
 ``MAX_STEP_S`` rejects nothing, so a day's outcome depends only on which fix, if any, of the
@@ -22,25 +22,18 @@ DAY = ["courier_id", BLOCK]
 # Stands for the case in which no fix kept before the day is recent enough to matter.
 FRESH_START = np.iinfo(np.int64).min
 
+_OUTCOME = f"courier_id string, {BLOCK} long, entry long, exit long, dropped long"
+_ENTRY = f"courier_id string, {BLOCK} long, entry long, dropped long"
+_KEPT = "courier_id string, t long, lat double, lon double, dropped_before long"
+
 
 def despike_tracks(fixes: DataFrame) -> DataFrame:
     """The fixes that can be reached from the last kept one, each with its ``dropped_before``."""
     timed = fixes.select("courier_id", F.unix_seconds("event_time").alias("t"), "lat", "lon")
     days = with_overlapping_blocks(timed, F.col("t"), MAX_STEP_S).repartition(*DAY)
-    day_columns = f"courier_id string, {BLOCK} long"
-    outcomes = map_sorted_groups(
-        days, DAY, ["t"], _outcomes, f"{day_columns}, entry long, exit long, dropped long"
-    )
-    entries = map_sorted_groups(
-        outcomes, ["courier_id"], [BLOCK, "entry"], _chain, f"{day_columns}, entry long, dropped long"
-    )
-    kept = map_sorted_groups(
-        days.join(entries, DAY, "left"),
-        DAY,
-        ["t"],
-        _keep,
-        "courier_id string, t long, lat double, lon double, dropped_before long",
-    )
+    outcomes = map_sorted_groups(days, DAY, ["t"], _outcomes, _OUTCOME)
+    entries = map_sorted_groups(outcomes, ["courier_id"], [BLOCK, "entry"], _chain, _ENTRY)
+    kept = map_sorted_groups(days.join(entries, DAY, "left"), DAY, ["t"], _keep, _KEPT)
     event_time = F.timestamp_seconds("t").alias("event_time")
     return kept.select("courier_id", event_time, "lat", "lon", "dropped_before")
 
@@ -109,6 +102,7 @@ def _keep(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         is_kept[stride[is_kept]] = True
         stride = stride[stride]
     kept = np.flatnonzero(is_kept)
-    dropped = np.where(is_entry[kept], days["dropped"].to_numpy()[kept], np.diff(kept, prepend=0) - 1)
+    skipped = np.diff(kept, prepend=0) - 1
+    dropped = np.where(is_entry[kept], days["dropped"].iloc[kept].astype(int), skipped)
     result = days.iloc[kept][["courier_id", "t", "lat", "lon"]].assign(dropped_before=dropped)
     return result[~is_borrowed[kept]]

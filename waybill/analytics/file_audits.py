@@ -32,7 +32,7 @@ def landing_manifest(landed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def newest_file_per_folder(uploads: DataFrame) -> DataFrame:
-    """The newest CSV file of each folder, judged by the file's own name alone."""
+    """The newest CSV file of each folder, going by the file's own name alone."""
     path = F.col("file_path")
     name = F.substring_index(path, "/", -1)
     folder = F.left(path, F.length(path) - F.length(name) - 1)
@@ -81,6 +81,7 @@ def infer_column_types(uploads: DataFrame, dataset: str) -> DataFrame:
     }
     filled = F.count(value)
     candidates = (F.when((filled > 0) & (F.count_if(f) == filled), t) for t, f in fits.items())
+    narrowest = F.coalesce(*candidates, F.lit("string"))
     return (
         split_files(uploads, dataset)
         .withColumn("record", F.explode_outer("records"))
@@ -88,7 +89,7 @@ def infer_column_types(uploads: DataFrame, dataset: str) -> DataFrame:
         .select("file_path", "fields", F.posexplode("header").alias("position", "column_name"))
         .withColumn("value", csv_text.field_value(F.get("fields", "position")))
         .groupBy("file_path", (F.col("position") + 1).alias("column_no"), "column_name")
-        .agg(F.coalesce(*candidates, F.lit("string")).alias("inferred_type"), filled.alias("filled"))
+        .agg(narrowest.alias("inferred_type"), filled.alias("filled"))
     )
 
 

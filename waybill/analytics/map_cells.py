@@ -10,6 +10,7 @@ from waybill.session import materialize
 
 HOTSPOT_CELLS_PER_DEGREE = 1000
 BUSY_FIXES = 5
+BUSY_STOPS = 5
 
 TRAFFIC_CELLS_PER_DEGREE = 100
 RANK_ITERATIONS = 20
@@ -35,19 +36,22 @@ def _moves(steps: DataFrame, cells_per_degree: int) -> DataFrame:
     return moves.select(source.alias("source"), target.alias("target"), "step_s")
 
 
+def _regions(cells: DataFrame) -> DataFrame:
+    """Each cell, a ``node``, with the least cell that a chain of touching ones links it to."""
+    # The cell itself and half of its neighbours; the other half link to it from their side.
+    offsets = [geo.cell_offset(y, x) for y, x in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))]
+    neighbours = F.explode(F.array(*(F.col("node") + offset for offset in offsets)))
+    links = cells.select(F.col("node").alias("source"), neighbours.alias("target"))
+    touching = links.join(cells.select(F.col("node").alias("target")), "target", "left_semi")
+    return graphs.connected_components(touching)
+
+
 def hotspot_regions(fixes: DataFrame) -> DataFrame:
     """Busy cells, each with the region of touching busy cells that it belongs to."""
     cell = geo.cell_id(F.col("lat"), F.col("lon"), HOTSPOT_CELLS_PER_DEGREE).alias("node")
     counts = fixes.groupBy(cell).agg(F.count("*").alias("fixes"))
     busy = materialize(counts.where(F.col("fixes") >= BUSY_FIXES))
-    # The cell itself and half of its neighbours; the other half link to it from their side.
-    offsets = [geo.cell_offset(y, x) for y, x in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))]
-    neighbours = F.explode(F.array(*(F.col("node") + offset for offset in offsets)))
-    touching = busy.select(F.col("node").alias("source"), neighbours.alias("target")).join(
-        busy.select(F.col("node").alias("target")), "target", "left_semi"
-    )
-    regions = graphs.with_component_size(graphs.connected_components(touching))
-    return busy.join(regions, "node").select(
+    return busy.join(graphs.with_component_size(_regions(busy)), "node").select(
         *_named_cell("node"),
         "fixes",
         *_named_cell("component", "region"),
@@ -55,6 +59,22 @@ def hotspot_regions(fixes: DataFrame) -> DataFrame:
     )
 
 
+def waiting_sites(stops: DataFrame) -> DataFrame:
+    """The places where couriers keep having to wait, such as yards, and the time lost at each."""
+    cell = geo.cell_id(F.col("lat"), F.col("lon"), HOTSPOT_CELLS_PER_DEGREE).alias("node")
+    sums = [F.sum(name).alias(name) for name in ("lat", "lon", "stops", "waited_s")]
+    measures = [*sums, F.max("longest_s").alias("longest_s")]
+    duration_s = F.col("duration_s")
+    waits = stops.withColumns({"stops": F.lit(1), "waited_s": duration_s, "longest_s": duration_s})
+    busy = materialize(waits.groupBy(cell).agg(*measures).where(F.col("stops") >= BUSY_STOPS))
+    return (
+        busy.join(_regions(busy), "node")
+        .groupBy(*_named_cell("component", "site"))
+        .agg(*measures)
+        .withColumns({axis: F.col(axis) / F.col("stops") for axis in ("lat", "lon")})
+    )
+
+
 def cell_traffic_rank(steps: DataFrame) -> DataFrame:
     """How central each cell is to courier traffic, by PageRank over the moves between cells."""
     moves = _moves(steps, TRAFFIC_CELLS_PER_DEGREE)

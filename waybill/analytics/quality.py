@@ -55,8 +55,8 @@ def orphan_status_events(raw_events: DataFrame, raw_orders: DataFrame) -> DataFr
         .when(F.isnull("is_kept"), "unknown_order")
         .when(~F.col("is_kept"), "dropped_order")
     )
-    judged = lookup_join(raw_events, _order_fates(raw_orders), "order_id", "left")
-    return judged.select(*raw_events.columns, reason.alias("reason")).dropna(subset="reason")
+    checked = lookup_join(raw_events, _order_fates(raw_orders), "order_id", "left")
+    return checked.select(*raw_events.columns, reason.alias("reason")).dropna(subset="reason")
 
 
 def status_vocabulary_audit(raw_orders: DataFrame, raw_events: DataFrame) -> DataFrame:
@@ -116,6 +116,28 @@ def gps_quality_by_courier(raw_pings: DataFrame) -> DataFrame:
     )
 
 
+def courier_id_variants(raw_pings: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Courier ids that differ from a more common one only in case or padding.
+
+    Ids are matched exactly everywhere else, so these rows are cut off from their courier.
+    """
+    senders = {"gps": raw_pings.select("courier_id"), "status": raw_events.select("courier_id")}
+    spellings = (
+        stack_labelled(senders, "dataset")
+        .dropna()
+        .groupBy("courier_id")
+        .agg(
+            F.count_if(F.col("dataset") == "gps").alias("pings"),
+            F.count_if(F.col("dataset") == "status").alias("events"),
+        )
+        .withColumn("token", text.token("courier_id"))
+    )
+    rarity = F.struct(-F.col("pings") - F.col("events"), "courier_id")
+    usual = spellings.groupBy("token").agg(F.min_by("courier_id", rarity).alias("usual_id"))
+    variants = lookup_join(spellings, usual, "token").where("courier_id != usual_id")
+    return variants.select("courier_id", "usual_id", "pings", "events")
+
+
 def landing_delay_by_day(landed: Mapping[str, DataFrame]) -> DataFrame:
     """How long each day's events took to reach a file, to tell when a day is complete."""
     event_time, landed_at = F.col("event_time"), F.col("landed_at")

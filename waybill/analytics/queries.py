@@ -101,6 +101,12 @@ def gps_quality_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gps_quality_by_courier(DataFolder(spark, data_dir).views.raw_pings)
 
 
+def courier_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled courier ids, and the pings and events that they strand."""
+    data = DataFolder(spark, data_dir)
+    return quality.courier_id_variants(data.views.raw_pings, data.landing("status").read())
+
+
 def landing_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long events and pings take to reach a landed file."""
     data = DataFolder(spark, data_dir)
@@ -251,6 +257,11 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_cells.hotspot_regions(DataFolder(spark, data_dir).views.fixes)
 
 
+def waiting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where the fleet loses time standing still."""
+    return map_cells.waiting_sites(tracks.courier_stops(DataFolder(spark, data_dir).views.steps))
+
+
 def cell_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells scored by how central they are to traffic."""
     return map_cells.cell_traffic_rank(DataFolder(spark, data_dir).views.steps)

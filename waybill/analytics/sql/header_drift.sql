@@ -12,7 +12,8 @@ WITH declared(dataset, expected) AS (VALUES
     GROUP BY ALL
 )
 SELECT headers.*,
-       len([c FOR c IN split(expected, ',') IF c NOT IN split(header, ',')])::INT AS missing_columns,
+       len([c FOR c IN split(expected, ',') IF c NOT IN split(header, ',')])::INT
+           AS missing_columns,
        len([c FOR c IN split(header, ',') IF c NOT IN split(expected, ',')])::INT AS extra_columns,
        starts_with(header || ',', expected || ',') AS safe_by_position
 FROM headers JOIN declared USING (dataset)

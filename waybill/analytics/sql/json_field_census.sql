@@ -1,7 +1,7 @@
--- uses: judged_messages
+-- uses: checked_messages
 WITH fields AS (
     SELECT dataset, doc, unnest(list_distinct(json_keys(doc))) AS field_name
-    FROM (SELECT topic AS dataset, doc FROM judged_messages
+    FROM (SELECT topic AS dataset, doc FROM checked_messages
           UNION ALL SELECT 'inventory', try_cast(doc AS JSON) FROM inventory_docs)
 )
 SELECT dataset, field_name,

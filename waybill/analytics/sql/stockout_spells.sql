@@ -2,7 +2,8 @@
 WITH spells AS (
     SELECT item_id, min(snapshot_time) AS started_at,
            last(next_time ORDER BY snapshot_no) AS ended_at, count(*) AS snapshots
-    FROM (SELECT *, snapshot_no - row_number() OVER (PARTITION BY item_id ORDER BY snapshot_no) AS run
+    FROM (SELECT *,
+                 snapshot_no - row_number() OVER (PARTITION BY item_id ORDER BY snapshot_no) AS run
           FROM item_stock
           WHERE on_hand = 0)
     GROUP BY item_id, run

@@ -97,8 +97,8 @@ def courier_shifts(steps: DataFrame) -> DataFrame:
 
 def with_shift_start(steps: DataFrame) -> DataFrame:
     """Add ``shift_started_at`` to each step."""
-    start = F.when(F.col("previous").isNull(), F.col("event_time"))
-    return timelines.with_running(steps, COURIER, ["event_time"], maxima={"shift_started_at": start})
+    start = {"shift_started_at": F.when(F.isnull("previous"), F.col("event_time"))}
+    return timelines.with_running(steps, COURIER, ["event_time"], maxima=start)
 
 
 def courier_stops(steps: DataFrame) -> DataFrame:

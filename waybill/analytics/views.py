@@ -43,7 +43,8 @@ class Views:
 
     @cached_property
     def current_stock_levels(self) -> DataFrame:
-        return inventory_history.stock_levels(self._landings("inventory"), self._stock_snapshots[-1:])
+        last = self._stock_snapshots[-1:]
+        return inventory_history.stock_levels(self._landings("inventory"), last)
 
     @cached_property
     def stock_calendar(self) -> SnapshotCalendar:

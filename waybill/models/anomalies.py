@@ -1,6 +1,6 @@
 """Scoring shifts for signs of faked positions or false delivery reports.
 
-Every sign also occurs innocently, so a shift is judged by how unlikely its count of each sign
+Every sign also occurs innocently, so a shift is scored by how unlikely its count of each sign
 is at the rate that the fleet shows. One spike in a long shift scores little; many score high.
 """
 

@@ -40,7 +40,8 @@ def with_straightness(steps: DataFrame) -> DataFrame:
     # A step across longitude 180 would be drawn the long way, over the whole globe.
     is_drawable = F.abs(run) < 1
     heading, track = F.col("heading"), Window.partitionBy("courier_id", BLOCK).orderBy("event_time")
-    agreement = F.greatest(*(F.cos(heading - near(heading).over(track)) for near in (F.lag, F.lead)))
+    before, after = F.lag(heading).over(track), F.lead(heading).over(track)
+    agreement = F.greatest(F.cos(heading - before), F.cos(heading - after))
     is_straight = agreement >= math.cos(math.radians(MAX_BEND_DEGREES))
     return (
         steps.withColumn("heading", F.when(is_move & is_drawable, F.atan2(east, north)))
@@ -75,7 +76,8 @@ def learn_segments(steps: DataFrame) -> DataFrame:
     nodes = crossings.groupBy("node").agg(F.struct(*mean).alias("place"))
     return (
         crossings.where(F.col("node") != F.col("next"))
-        .groupBy(F.least("node", "next").alias("node_a"), F.greatest("node", "next").alias("node_b"))
+        .withColumns({"node_a": F.least("node", "next"), "node_b": F.greatest("node", "next")})
+        .groupBy("node_a", "node_b")
         .agg(F.sum("rides").alias("rides"))
         .where(F.col("rides") >= MIN_RIDES)
         .join(nodes.toDF("node_a", "a"), "node_a")

@@ -20,8 +20,8 @@ EDGES_PER_TASK = 500_000
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` with the smallest node of its ``component``; direction is ignored.
 
-    Tasks contract bounded chunks of neighbouring edges, and nodes shared between chunks link the
-    contracted pieces into a much smaller graph, until no link is left. Chunks are ranges of
+    Tasks collapse bounded chunks of neighbouring edges, and nodes shared between chunks link the
+    collapsed pieces into a much smaller graph, until no link is left. Chunks are ranges of
     edges, not of nodes, so a hub is split like anything else. A self-edge adds a lone node.
     """
     node_type = edges.schema["source"].dataType.simpleString()
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) ->
         F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
     )
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) ->
             links.select(F.inline(both_ways))
             .repartitionByRange("source", "target")
             .sortWithinPartitions("source")
-            .mapInPandas(contract, f"node {node_type}, piece {node_type}")
+            .mapInPandas(collapse, f"node {node_type}, piece {node_type}")
         )
         levels.append(pieces.groupBy("node").agg(F.min("piece").alias("component")))
         links, link_count = materialize_measured(

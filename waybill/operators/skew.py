@@ -15,7 +15,9 @@ SALT = "_salt"
 MAX_HOT_KEYS = 10_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list, how: str = "inner"
+) -> DataFrame:
     """A many-to-one join in which adaptive execution can split the hot keys of ``rows``.
 
     It does so only if both sides come straight from a shuffle, which a lookup that was just

@@ -78,12 +78,18 @@ def on_the_globe(pings: DataFrame) -> DataFrame:
 
 def clean_pings(pings: DataFrame) -> DataFrame:
     """Pings with a valid position, their ``ts`` turned into an ``event_time`` that may be null."""
-    return with_computed(on_the_globe(pings), event_time=times.strict_time(F.col("ts"))).drop("ts")
+    return on_the_globe(pings).withColumn("event_time", times.strict_time(F.col("ts"))).drop("ts")
+
+
+def timed_pings(pings: DataFrame) -> DataFrame:
+    """Clean pings whose time is readable."""
+    parsed_once = with_computed(clean_pings(pings), event_time=F.col("event_time"))
+    return parsed_once.dropna(subset="event_time")
 
 
 def usable_pings(pings: DataFrame) -> DataFrame:
-    """Clean pings that also say who and when."""
-    return clean_pings(pings.where(F.col("courier_id").isNotNull())).dropna(subset="event_time")
+    """Timed pings that name their courier."""
+    return timed_pings(pings.where(F.col("courier_id").isNotNull()))
 
 
 def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:

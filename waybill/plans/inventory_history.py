@@ -77,7 +77,8 @@ def merge_stock_history(landing: Landing, versions: Table) -> None:
         sightings = stack([sightings, current.withColumn("snapshot_no", F.lit(done))])
 
     history = Window.partitionBy(*LISTING).orderBy(number)
-    continues = (F.lag(number).over(history) == number - 1) & (F.lag(values).over(history) == values)
+    is_next = F.lag(number).over(history) == number - 1
+    continues = is_next & (F.lag(values).over(history) == values)
     changed = (
         sightings.withColumn("valid_from", F.when(continues, None).otherwise(F.col("valid_from")))
         .withColumn("valid_from", F.max("valid_from").over(history))

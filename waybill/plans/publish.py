@@ -5,23 +5,15 @@ from pyspark.sql import functions as F
 
 from waybill.functions.json_values import json_object
 from waybill.functions.times import wire_time
-from waybill.plans.cleaning import clean_pings
+from waybill.plans.cleaning import timed_pings
 
 COORDINATE_DECIMALS = 6
 
 
 def ping_fields(pings: DataFrame) -> DataFrame:
     """The message fields of each raw ping that has a valid position and a readable time."""
-    return (
-        clean_pings(pings)
-        .dropna(subset="event_time")
-        .select(
-            "courier_id",
-            F.round("lat", COORDINATE_DECIMALS).alias("lat"),
-            F.round("lon", COORDINATE_DECIMALS).alias("lon"),
-            wire_time("event_time").alias("ts"),
-        )
-    )
+    position = (F.round(axis, COORDINATE_DECIMALS).alias(axis) for axis in ("lat", "lon"))
+    return timed_pings(pings).select("courier_id", *position, wire_time("event_time").alias("ts"))
 
 
 def event_fields(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from waybill import schemas
 from waybill.data_folder import DataFolder
 from waybill.operators.decoding import decode_messages
-from waybill.operators.rows import small_table
+from waybill.operators.rows import small_table, stack_labelled
 from waybill.plans import (
     compaction,
     curate,
@@ -17,6 +17,7 @@ from waybill.plans import (
     inventory_history,
     order_history,
     publish,
+    recovery,
     refresh,
     status_history,
 )
@@ -149,6 +150,22 @@ def publish_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(data, publish.event_fields(data.views.events), schemas.STATUS_EVENT)
 
 
+def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages of both topics that can be mended without guessing, for replay."""
+    data, repaired = DataFolder(spark, data_dir), {}
+    for topic in ("status", "gps"):
+        decoded = decode_messages(data.table(f"{topic}_messages"), schemas.DATASETS[topic])
+        rejected = decoded.dropna(subset="reason").select(*schemas.MESSAGE.names).distinct()
+        repaired[topic] = recovery.repair_messages(rejected, schemas.DATASETS[topic])
+    return stack_labelled(repaired, "topic")
+
+
+def recover_uploaded_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings in depot uploads that fill holes in the landed tracks."""
+    data = DataFolder(spark, data_dir)
+    return recovery.recover_uploaded_pings(data.table("csv_files"), data.views.raw_pings)
+
+
 def _stored_orders(data: DataFolder, file_format: str) -> Table:
     orders = Table(data.spark, data.output("orders"), file_format)
     curate.curate_orders(data.landing("orders"), orders)

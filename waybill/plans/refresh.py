@@ -54,6 +54,6 @@ def refresh_from_sources(
     not_landed = (0, document_count - inventory.row_count, bad_status, bad_gps)
     stages = curate_all(lake.landing, lake.curated, all_event_files=True)
     return [
-        Refreshed(stage.dataset, stage.rows_loaded + left_out, stage.rows_loaded, stage.rows_written)
-        for stage, left_out in zip(stages, not_landed)
+        Refreshed(stage.dataset, stage.rows_loaded + bad, stage.rows_loaded, stage.rows_written)
+        for stage, bad in zip(stages, not_landed)
     ]

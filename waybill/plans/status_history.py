@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schemas
@@ -14,11 +14,18 @@ from waybill.sources.landing import Landing
 log = logging.getLogger(__name__)
 
 EVENT = schemas.STATUS_EVENT.names
+COLUMNS = (
+    "order_id long, courier_id string, status string, ts timestamp, copies long, first_file string"
+)
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
-    columns = "order_id long, courier_id string, status string, ts timestamp"
-    return Table(spark, path, keys=EVENT, schema=f"{columns}, copies long, first_file string")
+    """Each distinct event, with the rows merged into it and the least name of their files."""
+    return Table(spark, path, keys=EVENT, merge=_merged(), schema=COLUMNS)
+
+
+def _merged() -> list[Column]:
+    return [F.sum("copies").alias("copies"), F.min("first_file").alias("first_file")]
 
 
 def load_new_status_files(landing: Landing, history: Table, files_per_run: int = 10_000) -> int:
@@ -37,17 +44,10 @@ def load_new_status_files(landing: Landing, history: Table, files_per_run: int =
     events = (
         normalise_events(landing.read(names))
         .dropna(subset=["order_id", "ts"])
+        .withColumns({"copies": F.lit(1), "first_file": F.col("file_name")})
         .groupBy(*EVENT)
-        .agg(F.count("*").alias("copies"), F.min("file_name").alias("first_file"))
+        .agg(*_merged())
     )
-    if loaded:
-        stored = history.read()
-        same_event = [events[name].eqNullSafe(stored[name]) for name in EVENT]
-        events = events.join(stored, same_event, "left").select(
-            *(events[name] for name in EVENT),
-            (events.copies + F.coalesce(stored.copies, F.lit(0))).alias("copies"),
-            F.least(events.first_file, stored.first_file).alias("first_file"),
-        )
     changed = history.add(events, loaded_files=loaded + names)
     log.info("Loaded %d files, which added or repeated %d events", len(names), changed)
     return len(names)

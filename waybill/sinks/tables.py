@@ -1,10 +1,11 @@
 """Stored tables that change all at once or not at all, on plain Parquet or CSV folders."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,18 +18,31 @@ _WRITE_OPTIONS = {"csv": CSV_WRITE}
 _READ_OPTIONS = {"csv": {**CSV_READ, "nullValue": "\0null\0"}}
 
 
+@dataclass(frozen=True)
+class _State:
+    """A table after one commit: the commits from ``first`` to ``last``, without failed ones."""
+
+    first: int = 1
+    last: int = 0
+    failed: list[int] = field(default_factory=list)
+    rows_in_first: int = 0
+    rows: int = 0
+    schema: dict | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class Table:
     """A folder in which every write is a new numbered subfolder, a commit.
 
     Readers see a commit only once its record is written, after its rows, so a job that stops
-    midway leaves the previous content readable. The content is the latest full commit plus the
-    additions after it; with ``keys``, an added row replaces the older row of its key. One job
-    writes a table at a time.
+    midway leaves the previous content readable. One job writes a table at a time.
 
     A commit can carry notes on how far its job has got. They become visible together with its
     rows, which is what lets a repeated run tell that its work is done.
 
-    ``schema`` is what to read before anything has been written; without it, that is an error.
+    With ``keys``, an added row replaces the older row of its key, or is folded into it by the
+    aggregates in ``merge``. ``schema`` is what to read before anything has been written; without
+    it, that is an error.
     """
 
     # A keyed table is compacted once its additions outweigh the rest, within these bounds.
@@ -40,59 +54,64 @@ class Table:
         path: str,
         file_format: str = "parquet",
         keys: Sequence[str] = (),
+        merge: Sequence[Column] = (),
         partition_by: Sequence[str] = (),
         schema: str | None = None,
     ):
         self.spark, self._folder, self._format = spark, Folder(spark, path), file_format
-        self._keys, self._partition_by, self._schema = keys, partition_by, schema
+        self._keys, self._merge, self._partition_by = keys, merge, partition_by
+        self._schema, self._written = schema, None
 
     def __str__(self) -> str:
         return self._folder.path
 
     def exists(self) -> bool:
-        return any(self._live_commits())
+        return self._state().last > 0
 
     def notes(self) -> dict[str, Any]:
         """The notes of all commits so far, later ones replacing earlier ones of the same name."""
-        return self._latest_record().get("notes", {})
+        return self._state().notes
 
     def row_count(self) -> int:
         """The rows stored, without a scan; replaced rows count until they are compacted away."""
-        return sum(self._latest_record().get("sizes", []))
+        return self._state().rows
 
     def read(self) -> DataFrame:
         return self.read_with_notes()[0]
 
     def read_with_notes(self) -> tuple[DataFrame, dict[str, Any]]:
         """The rows and the notes as of one and the same commit."""
-        commits = list(self._live_commits())
-        if not commits:
+        state = self._state()
+        if state.schema is None:
             if self._schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self}")
-            return self.spark.createDataFrame([], self._schema), {}
-        record = self._record(commits[0])
-        schema = StructType.fromJson(record["schema"])
+            return self.spark.createDataFrame([], self._schema), state.notes
+        live = [n for n in range(state.first, state.last + 1) if n not in state.failed]
+        schema = StructType.fromJson(state.schema)
         rows = (
-            self.spark.read.schema(StructType(list(schema)).add("commit", "string"))
+            self.spark.read.schema(StructType(list(schema)).add("commit", "long"))
             .options(basePath=self._folder.path, **_READ_OPTIONS.get(self._format, {}))
-            .load([literal_path(self._folder / commit) for commit in commits], self._format)
+            .load([literal_path(self._folder / _name(number)) for number in live], self._format)
         )
-        if self._keys and len(commits) > 1:
+        if len(live) > 1 and self._merge:
+            rows = rows.groupBy(*self._keys).agg(*self._merge)
+        elif len(live) > 1 and self._keys:
             rows = best_per_key(rows, self._keys, [F.desc("commit")])
-        return rows.select(*map(column_named, schema.names)), record["notes"]
+        return rows.select(*map(column_named, schema.names)), state.notes
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make these rows the whole content, and return their number."""
-        return self._commit(rows, notes, is_full=True)[-1]
+        return self._commit(rows, notes, is_whole=True)
 
     def add(self, rows: DataFrame, **notes: Any) -> int:
         """Append rows, or upsert them if the table has keys; only these rows are written."""
-        sizes = self._commit(rows, notes, is_full=not self.exists())
-        base, *additions = sizes
-        due_after = self.MIN_ADDITIONS if sum(additions) > base else self.MAX_ADDITIONS
-        if self._keys and len(additions) >= due_after:
+        row_count = self._commit(rows, notes, is_whole=not self.exists())
+        state = self._state()
+        outweigh = state.rows > 2 * state.rows_in_first
+        due_after = self.MIN_ADDITIONS if outweigh else self.MAX_ADDITIONS
+        if self._keys and state.last - state.first >= due_after:
             self.compact()
-        return sizes[-1]
+        return row_count
 
     def compact(self) -> None:
         """Rewrite the content as one commit of well-sized files."""
@@ -100,43 +119,47 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will use, for a retention policy to expire."""
-        live = list(self._live_commits())
-        older = (name for name in self._attempts() if live and name < live[0])
-        return [self._folder / name for name in older if name not in live]
-
-    def _attempts(self) -> list[str]:
-        return [entry.name for entry in self._folder.entries() if entry.name.startswith("commit=")]
-
-    def _live_commits(self) -> Iterator[str]:
-        """The commits that make up the content, newest first."""
-        for name in reversed(self._attempts()):
-            if self._folder.exists(f"{name}/{_RECORD}"):
-                yield name
-                if name.endswith("-full"):
-                    return
-
-    def _record(self, commit: str) -> dict:
-        return json.loads(self._folder.first_line(f"{commit}/{_RECORD}"))
-
-    def _latest_record(self) -> dict:
-        latest = next(self._live_commits(), None)
-        return self._record(latest) if latest else {}
-
-    def _commit(self, rows: DataFrame, notes: dict[str, Any], is_full: bool) -> list[int]:
-        """Write a commit, and return the row counts of all commits that are live after it."""
-        numbers = (int(name.removeprefix("commit=").split("-")[0]) for name in self._attempts())
-        name = f"commit={max(numbers, default=0) + 1:010d}-{'full' if is_full else 'added'}"
-        previous, written = self._latest_record(), Observation()
+        first = self._state().first
+        return [self._folder / _name(number) for number in self._attempts() if number < first]
+
+    def _attempts(self) -> list[int]:
+        names = (entry.name for entry in self._folder.entries())
+        return [int(name.removeprefix("commit=")) for name in names if name.startswith("commit=")]
+
+    def _state(self) -> _State:
+        # A writer knows its own last commit, which spares a stream a listing in every batch.
+        if self._written and not self._folder.exists(_name(self._written.last + 1)):
+            return self._written
+        records = (f"{_name(number)}/{_RECORD}" for number in reversed(self._attempts()))
+        latest = next(filter(self._folder.exists, records), None)
+        return _State(**json.loads(self._folder.first_line(latest))) if latest else _State()
+
+    def _commit(self, rows: DataFrame, notes: dict[str, Any], is_whole: bool) -> int:
+        before, written = self._state(), Observation()
+        number = before.last + 1
+        while self._folder.exists(_name(number)):
+            number += 1
         rows.observe(written, F.count("*").alias("rows")).write.save(
-            self._folder / name,
+            self._folder / _name(number),
             self._format,
             partitionBy=list(self._partition_by) or None,
             **_WRITE_OPTIONS.get(self._format, {}),
         )
-        record = {
-            "schema": rows.schema.jsonValue(),
-            "sizes": [*([] if is_full else previous["sizes"]), written.get["rows"]],
-            "notes": previous.get("notes", {}) | notes,
-        }
-        self._folder.create(f"{name}/{_RECORD}", json.dumps(record))
-        return record["sizes"]
+        row_count = written.get["rows"]
+        kept = _State(first=number, rows_in_first=row_count) if is_whole else before
+        after = _State(
+            first=kept.first,
+            last=number,
+            failed=[*kept.failed, *range(before.last + 1, number)],
+            rows_in_first=kept.rows_in_first,
+            rows=kept.rows + row_count,
+            schema=rows.schema.jsonValue(),
+            notes=before.notes | notes,
+        )
+        self._folder.create(f"{_name(number)}/{_RECORD}", json.dumps(asdict(after)))
+        self._written = after
+        return row_count
+
+
+def _name(number: int) -> str:
+    return f"commit={number:010d}"

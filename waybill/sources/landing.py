@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from waybill import schemas
-from waybill.files import CSV_READ, Folder, literal_path
+from waybill.files import CSV_READ, Entry, Folder, literal_path
 from waybill.functions.numbers import from_text
 from waybill.functions.times import file_time
 from waybill.operators.rows import column_named, small_table, stack
@@ -43,7 +44,7 @@ class Landing(ABC):
         """The rows of the named files, or of all, with their ``file_name`` as the last column."""
 
     def newest(self) -> str:
-        """The file with the greatest stamp; no stamp ranks lowest, and ties go to the least name."""
+        """The file with the greatest stamp; none ranks lowest, and ties go to the least name."""
         by_age = self.files().orderBy(file_time("file_name").desc_nulls_last(), "file_name")
         newest = by_age.first()
         if newest is None:
@@ -129,11 +130,12 @@ class CsvFolder(Landing):
         return self.spark.createDataFrame([], StructType(declared))
 
     def _names(self) -> list[str]:
-        return [
-            name
-            for name, is_folder in self._folder.entries()
-            if name.endswith(".csv") and (not is_folder or self._folder.is_finished(name))
-        ]
+        def is_complete(entry: Entry) -> bool:
+            return not entry.is_folder or self._folder.is_finished(entry.name)
+
+        entries = [entry for entry in self._folder.entries() if entry.name.endswith(".csv")]
+        with ThreadPoolExecutor(LISTING_THREADS) as pool:
+            return [entry.name for entry in compress(entries, pool.map(is_complete, entries))]
 
     def _layout(self, name: str) -> tuple[str, bool]:
         """A file's header line, and whether it is a folder of parts."""

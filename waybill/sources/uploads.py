@@ -14,7 +14,7 @@ def read_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty object below ``root``, with its path relative to it."""
     objects = spark.read.load(literal_path(root), "binaryFile", recursiveFileLookup=True)
     relative = F.substr("path", F.lit(len(Folder(spark, root).qualified_path()) + 2))
-    return objects.select(relative.alias("file_path"), F.col("content").cast("string").alias("body"))
+    return objects.select(relative, F.col("content").cast("string")).toDF("file_path", "body")
 
 
 def split_files(uploads: DataFrame, dataset: str) -> DataFrame:

@@ -206,7 +206,7 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and the leniently read time of each streamed GPS message."""
     data = DataFolder(spark, data_dir)
-    timed, stored = landing.timed_pings(data.topic("gps")), Table(spark, data.output("times"))
+    timed, stored = landing.ping_feed(data.topic("gps")), Table(spark, data.output("times"))
     runs.keep_appending(timed.select("ts", "event_time"), stored, data.drain())
     return stored.read()
 

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: checked_messages
 SELECT topic, message_id, publish_time, reason, payload
-FROM judged_messages
+FROM checked_messages
 WHERE topic = 'status' AND reason IS NOT NULL

@@ -35,7 +35,7 @@ class Landed:
     rejected: int = 0
 
 
-def timed_pings(messages: DataFrame) -> DataFrame:
+def ping_feed(messages: DataFrame) -> DataFrame:
     """Every GPS message as a ping with a leniently read ``event_time``; bad ones are all null."""
     pings = decode_messages(messages, schemas.PING).select(*schemas.PING.names)
     return pings.withColumn("event_time", times.lenient_time(F.col("ts")))
@@ -43,7 +43,7 @@ def timed_pings(messages: DataFrame) -> DataFrame:
 
 def ingest_gps_stream(messages: DataFrame, folder: str, run: StreamRun) -> DataFrame:
     """Append one CSV row for every GPS message, whatever it holds; return the folder's rows."""
-    return append_csv(timed_pings(messages), folder, run)
+    return append_csv(ping_feed(messages), folder, run)
 
 
 def append_csv(rows: DataFrame, folder: str, run: StreamRun) -> DataFrame:

@@ -24,7 +24,7 @@ class OverdueAlerts(SettlingTable):
         """Follow the status topic.
 
         The state has a row for each order's first pickup, and one for each half hour in which the
-        order was closed. The first and last closing of a half hour are enough to judge any
+        order was closed. The first and last closing of a half hour are enough to check any
         deadline, so no row grows with the number of messages.
         """
         seconds, status = F.unix_seconds("ts"), F.col("status")

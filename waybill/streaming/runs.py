@@ -1,7 +1,12 @@
 """Running a stream endlessly, for a set time, or until its input is drained."""
 
 import logging
+import math
+import signal
 import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +19,7 @@ from waybill.sinks.tables import Table
 log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL_S = 30
+POLL_S = 0.05
 
 _starting = threading.Lock()
 
@@ -22,9 +28,9 @@ _starting = threading.Lock()
 class StreamRun:
     """Where a stream records its progress, and how long it runs.
 
-    ``duration_s`` is None to run until interrupted. ``interval_s`` is the time between batches,
-    or None for the job's own default. Each job needs a checkpoint folder of its own, outside its
-    output; a later run with the same folder resumes where this one stopped.
+    ``duration_s`` is None to run until a signal stops it. ``interval_s`` is the time between
+    batches, or None for the job's own default. Each job needs a checkpoint folder of its own,
+    outside its output; a later run with the same folder resumes where this one stopped.
     """
 
     checkpoint: str
@@ -41,15 +47,43 @@ class StreamRun:
         writer = writer.option("checkpointLocation", str(self.checkpoint))
         if self.duration_s != 0:
             milliseconds = int(1000 * (self.interval_s or interval_s))
-            query = _start(writer.trigger(processingTime=f"{milliseconds} milliseconds"))
-            try:
-                query.awaitTermination(self.duration_s)
-            except KeyboardInterrupt:
-                log.info("Interrupted; storing what remains")
-            finally:
-                query.stop()
+            with _stop_requests() as stop_requested:
+                query = _start(writer.trigger(processingTime=f"{milliseconds} milliseconds"))
+                try:
+                    self._wait(query, stop_requested)
+                finally:
+                    query.stop()
         _start(writer.trigger(availableNow=True)).awaitTermination()
 
+    def _wait(self, query: StreamingQuery, stop_requested: threading.Event) -> None:
+        """Wait until it is time to stop, and then for the batch in hand. A failure is raised."""
+        deadline = time.monotonic() + (self.duration_s or math.inf)
+        while time.monotonic() < deadline and not stop_requested.is_set():
+            if query.awaitTermination(POLL_S):
+                return
+        finished = _last_batch(query)
+        while query.status["isTriggerActive"] and _last_batch(query) == finished:
+            if query.awaitTermination(POLL_S):
+                return
+
+
+def _last_batch(query: StreamingQuery) -> int | None:
+    return (query.lastProgress or {}).get("batchId")
+
+
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """Turn Ctrl-C and a termination signal into an event. Only the main thread gets signals."""
+    requested = threading.Event()
+    is_main = threading.current_thread() is threading.main_thread()
+    signals = (signal.SIGINT, signal.SIGTERM) if is_main else ()
+    handlers = {number: signal.signal(number, lambda *_: requested.set()) for number in signals}
+    try:
+        yield requested
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
 
 def _start(writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream. State is never coalesced, so by default it gets a partition per core."""

@@ -21,7 +21,8 @@ class CourierSessions(SettlingTable):
         def advance(pings: DataFrame, batch_id: int) -> None:
             # A slot this short cannot hold a gap, so even a flood of pings folds into one row.
             seconds = F.unix_seconds("event_time")
-            pieces = pings.groupBy("courier_id", F.floor(seconds / MAX_SILENCE_S).alias("slot")).agg(
+            slot = F.floor(seconds / MAX_SILENCE_S).alias("slot")
+            pieces = pings.groupBy("courier_id", slot).agg(
                 F.min(seconds).alias("first_s"),
                 F.max(seconds).alias("latest_s"),
                 F.count("*").alias("pings"),

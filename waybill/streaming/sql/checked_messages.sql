@@ -4,7 +4,8 @@ SELECT topic, message_id, publish_time AT TIME ZONE 'UTC' AS publish_time, paylo
             WHEN text IS NULL THEN 'bad_utf8'
             WHEN doc IS NULL THEN 'bad_json'
             WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-            WHEN topic = 'status' AND json_type(doc, 'order_id') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+            WHEN topic = 'status'
+             AND json_type(doc, 'order_id') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
             THEN 'bad_type'
             WHEN topic = 'gps'
              AND (json_type(doc, 'lat') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')

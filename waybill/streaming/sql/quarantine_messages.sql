@@ -1,5 +1,5 @@
--- uses: judged_messages
+-- uses: checked_messages
 SELECT topic, message_id, publish_time, reason, payload, count(*) AS deliveries
-FROM judged_messages
+FROM checked_messages
 WHERE reason IS NOT NULL
 GROUP BY ALL
