@@ -11,6 +11,7 @@ from tests.comparing import bag
 from waybill import schemas
 from waybill.operators.rows import small_table
 from waybill.plans import extract
+from waybill.session import session_setting
 from waybill.sinks.snapshots import write_snapshot
 from waybill.sinks.tables import Table
 from waybill.sources.databases import read_documents, read_relational_table
@@ -59,6 +60,16 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert bag(rows) == bag(expected)
 
 
+@pytest.mark.parametrize("note", ['a, ""b""', 'a ""b"",\nc'])
+def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, monkeypatch, note):
+    monkeypatch.setattr("waybill.sources.landing.LARGE_FILE_BYTES", 1000)
+    body = "id,note,size\n" + "".join(f'{n},"{note}",12" pan\n' for n in range(500))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        rows = CsvFolder(spark, write_files(tmp_path, {"a.csv": body})).read_newest()
+        assert bag(rows) == bag((n, note.replace('""', '"'), '12" pan') for n in range(500))
+        assert (rows.rdd.getNumPartitions() > 1) == ("\n" not in note)
+
+
 def test_order_files_keep_their_further_columns_and_their_price_text(spark, tmp_path):
     files = {"a.csv": "order_id,price,weight.kg\n9007199254740993,1.50,0.5\n"}
     orders = csv_landing(spark, "orders", write_files(tmp_path, files)).read_newest()

@@ -24,35 +24,56 @@ from waybill.sources.uploads import parse_uploads
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file, and which one curation reads."""
+    """List every landed file with its time and row count, and mark the one curation reads.
+
+    ``snapshot_no`` is the file's place in the sequence that the history jobs follow. Unstamped
+    files and second files of one stamp have none.
+    """
     data = DataFolder(spark, data_dir)
     landed = {dataset: data.landing(dataset).read() for dataset in schemas.DATASETS}
     return file_audits.landing_manifest(landed)
 
 
 def newest_file_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest CSV file in each upload folder."""
+    """Choose the newest CSV file in each upload folder, without opening any.
+
+    The greatest stamp in a file's own name wins, and the least path on a tie.
+    """
     return file_audits.newest_file_per_folder(DataFolder(spark, data_dir).table("csv_files"))
 
 
 def read_inventory_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all uploaded inventory files, in the declared columns."""
+    """Read the depots' inventory files into the declared columns, whatever their headers.
+
+    An absent column or an unreadable number is null, and never costs the record.
+    """
     uploads = DataFolder(spark, data_dir).table("csv_files")
     return parse_uploads(uploads, "inventory", schemas.INVENTORY)
 
 
 def infer_order_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types of each uploaded order file."""
+    """Infer the column types of each uploaded order file, to show where they drift.
+
+    Order files have no declared schema, so one stray word turns a file's numbers into text.
+    """
     return file_audits.infer_column_types(DataFolder(spark, data_dir).table("csv_files"), "orders")
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headers of uploaded files, set against the declared columns."""
+    """Find the uploaded files whose header departs from the declared columns.
+
+    One row per dataset and header. Unless it is ``safe_by_position``, a reader that ignores headers
+    would put values in the wrong columns.
+    """
     return file_audits.header_drift(DataFolder(spark, data_dir).table("csv_files"))
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the documents and messages really have."""
+    """Discover the real schema of the documents and messages.
+
+    One row per dataset, top-level field and JSON type, which shows new fields and senders that have
+    changed a type.
+    """
     data = DataFolder(spark, data_dir)
     return file_audits.json_field_census(
         {
@@ -64,18 +85,28 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_gps_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good GPS messages that were never landed."""
+    """Reconcile the GPS topic with the landed files, to find good messages never stored.
+
+    A message counts as stored if any landed row has its courier and its raw time.
+    """
     data = DataFolder(spark, data_dir)
     return quality.lost_gps_messages(data.table("gps_messages"), data.landing("gps"))
 
 
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that the newest snapshot holds more than once."""
+    """Show the orders that the newest snapshot holds more than once.
+
+    ``versions`` counts their distinct rows. ``erased`` marks a real order that curation loses
+    because its winning row is a test or has no status.
+    """
     return quality.duplicate_order_conflicts(DataFolder(spark, data_dir).views.raw_orders)
 
 
 def orphan_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that order validation drops, from a table of their own."""
+    """Keep the status events that order validation drops, so that none vanishes unseen.
+
+    The ``reason`` is no_order_id, dropped_order if curation removed the order, or unknown_order.
+    """
     data = DataFolder(spark, data_dir)
     events, orders = data.landing("status").read(), data.views.raw_orders.drop("note")
     orphans = Table(spark, data.output("orphan_status_events"))
@@ -84,20 +115,29 @@ def orphan_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status words of all landed orders and events, and what each maps to."""
+    """List the status words in use and what each maps to.
+
+    A frequent word that maps to unknown is missing from the vocabularies in ``schemas``.
+    """
     data = DataFolder(spark, data_dir)
     orders, events = data.landing("orders").read(), data.landing("status").read()
     return quality.status_vocabulary_audit(orders, events)
 
 
 def order_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that the order table and the events close differently."""
+    """Find the orders that the order table and the couriers' events close differently.
+
+    At least one side says delivered or cancelled, and the other says something else, or nothing.
+    """
     views = DataFolder(spark, data_dir).views
     return quality.order_status_mismatches(views.orders, views.milestones)
 
 
 def gps_quality_by_courier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusable and repeated pings per courier."""
+    """Count each courier's unusable and repeated pings, to find faulty devices.
+
+    A ping can be off the globe, at (0, 0), without a readable time, or a repeat.
+    """
     return quality.gps_quality_by_courier(DataFolder(spark, data_dir).views.raw_pings)
 
 
@@ -108,173 +148,255 @@ def courier_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long events and pings take to reach a landed file."""
+    """Measure how long events take to land, to know when a day is complete enough to curate.
+
+    A delay runs from the event's time to its file's stamp; a negative one means a clock ran ahead.
+    """
     data = DataFolder(spark, data_dir)
     landed = {dataset: data.landing(dataset).read() for dataset in ("status", "gps")}
     return quality.landing_delay_by_day(landed)
 
 
 def order_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, units and value by day and status, with totals."""
+    """Report orders, units and value by day and status, with daily and grand totals.
+
+    ``unvalued`` counts the orders that add nothing to the value for want of a price or quantity.
+    """
     return sales.order_value_rollup(DataFolder(spark, data_dir).views.orders)
 
 
 def top_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten items with the highest delivered value in each category."""
+    """Rank the ten items with the highest delivered value in each category.
+
+    Items that the inventory gives no category are ranked together under null.
+    """
     views = DataFolder(spark, data_dir).views
     return sales.top_items_by_category(views.orders, views.inventory)
 
 
 def stock_alert_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock and alerts by warehouse and category, with totals."""
+    """Summarise stock and out-of-stock alerts by warehouse, by category, by both and in all."""
     return stock.stock_alert_cube(DataFolder(spark, data_dir).views.inventory)
 
 
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each item's stock lasts."""
+    """Estimate how many days each item's stock lasts, to decide what to reorder.
+
+    Demand is the units of uncancelled orders in the week up to the last inventory snapshot.
+    """
     views = DataFolder(spark, data_dir).views
     return stock.stock_cover_days(views.orders, views.current_stock_levels, views.stock_calendar)
 
 
 def allocate_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each pending order can get from current stock."""
+    """Share the current stock among pending orders, and show what must be back-ordered.
+
+    Earlier orders are served first, and an order may be filled in part.
+    """
     views = DataFolder(spark, data_dir).views
     return stock.allocate_pending_orders(views.orders, views.current_stock_levels)
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which an item was out of stock everywhere."""
+    """Find the periods in which an item was out of stock everywhere, and the orders they hit.
+
+    A spell lasts until the next snapshot that has stock of the item, or no longer lists it.
+    """
     views = DataFolder(spark, data_dir).views
     return stock.stockout_spells(views.orders, views.stock_levels, views.stock_calendar)
 
 
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the stock last known when it was placed."""
+    """Attach to each order the stock of its item as last known when it was placed.
+
+    Later snapshots are never consulted, so the result is safe to learn from.
+    """
     views = DataFolder(spark, data_dir).views
     return stock.stock_at_order_time(views.orders, views.stock_levels, views.stock_calendar)
 
 
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's timeline as one row."""
+    """Condense each order's timeline into one row, the basis of the delivery reports.
+
+    It has the first time of each status, the courier who picked up, the latest status, and the
+    seconds from pickup to delivery.
+    """
     return DataFolder(spark, data_dir).views.milestones
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move from status to status."""
+    """Count how orders move from status to status, which exposes skipped and backward steps.
+
+    An order's first event is a move from null.
+    """
     return timings.status_transitions(DataFolder(spark, data_dir).views.events)
 
 
 def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of the delivery time by hour of pickup."""
+    """Report exact percentiles of the time from pickup to delivery, by hour of pickup.
+
+    Each is a duration that really occurred, and no outlier is removed.
+    """
     return timings.delivery_time_percentiles(DataFolder(spark, data_dir).views.milestones)
 
 
 def deliveries_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load on the fleet at each quarter hour."""
+    """Chart the load on the fleet: the deliveries and couriers under way each quarter hour.
+
+    An order is under way from its pickup until it is first closed; one never closed does not count.
+    """
     return timings.deliveries_under_way(DataFolder(spark, data_dir).views.milestones)
 
 
 def pings_with_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid ping with its courier's latest status event."""
+    """Give each valid ping the latest status event of its courier, however old.
+
+    This says what the courier was doing at the time, in exactly one row per ping.
+    """
     views = DataFolder(spark, data_dir).views
     return deliveries.with_latest_status(clean_pings(views.raw_pings), views.events)
 
 
 def locate_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each status event with the position of its courier."""
+    """Give each distinct status event a position, from its courier's fix nearest in time.
+
+    With no fix within five minutes the position is null.
+    """
     return DataFolder(spark, data_dir).views.located_events
 
 
 def delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route of each delivery."""
+    """Cut each delivery's route out of its courier's track.
+
+    ``path_m`` is the distance ridden over plausible steps, and ``direct_m`` that between the end
+    points; a large gap between the two points to a detour.
+    """
     return DataFolder(spark, data_dir).views.routes
 
 
 def delivery_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries between map cells."""
+    """Build the origin-destination matrix of deliveries, between cells of 0.01 degrees.
+
+    Only routes with at least two fixes count.
+    """
     return deliveries.delivery_flows(DataFolder(spark, data_dir).views.routes)
 
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each courier's work per day."""
+    """Report each courier's day: orders handled, value delivered, distance and time tracked.
+
+    An order counts for the courier and the day of its pickup, whoever closed it.
+    """
     views = DataFolder(spark, data_dir).views
     return deliveries.courier_scorecard(views.milestones, views.orders, views.steps)
 
 
 def nearest_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three other couriers nearest to each delivery as it set out."""
+    """List the three other couriers nearest to each delivery's start, to assess dispatching.
+
+    A courier counts if the latest fix at pickup is at most five minutes old and 2 km away.
+    """
     views = DataFolder(spark, data_dir).views.with_stored_fixes()
     return deliveries.nearest_couriers(views.routes, views.fixes)
 
 
 def courier_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fix per courier and second, with the step that led to it."""
+    """Turn all landed pings into clean tracks, with one fix per courier and second.
+
+    The step from the previous fix is ``plausible`` if it took at most ten minutes, at no more than
+    40 m/s. Other reports count distance over plausible steps only.
+    """
     return tracks.courier_tracks(DataFolder(spark, data_dir).views.fixes)
 
 
 def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each courier's working shifts."""
+    """Split each courier's track into working shifts, wherever it pauses for over half an hour."""
     return tracks.courier_shifts(DataFolder(spark, data_dir).views.steps)
 
 
 def courier_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where couriers stood still for five minutes or more."""
+    """Find where couriers stood still for five minutes or more, as at a warehouse or a door."""
     return tracks.courier_stops(DataFolder(spark, data_dir).views.steps)
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks on a one-minute grid."""
+    """Put every track on a one-minute grid, so that couriers can be compared at equal times.
+
+    No position is invented across a signal gap or a jump.
+    """
     return tracks.resample_tracks(DataFolder(spark, data_dir).views.steps)
 
 
 def despike_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks without their spikes."""
+    """Remove the GPS spikes from the tracks.
+
+    A fix goes if it cannot be reached from the last one kept, so the good fix after a spike stays.
+    """
     return despiking.despike_tracks(DataFolder(spark, data_dir).views.fixes)
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks thinned to within 50 metres."""
+    """Thin each shift's track for storage and display, staying within 50 metres of every fix."""
     return thinning.simplify_tracks(DataFolder(spark, data_dir).views.steps)
 
 
 def ping_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Courier presence and speed by map cell and hour."""
+    """Map courier presence and speed by hour of the day, in cells of 0.01 degrees."""
     return fleet.ping_heatmap(DataFolder(spark, data_dir).views.steps)
 
 
 def courier_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of couriers who met."""
+    """Find pairs of couriers who met, as in queues and handovers.
+
+    A contact is a fix of each, at most 50 metres and 60 seconds apart.
+    """
     return fleet.courier_encounters(DataFolder(spark, data_dir).views.fixes)
 
 
 def handoff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of couriers linked by shared orders."""
+    """Group the couriers who pass orders to one another, directly or through others.
+
+    A group is named after its least courier id.
+    """
     return fleet.handoff_groups(DataFolder(spark, data_dir).views.events)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions of touching busy map cells."""
+    """Merge touching busy map cells into hotspots, such as warehouse yards and main roads.
+
+    Cells are 0.001 degrees wide, and busy from five fixes on. A region is named after its least
+    cell.
+    """
     return map_cells.hotspot_regions(DataFolder(spark, data_dir).views.fixes)
 
 
 def waiting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places where the fleet loses time standing still."""
+    """Find the places where the fleet loses time standing still, and how much at each.
+
+    A site is a set of touching cells of 0.001 degrees with at least five stops each.
+    """
     return map_cells.waiting_sites(tracks.courier_stops(DataFolder(spark, data_dir).views.steps))
 
 
 def cell_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map cells scored by how central they are to traffic."""
+    """Rank map cells by how central they are to traffic, to choose waiting points and sites."""
     return map_cells.cell_traffic_rank(DataFolder(spark, data_dir).views.steps)
 
 
 def travel_time_from_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least riding time from any pickup point to each map cell."""
+    """Map service reach: the least observed riding time from any pickup point to each cell.
+
+    Cells are 0.002 degrees wide; those that no chain of observed moves reaches have no row.
+    """
     views = DataFolder(spark, data_dir).views.with_stored_fixes()
     return map_cells.travel_time_from_pickups(views.steps, views.located_events)
 
 
 def approx_active_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated couriers per day, per week and in all, from stored daily sketches."""
+    """Estimate the active couriers per day, per week and in all.
+
+    One small sketch is stored per day, and longer periods come from those without rereading pings.
+    """
     data = DataFolder(spark, data_dir)
     daily = Table(spark, data.output("courier_sketches"), keys=["day"])
     daily.add(sketches.daily_courier_sketches(data.views.raw_pings))
@@ -282,10 +404,10 @@ def approx_active_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of riding speed by hour."""
+    """Estimate the median, 90th and 99th percentile of riding speed for each hour of the day."""
     return sketches.speed_quantiles(DataFolder(spark, data_dir).views.steps)
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The courier ids that flood the GPS feed."""
+    """Find the courier ids that send over a thousandth of all pings, such as shared logins."""
     return sketches.heavy_senders(DataFolder(spark, data_dir).views.raw_pings)

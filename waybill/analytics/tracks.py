@@ -18,7 +18,9 @@ FIX = ["event_time", "lat", "lon"]
 # A step is plausible if it is no longer and no faster than this.
 MAX_STEP_S = 600
 MAX_SPEED_MPS = 40
+# A longer silence than this starts a new shift.
 SHIFT_GAP_S = 1800
+# A stop is a run of steps no longer than this, that lasts at least so long.
 STILL_WITHIN_M = 50
 MIN_STOP_S = 300
 

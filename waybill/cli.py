@@ -1,7 +1,6 @@
 """The command line: ``python -m waybill <command>``."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -243,7 +242,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for command, functions in (("run", JOBS), ("query", QUERIES)):
             for name, function in functions.items():
-                print(f"{command} {name}".ljust(34), inspect.getdoc(function))
+                print(f"{command} {name}".ljust(34), function.__doc__.splitlines()[0])
     elif options.command == "run":
         deployment = Deployment.from_file(create_session(f"waybill {options.job}"), options.config)
         JOBS[options.job](Invocation(deployment, options))

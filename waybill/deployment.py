@@ -24,8 +24,10 @@ READERS = {
 
 
 class Deployment:
-    """``[lake]``, ``[sources.<name>]`` and ``[sinks.<topic>]`` hold the arguments of ``Lake``, of
-    the reader of that source and of ``TopicSink``.
+    """A lake with its sources and sinks.
+
+    The section ``[lake]`` holds the arguments of ``Lake``, ``[sources.<name>]`` those of that
+    source's reader in ``READERS``, and ``[sinks.<topic>]`` those of ``TopicSink``.
     """
 
     def __init__(self, spark: SparkSession, settings: Mapping[str, Any]):

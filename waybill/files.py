@@ -55,6 +55,9 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._file_system.getFileStatus(self._locate(name)).isDirectory()
 
+    def size(self, name: str) -> int:
+        return self._file_system.getFileStatus(self._locate(name)).getLen()
+
     def is_finished(self, name: str) -> bool:
         """Whether a Spark write into this subfolder ran to its end."""
         return self.exists(f"{name}/{FINISHED_MARKER}")

@@ -30,5 +30,10 @@ def field_value(field: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open, so that its record goes on in the next."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def first_line(body: Column | str) -> Column:
     return F.regexp_extract(body, r"\A(?:[^\r\n]++|\r(?!\n))*+", 0)

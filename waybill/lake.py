@@ -22,7 +22,6 @@ class Lake:
     root: str
     overrides: Mapping[str, str] = field(default_factory=dict)
     curated_format: str = "csv"
-    multiline: bool = True
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -31,7 +30,7 @@ class Lake:
         return self.overrides.get(f"{zone}/{dataset}", f"{self.root}/{zone}/{dataset}")
 
     def landing(self, dataset: str) -> CsvFolder:
-        return csv_landing(self.spark, dataset, self.folder("landing", dataset), self.multiline)
+        return csv_landing(self.spark, dataset, self.folder("landing", dataset))
 
     def curated(self, dataset: str) -> Table:
         return Table(self.spark, self.folder("curated", dataset), self.curated_format)

@@ -9,7 +9,11 @@ from waybill.sinks.tables import Table
 
 
 def predict_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted duration of each delivery, from a model that is stored for later scoring."""
+    """Learn to predict at pickup how long a delivery will take, and predict all of them.
+
+    Every fifth order is held out, and its error is logged beside that of guessing the median. The
+    model is stored for later scoring.
+    """
     data = DataFolder(spark, data_dir)
     examples = materialize(delivery_time.examples(data.views.routes))
     model = delivery_time.train(examples)
@@ -20,7 +24,11 @@ def predict_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's risk of cancellation, from a model that is stored for later scoring."""
+    """Learn from closed orders which ones get cancelled, and score the pending ones too.
+
+    Every fifth closed order is held out, and the quality on those is logged. The model is stored
+    for later scoring.
+    """
     data = DataFolder(spark, data_dir)
     examples = materialize(cancellation.examples(data.views.orders))
     model = cancellation.train(examples)
@@ -31,14 +39,20 @@ def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual orders per category for the latest week."""
+    """Forecast the latest week's daily orders per category from the weeks before it.
+
+    Each forecast stands beside what happened, and the error is logged beside that of a daily mean.
+    """
     views = DataFolder(spark, data_dir).views
     week, _ = demand.backtest(demand.daily_orders(views.orders, views.inventory))
     return week
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery with its zone, from centres that are stored for later deliveries."""
+    """Divide each service area into up to eight zones, by where its deliveries end.
+
+    The centres are stored, so that later deliveries can be assigned to the same zones.
+    """
     data = DataFolder(spark, data_dir)
     points = materialize(zones.delivery_points(data.views.routes))
     centres = Table(spark, data.output("zone_centres"))
@@ -47,18 +61,25 @@ def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shift, scored for signs of faked positions or false delivery reports."""
+    """Score every shift for signs of faked positions or false delivery reports.
+
+    Each row has the counts behind its ``score`` and names its ``main_sign``. A shift that
+    ``is_unusual`` deserves a look; a faulty device can earn that too.
+    """
     views = DataFolder(spark, data_dir).views.with_stored_fixes()
     return anomalies.score_shifts(anomalies.shift_signs(views.steps, views.located_events))
 
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The road network that the tracks reveal, with the rides over each segment."""
+    """Learn the road network from the tracks, with the number of rides over each segment."""
     return roads.learn_segments(roads.with_straightness(DataFolder(spark, data_dir).views.steps))
 
 
 def infer_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fix snapped to the learned and stored network, with the distance ridden to it."""
+    """Learn and store the road network, and snap each fix to it, for true riding distances.
+
+    One row per fix. ``riding_m`` follows the roads where ``straight_m`` would cut a corner.
+    """
     data = DataFolder(spark, data_dir)
     steps = materialize(roads.with_straightness(data.views.steps))
     network = Table(spark, data.output("road_segments"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from waybill.analytics import tracks
 from waybill.functions import geo
-from waybill.operators.timelines import BLOCK
+from waybill.operators.rows import stack
+from waybill.operators.timelines import BLOCK, with_recent_previous
 from waybill.session import materialize
 
 # Cells of about 55 m, and routing tiles of 64 by 64 cells.
@@ -98,16 +99,14 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     ``is_routed`` says that the distance follows the network. Otherwise it is the straight line,
     or null for a step that is not plausible.
     """
-    snaps, road, origin = materialize(snap_fixes(steps, segments)), F.col("road"), F.col("origin")
-    trips = materialize(
-        steps.join(snaps, ["courier_id", "event_time"], "left")
-        .withColumn("left_at", F.coalesce("previous.event_time", "event_time"))
-        .join(snaps.toDF("courier_id", "left_at", "origin"), ["courier_id", "left_at"], "left")
-        .withColumn("origin", F.when(~F.col("is_straight"), origin))
-        .withColumns({"source": origin["node"], "target": road["node"]})
-        .drop("previous", "left_at")
-    )
-    paths = _shortest_paths(trips.select("source", "target").dropna().distinct(), segments)
+    snapped = with_nearest_road(steps.drop("previous", "step_s"), segments)
+    seconds = F.unix_seconds("event_time")
+    linked = with_recent_previous(snapped, tracks.COURIER, seconds, ["road"], tracks.MAX_STEP_S)
+    road, origin = F.col("road"), F.col("previous.road")
+    linked = materialize(linked).withColumns({"source": origin["node"], "target": road["node"]})
+    is_turn = (~F.col("is_straight") & (F.col("source") != F.col("target"))).eqNullSafe(True)
+    turns = linked.where(is_turn)
+    paths = _shortest_paths(turns.select("source", "target").distinct(), segments)
     routed_m = (
         geo.metres_apart(origin, F.col("first_via"))
         + F.col("between_m")
@@ -115,14 +114,14 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     )
     is_routed = (routed_m <= MAX_DETOUR * F.col("step_m")).eqNullSafe(True)
     riding_m = F.greatest(F.when(is_routed, routed_m), "step_m")
-    return trips.join(paths, ["source", "target"], "left").select(
+    return stack([turns.join(paths, ["source", "target"], "left"), linked.where(~is_turn)]).select(
         "courier_id",
         *tracks.FIX,
-        road["node_a"].alias("node_a"),
-        road["node_b"].alias("node_b"),
+        "road.node_a",
+        "road.node_b",
         road["lat"].alias("road_lat"),
         road["lon"].alias("road_lon"),
-        road["offset_m"].alias("offset_m"),
+        "road.offset_m",
         F.when(F.col("plausible"), F.col("step_m")).alias("straight_m"),
         F.when(F.col("plausible"), riding_m).alias("riding_m"),
         is_routed.alias("is_routed"),
@@ -134,8 +133,8 @@ def _cells_between(a: str, b: str, margin: Column) -> Column:
     return F.explode(F.sequence(F.floor(low * CELLS_PER_DEGREE), F.floor(high * CELLS_PER_DEGREE)))
 
 
-def snap_fixes(fixes: DataFrame, segments: DataFrame) -> DataFrame:
-    """For each fix near the network, the ``road``: its nearest point, segment and node.
+def with_nearest_road(fixes: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add each fix's ``road``: the nearest point of the network, with its segment and node.
 
     A fix meets only the segments that pass its cell, and a node has at most eight.
     """
@@ -152,8 +151,9 @@ def snap_fixes(fixes: DataFrame, segments: DataFrame) -> DataFrame:
     north, run = F.col("lat_b") - F.col("lat_a"), F.col("lon_b") - F.col("lon_a")
     squeeze, x, y, east = F.cos(F.radians(lat)), F.col("x"), lat - F.col("lat_a"), F.col("east")
     projection = F.try_divide(x * east + y * north, east * east + north * north)
+    offset = F.sqrt((x - along * east) ** 2 + (y - along * north) ** 2)
     road = F.struct(
-        (F.hypot(x - along * east, y - along * north) * geo.METRES_PER_DEGREE).alias("offset_m"),
+        "offset_m",
         "node_a",
         "node_b",
         F.when(along < 0.5, F.col("node_a")).otherwise(F.col("node_b")).alias("node"),
@@ -161,12 +161,12 @@ def snap_fixes(fixes: DataFrame, segments: DataFrame) -> DataFrame:
         (F.col("lon_a") + along * run).alias("lon"),
     )
     return (
-        fixes.join(by_cell, in_cell)
+        fixes.join(by_cell, in_cell, "left")
         .withColumns({"x": (lon - F.col("lon_a")) * squeeze, "east": run * squeeze})
         .withColumn("along", F.greatest(F.least(projection, F.lit(1.0)), F.lit(0.0)))
-        .groupBy("courier_id", "event_time")
-        .agg(F.min(road).alias("road"))
-        .where(F.col("road.offset_m") <= SNAP_WITHIN_M)
+        .withColumn("offset_m", offset * geo.METRES_PER_DEGREE)
+        .groupBy(*fixes.columns)
+        .agg(F.min(F.when(F.col("offset_m") <= SNAP_WITHIN_M, road)).alias("road"))
     )
 
 

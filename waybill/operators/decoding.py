@@ -74,10 +74,10 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _standard_layout(schema: StructType, pieces: Column) -> tuple[str, list[Column]]:
-    """A pattern for messages with just the declared fields, in order and plainly written, and
-    their values among the ``pieces`` between quotes.
+    """A pattern for standard messages, and their values among the ``pieces`` between quotes.
 
-    Most messages are like that, and cutting them up takes a third of the time of parsing them.
+    Most messages hold just the declared fields, in order and plainly written, and cutting those up
+    takes half the time of parsing them.
     """
     members, values, position = [], [], 0
     for field in schema:

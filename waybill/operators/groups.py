@@ -30,15 +30,20 @@ def map_sorted_groups(
     rows. The caller must choose non-null keys whose groups are bounded in size.
     """
 
+    def call(pieces: list[pd.DataFrame]) -> pd.DataFrame:
+        frame = pd.concat(pieces, ignore_index=True)
+        return function(frame, group_starts(frame, keys))
+
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
+        held = []
         for batch in batches:
-            frame = pd.concat([unfinished, batch], ignore_index=True)
-            starts = group_starts(frame, keys)
-            if len(starts) > 1:
-                yield function(frame.iloc[: starts[-1]], starts[:-1])
-            unfinished = frame.iloc[starts[-1] :].reset_index(drop=True)
-        if unfinished is not None:
-            yield function(unfinished, np.array([0]))
+            # The last group of a batch may go on in the next.
+            last_start = group_starts(batch, keys)[-1]
+            if last_start > 0:
+                yield call([*held, batch.iloc[:last_start]])
+                held = []
+            held.append(batch.iloc[last_start:])
+        if held:
+            yield call(held)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(apply, columns)

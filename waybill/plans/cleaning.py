@@ -69,10 +69,12 @@ def of_known_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def clean_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """The normalised events of clean orders."""
     return normalise_events(of_known_orders(events, orders))
 
 
 def on_the_globe(pings: DataFrame) -> DataFrame:
+    """The pings whose position is within the range of coordinates; (0, 0) is."""
     return pings.where(geo.valid_position(F.col("lat"), F.col("lon")))
 
 
@@ -93,12 +95,10 @@ def usable_pings(pings: DataFrame) -> DataFrame:
 
 
 def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
-    """Each clean ping once for every clean event of its courier, or once with no event, sorted
-    by courier and ping time.
+    """Each clean ping once for every clean event of its courier, or once with no event.
 
-    The output is pings times events per courier. Events therefore travel in bundles, which are
-    unpacked only after the sort. ``analytics.deliveries.with_latest_status`` is the alternative
-    that grows no faster than the pings.
+    The output is pings times events per courier, sorted by courier and ping time. To keep that sort
+    small, events travel in bundles that are unpacked only after it.
     """
     bundles = bundled(events.dropna(subset="courier_id"), "courier_id", size=128)
     paired = salted_join(pings, bundles, "courier_id", "left", rows_per_salt=20_000)

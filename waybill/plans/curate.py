@@ -6,6 +6,7 @@ jobs take ``all_files=True`` to rebuild the whole history.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -102,12 +103,11 @@ def _curate(
 ) -> Curated:
     input_file = None if all_files else landing.newest()
     loaded = landing.read(None if all_files else [input_file]).drop("file_name")
-    rows_loaded = loaded.count()
-    log.info("Loaded %d %s rows from %s", rows_loaded, dataset, input_file or landing)
-
     untimed = Observation()
     # Observed after any sort, whose sampling pass would otherwise be counted too.
     rows = clean(loaded).observe(untimed, F.count_if(F.isnull(time_column)).alias("rows"))
-    rows_written = target.replace(rows)
+    write = partial(target.replace, rows)
+    rows_loaded, rows_written = run_together(target.spark, loaded.count, write)
+    log.info("Loaded %d %s rows from %s", rows_loaded, dataset, input_file or landing)
     log.info("Wrote %d %s rows to %s", rows_written, dataset, target)
     return Curated(dataset, input_file, rows_loaded, rows_written, untimed.get["rows"])

@@ -27,7 +27,11 @@ from waybill.sources.landing import CsvFolder
 
 
 def snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table after a trip through a new CSV snapshot."""
+    """Copy the whole order table to a new stamped CSV snapshot.
+
+    The snapshot is the raw record that curation starts from, so repeats, test orders and dirty
+    values all stay. Only empty text changes, to null.
+    """
     data = DataFolder(spark, data_dir)
     orders, folder = data.table("orders_source"), data.lake.folder("landing", "orders")
     name = extract.snapshot_orders(orders, folder).file_name
@@ -35,7 +39,11 @@ def snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared columns of a new CSV snapshot of the inventory documents."""
+    """Flatten the inventory documents into a new stamped CSV snapshot.
+
+    The file has a column for every key of any document. The result is its six declared columns,
+    with ids and stock levels read as whole numbers.
+    """
     data = DataFolder(spark, data_dir)
     folder = data.lake.folder("landing", "inventory")
     name = extract.snapshot_inventory(data.table("inventory_docs"), folder).file_name
@@ -43,12 +51,20 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean orders of the newest snapshot."""
+    """Turn the newest order snapshot into the table of clean orders.
+
+    Each order keeps its latest row. Test orders and those with no status go; the rest get a
+    canonical status, a timestamp and a ``total_order_value``.
+    """
     return _stored_orders(DataFolder(spark, data_dir), "csv").read()
 
 
 def curate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean inventory of the newest snapshot."""
+    """Turn the newest inventory snapshot into a tidy table with out-of-stock alerts.
+
+    Every row stays. Names and categories get title case, missing stock counts as 0 and so raises
+    the alert, and update times become ISO text.
+    """
     data = DataFolder(spark, data_dir)
     inventory = data.lake.curated("inventory")
     curate.curate_inventory(data.landing("inventory"), inventory)
@@ -56,33 +72,54 @@ def curate_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order timelines of the newest status file."""
+    """Turn the newest status file into order timelines.
+
+    The orders are curated first, and only their events stay, repeats included. Statuses become
+    canonical, and a time that is not in the wire format becomes null.
+    """
     return _stored_events(DataFolder(spark, data_dir), "csv", all_files=False).read()
 
 
 def curate_gps_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings of the newest GPS file, paired with the events of the newest status file."""
+    """Enrich the valid pings of the newest GPS file with their courier's status events.
+
+    Orders and status events are curated first. A ping comes once for every event of its courier,
+    whatever the times, or once with nulls if there is none.
+    """
     return _stored_pings(DataFolder(spark, data_dir), "csv", all_files=False).read()
 
 
 def backfill_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order timelines of all status files."""
+    """Rebuild the order timelines from every landed status file.
+
+    Regular curation sees only the newest file; this is how to get the whole history.
+    """
     return _stored_events(DataFolder(spark, data_dir), "parquet", all_files=True).read()
 
 
 def backfill_gps_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pings of all GPS files, paired with the events of all status files."""
+    """Rebuild the enriched pings from every landed GPS and status file.
+
+    A courier with p valid pings and e clean events gives p times e rows, or p if e is 0.
+    """
     return _stored_pings(DataFolder(spark, data_dir), "parquet", all_files=True).read()
 
 
 def curate_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of a run that curates all four datasets."""
+    """Curate all four datasets in one run, and report on each.
+
+    The report names the file that was read, and counts the rows loaded, the rows written and those
+    written without a time, so that a scheduler can alert on a sudden change.
+    """
     data = DataFolder(spark, data_dir)
     return small_table(spark, curate.curate_all(data.landing, data.lake.curated), curate.REPORT)
 
 
 def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of a run from the four sources to the four curated tables."""
+    """Extract, land and curate everything, and report how many rows survive each stage.
+
+    It works from the sources alone, into an empty lake, and curates all event batches.
+    """
     data = DataFolder(spark, data_dir)
     stores = data.table("orders_source"), data.table("inventory_docs")
     topics = data.topic("status"), data.topic("gps")
@@ -91,7 +128,11 @@ def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_new_status_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status history after the backlog of files has been loaded in two runs."""
+    """Load the landed status files into a history that holds each event once.
+
+    The backlog is worked off in two runs, the second reading only what the first left. Events need
+    an order id and a readable time; ``copies`` counts the rows merged into each.
+    """
     data = DataFolder(spark, data_dir)
     landing = data.landing("status")
     history = status_history.history_table(spark, data.output("status_history"))
@@ -102,7 +143,11 @@ def load_new_status_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order ever seen, after all snapshots have been merged in turn."""
+    """Merge the order snapshots, oldest first, into one table of every order ever seen.
+
+    Unlike the curated table it remembers orders that have left the source: they keep their last
+    values, with ``is_deleted`` set. ``first_seen`` and ``last_seen`` are snapshot times.
+    """
     data = DataFolder(spark, data_dir)
     current = Table(spark, data.output("current_orders"))
     order_history.upsert_orders(data.landing("orders"), current)
@@ -110,12 +155,20 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders inserted, updated or deleted between successive snapshots."""
+    """Derive a change feed from the full order snapshots.
+
+    One row for each order inserted, updated or deleted since the snapshot before, with its status
+    and value on both sides, for consumers that cannot afford to reload everything.
+    """
     return order_history.order_changes(DataFolder(spark, data_dir).landing("orders"))
 
 
 def stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock and its movement per snapshot, item and warehouse."""
+    """Store the stock of each item and warehouse in each inventory snapshot.
+
+    ``stock_change`` is the movement since the snapshot just before, or null if that one did not
+    have the listing.
+    """
     data = DataFolder(spark, data_dir)
     positions = inventory_history.positions_table(spark, data.output("stock_positions"))
     inventory_history.load_stock_positions(data.landing("inventory"), positions)
@@ -123,7 +176,11 @@ def stock_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every listing, with the period in which it held."""
+    """Keep every version of every inventory listing, with the period in which it held.
+
+    A version lasts while consecutive snapshots show the same stock and category, which answers what
+    was in stock when from far fewer rows than the snapshots have.
+    """
     data = DataFolder(spark, data_dir)
     versions = inventory_history.versions_table(spark, data.output("stock_history"))
     inventory_history.merge_stock_history(data.landing("inventory"), versions)
@@ -131,7 +188,10 @@ def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_gps_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all uploaded GPS files, from one table divided by date."""
+    """Stack the many small GPS files of the depots into one typed table, divided by date.
+
+    Each file is read by its own header, and every record is kept with its ``file_path``.
+    """
     data = DataFolder(spark, data_dir)
     pings = compaction.pings_by_date_table(spark, data.output("uploaded_pings"))
     compaction.compact_gps_files(data.table("csv_files"), pings)
@@ -139,13 +199,19 @@ def compact_gps_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_gps_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid landed pings as published messages, each beside what it decodes to."""
+    """Replay the landed pings onto a topic, for example to fill a new consumer.
+
+    Pings with a valid position and time are sent. Each ``payload`` comes back beside its fields.
+    """
     data = DataFolder(spark, data_dir)
     return _published(data, publish.ping_fields(data.views.raw_pings), schemas.PING)
 
 
 def publish_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean status history as published messages, each beside what it decodes to."""
+    """Publish the clean status history for downstream consumers.
+
+    Each ``payload`` comes back beside its fields.
+    """
     data = DataFolder(spark, data_dir)
     return _published(data, publish.event_fields(data.views.events), schemas.STATUS_EVENT)
 
@@ -190,4 +256,4 @@ def _published(data: DataFolder, fields: DataFrame, schema: StructType) -> DataF
     topic = data.output("topic")
     TopicSink("text", {"path": topic}).publish(publish.as_messages(fields))
     received = data.spark.read.text(topic).select(F.col("value").alias("payload"))
-    return decode_messages(received, schema).drop("reason")
+    return received.select("payload", F.inline(F.array(F.from_json("payload", schema))))

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from waybill.files import Folder
+
 # Results depend on these.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -66,15 +68,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
+    context, folder = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if not folder and not in_use:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="waybill-")
-    if context.getCheckpointDir() is None:
+    # Spark reads the setting only at start-up, and then uses a subfolder of it.
+    if folder and not (in_use or "").startswith(Folder(spark, folder).qualified_path()):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return (folder or in_use).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,7 @@
 """Landing areas: the stamped CSV files in which a dataset arrives."""
 
 import csv
+import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -14,11 +15,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from waybill import schemas
 from waybill.files import CSV_READ, Entry, Folder, literal_path
+from waybill.functions.csv_text import ends_in_quotes
 from waybill.functions.numbers import from_text
 from waybill.functions.times import file_time
 from waybill.operators.rows import column_named, small_table, stack
 
+log = logging.getLogger(__name__)
+
 LISTING_THREADS = 16
+LARGE_FILE_BYTES = 256 * 2**20
 MAX_BROADCAST_NAMES = 100_000
 
 
@@ -93,8 +98,7 @@ class CsvFolder(Landing):
 
     Columns are bound by each file's own header, in any order. With a ``schema``, absent columns
     and unreadable values are null. With none, all columns are kept and their types inferred,
-    except that ``text_columns`` stay text. ``multiline=False`` lets Spark split very large files,
-    and is safe only where no field holds a line break.
+    except that ``text_columns`` stay text.
     """
 
     def __init__(
@@ -103,11 +107,9 @@ class CsvFolder(Landing):
         path: str,
         schema: StructType | None = None,
         text_columns: Sequence[str] = (),
-        multiline: bool = True,
     ):
         self.spark, self._folder = spark, Folder(spark, path)
         self._schema, self._text_columns = schema, text_columns
-        self._options = {**CSV_READ, "multiLine": multiline}
 
     def __str__(self) -> str:
         return self._folder.path
@@ -146,11 +148,12 @@ class CsvFolder(Landing):
 
     def _scan(self, header: str, has_parts: bool, names: list[str]) -> DataFrame:
         paths = [literal_path(self._folder / name) for name in names]
+        options = {**CSV_READ, "multiLine": has_parts or not self._splits_at_lines(names, paths)}
         declared = self._schema.names if self._schema else []
         columns = _usable_names(next(csv.reader([header])), declared)
         fields = [StructField(column, StringType()) for column in columns]
         if self._schema is None:
-            inferred = self.spark.read.options(**self._options).csv(paths, inferSchema=True).schema
+            inferred = self.spark.read.options(**options).csv(paths, inferSchema=True).schema
             for field, found in zip(fields, inferred):
                 if field.name not in self._text_columns:
                     field.dataType = found.dataType
@@ -162,10 +165,20 @@ class CsvFolder(Landing):
                 from_text(texts.get(field.name, absent), field.dataType).alias(field.name)
                 for field in self._schema
             ]
-        segment = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2 if has_parts else -1))
+        rows = self.spark.read.options(**options).schema(StructType(fields)).csv(paths)
+        url = rows.metadataColumn("_metadata")["file_path"]
+        segment = F.split_part(url, F.lit("/"), F.lit(-2 if has_parts else -1))
         file_name = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))).alias("file_name")
-        reader = self.spark.read.options(**self._options).schema(StructType(fields))
-        return reader.csv(paths).select(*bound, file_name)
+        return rows.select(*bound, file_name)
+
+    def _splits_at_lines(self, names: list[str], paths: list[str]) -> bool:
+        """Whether a file is too large for one task, and no field holds a line break."""
+        if max(map(self._folder.size, names)) <= LARGE_FILE_BYTES:
+            return False
+        if self.spark.read.text(paths).where(ends_in_quotes(F.col("value"))).isEmpty():
+            return True
+        log.warning("A large file in %s has line breaks in its fields, so one task reads it", self)
+        return False
 
 
 def _usable_names(header: list[str], declared: Sequence[str]) -> list[str]:
@@ -179,12 +192,12 @@ def _usable_names(header: list[str], declared: Sequence[str]) -> list[str]:
     ]
 
 
-def csv_landing(spark: SparkSession, dataset: str, path: str, multiline: bool = True) -> CsvFolder:
+def csv_landing(spark: SparkSession, dataset: str, path: str) -> CsvFolder:
     """The landing folder of a dataset. Orders have no declared schema: their table may grow."""
     if dataset == "orders":
         text_columns = [field.name for field in schemas.ORDER if field.dataType == StringType()]
-        return CsvFolder(spark, path, text_columns=text_columns, multiline=multiline)
-    return CsvFolder(spark, path, schemas.DATASETS[dataset], multiline=multiline)
+        return CsvFolder(spark, path, text_columns=text_columns)
+    return CsvFolder(spark, path, schemas.DATASETS[dataset])
 
 
 # Gives the landing area of "orders", "inventory", "status" or "gps".

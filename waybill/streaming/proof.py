@@ -10,35 +10,36 @@ from waybill.streaming.runs import StreamRun, keep_appending
 
 PROOF_WITHIN_S = 120
 SLOT_S = 900
-PING_SALTS = 4
 
 
 def collect_delivery_proof(
-    status_messages: DataFrame, gps_messages: DataFrame, target: Table, run: StreamRun
+    status_topic: DataFrame, gps_topic: DataFrame, target: Table, run: StreamRun, salts: int = 4
 ) -> None:
     """Append each timely delivery report, and a row for each ping that backs it.
 
     An outer join would hold back a report with no ping until the watermark has passed it, hours
     later, or for ever if the topics fall silent. So every report is stored at once, pings follow
     as they match, and ``read_delivery_proof`` hides the bare row of a report that has proof.
+
+    A courier's pings of one time slot are spread over ``salts`` tasks, to each of which the far
+    fewer reports are copied. The number must stay the same for the life of a checkpoint.
     """
-    delivered = events.status_events(status_messages).where(F.col("status") == "delivered")
+    delivered = events.status_events(status_topic).where(F.col("status") == "delivered")
     reports = events.timely_once(delivered, "ts").select(
         F.col("message_id").alias("status_message_id"), "order_id", "courier_id", "ts"
     )
-    # Slots and salts split the join state of a flooding courier; reports are few, and are copied.
     reported_s = F.unix_seconds("ts")
     slots = F.sequence(
         F.floor((reported_s - PROOF_WITHIN_S) / SLOT_S),
         F.floor((reported_s + PROOF_WITHIN_S) / SLOT_S),
     )
     probes = reports.withColumn("slot", F.explode(slots)).withColumn(
-        "salt", F.explode(F.lit(list(range(PING_SALTS))))
+        "salt", F.explode(F.lit(list(range(salts))))
     )
-    pings = events.timely_once(events.pings(gps_messages), "event_time").select(
+    pings = events.timely_once(events.pings(gps_topic), "event_time").select(
         F.col("courier_id").alias("sender"),
         F.floor(F.unix_seconds("event_time") / SLOT_S).alias("ping_slot"),
-        F.pmod(F.hash("message_id"), PING_SALTS).alias("ping_salt"),
+        F.pmod(F.hash("message_id"), salts).alias("ping_salt"),
         F.col("message_id").alias("gps_message_id"),
         "event_time",
         "lat",

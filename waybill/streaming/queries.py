@@ -14,23 +14,35 @@ from waybill.streaming.sessions import CourierSessions
 
 
 def ingest_gps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One timed row for every GPS message."""
+    """Append every GPS message to a CSV folder, as a raw feed with an event time.
+
+    Nothing is filtered: an undecodable message leaves a row of nulls.
+    """
     data = DataFolder(spark, data_dir)
     return landing.ingest_gps_stream(data.topic("gps"), data.output("pings"), data.drain())
 
 
 def land_gps_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted GPS messages, from their stamped CSV batches."""
+    """Land the GPS topic as stamped CSV batches for curation to read.
+
+    Undecodable messages are quarantined. Redelivered, late and out-of-range pings all land.
+    """
     return _landed(DataFolder(spark, data_dir), "gps")
 
 
 def land_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted status messages, from their stamped CSV batches."""
+    """Land the status topic as stamped CSV batches for curation to read.
+
+    Undecodable messages are quarantined. The others land uncleaned, in the four declared columns.
+    """
     return _landed(DataFolder(spark, data_dir), "status")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected messages of both topics, with the reason and the original bytes."""
+    """Collect the rejected messages of both topics, for repair and replay.
+
+    One row per message, with the reason, the original bytes and the number of its deliveries.
+    """
     data = DataFolder(spark, data_dir)
     quarantine = landing.quarantine_table(spark, data.output("quarantine"))
     topics = {name: data.topic(name) for name in ("status", "gps")}
@@ -39,7 +51,11 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_curate_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct clean events of known orders."""
+    """Curate status messages as they arrive, so that timelines need not wait for a batch run.
+
+    Events need a clean order and a readable time. Each is stored once, however it is redelivered,
+    resent or respelled.
+    """
     data = DataFolder(spark, data_dir)
     orders, events = Table(spark, data.output("orders")), Table(spark, data.output("events"))
     curate_orders(data.landing("orders"), orders)
@@ -48,7 +64,11 @@ def stream_curate_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_curate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid GPS message once, marked as timely or not."""
+    """Validate GPS messages as they arrive, and store each once.
+
+    A ping whose own time is over an hour from its publishing time is kept apart as not ``timely``:
+    it is either very late, or its device has a wrong clock.
+    """
     data = DataFolder(spark, data_dir)
     pings = curation.pings_table(spark, data.output("pings"))
     curation.curate_pings(data.topic("gps"), pings, data.drain())
@@ -56,7 +76,10 @@ def stream_curate_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current status of each order."""
+    """Keep a live table of each order's current status.
+
+    The event with the latest time of its own counts, so a late message never undoes a newer one.
+    """
     data = DataFolder(spark, data_dir)
     state = latest.order_state_table(spark, data.output("order_state"))
     latest.track_order_state(data.topic("status"), state, data.drain())
@@ -64,7 +87,10 @@ def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_courier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known position of each courier."""
+    """Keep a live table of each courier's last known position.
+
+    The valid ping with the latest time of its own counts. ``last_heard`` is by the broker's clock.
+    """
     data = DataFolder(spark, data_dir)
     positions = latest.courier_positions_table(spark, data.output("courier_positions"))
     latest.track_courier_positions(data.topic("gps"), positions, data.drain())
@@ -72,7 +98,10 @@ def stream_courier_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status messages per quarter hour."""
+    """Count status messages live, per status and quarter hour of event time.
+
+    Only timely messages count, and a redelivery counts once.
+    """
     data = DataFolder(spark, data_dir)
     counts = windows.status_counts_table(spark, data.output("status_counts"))
     windows.count_statuses(data.topic("status"), counts, data.drain())
@@ -80,7 +109,10 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_active_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pings and couriers per area and sliding half hour."""
+    """Count live the pings and couriers in each area, to show where the fleet is thin.
+
+    Areas are a tenth of a degree wide. Windows last half an hour, and start every ten minutes.
+    """
     data = DataFolder(spark, data_dir)
     counts = windows.active_couriers_table(spark, data.output("active_couriers"))
     windows.count_active_couriers(data.topic("gps"), counts, data.drain())
@@ -88,7 +120,10 @@ def stream_active_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_courier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each device was online, the open ones included."""
+    """Track live when each courier's device is online.
+
+    Over ten minutes of silence end a session. Sessions that are still open are included.
+    """
     data = DataFolder(spark, data_dir)
     sessions = CourierSessions(spark, data.output("courier_sessions"))
     sessions.watch(data.topic("gps"), data.drain())
@@ -96,7 +131,10 @@ def stream_courier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_proof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reported delivery with its courier's pings from that moment."""
+    """Back each reported delivery with its courier's pings within two minutes of it.
+
+    A delivery with no such ping comes once with nulls, and is the one to look into.
+    """
     data = DataFolder(spark, data_dir)
     table = Table(spark, data.output("delivery_proof"))
     proof.collect_delivery_proof(data.topic("status"), data.topic("gps"), table, data.drain())
@@ -104,7 +142,10 @@ def stream_delivery_proof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_overdue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that were not closed within half an hour of their pickup."""
+    """Raise a live alert for each order not closed within half an hour of its pickup.
+
+    The alert stands even if the order is closed later.
+    """
     data = DataFolder(spark, data_dir)
     alerts = OverdueAlerts(spark, data.output("overdue"))
     alerts.watch(data.topic("status"), data.drain())

@@ -127,4 +127,5 @@ def keep_updated(rows: DataFrame, table: Table, run: StreamRun) -> None:
 
 
 def keep_appending(rows: DataFrame, table: Table, run: StreamRun) -> None:
+    """Append the rows of each batch."""
     run.execute(rows.writeStream.foreachBatch(partial(add_once, table)))
