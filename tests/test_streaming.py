@@ -17,7 +17,7 @@ from waybill.files import Folder
 from waybill.lake import Lake
 from waybill.plans.curate import curate_orders
 from waybill.sinks.tables import Table
-from waybill.sources.topics import read_archived_topic, read_topic
+from waybill.sources.topics import MESSAGE_COLUMNS, message_rows, read_archived_topic, read_topic
 from waybill.streaming import curation, landing, latest, proof, runs, windows
 from waybill.streaming.overdue import OverdueAlerts
 from waybill.streaming.runs import StreamRun
@@ -239,6 +239,24 @@ def test_a_batch_with_nothing_accepted_leaves_no_file(spark, tmp_path):
     assert lake.landing("gps").files().count() == 0
 
 
+@pytest.mark.parametrize(
+    ("connector", "time_column", "bytes_column"),
+    [("kafka", "timestamp", "value"), ("pubsublite", "publish_timestamp", "data")],
+)
+def test_equal_offsets_of_two_partitions_differ_in_id(spark, connector, time_column, bytes_column):
+    records = spark.range(2).selectExpr("int(id)", "7L", "timestamp_seconds(0)", "binary('{}')")
+    records = records.toDF("partition", "offset", time_column, bytes_column)
+    messages = message_rows(records, MESSAGE_COLUMNS[connector]).drop("publish_time")
+    assert bag(messages) == bag([(7, b"{}"), (2**48 + 7, b"{}")])
+
+
+def test_any_connector_serves_once_its_columns_are_named(spark):
+    with pytest.raises(ValueError, match="rate"):
+        read_topic(spark, "rate", {})
+    stream = read_topic(spark, "rate", {}, columns=["value", "timestamp", "string(value)"])
+    assert stream.columns == ["message_id", "publish_time", "payload"]
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, broker):
     broker.publish(0)
     table, sizes = Table(spark, broker.output), []

@@ -66,9 +66,14 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def sort_evenly(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort the whole table, nulls first, letting a flood of equal keys span several tasks."""
-    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*keys, "_tie").drop("_tie")
+def sort_evenly(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
+    """Sort the whole table, nulls first, letting a flood of equal keys span several tasks.
+
+    Name the number of ``tasks`` if the rows will grow after the sort, which Spark cannot foresee.
+    """
+    tied = rows.withColumn("_tie", F.spark_partition_id())
+    ranges = tied.repartitionByRange(*([tasks] if tasks else []), *keys, "_tie")
+    return ranges.sortWithinPartitions(*keys).drop("_tie")
 
 
 def small_table(spark: SparkSession, values: Iterable[Sequence], columns: str) -> DataFrame:

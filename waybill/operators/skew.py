@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.rows import shared
+from waybill.session import task_count
 
 SALT = "_salt"
 
@@ -45,7 +46,7 @@ class Salts:
     """How many salts each key of a table needs, to have about ``rows_per_salt`` rows in each."""
 
     def __init__(self, rows: DataFrame, key: str, rows_per_salt: int):
-        most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most_salts = 4 * task_count(rows.sparkSession)
         salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
         self._key, self._count = key, F.coalesce("_salts", F.lit(1))
         self._hot_keys = (

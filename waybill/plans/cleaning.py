@@ -12,6 +12,7 @@ from waybill import schemas
 from waybill.functions import geo, numbers, text, times
 from waybill.operators.rows import best_per_key, column_named, sort_evenly, with_computed
 from waybill.operators.skew import bundled, lookup_join, salted_join
+from waybill.session import task_count
 
 
 def latest_order_rows(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -102,5 +103,5 @@ def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
     """
     bundles = bundled(events.dropna(subset="courier_id"), "courier_id", size=128)
     paired = salted_join(pings, bundles, "courier_id", "left", rows_per_salt=20_000)
-    in_order = sort_evenly(paired, "courier_id", "event_time")
+    in_order = sort_evenly(paired, "courier_id", "event_time", tasks=task_count(pings.sparkSession))
     return in_order.select("*", F.inline_outer("bundle")).drop("bundle")

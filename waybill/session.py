@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waybill.files import Folder
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results depend on these.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +65,17 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot size a shuffle.
+
+    That is ``spark.sql.shuffle.partitions`` if it was set or the cluster may grow, else the cores.
+    """
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    if may_grow or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return spark.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

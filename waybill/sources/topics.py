@@ -1,6 +1,6 @@
 """Message topics as streams of ``message_id``, ``publish_time`` and ``payload``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ def read_topic(
     spark: SparkSession,
     connector: str,
     options: Mapping[str, str],
-    columns: tuple[str, str, str] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Stream a topic through any Spark connector; ``options`` carries address and credentials.
 
@@ -29,10 +29,15 @@ def read_topic(
     if columns is None and connector not in MESSAGE_COLUMNS:
         raise ValueError(f"Say which columns of {connector} hold the id, the time and the payload")
     stream = spark.readStream.format(connector).options(**options).load()
-    return stream.selectExpr(
+    return message_rows(stream, columns or MESSAGE_COLUMNS[connector])
+
+
+def message_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A connector's records as messages, given the expressions for id, time and payload."""
+    return records.selectExpr(
         *(
             f"CAST({expression} AS {field.dataType.simpleString()}) AS {field.name}"
-            for expression, field in zip(columns or MESSAGE_COLUMNS[connector], schemas.MESSAGE)
+            for expression, field in zip(columns, schemas.MESSAGE, strict=True)
         )
     )
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from waybill.session import session_setting
+from waybill.session import SHUFFLE_PARTITIONS, session_setting, task_count
 from waybill.sinks.tables import Table
 
 log = logging.getLogger(__name__)
@@ -86,14 +86,10 @@ def _stop_requests() -> Iterator[threading.Event]:
 
 
 def _start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. State is never coalesced, so by default it gets a partition per core."""
-    spark, setting = SparkSession.active(), "spark.sql.shuffle.partitions"
-    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
-    with _starting:
-        if may_grow or spark.conf.get(setting, None):
-            return writer.start()
-        with session_setting(spark, setting, str(spark.sparkContext.defaultParallelism)):
-            return writer.start()
+    spark = SparkSession.active()
+    # A stream takes its number of state partitions from the session as it starts.
+    with _starting, session_setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):
+        return writer.start()
 
 
 def stream_id(batch: DataFrame) -> str:
