@@ -4,6 +4,9 @@ import csv
 import io
 import json
 import random
+from collections import Counter
+
+import pyarrow.parquet as pq
 
 from tests.comparing import bag
 from waybill import schemas
@@ -13,6 +16,7 @@ from waybill.operators.rows import small_table
 from waybill.plans.extract import flatten_documents
 from waybill.plans.recovery import repair_messages
 from waybill.sources.uploads import parse_uploads, read_uploads
+from waybill.steps.queries import union_ragged_records
 
 
 def decode(spark, payloads, schema) -> dict[bytes, tuple]:
@@ -75,6 +79,7 @@ def test_fields_are_decoded_by_exact_name_and_the_last_repeat_counts(spark):
         b'{"courier_id": " k ", "lat": "1.5", "lon": -0.1}': (" k ", None, -0.1, None, "bad_type"),
         b'{"courier_id": 5.0, "ts": {"b": 1, "a": 2}}': ("5.0", None, None, '{"b":1,"a":2}', None),
         b'{"courier_id":"a: b}","lat":-1,"lon": 0.10, "ts": "t"}': ("a: b}", -1.0, 0.1, "t", None),
+        b'{"courier_id": 1, "courier_id": 2, "ts": 1, "ts": null}': ("2", None, None, None, None),
         b'[{"lat": 1}]': (None, None, None, None, "not_object"),
     }
     assert decode(spark, expected, schemas.PING) == expected
@@ -105,6 +110,27 @@ def test_documents_flatten_to_the_union_of_their_keys(spark):
     assert bag(flat) == bag([(None, " x ", '["a"]'), ("12345678901", None, None)])
 
 
+def test_no_value_of_any_document_is_lost_in_flattening(spark, data_dir):
+    def as_cell(value):
+        if isinstance(value, float) and value.is_integer():
+            return str(int(value))
+        return str(value).lower() if isinstance(value, bool | int | float) else value
+
+    def canonical(cells: dict) -> str:
+        return json.dumps({k: v for k, v in cells.items() if v not in (None, "")}, sort_keys=True)
+
+    def nested(cell):
+        return json.loads(cell, parse_int=float) if cell and cell[0] in "[{" else cell
+
+    expected = Counter()
+    for text in pq.read_table(f"{data_dir}/inventory_docs.parquet")["doc"].to_pylist():
+        if plain_reason(text.encode()) is None:
+            cells = {key: as_cell(value) for key, value in nested(text).items() if key != "_id"}
+            expected[canonical(cells)] += 1
+    rows = union_ragged_records(spark, data_dir).toArrow().to_pylist()
+    assert Counter(canonical({k: nested(v) for k, v in row.items()}) for row in rows) == expected
+
+
 def test_uploaded_files_split_as_the_csv_module_splits_them(spark):
     dice, pieces = random.Random(1), ["a", "é ", ",", ",", '"', '""', "\n", "\r\n", "\\"]
     bodies = ['ts,x,"status"\n' + "".join(dice.choices(pieces, k=20)) for _ in range(500)]

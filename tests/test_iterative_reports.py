@@ -96,8 +96,8 @@ def test_hotspot_regions(spark, data_dir):
     assert bag(queries.hotspot_regions(spark, data_dir)) == bag(expected)
 
 
-def test_waiting_sites(spark, sample_dir):
-    stops, sites = defined_rows("courier_stops", sample_dir), defaultdict(list)
+def test_waiting_sites(spark, data_dir):
+    stops, sites = defined_rows("courier_stops", data_dir), defaultdict(list)
     regions = busy_regions(Counter(cell(stop, 1000) for stop in stops))
     for stop in (stop for stop in stops if cell(stop, 1000) in regions):
         sites[regions[cell(stop, 1000)]].append((stop.lat, stop.lon, stop.duration_s))
@@ -106,7 +106,7 @@ def test_waiting_sites(spark, sample_dir):
         lats, lons, seconds = zip(*waits)
         centre = pytest.approx(fmean(lats)), pytest.approx(fmean(lons))
         expected[site] = (*centre, len(waits), sum(seconds), max(seconds))
-    found = queries.waiting_sites(spark, sample_dir).collect()
+    found = queries.waiting_sites(spark, data_dir).collect()
     assert expected and {row[:2]: row[2:] for row in found} == expected
 
 

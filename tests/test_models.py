@@ -10,17 +10,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import bag, defined_rows
+from waybill import schemas
 from waybill.analytics import deliveries, tracks
 from waybill.data_folder import DataFolder
 from waybill.functions.geo import METRES_PER_DEGREE
 from waybill.models import anomalies, cancellation, delivery_time, demand, queries, roads
 from waybill.models.linear import LinearModel
 from waybill.operators.rows import small_table
+from waybill.plans.cleaning import clean_orders
 from waybill.session import materialize
 from waybill.sinks.tables import Table
 
 FIXES = "courier_id string, event_time timestamp, lat double, lon double"
 EVENTS = "order_id long, courier_id string, status string, ts timestamp"
+ROUTES = (
+    "order_id long, picked_up_at timestamp, delivery_s long, fixes long, direct_m double, "
+    "start_lat double, start_lon double, end_lat double, end_lon double"
+)
 NOON = datetime(2025, 3, 1, 12)
 
 
@@ -42,6 +48,32 @@ def test_cancelled_held_out_orders_score_higher(spark, sample_dir):
     assert (test.order_id % 5 == 0).all() and (cancelled[:, None] > delivered).mean() > 0.7
 
 
+def test_a_known_pace_and_rush_hour_are_learned_despite_outliers(spark):
+    dice, routes = random.Random(1), []
+    for order_id in range(2000):
+        km, hour = dice.uniform(0.5, 5), dice.choice([8, 12, 18])
+        is_forgotten, is_wild = order_id % 50 == 1, order_id % 50 == 2
+        seconds = 120 + km * (300 if hour == 18 else 200) + is_forgotten * 50_000
+        metres = 1000 * (9000 if is_wild else km)
+        trip = (metres, 0.0, 0.0, metres / METRES_PER_DEGREE, 0.0)
+        routes.append((order_id, NOON.replace(hour=hour), int(seconds), 5, *trip))
+    rows = delivery_time.examples(small_table(spark, routes, ROUTES))
+    errors = delivery_time.evaluate(delivery_time.predict(delivery_time.train(rows), rows))
+    assert errors.test_rows == 400 and errors.model_s < 10 < 200 < errors.baseline_s
+
+
+@pytest.mark.parametrize("cancelled_from", [30, 1000])
+def test_risk_follows_a_known_rule_even_if_nothing_is_ever_cancelled(spark, cancelled_from):
+    def order(order_id: int, price: int | None) -> tuple:
+        status = "cancelled" if (price or 0) >= cancelled_from else "delivered"
+        return order_id, None, None, 1, price and str(price), status, None, None
+
+    orders = [order(n, n % 61 or None) for n in range(600)]
+    rows = cancellation.examples(clean_orders(small_table(spark, orders, schemas.ORDER.toDDL())))
+    scores = cancellation.score(cancellation.train(rows), rows).where("subset = 'test'").collect()
+    assert np.mean([(row.risk > 0.5) == (row.status == "cancelled") for row in scores]) > 0.95
+
+
 def test_wild_and_missing_inputs_still_get_finite_predictions(spark, awkward_dir):
     seconds = queries.predict_delivery_time(spark, awkward_dir).toPandas().predicted_s
     assert len(seconds) and np.isfinite(seconds).all() and (seconds >= 0).all()

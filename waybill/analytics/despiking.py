@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.analytics.tracks import MAX_SPEED_MPS, MAX_STEP_S
-from waybill.functions.geo import array_distance_m
+from waybill.functions.geo import METRES_PER_DEGREE, array_distance_m
 from waybill.operators.groups import map_sorted_groups
 from waybill.operators.timelines import BLOCK, BLOCK_S, with_overlapping_blocks
 
@@ -39,7 +39,11 @@ def despike_tracks(fixes: DataFrame) -> DataFrame:
 
 
 def _successors(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each fix, the next one kept if it is, or itself if none is; and its day's last fix."""
+    """For each fix, the position of its successor, and that of its day's last fix.
+
+    The successor is the first later fix that would be kept if this one were the last kept. A fix
+    that has none in its day is its own successor.
+    """
     t, lat, lon = (days[name].to_numpy() for name in ("t", "lat", "lon"))
     ends = np.append(starts[1:], len(days))
     last = np.repeat(ends - 1, ends - starts)
@@ -48,7 +52,11 @@ def _successors(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.
     while len(undecided):
         later = undecided + ahead
         seconds = t[later] - t[undecided]
-        metres = array_distance_m(lat[undecided], lon[undecided], lat[later], lon[later])
+        # The difference in latitude alone rules out most fixes of a login's other devices.
+        metres = np.abs(lat[later] - lat[undecided]) * METRES_PER_DEGREE
+        is_close = metres <= MAX_SPEED_MPS * seconds + 1
+        a, b = undecided[is_close], later[is_close]
+        metres[is_close] = array_distance_m(lat[a], lon[a], lat[b], lon[b])
         is_kept = (seconds > MAX_STEP_S) | (metres <= MAX_SPEED_MPS * seconds)
         successor[undecided[is_kept]] = later[is_kept]
         undecided, ahead = undecided[~is_kept & (later < last[undecided])], ahead + 1
@@ -77,7 +85,10 @@ def _outcomes(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
 
 
 def _chain(outcomes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-    """Follow each courier from day to day: the true entry, and the fixes dropped just before."""
+    """Follow each courier from day to day: the true entry, and the fixes dropped just before.
+
+    A day that only has borrowed fixes may lack the true case. It keeps nothing, and gets no row.
+    """
     days = {}
     for courier, block, entry, *outcome in outcomes.itertuples(index=False, name=None):
         days.setdefault((courier, block), {})[entry] = outcome

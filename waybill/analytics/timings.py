@@ -79,38 +79,50 @@ def delivery_time_percentiles(milestones: DataFrame) -> DataFrame:
 
 
 def deliveries_under_way(milestones: DataFrame) -> DataFrame:
-    """The deliveries and couriers under way at each quarter hour.
+    """The deliveries and couriers under way at each mark, a whole quarter hour.
 
-    An order adds one where it starts and takes one away where it ends, so one that a wrong clock
-    stretches over years costs a row per block of marks, not per mark.
+    Both are running sums of changes: a courier counts from taking on a first order until letting
+    go of the last. Every window runs over one block of marks.
     """
-    first, stop, mark = F.col("first"), F.col("stop"), F.col("mark")
-    spans = milestones.select(
-        "courier_id",
-        F.ceil(F.unix_seconds("picked_up_at") / MARK_S).alias("first"),
-        F.ceil(F.unix_seconds(F.least("delivered_at", "cancelled_at")) / MARK_S).alias("stop"),
-    ).where(first < stop)
-    blocks = F.sequence(time_block(first, MARKS_PER_BLOCK), time_block(stop - 1, MARKS_PER_BLOCK))
-    block_start = F.col(BLOCK) * MARKS_PER_BLOCK
-    enters, leaves = F.greatest(first, block_start), F.least(stop, block_start + MARKS_PER_BLOCK)
-    ends = F.create_map(enters, F.lit(1), leaves, F.lit(-1))
-    load = F.sum("change").over(Window.partitionBy("courier_id", BLOCK).orderBy(mark))
-    turns_busy = (load > 0).cast("int") - (load - F.col("change") > 0).cast("int")
+    mark, change = F.col("mark"), F.col("change")
+    load = F.sum(change).over(Window.partitionBy("courier_id", BLOCK).orderBy(mark))
+    turns_busy = (load > 0).cast("int") - (load - change > 0).cast("int")
     fleet = Window.partitionBy(BLOCK).orderBy(mark)
     return (
-        spans.withColumn(BLOCK, F.explode(blocks))
-        .select("courier_id", BLOCK, F.explode(ends).alias("mark", "change"))
-        .groupBy("courier_id", BLOCK, mark)
-        .agg(F.sum("change").alias("change"))
+        _load_changes(milestones)
         .withColumn("turns_busy", F.when(F.col("courier_id").isNull(), 0).otherwise(turns_busy))
         .groupBy(BLOCK, mark)
-        .agg(F.sum("change").alias("change"), F.sum("turns_busy").alias("turns_busy"))
+        .agg(F.sum(change).alias("change"), F.sum("turns_busy").alias("turns_busy"))
         .select(
             F.sequence(mark, F.lead(mark).over(fleet) - 1).alias("marks"),
-            F.sum("change").over(fleet).alias("deliveries"),
+            F.sum(change).over(fleet).alias("deliveries"),
             F.sum("turns_busy").over(fleet).alias("couriers"),
         )
         .where(F.col("deliveries") > 0)
         .withColumn("mark", F.explode("marks"))
         .select(F.timestamp_seconds(mark * MARK_S).alias("mark_time"), "deliveries", "couriers")
     )
+
+
+def _load_changes(milestones: DataFrame) -> DataFrame:
+    """The ``change`` in each courier's number of orders at each ``mark`` where there is one.
+
+    An order enters and leaves every block of marks that it touches, so blocks are independent,
+    and one that a wrong clock stretches over years costs two rows per block, not one per mark.
+    """
+    first, stop = F.col("first"), F.col("stop")
+    spans = milestones.select(
+        "courier_id",
+        F.ceil(F.unix_seconds("picked_up_at") / MARK_S).alias("first"),
+        F.ceil(F.unix_seconds(F.least("delivered_at", "cancelled_at")) / MARK_S).alias("stop"),
+    ).where(first < stop)
+    blocks = F.sequence(time_block(first, MARKS_PER_BLOCK), time_block(stop - 1, MARKS_PER_BLOCK))
+    block_start = F.col(BLOCK) * MARKS_PER_BLOCK
+    enters, leaves = F.greatest(first, block_start), F.least(stop, block_start + MARKS_PER_BLOCK)
+    changes = F.create_map(enters, F.lit(1), leaves, F.lit(-1))
+    return (
+        spans.withColumn(BLOCK, F.explode(blocks))
+        .select("courier_id", BLOCK, F.explode(changes).alias("mark", "change"))
+        .groupBy("courier_id", BLOCK, "mark")
+        .agg(F.sum("change").alias("change"))
+    )

@@ -20,6 +20,17 @@ def as_text(value: Column) -> Column:
     return F.nullif(value.try_cast("string"), F.lit(""))
 
 
+def as_written(value: Column, source: Column, name: str) -> Column:
+    """``as_text`` for the field ``name`` of the JSON text ``source``, closer to its spelling.
+
+    A variant prints 5.0 as 5 and sorts the keys of an object, so such values come from the source,
+    unless the name is repeated there with another value.
+    """
+    spelled = F.get_json_object(source, f"$['{name}']")
+    is_same = as_text(F.try_parse_json(spelled)) == as_text(value)
+    return F.when((json_type(value) != "string") & is_same, spelled).otherwise(as_text(value))
+
+
 def as_number(value: Column, data_type: DataType) -> Column:
     """A number, or null. A quoted one is none, and an integer has no point or exponent."""
     if isinstance(data_type, IntegralType):

@@ -48,15 +48,10 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
     days_back = F.datediff(F.lit(start), "order_date")
     weight = F.pow(WEEKLY_DECAY, F.floor((days_back - 1) / WEEK))
     history = daily.where(days_back > 0).withColumns(
-        {"day": F.pmod(-days_back, WEEK), "recent": F.col("orders") * weight}
+        {"days_back": days_back, "day": F.pmod(-days_back, WEEK), "recent": daily.orders * weight}
     )
-    weekdays = history.groupBy("day").agg(F.sum("recent"), F.max(days_back)).collect()
-    history_days = max((span for _, _, span in weekdays), default=1)
-    day_totals = {day: orders for day, orders, _ in weekdays}
-    recent = [day_totals.get(day, 0.0) for day in range(WEEK)]
-    weights = [1 - WEEKLY_DECAY ** ((history_days + day) // WEEK) for day in range(WEEK)]
-    seen = {day: recent[day] * (1 - WEEKLY_DECAY) / w for day, w in enumerate(weights) if w}
-    typical = [seen.get(day, fmean(seen.values())) for day in range(WEEK)]
+    recent, history_days = _weekday_totals(history)
+    typical = _weekday_means(recent, history_days)
 
     day, past = F.col("day"), F.when(days_back > 0, F.col("orders"))
     categories = daily.groupBy("category").agg(
@@ -78,6 +73,22 @@ def forecast_week(daily: DataFrame, start: date) -> DataFrame:
     )
 
 
+def _weekday_totals(history: DataFrame) -> tuple[list[float], int]:
+    """The decayed orders for each day of the forecast week, and the days that history spans."""
+    totals = (total(F.when(F.col("day") == day, F.col("recent"))) for day in range(WEEK))
+    *recent, history_days = history.agg(*totals, F.max("days_back")).first()
+    return recent, history_days or 1
+
+
+def _weekday_means(recent: list[float], history_days: int) -> list[float]:
+    """Decayed totals as means per week; a weekday that history lacks gets that of the others."""
+    means = {}
+    for day, orders in enumerate(recent):
+        if weeks := (history_days + day) // WEEK:
+            means[day] = orders / sum(WEEKLY_DECAY**week for week in range(weeks))
+    return [means.get(day, fmean(means.values())) for day in range(WEEK)]
+
+
 def backtest(daily: DataFrame) -> tuple[DataFrame, Errors]:
     """Forecast the latest week from the days before it, and set that beside what happened."""
     daily = materialize(daily)

@@ -52,10 +52,7 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     for field, cut_value in zip(schema, cut_values):
         member = json_values.member(document, field.name)
         if field.dataType == StringType():
-            # A variant would print 5.0 as 5, and the keys of an object in sorted order.
-            own_text = F.from_json(text, StructType([field]))[field.name]
-            is_other_type = json_values.json_type(member) != "string"
-            parsed_value = F.when(is_other_type, own_text).otherwise(json_values.as_text(member))
+            parsed_value = json_values.as_written(member, text, field.name)
         else:
             parsed_value = json_values.as_number(member, field.dataType)
             mistyped |= F.col(field.name).isNull() & json_values.is_filled(member)

@@ -25,7 +25,7 @@ def repair_messages(rejected: DataFrame, schema: StructType) -> DataFrame:
     tried = rejected.where(F.is_valid_utf8(text)).select(
         *others, F.explode(attempts).alias("repair", "payload")
     )
-    checked = decode_messages(tried.dropna(subset="payload"), schema)
+    checked = decode_messages(tried, schema)
     return checked.where(F.col("reason").isNull()).select(*tried.columns)
 
 

@@ -23,15 +23,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
 }
 
-# These keep hot keys and large stream state manageable. A value set by the cluster wins.
+# A value that the cluster has set wins over these.
 PREFERRED_SETTINGS = {
+    # Split the hot keys of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here waits for the watermark to emit, so old state can go with the next batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -18,7 +18,7 @@ from waybill.files import CSV_READ, Entry, Folder, literal_path
 from waybill.functions.csv_text import ends_in_quotes
 from waybill.functions.numbers import from_text
 from waybill.functions.times import file_time
-from waybill.operators.rows import column_named, small_table, stack
+from waybill.operators.rows import column_named, shared, small_table, stack
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,8 @@ class LandedTable(Landing):
         return "the landed table"
 
     def files(self) -> DataFrame:
-        return self._rows.select("file_name").distinct()
+        # Left open to the optimizer, this would go, and stamps be parsed per row, not per file.
+        return shared(self._rows.select("file_name").distinct())
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         return self._rows if names is None else self._rows.where(F.col("file_name").isin(*names))

@@ -43,12 +43,12 @@ def parse_uploads(uploads: DataFrame, dataset: str, schema: StructType) -> DataF
         name: csv_text.field_value(F.get("fields", F.col("positions")[index] - 1))
         for index, name in enumerate(schema.names)
     }
-    typed = (from_text(F.col(field.name), field.dataType).alias(field.name) for field in schema)
-    return (
+    records = (
         split_files(uploads, dataset)
         .select("file_path", positions.alias("positions"), "records")
         .withColumn("record", F.explode("records"))
         .withColumn("fields", csv_text.fields("record"))
         .withColumns(texts)
-        .select("file_path", *typed)
     )
+    typed = {field.name: from_text(F.col(field.name), field.dataType) for field in schema}
+    return with_computed(records, **typed).select("file_path", *schema.names)

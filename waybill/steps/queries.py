@@ -243,11 +243,10 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A CSV table of the raw inventory rows, after the clean ones have replaced them."""
+    """The clean rows of all inventory files, stored as one curated CSV table."""
     data = DataFolder(spark, data_dir)
-    landed, table = data.landing("inventory").read(), data.lake.curated("inventory")
-    table.replace(landed)
-    table.replace(cleaning.clean_inventory(landed))
+    table = data.lake.curated("inventory")
+    table.replace(cleaning.clean_inventory(data.landing("inventory").read()))
     return table.read()
 
 

@@ -6,7 +6,7 @@ import signal
 import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,16 @@ log = logging.getLogger(__name__)
 DEFAULT_INTERVAL_S = 30
 POLL_S = 0.05
 
+# Used for this library's streams only, and only where the cluster has not set a value.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No stream here waits for the watermark to emit, so old state can go with the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 _starting = threading.Lock()
 
 
@@ -86,9 +96,12 @@ def _stop_requests() -> Iterator[threading.Event]:
 
 
 def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream, which takes its own copy of the session's settings as it does so."""
     spark = SparkSession.active()
-    # A stream takes its number of state partitions from the session as it starts.
-    with _starting, session_setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))):
+    with _starting, ExitStack() as restore:
+        for name, value in (STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}).items():
+            if spark.conf.get(name, None) is None:
+                restore.enter_context(session_setting(spark, name, value))
         return writer.start()
 
 
