@@ -66,6 +66,20 @@ def despike(track: list) -> list:
     return kept
 
 
+def track_ends(track: list) -> list:
+    """Each fix with the time of the last one that a chain of reachable fixes leads it to."""
+    ends = [fix[0] for fix in track]
+    for index, fix in reversed(list(enumerate(track))):
+        for later in range(index + 1, len(track)):
+            seconds = (track[later][0] - fix[0]).total_seconds()
+            if seconds > 600:
+                break
+            if metres(fix[1:], track[later][1:]) <= 40 * seconds:
+                ends[index] = ends[later]
+                break
+    return [(*fix, end) for fix, end in zip(track, ends)]
+
+
 def thin(shift: list) -> set:
     """Of one shift's fixes ``(time, lat, lon)`` in time order, those that Douglas-Peucker keeps."""
     kept, spans = {shift[0], shift[-1]}, [shift]

@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import bag, defined_rows
-from waybill.analytics import despiking, queries, thinning, tracks
+from waybill.analytics import queries, reachability, thinning, tracks
 from waybill.operators.rows import small_table
 
 FIXES = "courier_id string, event_time timestamp, lat double, lon double"
@@ -43,6 +43,10 @@ def despiked(fixes) -> Counter:
     return bag((c, *fix) for c, track in by_courier(fixes) for fix in brute_force.despike(track))
 
 
+def split(fixes) -> Counter:
+    return bag((c, *fix) for c, track in by_courier(fixes) for fix in brute_force.track_ends(track))
+
+
 def thinned(fixes) -> Counter:
     shifts = defaultdict(list)
     for courier, track in by_courier(fixes):
@@ -72,9 +76,22 @@ def test_despike_tracks(spark, data_dir):
 
 
 def test_despiking_carries_the_last_kept_fix_over_midnight(spark, many_tasks, shared_login):
-    kept = despiking.despike_tracks(small_table(spark, shared_login, FIXES))
+    kept = reachability.despike_tracks(small_table(spark, shared_login, FIXES))
     assert bag(kept) == despiked(shared_login)
-    assert despiking.despike_tracks(kept).count() == kept.count()
+    assert reachability.despike_tracks(kept).count() == kept.count()
+
+
+def test_split_shared_logins(spark, data_dir):
+    expected = split(defined_rows("courier_tracks", data_dir))
+    assert bag(queries.split_shared_logins(spark, data_dir)) == expected
+
+
+def test_devices_are_told_apart_and_followed_for_days(spark, many_tasks, shared_login):
+    found = reachability.split_shared_logins(small_table(spark, shared_login, FIXES)).collect()
+    assert bag(found) == split(shared_login)
+    assert len({row.track_ended_at for row in found if row.courier_id == "rider"}) == 1
+    devices = {(row.track_ended_at, row.lat) for row in found if row.courier_id == "pool"}
+    assert len(devices) == len(dict(devices))
 
 
 def test_simplify_tracks(spark, data_dir):

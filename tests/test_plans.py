@@ -53,7 +53,7 @@ def test_repeated_orders_are_trimmed_before_the_shuffle(spark, awkward_dir, fina
 def test_steps_take_two_shuffles_and_neither_is_by_courier_alone(spark, awkward_dir, final_plan):
     plan = final_plan(DataFolder(spark, awkward_dir).views.steps)
     shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert shuffles == ["courier_id, _block", "courier_id, event_time"]
+    assert shuffles == ["courier_id, _block", "event_time, courier_id"]
 
 
 @pytest.mark.parametrize(

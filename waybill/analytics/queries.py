@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill import schemas
 from waybill.analytics import (
     deliveries,
-    despiking,
     file_audits,
     fleet,
     map_cells,
     quality,
+    reachability,
     sales,
     sketches,
     stock,
@@ -165,6 +165,14 @@ def order_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.order_value_rollup(DataFolder(spark, data_dir).views.orders)
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each week's new customers come back in the weeks after, and what they spend.
+
+    Cancelled orders do not count.
+    """
+    return sales.customer_cohorts(DataFolder(spark, data_dir).views.orders)
+
+
 def top_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten items with the highest delivered value in each category.
 
@@ -197,6 +205,11 @@ def allocate_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.allocate_pending_orders(views.orders, views.current_stock_levels)
 
 
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose moves of stock that answer out-of-stock alerts without buying anything."""
+    return stock.stock_transfers(DataFolder(spark, data_dir).views.current_stock_levels)
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which an item was out of stock everywhere, and the orders they hit.
 
@@ -332,7 +345,15 @@ def despike_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fix goes if it cannot be reached from the last one kept, so the good fix after a spike stays.
     """
-    return despiking.despike_tracks(DataFolder(spark, data_dir).views.fixes)
+    return reachability.despike_tracks(DataFolder(spark, data_dir).views.fixes)
+
+
+def split_shared_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the fixes of each login into the tracks of its separate devices.
+
+    A login that pool devices share seems to leap between towns, so little of its track is usable.
+    """
+    return reachability.split_shared_logins(DataFolder(spark, data_dir).views.fixes)
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

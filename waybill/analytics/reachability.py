@@ -1,10 +1,8 @@
-"""Removing GPS spikes by checking each fix against the last one kept.
+"""Track rules that follow a chain of fixes, each within riding distance of the one before.
 
-The rule is sequential, yet no task sees more than a day of one courier. A kept fix older than
-``MAX_STEP_S`` rejects nothing, so a day's outcome depends only on which fix, if any, of the
-minutes before midnight was the last kept. Each day first reports its outcome for every such
-case. Chaining these few reports gives each day its true case, and the days are then filtered
-independently.
+Such rules are sequential, yet no task here sees more than one day of one courier, plus the
+minutes before that midnight, which the day borrows. Only those borrowed fixes can link two days,
+so the days are worked on independently, and then joined up through a few rows each.
 """
 
 import numpy as np
@@ -16,6 +14,7 @@ from waybill.analytics.tracks import MAX_SPEED_MPS, MAX_STEP_S
 from waybill.functions.geo import METRES_PER_DEGREE, array_distance_m
 from waybill.operators.groups import map_sorted_groups
 from waybill.operators.timelines import BLOCK, BLOCK_S, with_overlapping_blocks
+from waybill.session import materialize
 
 DAY = ["courier_id", BLOCK]
 
@@ -24,20 +23,56 @@ FRESH_START = np.iinfo(np.int64).min
 
 _OUTCOME = f"courier_id string, {BLOCK} long, entry long, exit long, dropped long"
 _ENTRY = f"courier_id string, {BLOCK} long, entry long, dropped long"
+_END = f"courier_id string, t long, lat double, lon double, {BLOCK} long, end long"
 _KEPT = "courier_id string, t long, lat double, lon double, dropped_before long"
 
 
 def despike_tracks(fixes: DataFrame) -> DataFrame:
-    """The fixes that can be reached from the last kept one, each with its ``dropped_before``."""
-    timed = fixes.select("courier_id", F.unix_seconds("event_time").alias("t"), "lat", "lon")
-    days = with_overlapping_blocks(timed, F.col("t"), MAX_STEP_S).repartition(*DAY)
+    """The fixes that can be reached from the last kept one, each with its ``dropped_before``.
+
+    A day's outcome depends only on which borrowed fix, if any, was the last kept. Each day first
+    reports its outcome for every such entry. Chaining these reports gives each day its true
+    entry, from which it is then filtered.
+    """
+    days = _days(fixes)
     outcomes = map_sorted_groups(days, DAY, ["t"], _outcomes, _OUTCOME)
-    entries = map_sorted_groups(outcomes, ["courier_id"], [BLOCK, "entry"], _chain, _ENTRY)
+    entries = map_sorted_groups(outcomes, ["courier_id"], [BLOCK, "entry"], _true_entries, _ENTRY)
     kept = map_sorted_groups(days.join(entries, DAY, "left"), DAY, ["t"], _keep, _KEPT)
     event_time = F.timestamp_seconds("t").alias("event_time")
     return kept.select("courier_id", event_time, "lat", "lon", "dropped_before")
 
 
+def split_shared_logins(fixes: DataFrame) -> DataFrame:
+    """Each fix with ``track_ended_at``, which with its courier names the track of one device.
+
+    A fix leads on to the first later one that can be reached in ``MAX_STEP_S``, and fixes that
+    lead to the same end form a track. Devices within reach of each other cannot be told apart.
+    """
+    ends = materialize(map_sorted_groups(_days(fixes), DAY, ["t"], _ends_in_day, _END))
+    is_borrowed = F.col("t") < F.col(BLOCK) * BLOCK_S
+    handovers = ends.where(is_borrowed).select("courier_id", "t", "end")
+    onward = map_sorted_groups(handovers, ["courier_id"], ["t"], _follow, handovers.schema.toDDL())
+    return (
+        ends.where(~is_borrowed)
+        .join(onward.toDF("courier_id", "end", "last_end"), ["courier_id", "end"], "left")
+        .withColumn("event_time", F.timestamp_seconds("t"))
+        .withColumn("track_ended_at", F.timestamp_seconds(F.coalesce("last_end", "end")))
+        .select("courier_id", "event_time", "lat", "lon", "track_ended_at")
+    )
+
+
+def _days(fixes: DataFrame) -> DataFrame:
+    timed = fixes.select("courier_id", F.unix_seconds("event_time").alias("t"), "lat", "lon")
+    return with_overlapping_blocks(timed, F.col("t"), MAX_STEP_S).repartition(*DAY)
+
+
+def _chain_ends(successor: np.ndarray) -> np.ndarray:
+    """Where following its successors takes each fix in the end."""
+    while (successor[successor] != successor).any():
+        successor = successor[successor]
+    return successor
+
+
 def _successors(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each fix, the position of its successor, and that of its day's last fix.
 
@@ -73,9 +108,8 @@ def _first_own(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _outcomes(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """For each way to enter a day, its last kept fix and the number dropped after that."""
-    final, last = _successors(days, starts)
-    while (final[final] != final).any():
-        final = final[final]
+    successor, last = _successors(days, starts)
+    final = _chain_ends(successor)
     is_borrowed, is_first = _first_own(days, starts)
     t = days["t"].to_numpy()
     outcomes = days[DAY].assign(
@@ -84,7 +118,7 @@ def _outcomes(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     return outcomes[is_borrowed | is_first]
 
 
-def _chain(outcomes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+def _true_entries(outcomes: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """Follow each courier from day to day: the true entry, and the fixes dropped just before.
 
     A day that only has borrowed fixes may lack the true case. It keeps nothing, and gets no row.
@@ -117,3 +151,19 @@ def _keep(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     dropped = np.where(is_entry[kept], days["dropped"].iloc[kept].astype(int), skipped)
     result = days.iloc[kept][["courier_id", "t", "lat", "lon"]].assign(dropped_before=dropped)
     return result[~is_borrowed[kept]]
+
+
+def _ends_in_day(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Each fix with the time of the last fix of the day that it leads to."""
+    successor, _ = _successors(days, starts)
+    t = days["t"].to_numpy()
+    reached = np.where(t[successor] - t <= MAX_STEP_S, successor, np.arange(len(t)))
+    return days.assign(end=t[_chain_ends(reached)])
+
+
+def _follow(handovers: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+    """Carry each borrowed fix's end on through all later days."""
+    last_end = {}
+    for courier, t, end in handovers[::-1].itertuples(index=False, name=None):
+        last_end[courier, t] = last_end.get((courier, end), end)
+    return handovers.assign(end=list(last_end.values())[::-1])

@@ -1,6 +1,6 @@
 """Order counts and value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.numbers import total
@@ -20,6 +20,28 @@ def order_value_rollup(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers, orders and value by the week of a customer's first order, and the weeks since."""
+    weekly = (
+        orders.where(F.col("status") != "cancelled")
+        .dropna(subset=["customer_id", "order_ts"])
+        .groupBy("customer_id", F.trunc("order_ts", "week").alias("week"))
+        .agg(F.count("*").alias("orders"), total("total_order_value").alias("value"))
+    )
+    # Even a guest account is down to one row per week here.
+    first_week = F.min("week").over(Window.partitionBy("customer_id"))
+    weeks_since = (F.datediff("week", "cohort") / 7).cast("int").alias("weeks_since")
+    return (
+        weekly.withColumn("cohort", first_week)
+        .groupBy("cohort", weeks_since)
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("orders").alias("order_count"),
+            F.sum("value").alias("order_value"),
+        )
+    )
+
+
 def item_categories(inventory: DataFrame) -> DataFrame:
     """One category per item; where its listings disagree, the least."""
     listed = inventory.select("item_id", "category").dropna()

@@ -76,6 +76,43 @@ def allocate_pending_orders(orders: DataFrame, current_levels: DataFrame) -> Dat
     )
 
 
+def stock_transfers(current_levels: DataFrame) -> DataFrame:
+    """Moves that bring each warehouse that is out of an item up to the item's mean stock.
+
+    Warehouses above the mean give, the fullest first. Offers and needs are each laid end to end
+    on a line of units, and every overlap is a move, so no pairs of warehouses are ever tried.
+    """
+    level, units, is_offer = F.col("stock_level"), F.col("units"), F.col("is_offer")
+    means = current_levels.groupBy("item_id").agg(
+        F.expr("sum(greatest(stock_level, 0)) div count(*)").alias("mean")
+    )
+    lots = (
+        lookup_join(current_levels, means, "item_id")
+        .withColumn("is_offer", level > 0)
+        .withColumn("units", F.when(is_offer, level - F.col("mean")).otherwise(F.col("mean")))
+        .where(units > 0)
+        .select("item_id", is_offer, (-units).alias("turn"), "warehouse", units)
+    )
+    side, turn = ["item_id", "is_offer"], ["turn", "warehouse"]
+    laid = with_running(with_balanced_blocks(lots, side + turn), side, turn, sums={"end": units})
+    lot = F.struct("end", (F.col("end") - units).alias("start"), "warehouse")
+    cuts = laid.groupBy("item_id", "end").agg(
+        F.max(F.when(is_offer, lot)).alias("offer"), F.max(F.when(~is_offer, lot)).alias("need")
+    )
+    covering = {"offer": F.col("offer"), "need": F.col("need")}
+    cuts = with_balanced_blocks(cuts, ["item_id", "end"])
+    return (
+        with_running(cuts, ["item_id"], ["end"], minima_ahead=covering)
+        .dropna(subset=["offer", "need"])
+        .select(
+            "item_id",
+            F.col("offer.warehouse").alias("from_warehouse"),
+            F.col("need.warehouse").alias("to_warehouse"),
+            (F.col("end") - F.greatest("offer.start", "need.start")).alias("units"),
+        )
+    )
+
+
 def stockout_spells(orders: DataFrame, levels: DataFrame, calendar: SnapshotCalendar) -> DataFrame:
     """Runs of snapshots in which an item was out of stock everywhere, and the orders they hit."""
     number = F.col("snapshot_no")

@@ -29,7 +29,8 @@ def courier_fixes(raw_pings: DataFrame) -> DataFrame:
     """One position per courier and second; of several, the southernmost, then westernmost."""
     return (
         usable_pings(raw_pings)
-        .groupBy("courier_id", "event_time")
+        # Time first, as the sort behind this aggregate compares it faster than text.
+        .groupBy("event_time", "courier_id")
         .agg(F.min(F.struct("lat", "lon")).alias("position"))
         .select("courier_id", "event_time", "position.*")
     )

@@ -39,12 +39,12 @@ class SettlingTable(ABC):
 
     def read(self) -> DataFrame:
         """The final rows and the provisional ones."""
-        clock_s = self.pending.notes().get("clock_s")
-        if clock_s is None:
+        if not self.pending.exists():
             return self.final.read()
         # The final table is written first and read last, so it is never the one that lags.
-        provisional = self.results(self.pending.read(), clock_s)
+        facts, pending_notes = self.pending.read_with_notes()
         final, notes = self.final.read_with_notes()
+        provisional = self.results(facts, pending_notes["clock_s"])
         unsettled = provisional.where(F.col("decided_s") >= notes["settled_s"])
         return final.unionByName(unsettled.drop("decided_s"))
 
