@@ -60,14 +60,26 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert bag(rows) == bag(expected)
 
 
-@pytest.mark.parametrize("note", ['a, ""b""', 'a ""b"",\nc'])
-def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, monkeypatch, note):
+@pytest.mark.parametrize(
+    ("notes", "size", "line_end", "is_parallel"),
+    [
+        (['a, "b"'], '12" pan', "\n", True),
+        (TEXTS + ['a\n"b",\n\nc'], "large", "\n", True),
+        (TEXTS, "large", "\r\n", True),
+        (["a\nb"], '12" pan', "\n", False),
+    ],
+)
+def test_a_large_file_is_read_whole_and_by_many_tasks_where_possible(
+    spark, tmp_path, monkeypatch, many_tasks, notes, size, line_end, is_parallel
+):
     monkeypatch.setattr("waybill.sources.landing.LARGE_FILE_BYTES", 1000)
-    body = "id,note,size\n" + "".join(f'{n},"{note}",12" pan\n' for n in range(500))
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        rows = CsvFolder(spark, write_files(tmp_path, {"a.csv": body})).read_newest()
-        assert bag(rows) == bag((n, note.replace('""', '"'), '12" pan') for n in range(500))
-        assert (rows.rdd.getNumPartitions() > 1) == ("\n" not in note)
+    records = [(n, notes[n % len(notes)], size) for n in range(500)]
+    lines = (f'{n},"{note.replace('"', '""')}",{size}' for n, note, size in records)
+    folder = write_files(tmp_path, {"a.csv": line_end.join(["id,note,size", *lines])})
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        rows = CsvFolder(spark, folder).read()
+        assert bag(rows) == bag((*record, "a.csv") for record in records)
+        assert (rows.rdd.getNumPartitions() > 1) == is_parallel
 
 
 def test_order_files_keep_their_further_columns_and_their_price_text(spark, tmp_path):

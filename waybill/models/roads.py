@@ -140,8 +140,11 @@ def with_nearest_road(fixes: DataFrame, segments: DataFrame) -> DataFrame:
     """
     margin = F.lit(SNAP_WITHIN_M / geo.METRES_PER_DEGREE)
     lon_margin = margin / F.greatest(F.cos(F.radians("lat_a")), F.lit(0.1))
-    by_cell = segments.withColumn("cell_y", _cells_between("lat_a", "lat_b", margin)).withColumn(
-        "cell_x", _cells_between("lon_a", "lon_b", lon_margin)
+    by_cell = (
+        segments.withColumn("cell_y", _cells_between("lat_a", "lat_b", margin))
+        .withColumn("cell_x", _cells_between("lon_a", "lon_b", lon_margin))
+        # Spark's size estimate misses the copies, and could have this broadcast.
+        .hint("merge")
     )
     lat, lon, along = F.col("lat"), F.col("lon"), F.col("along")
     in_cell = [

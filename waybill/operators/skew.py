@@ -85,7 +85,8 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     salts = Salts(left, key, rows_per_salt)
-    return salts.deal(left).join(salts.copy(right), [key, SALT], how).drop(SALT)
+    # A broadcast would leave the rows where they were read, however unevenly that is.
+    return salts.deal(left).join(salts.copy(right).hint("merge"), [key, SALT], how).drop(SALT)
 
 
 def bundled(rows: DataFrame, key: str, size: int, rows_per_salt: int = 100_000) -> DataFrame:

@@ -1,7 +1,6 @@
 """Landing areas: the stamped CSV files in which a dataset arrives."""
 
 import csv
-import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -9,21 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from waybill import schemas
 from waybill.files import CSV_READ, Entry, Folder, literal_path
-from waybill.functions.csv_text import ends_in_quotes
 from waybill.functions.numbers import from_text
 from waybill.functions.times import file_time
 from waybill.operators.rows import column_named, shared, small_table, stack
-
-log = logging.getLogger(__name__)
+from waybill.sources.large_csv import splittable
 
 LISTING_THREADS = 16
-LARGE_FILE_BYTES = 256 * 2**20
+LARGE_FILE_BYTES = 2**30
 MAX_BROADCAST_NAMES = 100_000
 
 
@@ -94,6 +91,14 @@ class LandedTable(Landing):
         return self._rows if names is None else self._rows.where(F.col("file_name").isin(*names))
 
 
+class _Layout(NamedTuple):
+    """What files must have in common to share a scan; a very large one gets its own."""
+
+    header: str
+    has_parts: bool = False
+    large_file: str | None = None
+
+
 class CsvFolder(Landing):
     """A folder of ``*.csv`` files; a finished subfolder of that name counts as one file.
 
@@ -125,7 +130,7 @@ class CsvFolder(Landing):
         with ThreadPoolExecutor(LISTING_THREADS) as pool:
             for name, layout in zip(names, pool.map(self._layout, names)):
                 by_layout[layout].append(name)
-        scans = [self._scan(*layout, group) for layout, group in by_layout.items() if layout[0]]
+        scans = [self._scan(layout, group) for layout, group in by_layout.items() if layout.header]
         if scans:
             rows = stack(scans)
             return rows.select(*map(column_named, rows.drop("file_name").columns), "file_name")
@@ -140,18 +145,20 @@ class CsvFolder(Landing):
         with ThreadPoolExecutor(LISTING_THREADS) as pool:
             return [entry.name for entry in compress(entries, pool.map(is_complete, entries))]
 
-    def _layout(self, name: str) -> tuple[str, bool]:
-        """A file's header line, and whether it is a folder of parts."""
-        if not self._folder.is_folder(name):
-            return self._folder.first_line(name).removeprefix("\ufeff"), False
-        lines = (self._folder.first_line(f"{name}/{p.name}") for p in self._folder.entries(name))
-        return next(filter(None, lines), ""), True
-
-    def _scan(self, header: str, has_parts: bool, names: list[str]) -> DataFrame:
-        paths = [literal_path(self._folder / name) for name in names]
-        options = {**CSV_READ, "multiLine": has_parts or not self._splits_at_lines(names, paths)}
+    def _layout(self, name: str) -> _Layout:
+        if self._folder.is_folder(name):
+            parts = (f"{name}/{part.name}" for part in self._folder.entries(name))
+            return _Layout(next(filter(None, map(self._folder.first_line, parts)), ""), True)
+        header = self._folder.first_line(name).removeprefix("\ufeff")
+        is_large = self._folder.size(name) > LARGE_FILE_BYTES
+        return _Layout(header, large_file=name if is_large else None)
+
+    def _scan(self, layout: _Layout, names: list[str]) -> DataFrame:
+        paths, options = [literal_path(self._folder / name) for name in names], CSV_READ
+        if layout.large_file:
+            paths, options = splittable(self.spark, paths[0])
         declared = self._schema.names if self._schema else []
-        columns = _usable_names(next(csv.reader([header])), declared)
+        columns = _usable_names(next(csv.reader([layout.header])), declared)
         fields = [StructField(column, StringType()) for column in columns]
         if self._schema is None:
             inferred = self.spark.read.options(**options).csv(paths, inferSchema=True).schema
@@ -167,19 +174,15 @@ class CsvFolder(Landing):
                 for field in self._schema
             ]
         rows = self.spark.read.options(**options).schema(StructType(fields)).csv(paths)
-        url = rows.metadataColumn("_metadata")["file_path"]
-        segment = F.split_part(url, F.lit("/"), F.lit(-2 if has_parts else -1))
-        file_name = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))).alias("file_name")
-        return rows.select(*bound, file_name)
-
-    def _splits_at_lines(self, names: list[str], paths: list[str]) -> bool:
-        """Whether a file is too large for one task, and no field holds a line break."""
-        if max(map(self._folder.size, names)) <= LARGE_FILE_BYTES:
-            return False
-        if self.spark.read.text(paths).where(ends_in_quotes(F.col("value"))).isEmpty():
-            return True
-        log.warning("A large file in %s has line breaks in its fields, so one task reads it", self)
-        return False
+        file_name = F.lit(names[0]) if len(names) == 1 else _file_name(rows, layout.has_parts)
+        return rows.select(*bound, file_name.alias("file_name"))
+
+
+def _file_name(rows: DataFrame, has_parts: bool) -> Column:
+    """The name of the file that each row was read from, or of its folder of parts."""
+    url = rows.metadataColumn("_metadata")["file_path"]
+    segment = F.split_part(url, F.lit("/"), F.lit(-2 if has_parts else -1))
+    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
 
 
 def _usable_names(header: list[str], declared: Sequence[str]) -> list[str]:

@@ -1,0 +1,65 @@
+"""Reading one very large CSV file with many tasks.
+
+Spark can split a file at line ends only, so it gives a file whose fields may hold line breaks to
+a single task.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waybill.files import CSV_READ, literal_path
+from waybill.functions.csv_text import ends_in_quotes
+from waybill.operators.timelines import BLOCK, with_running
+from waybill.session import materialize_measured, scratch_folder
+
+log = logging.getLogger(__name__)
+
+
+def splittable(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A path and reader options that give the records of this file in parallel."""
+    lines = spark.read.text(path, lineSep="\n")
+    if lines.where(ends_in_quotes(F.col("value"))).isEmpty():
+        return path, CSV_READ | {"multiLine": "false"}
+    records = _records(lines)
+    if records is None:
+        log.warning("Stray quotes hide where the records end, so one task reads %s", path)
+        return path, CSV_READ
+    parts = scratch_folder(spark, "csv-parts")
+    records.write.text(parts)
+    return literal_path(parts), CSV_READ | {"header": "false", "lineSep": "\n"}
+
+
+def _records(lines: DataFrame) -> DataFrame | None:
+    """The lines joined into whole records, without headers; None if quotes do not pair up.
+
+    A line with an odd number of quotes either starts or ends a record of several lines, so the
+    count of such lines so far tells which record a line belongs to.
+    """
+    text, is_odd, odd_lines = F.col("value"), F.col("is_odd"), F.col("odd_lines")
+    placed = lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias("position"),
+        (F.regexp_count(text, F.lit('"')) % 2).alias("is_odd"),
+        text,
+    )
+    counts = {"line_no": F.lit(1), "odd_lines": is_odd}
+    is_continued = (odd_lines - is_odd) % 2 == 1
+    stays_open = ends_in_quotes(F.when(is_continued, F.concat(F.lit('"'), text)).otherwise(text))
+    counted, miscounted = materialize_measured(
+        with_running(placed, ["file_path"], ["position"], sums=counts),
+        F.count_if(stays_open != (odd_lines % 2 == 1)) + F.sum(is_odd) % 2,
+    )
+    if miscounted:
+        return None
+    is_part = is_continued | (is_odd == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["value"]
+    joined = (
+        counted.where(is_part)
+        .groupBy("file_path", F.ceil(odd_lines / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("value"))
+    )
+    records = counted.where(~is_part).select("line_no", text).union(joined.select("line_no", text))
+    return records.where(F.col("line_no") > 1).select(F.regexp_replace(text, r"\r\z", ""))
