@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from waybill.files import Folder
+from waybill.files import Folder, literal_path
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -108,6 +108,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` as Parquet: smaller, read by column, and of a size that the planner knows."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize the rows and evaluate one aggregate over them in the same pass."""
     observation = Observation()
