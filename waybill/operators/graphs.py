@@ -21,10 +21,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) ->
     """Label each ``node`` with the smallest node of its ``component``; direction is ignored.
 
     Tasks collapse bounded chunks of neighbouring edges, and nodes shared between chunks link the
-    collapsed pieces into a much smaller graph, until no link is left. Chunks are ranges of
+    collapsed pieces into a much smaller graph, until that is a single chunk. Chunks are ranges of
     edges, not of nodes, so a hub is split like anything else. A self-edge adds a lone node.
     """
     node_type = edges.schema["source"].dataType.simpleString()
+    piece_columns = f"node {node_type}, piece {node_type}"
     both_ways = F.array(
         F.struct("source", "target"),
         F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
@@ -41,13 +42,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) ->
             yield _smallest_connected(pd.concat(chunk))
 
     levels = []
-    links, link_count = materialize(edges.select("source", "target")), None
-    while link_count != 0:
+    links, link_count = materialize_measured(edges.select("source", "target"), F.count("*"))
+    while link_count > chunk_edges:
         pieces = materialize(
             links.select(F.inline(both_ways))
             .repartitionByRange("source", "target")
             .sortWithinPartitions("source")
-            .mapInPandas(collapse, f"node {node_type}, piece {node_type}")
+            .mapInPandas(collapse, piece_columns)
         )
         levels.append(pieces.groupBy("node").agg(F.min("piece").alias("component")))
         links, link_count = materialize_measured(
@@ -58,7 +59,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_TASK) ->
             F.count("*"),
         )
 
-    labels = levels.pop()
+    last_chunk = links.coalesce(1).mapInPandas(collapse, piece_columns)
+    labels = materialize(last_chunk.toDF("node", "component"))
     for level in reversed(levels):
         merged = lookup_join(level, labels.toDF("component", "merged_into"), "component", "left")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
