@@ -1,6 +1,7 @@
 """Byte-level BPE with a ``tokenizers`` file."""
 
 import json
+import re
 import string
 from functools import cached_property
 from pathlib import Path
