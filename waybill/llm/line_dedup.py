@@ -53,7 +53,8 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 30, rare_holders: int =
         docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
         .join(deletions, _DOCUMENT, "left")
         .withColumn("lines", F.when(deleted.isNotNull(), lines))
-        .select(F.inline(F.array(row)))
+        .select(row.alias("row"))
+        .select("row.*")
     )
 
 
