@@ -89,7 +89,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_tasks, h
 def test_bundles_are_bounded_and_hold_every_row(spark):
     values = moments(300) + [("a", 0)] * 100
     rows = small_table(spark, values, "key string, t long")
-    bundles = skew.bundled(rows, "key", size=8, rows_per_salt=50).collect()
+    bundles = skew.Salts(rows, "key", rows_per_salt=50).bundle(rows, 8).drop("bundle_id").collect()
     assert max(len(bundle) for _, bundle in bundles) == 8
     assert bag((key, t) for key, bundle in bundles for (t,) in bundle) == bag(values)
 

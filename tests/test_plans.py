@@ -85,3 +85,20 @@ def test_a_flood_of_copies_is_thinned_without_losing_a_distinct_row(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr("if(id < 5, id, NULL) AS key")
     thinned = thin_copies(rows).collect()
     assert len(thinned) < 20 and {row.key for row in thinned} == {0, 1, 2, 3, 4, None}
+
+
+@pytest.mark.parametrize(("hot_pings", "hot_events"), [(3000, 3), (9, 1000), (3000, 1000)])
+def test_a_hot_courier_leaves_no_task_with_much_more_to_pair(
+    spark, many_tasks, hot_pings, hot_events
+):
+    def sent(count: int, hot: int, name: str):
+        courier = F.when(F.col("id") < hot, -1).otherwise(F.col("id") % 1000).cast("string")
+        return spark.range(count).select(courier.alias("courier_id"), F.col("id").alias(name))
+
+    with session_setting(spark, "spark.sql.shuffle.partitions", "32"):
+        pings, events = sent(9000, hot_pings, "event_time"), sent(3000, hot_events, "ts")
+        paired = cleaning.pair_pings_with_events(pings, events)
+        tasks = paired.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == pings.join(events, "courier_id", "left").count()
+    assert max(sizes) <= 4 * sum(sizes) / 32

@@ -43,15 +43,18 @@ def thin_copies(rows: DataFrame) -> DataFrame:
 
 
 class Salts:
-    """How many salts each key of a table needs, to have about ``rows_per_salt`` rows in each."""
+    """How many salts each key of a table needs, to have about ``rows_per_salt`` rows in each.
 
-    def __init__(self, rows: DataFrame, key: str, rows_per_salt: int):
+    With a ``weight``, each row stands for that many.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, rows_per_salt: int, weight: Column | int = 1):
         most_salts = 4 * task_count(rows.sparkSession)
         salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts))
         self._key, self._count = key, F.coalesce("_salts", F.lit(1))
         self._hot_keys = (
             rows.groupBy(F.col(key).alias("_hot_key"))
-            .count()
+            .agg(F.sum(F.lit(weight)).alias("count"))
             .where(F.col("count") > rows_per_salt)
             .orderBy(F.desc("count"), "_hot_key")
             .limit(MAX_HOT_KEYS)
@@ -68,6 +71,26 @@ class Salts:
         """Repeat each row for all of its key's salts."""
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._count - 1)))
 
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Deal out the left rows and copy the right ones to them, for an inner or left join."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"A salted join is inner or left, not {how}")
+        # A broadcast would leave the rows where they were read, however unevenly that is.
+        copies = self.copy(right).hint("merge")
+        return self.deal(left).join(copies, [self._key, SALT], how).drop(SALT)
+
+    def bundle(self, rows: DataFrame, size: int) -> DataFrame:
+        """The rows of each key in arrays of at most ``size``, each with a ``bundle_id``."""
+        values = rows.drop(self._key).columns
+        position = F.row_number().over(Window.partitionBy(self._key, SALT).orderBy(*values)) - 1
+        return (
+            self.deal(rows)
+            .withColumn("_bundle_no", F.floor(position / size))
+            .groupBy(self._key, SALT, "_bundle_no")
+            .agg(F.collect_list(F.struct(*values)).alias("bundle"))
+            .select(self._key, F.hash(SALT, "_bundle_no").alias("bundle_id"), "bundle")
+        )
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         is_hot = F.col(self._key).eqNullSafe(F.col("_hot_key"))
         marked = rows.join(F.broadcast(self._hot_keys), is_hot, "left")
@@ -82,22 +105,4 @@ def salted_join(
     Adaptive execution splits a partition by the size of its input, so it misses a key whose
     cost lies in its output.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how}")
-    salts = Salts(left, key, rows_per_salt)
-    # A broadcast would leave the rows where they were read, however unevenly that is.
-    return salts.deal(left).join(salts.copy(right).hint("merge"), [key, SALT], how).drop(SALT)
-
-
-def bundled(rows: DataFrame, key: str, size: int, rows_per_salt: int = 100_000) -> DataFrame:
-    """The rows of each key packed into arrays of at most ``size``, in the column ``bundle``."""
-    values = rows.drop(key).columns
-    position = F.row_number().over(Window.partitionBy(key, SALT).orderBy(*values)) - 1
-    return (
-        Salts(rows, key, rows_per_salt)
-        .deal(rows)
-        .withColumn("_bundle_no", F.floor(position / size))
-        .groupBy(key, SALT, "_bundle_no")
-        .agg(F.collect_list(F.struct(*values)).alias("bundle"))
-        .select(key, "bundle")
-    )
+    return Salts(left, key, rows_per_salt).join(left, right, how)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions import geo, numbers, text, times
-from waybill.operators.rows import best_per_key, column_named, sort_evenly, with_computed
-from waybill.operators.skew import bundled, lookup_join, salted_join
-from waybill.session import task_count
+from waybill.operators.rows import best_per_key, column_named, sort_evenly, stack, with_computed
+from waybill.operators.skew import Salts, lookup_join
+from waybill.session import materialize_measured, task_count
+
+MAX_BUNDLE_EVENTS = 128
+EVENTS_PER_SALT = 100_000
 
 
 def latest_order_rows(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -98,10 +101,25 @@ def usable_pings(pings: DataFrame) -> DataFrame:
 def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
     """Each clean ping once for every clean event of its courier, or once with no event.
 
-    The output is pings times events per courier, sorted by courier and ping time. To keep that sort
-    small, events travel in bundles that are unpacked only after it.
+    The output is pings times events per courier, sorted by courier and ping time. Couriers are
+    salted by that product. To keep the sort small, events travel in bundles that are unpacked only
+    after it; a bundle holds at most twice the events of the average ping, so that no task unpacks
+    much more than another.
     """
-    bundles = bundled(events.dropna(subset="courier_id"), "courier_id", size=128)
-    paired = salted_join(pings, bundles, "courier_id", "left", rows_per_salt=20_000)
-    in_order = sort_evenly(paired, "courier_id", "event_time", tasks=task_count(pings.sparkSession))
-    return in_order.select("*", F.inline_outer("bundle")).drop("bundle")
+    events, tasks = events.dropna(subset="courier_id"), task_count(pings.sparkSession)
+    senders = stack(
+        rows.select("courier_id", F.lit(True).alias(name))
+        for name, rows in (("pings", pings), ("events", events))
+    )
+    pairs = F.col("pings") * F.greatest("events", F.lit(1))
+    load, ping_count, pair_count = materialize_measured(
+        senders.groupBy("courier_id").agg(*(F.count(n).alias(n) for n in ("pings", "events"))),
+        numbers.total("pings"),
+        numbers.total(pairs),
+    )
+    size = min(max(2 * pair_count // max(ping_count, 1), 1), MAX_BUNDLE_EVENTS)
+    bundles = Salts(load, "courier_id", EVENTS_PER_SALT, F.col("events")).bundle(events, size)
+    salts = Salts(load, "courier_id", pair_count // (4 * tasks) + 1, pairs)
+    paired = salts.join(pings, bundles, "left")
+    in_order = sort_evenly(paired, "courier_id", "event_time", "bundle_id", tasks=tasks)
+    return in_order.select("*", F.inline_outer("bundle")).drop("bundle_id", "bundle")

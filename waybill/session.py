@@ -27,6 +27,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split the hot keys of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default, listing thousands of small files takes a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 
@@ -115,11 +117,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize the rows and evaluate one aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """The materialized rows, then the value of each aggregate over them, from the same pass."""
+    observation, names = Observation(), [f"value_{number}" for number in range(len(measures))]
+    observed = rows.observe(observation, *(m.alias(name) for m, name in zip(measures, names)))
+    return materialize(observed), *map(observation.get.get, names)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
