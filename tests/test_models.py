@@ -13,9 +13,10 @@ from tests.comparing import bag, defined_rows
 from waybill import schemas
 from waybill.analytics import deliveries, tracks
 from waybill.data_folder import DataFolder
-from waybill.functions.geo import METRES_PER_DEGREE
-from waybill.models import anomalies, cancellation, delivery_time, demand, queries, roads
+from waybill.functions.geo import METRES_PER_DEGREE, cell_offset
+from waybill.models import anomalies, cancellation, delivery_time, demand, handovers, queries, roads
 from waybill.models.linear import LinearModel
+from waybill.models.routing import shortest_paths
 from waybill.operators.rows import small_table
 from waybill.plans.cleaning import clean_orders
 from waybill.session import materialize
@@ -140,7 +141,7 @@ def test_zones_are_tight_and_each_delivery_gets_the_nearest(spark, data_dir):
 
 def test_planted_cheats_are_flagged_and_honest_couriers_are_not(spark):
     dice, fixes, events, order_ids = random.Random(1), [], [], itertools.count()
-    for courier in [*anomalies.SIGNS, "one_spike", *(f"honest{n}" for n in range(60))]:
+    for courier in [*anomalies.SIGNS, "gps_off", "one_spike", *(f"honest{n}" for n in range(60))]:
         for minute in range(120):
             lat = abs(minute % 20 - 10) * 0.003 + dice.gauss(0, 5e-5)
             lat += (courier == "jumps" and minute % 6 == 1) or (courier, minute) == ("one_spike", 5)
@@ -151,18 +152,24 @@ def test_planted_cheats_are_flagged_and_honest_couriers_are_not(spark):
         for start, order_id in zip(range(0, 100, 20), order_ids):
             for status, minute in (("picked_up", start), ("delivered", start + ride)):
                 events.append((order_id, courier, status, NOON + timedelta(minutes=minute)))
-    fixes = small_table(spark, fixes, FIXES)
+    fixes = small_table(spark, fixes, FIXES).where("courier_id != 'gps_off'")
     events = small_table(spark, events, EVENTS)
     located = deliveries.locate_status_events(events, fixes)
     scores = anomalies.score_shifts(anomalies.shift_signs(tracks.shift_steps(fixes), located))
     flagged = scores.where("is_unusual").select("courier_id", "main_sign")
-    assert bag(flagged) == bag((sign, sign) for sign in anomalies.SIGNS)
+    cheats = {sign: sign for sign in anomalies.SIGNS} | {"gps_off": "unlocated_deliveries"}
+    assert bag(flagged) == bag(cheats.items())
 
 
-def test_every_shift_is_scored(spark, data_dir):
+def test_every_step_and_every_report_is_scored(spark, data_dir):
     scores = queries.unusual_shifts(spark, data_dir).collect()
     shifts = defined_rows("courier_shifts", data_dir)
-    assert bag(row[:3] for row in scores) == bag(row[:3] for row in shifts)
+    events = defined_rows("backfill_status_events", data_dir)
+    reported = {e.order_id for e in events if e.status == "delivered" and e.courier_id and e.ts}
+    assert sum(row.deliveries for row in scores) == len(reported)
+    assert sum(row.steps for row in scores) == sum(shift.fixes - 1 for shift in shifts)
+    for courier, start, end, *_ in shifts:
+        assert sum(row[0] == courier and row[1] <= start <= end <= row[2] for row in scores) == 1
     assert all(0 <= row.score < math.inf for row in scores)
 
 
@@ -211,3 +218,39 @@ def test_road_matching_keeps_every_fix(spark, data_dir):
     assert all(r.straight_m <= r.riding_m <= roads.MAX_DETOUR * r.straight_m for r in ridden)
     segments = {row[:2] for row in queries.road_segments(spark, data_dir).collect()}
     assert {(row.node_a, row.node_b) for row in rows} <= segments | {(None, None)}
+
+
+def test_a_trip_many_tiles_long_is_routed_within_its_budget(spark):
+    cells = [(0, x) for x in range(200)] + [(y, 200) for y in range(201)]
+    nodes = [(cell_offset(y, x) + 2**31, y / 2000, x / 2000) for y, x in cells]
+    segments = small_table(
+        spark,
+        ((*a, *b, 55.0) for a, b in itertools.pairwise(nodes)),
+        "node_a long, lat_a double, lon_a double, node_b long, lat_b double, lon_b double, "
+        "length_m double",
+    )
+    asked = [(0, 400, 22_000.0), (400, 0, 21_999.0), (0, 1, 500.0), (0, 2, 500.0)]
+    trips = [(nodes[a][0], nodes[b][0], budget) for a, b, budget in asked]
+    trips = small_table(spark, trips, "source long, target long, budget_m double")
+    paths = shortest_paths(trips, segments, 2000).select("first_via", "last_via", "between_m")
+    expected = [(nodes[1][1:], nodes[399][1:], 398 * 55), (nodes[1][1:], nodes[1][1:], 0)]
+    assert bag(paths) == bag(expected)
+
+
+def test_handovers_are_found_without_the_test_orders_reports(spark, sample_dir):
+    views = DataFolder(spark, sample_dir).views
+    rows = queries.infer_missing_deliveries(spark, sample_dir).toPandas()
+    assert set(rows.subset) == {"missing", "test"}
+    assert (rows.estimated_at >= rows.picked_up_at).all()
+    trips = [r for r in defined_rows("order_milestones", sample_dir) if r.courier_id]
+    median_s = np.median([r.delivery_s for r in trips if r.order_id % 5 and r.delivery_s])
+    test = rows[rows.subset == "test"]
+    baseline = ((test.delivered_at - test.picked_up_at).dt.total_seconds() - median_s).abs()
+    error = (test.delivered_at - test.estimated_at).dt.total_seconds().abs()
+    assert len(test) >= 150 and error.median() <= 0.6 * baseline.median()
+
+    altered = F.expr("if(order_id % 5 = 0, delivered_at + INTERVAL 1 DAY, delivered_at)")
+    milestones = views.milestones.withColumn("delivered_at", altered)
+    again, _ = handovers.infer_missing_deliveries(milestones, views.orders, views.steps)
+    estimates = zip(rows.order_id, rows.estimated_at)
+    assert bag(again.select("order_id", "estimated_at")) == bag(estimates)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from waybill.analytics import tracks
 from waybill.functions.geo import metres_apart
+from waybill.functions.numbers import total
 from waybill.functions.times import seconds_between
-from waybill.operators.asof import asof_join
-from waybill.operators.timelines import merge_chains
+from waybill.operators.rows import stack
+from waybill.operators.skew import lookup_join
+from waybill.operators.timelines import merge_chains, with_recent_previous
 from waybill.session import materialize
 
 # Each sign, and what it is counted out of.
@@ -38,35 +40,42 @@ UNUSUAL_SCORE = math.log(100_000)
 
 
 def shift_signs(steps: DataFrame, located_events: DataFrame) -> DataFrame:
-    """Each shift with its steps, its reported deliveries, and the count of every sign."""
+    """Each shift with its steps, its reported deliveries, and the count of every sign.
+
+    Shifts are formed from fixes and status events together, so every report that names a courier
+    and a time is in one, even if the courier's GPS was off all day.
+    """
     step_counts = {
         "steps": F.col("step_s").isNotNull(),
         "jumps": tracks.is_jump(),
         "frozen_steps": F.col("step_m") == 0,
     }
-    periods = tracks.as_periods(
-        steps, **{name: F.when(holds, 1).otherwise(0) for name, holds in step_counts.items()}
-    )
-    shifts = materialize(merge_chains(periods, tracks.COURIER, list(step_counts)))
-
-    # Half the least gap between shifts, so that a report belongs to one shift at most.
-    margin = F.expr(f"INTERVAL {tracks.SHIFT_GAP_S // 2} SECONDS")
-    spans = shifts.select(
-        "courier_id", (F.col("started_at") - margin).alias("opens_at"), "started_at", "ended_at"
-    )
     report_counts = {
         "deliveries": F.lit(True),
         "unlocated_deliveries": F.isnull("lat"),
         "unmoved_deliveries": metres_apart(F.col("pickup"), F.struct("lat", "lon")) < SAME_PLACE_M,
         "instant_deliveries": seconds_between("pickup.ts", "ts") < MIN_DELIVERY_S,
     }
-    reports = (
-        asof_join(materialize(_reports(located_events)), spans, "courier_id", "ts", "opens_at")
-        .where(F.col("ts") <= F.col("ended_at") + margin)
-        .groupBy("courier_id", "started_at")
-        .agg(*(F.count_if(holds).alias(name) for name, holds in report_counts.items()))
+
+    def moments(rows: DataFrame, time: str, counts: dict[str, Column]) -> DataFrame:
+        ones = (holds.cast("int").alias(name) for name, holds in counts.items())
+        return rows.select("courier_id", F.col(time).alias("event_time"), *ones)
+
+    events = materialize(located_events.dropna(subset=["courier_id", "ts"]))
+    names = [*step_counts, *report_counts]
+    activity = stack(
+        [
+            moments(steps, "event_time", step_counts),
+            moments(_reports(events), "ts", report_counts),
+            moments(events, "ts", {}),
+        ]
+    )
+    seconds = activity.groupBy("courier_id", "event_time").agg(*(total(n).alias(n) for n in names))
+    linked = with_recent_previous(
+        seconds, tracks.COURIER, F.unix_seconds("event_time"), ["event_time"], tracks.SHIFT_GAP_S
     )
-    return shifts.join(reports, ["courier_id", "started_at"], "left").fillna(0, list(report_counts))
+    periods = tracks.as_periods(linked, **{name: F.col(name) for name in names})
+    return merge_chains(periods, tracks.COURIER, names)
 
 
 def _reports(located_events: DataFrame) -> DataFrame:
@@ -77,8 +86,7 @@ def _reports(located_events: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("status") == status, event))
 
     return (
-        located_events.dropna(subset=["courier_id", "ts"])
-        .groupBy("order_id")
+        located_events.groupBy("order_id")
         .agg(first("delivered").alias("report"), first("picked_up").alias("pickup"))
         .dropna(subset="report")
         .select("report.*", "pickup")
@@ -86,27 +94,30 @@ def _reports(located_events: DataFrame) -> DataFrame:
 
 
 def score_shifts(signs: DataFrame) -> DataFrame:
-    """Add each shift's ``score``, its ``main_sign``, and whether it ``is_unusual``."""
+    """Add each shift's ``score``, its ``main_sign``, and whether it ``is_unusual``.
+
+    A habit may be spread over shifts too short to stand out. So a shift with any excess of signs is
+    also unusual if its ``courier_score``, over all of that courier's shifts, is.
+    """
     signs = materialize(signs)
+    counted = dict.fromkeys([*SIGNS, *SIGNS.values()])
+    couriers = signs.groupBy("courier_id").agg(*(F.sum(name).alias(name) for name in counted))
     # Averaged over couriers, so that one flooding login cannot make its own faults look normal.
-    per_courier = signs.groupBy("courier_id").agg(
-        *(F.try_divide(F.sum(sign), F.sum(trials)).alias(sign) for sign, trials in SIGNS.items())
-    )
-    rates = per_courier.agg(*(F.avg(sign).alias(sign) for sign in SIGNS)).first()
+    rates = couriers.agg(*(F.avg(F.try_divide(*counts)) for counts in SIGNS.items())).first()
     surprises = F.array(
         *(
-            _surprise(F.col(sign), F.col(trials), min(max(rates[sign] or 0, MIN_RATE), MAX_RATE))
-            for sign, trials in SIGNS.items()
+            _surprise(F.col(sign), F.col(trials), min(max(rate or 0, MIN_RATE), MAX_RATE))
+            for (sign, trials), rate in zip(SIGNS.items(), rates)
         )
     )
-    score = F.aggregate("surprises", F.lit(0.0), lambda total, surprise: total + surprise)
-    largest = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    score = F.aggregate(surprises, F.lit(0.0), lambda so_far, surprise: so_far + surprise)
+    largest = F.array_position(surprises, F.array_max(surprises)).cast("int")
+    has_excess, worst = F.col("score") > 0, F.greatest("score", "courier_score")
+    habits = couriers.select("courier_id", score.alias("courier_score"))
     return (
-        signs.withColumn("surprises", surprises)
-        .withColumn("score", score)
-        .withColumn("main_sign", F.when(F.col("score") > 0, F.lit(list(SIGNS))[largest - 1]))
-        .withColumn("is_unusual", F.col("score") >= UNUSUAL_SCORE)
-        .drop("surprises")
+        lookup_join(signs.withColumn("score", score), habits, "courier_id")
+        .withColumn("main_sign", F.when(has_excess, F.lit(list(SIGNS))[largest - 1]))
+        .withColumn("is_unusual", has_excess & (worst >= UNUSUAL_SCORE))
     )
 
 

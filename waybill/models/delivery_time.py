@@ -14,14 +14,16 @@ log = logging.getLogger(__name__)
 
 # End points further apart than this come from a bad fix, and say nothing about the trip.
 MAX_TRIP_M = 20_000
-# Wrong clocks and forgotten reports make some deliveries last hours; training ignores those.
-MAX_TIMES_MEDIAN = 3
+# Wrong clocks and forgotten reports make some deliveries last hours. Errors beyond this share of
+# the median count in proportion, not by their square.
+HUBER_SHARE = 0.2
+REWEIGHTINGS = 3
 # About how many deliveries an hour of the day needs before it gets a pace of its own.
 PRIOR_DELIVERIES = 15
 
 
 class Errors(NamedTuple):
-    """Mean absolute errors on the test rows: the model's, and that of the training median."""
+    """Absolute errors on the test rows: the model's, and that of the training median."""
 
     test_rows: int
     model_s: float | None
@@ -55,7 +57,7 @@ def features() -> dict[str, Column]:
 
 
 def train(rows: DataFrame) -> LinearModel:
-    """Fit a ridge regression to the training examples."""
+    """Fit a ridge regression with Huber loss to all training examples, by reweighting them."""
     training, actual = rows.where(~F.col("is_test")), F.col("delivery_s")
     count, median_s = training.agg(F.count("*"), F.percentile_approx(actual, 0.5)).first()
     if not count:
@@ -63,8 +65,11 @@ def train(rows: DataFrame) -> LinearModel:
         return LinearModel()
     penalty = PRIOR_DELIVERIES * median_s / count
     regression = LinearRegression(solver="normal", standardization=False, regParam=penalty)
-    usual = training.where(actual <= MAX_TIMES_MEDIAN * median_s)
-    return LinearModel.fit(regression, usual, features(), actual)
+    model, bend_s = LinearModel(median_s), max(HUBER_SHARE * median_s, 1.0)
+    for _ in range(REWEIGHTINGS):
+        weight = bend_s / F.greatest(F.abs(actual - model.score(features())), F.lit(bend_s))
+        model = LinearModel.fit(regression, training, features(), actual, weight)
+    return model
 
 
 def predict(model: LinearModel, trips: DataFrame) -> DataFrame:
@@ -73,6 +78,7 @@ def predict(model: LinearModel, trips: DataFrame) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame) -> Errors:
+    """The mean errors."""
     training, actual = predictions.where(~F.col("is_test")), F.col("delivery_s")
     median_s = training.agg(F.percentile_approx(actual, 0.5)).first()[0]
     misses = (F.avg(F.abs(actual - guess)) for guess in (F.col("predicted_s"), F.lit(median_s)))

@@ -33,10 +33,16 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column
+        cls,
+        estimator: Estimator,
+        rows: DataFrame,
+        features: Mapping[str, Column],
+        label: Column,
+        weight: Column | float = 1.0,
     ) -> "LinearModel":
         vector = array_to_vector(F.array(*features.values()))
-        fitted = estimator.fit(rows.select(vector, label).toDF("features", "label"))
+        examples = rows.select(vector, label, F.lit(weight)).toDF("features", "label", "weight")
+        fitted = estimator.setWeightCol("weight").fit(examples)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod

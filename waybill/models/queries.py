@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.data_folder import DataFolder
-from waybill.models import anomalies, cancellation, delivery_time, demand, roads, zones
+from waybill.models import anomalies, cancellation, delivery_time, demand, handovers, roads, zones
 from waybill.session import materialize
 from waybill.sinks.tables import Table
 
@@ -23,6 +23,16 @@ def predict_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("order_id", "is_test", "delivery_s", "predicted_s")
 
 
+def infer_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the track when an order was handed over, where no delivery was reported.
+
+    Every fifth reported delivery is estimated too, as a test, and its error is logged beside that
+    of guessing the median trip.
+    """
+    views = DataFolder(spark, data_dir).views
+    return handovers.infer_missing_deliveries(views.milestones, views.orders, views.steps)[0]
+
+
 def predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from closed orders which ones get cancelled, and score the pending ones too.
 

@@ -7,23 +7,20 @@ become a segment. Fixes snap to the nearest segment, and the steps that turn are
 the shortest path between their ends.
 """
 
-import heapq
 import math
-from collections import defaultdict
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.analytics import tracks
 from waybill.functions import geo
+from waybill.models.routing import shortest_paths
 from waybill.operators.rows import stack
 from waybill.operators.timelines import BLOCK, with_recent_previous
 from waybill.session import materialize
 
-# Cells of about 55 m, and routing tiles of 64 by 64 cells.
+# Cells of about 55 m.
 CELLS_PER_DEGREE = 2000
-TILE_CELLS = 64
 # A shorter step has no heading to speak of, and is too short to hide a corner.
 MIN_MOVE_M = 60
 MAX_BEND_DEGREES = 6
@@ -106,7 +103,8 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     linked = materialize(linked).withColumns({"source": origin["node"], "target": road["node"]})
     is_turn = (~F.col("is_straight") & (F.col("source") != F.col("target"))).eqNullSafe(True)
     turns = linked.where(is_turn)
-    paths = _shortest_paths(turns.select("source", "target").distinct(), segments)
+    trips = turns.groupBy("source", "target").agg((MAX_DETOUR * F.max("step_m")).alias("budget_m"))
+    paths = shortest_paths(trips, segments, CELLS_PER_DEGREE)
     routed_m = (
         geo.metres_apart(origin, F.col("first_via"))
         + F.col("between_m")
@@ -171,64 +169,3 @@ def with_nearest_road(fixes: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy(*fixes.columns)
         .agg(F.min(F.when(F.col("offset_m") <= SNAP_WITHIN_M, road)).alias("road"))
     )
-
-
-def _shortest_paths(trips: DataFrame, segments: DataFrame) -> DataFrame:
-    """For distinct node pairs: the first and last node between them, and the metres between those.
-
-    A pair is routed in the tile of its midpoint, over the segments up to half a tile beyond it.
-    Both are bounded by the size of a tile, however much traffic it has.
-    """
-    tile = ["tile_y", "tile_x"]
-    source, target, node = (geo.cell_coordinates(F.col(c)) for c in ("source", "target", "node_a"))
-    for axis, name in enumerate(tile):
-        trips = trips.withColumn(name, F.floor((source[axis] + target[axis]) / (2 * TILE_CELLS)))
-        first = F.floor(node[axis] / TILE_CELLS - 0.5)
-        segments = segments.withColumn(name, F.explode(F.array(first, first + 1)))
-    place = "struct<lat: double, lon: double>"
-    columns = f"source long, target long, first_via {place}, last_via {place}, between_m double"
-    return trips.groupBy(*tile).cogroup(segments.groupBy(*tile)).applyInPandas(_route_tile, columns)
-
-
-def _route_tile(trips: pd.DataFrame, segments: pd.DataFrame) -> pd.DataFrame:
-    roads, places = defaultdict(dict), {}
-    for segment in segments.itertuples() if len(trips) else ():
-        a, b = segment.node_a, segment.node_b
-        roads[a][b] = roads[b][a] = segment.length_m
-        places[a], places[b] = (segment.lat_a, segment.lon_a), (segment.lat_b, segment.lon_b)
-    paths = []
-    for source, target in zip(trips["source"].tolist(), trips["target"].tolist()):
-        via = _a_star(roads, places, source, target)[1:-1]
-        if via:
-            between_m = math.fsum(roads[a][b] for a, b in zip(via, via[1:]))
-            paths.append((source, target, places[via[0]], places[via[-1]], between_m))
-    return pd.DataFrame(paths)
-
-
-def _a_star(roads: dict, places: dict, source: int, target: int) -> list[int]:
-    """The nodes of the shortest path, or none if every path is too much of a detour."""
-    if source not in places or target not in places:
-        return []
-    goal_lat, goal_lon = places[target]
-    squeeze = math.cos(math.radians(goal_lat))
-
-    def remaining_m(node: int) -> float:
-        lat, lon = places[node]
-        return math.hypot(lat - goal_lat, (lon - goal_lon) * squeeze) * geo.METRES_PER_DEGREE
-
-    budget_m = MAX_DETOUR * remaining_m(source)
-    came_from, frontier = {}, [(0.0, 0.0, source, source)]
-    while frontier and target not in came_from:
-        _, ridden_m, node, previous = heapq.heappop(frontier)
-        if node in came_from:
-            continue
-        came_from[node] = previous
-        for neighbour, length_m in roads[node].items():
-            if neighbour not in came_from:
-                estimate_m = ridden_m + length_m + remaining_m(neighbour)
-                if estimate_m <= budget_m:
-                    heapq.heappush(frontier, (estimate_m, ridden_m + length_m, neighbour, node))
-    path = [target] if target in came_from else []
-    while path and path[-1] != source:
-        path.append(came_from[path[-1]])
-    return path[::-1]
