@@ -67,17 +67,35 @@ def despike(track: list) -> list:
 
 
 def track_ends(track: list) -> list:
-    """Each fix with the time of the last one that a chain of reachable fixes leads it to."""
-    ends = [fix[0] for fix in track]
-    for index, fix in reversed(list(enumerate(track))):
-        for later in range(index + 1, len(track)):
-            seconds = (track[later][0] - fix[0]).total_seconds()
+    """Each fix joins the latest track that can reach it, and gets the time of that track's end."""
+    tracks = []
+    for fix in track:
+        joined = []
+        for index in reversed(range(len(tracks))):
+            seconds = (fix[0] - tracks[index][-1][0]).total_seconds()
             if seconds > 600:
                 break
-            if metres(fix[1:], track[later][1:]) <= 40 * seconds:
-                ends[index] = ends[later]
+            if metres(tracks[index][-1][1:], fix[1:]) <= 40 * seconds:
+                joined = tracks.pop(index)
                 break
-    return [(*fix, end) for fix, end in zip(track, ends)]
+        tracks.append([*joined, fix])
+    return [(*fix, fixes[-1][0]) for fixes in tracks for fix in fixes]
+
+
+def matching_size(options: dict) -> int:
+    """The most keys that can each have an option of their own, by one augmenting path at a time."""
+    owners = {}
+
+    def place(key, tried: set) -> bool:
+        for option in options[key]:
+            if option not in tried:
+                tried.add(option)
+                if option not in owners or place(owners[option], tried):
+                    owners[option] = key
+                    return True
+        return False
+
+    return sum(place(key, set()) for key in options)
 
 
 def thin(shift: list) -> set:

@@ -29,7 +29,7 @@ STAMPS = ["20250301_120000", "20250302_230000", "20250303_000000", "20250304_010
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:
-    """Write all nine tables of a data folder."""
+    """Write all ten tables of a data folder."""
     maker = _Maker(seed)
     makers = {"orders": maker.order, "inventory": maker.listing}
     makers |= {"status": maker.event, "gps": maker.ping}
@@ -53,6 +53,8 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     write("inventory_docs", [{"doc_key": str(n), "doc": maker.document()} for n in range(60)])
     uploads = [maker.upload(n, name, make) for n in range(12) for name, make in makers.items()]
     write("csv_files", uploads)
+    trackers = maker.with_repeats([maker.tracker_message(number) for number in range(300)])
+    write("tracker_messages", trackers, to_arrow_schema(schemas.MESSAGE))
 
 
 class _Maker(random.Random):
@@ -136,6 +138,14 @@ class _Maker(random.Random):
             "payload": self.mostly(good.encode(), mistyped, *broken),
         }
 
+    def tracker_message(self, number: int) -> dict:
+        """A ping by a clock that is steadily wrong, with delays around the limit of agreement."""
+        moment, offset_s = self.moment(), self.choice([0, 7, -7200, -1_740_000_000, 90_000])
+        ping = self.ping(moment + timedelta(seconds=offset_s)) | {"courier_id": f"H{offset_s}"}
+        delay_s = self.choice([0, 0.6, 0.6, 1, 5.6, 5.600001, 900, 2000])
+        published = moment + timedelta(seconds=delay_s)
+        return {"message_id": number, "publish_time": published, "payload": json.dumps(ping)}
+
     def document(self) -> str:
         fields = self.listing() | {"_id": "a1", "stock_level": self.choice([5, 5.0, "5", 5.5])}
         fields |= self.choice([{}, {"tags": ["a", "b"]}, {"Name": "other"}, {"box.cm": {"x": 1}}])

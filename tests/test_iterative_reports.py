@@ -83,7 +83,11 @@ def test_despiking_carries_the_last_kept_fix_over_midnight(spark, many_tasks, sh
 
 def test_split_shared_logins(spark, data_dir):
     expected = split(defined_rows("courier_tracks", data_dir))
-    assert bag(queries.split_shared_logins(spark, data_dir)) == expected
+    found = queries.split_shared_logins(spark, data_dir).collect()
+    assert bag(found) == expected
+    in_tracks = sorted(((row.courier_id, row.track_ended_at), *row[1:4]) for row in found)
+    for a, b in itertools.pairwise(in_tracks):
+        assert a[0] != b[0] or brute_force.metres(a[2:], b[2:]) <= 40 * (b[1] - a[1]).seconds
 
 
 def test_devices_are_told_apart_and_followed_for_days(spark, many_tasks, shared_login):
@@ -100,11 +104,33 @@ def test_simplify_tracks(spark, data_dir):
 
 
 def test_a_shift_too_long_for_one_task_thins_to_the_same_fixes(spark, shared_login):
-    fixes = [fix for fix in shared_login if fix[0] != "pool"]
+    fixes = shared_login[:900] + [fix for fix in shared_login[900:] if fix[0] != "pool"]
     steps = tracks.shift_steps(small_table(spark, fixes, FIXES))
     assert bag(thinning.simplify_tracks(steps, max_task_fixes=300)) == thinned(fixes)
 
 
+def test_rounds_keep_all_times_and_are_as_few_as_possible(spark, data_dir):
+    routes = {r.order_id: r for r in defined_rows("delivery_routes", data_dir) if r.fixes >= 2}
+
+    def may_follow(a, b) -> bool:
+        gap_s = (b.picked_up_at - a.picked_up_at).total_seconds() - a.delivery_s
+        ends = (a.end_lat, a.end_lon), (b.start_lat, b.start_lon)
+        return 0 <= gap_s <= 1800 and brute_force.metres(*ends) <= 7 * gap_s
+
+    plan, days = queries.plan_delivery_rounds(spark, data_dir).collect(), defaultdict(dict)
+    assert sorted(stop.order_id for stop in plan) == sorted(routes)
+    for stop in plan:
+        days[stop.work_date, stop.rounds][stop.round_id, stop.stop_no] = routes[stop.order_id]
+    assert sum(map(len, days.values())) == len(plan) and max(stop.stop_no for stop in plan) > 1
+    for (day, rounds), stops in days.items():
+        for (first, number), route in stops.items():
+            assert route.picked_up_at.date() == day
+            assert may_follow(stops[first, number - 1], route) if number > 1 else route[0] == first
+        options = {a: [b for b in stops if may_follow(stops[a], stops[b])] for a in stops}
+        fewest = len(stops) - brute_force.matching_size(options)
+        assert rounds == len({first for first, _ in stops}) == fewest
+
+
 def test_hotspot_regions(spark, data_dir):
     counts = Counter(cell(fix, 1000) for fix in defined_rows("courier_tracks", data_dir))
     regions = busy_regions(counts)

@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill import schemas
 from waybill.analytics import (
+    clocks,
     deliveries,
     file_audits,
     fleet,
     map_cells,
     quality,
     reachability,
+    rounds,
     sales,
     sketches,
     stock,
     thinning,
     timings,
     tracks,
+    utilisation,
 )
 from waybill.data_folder import DataFolder
+from waybill.operators.decoding import accepted_messages
+from waybill.operators.rows import stack_labelled
 from waybill.plans.cleaning import clean_pings
 from waybill.sinks.tables import Table
 from waybill.sources.uploads import parse_uploads
@@ -432,3 +437,42 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the courier ids that send over a thousandth of all pings, such as shared logins."""
     return sketches.heavy_senders(DataFolder(spark, data_dir).views.raw_pings)
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how far each device's clock is off on each day, and correct its messages' times.
+
+    It covers the status, GPS and hired trackers' topics. No corrected time lies after publishing.
+    """
+    data = DataFolder(spark, data_dir)
+    topics = {"status": schemas.STATUS_EVENT, "gps": schemas.PING, "tracker": schemas.PING}
+    accepted = {t: accepted_messages(data.table(f"{t}_messages"), s) for t, s in topics.items()}
+    return clocks.device_clock_offsets(stack_labelled(accepted, "topic"))
+
+
+def courier_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each shift's time and distance by the orders on board, to show the empty riding.
+
+    An order is on board from its pickup until it is delivered or cancelled; others do not count.
+    """
+    views = DataFolder(spark, data_dir).views
+    return utilisation.courier_utilisation(views.milestones, views.steps)
+
+
+def plan_delivery_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain each day's deliveries into the fewest rounds, to show how many shifts the work needs.
+
+    One delivery may follow another if its pickup can be reached in time, within half an hour.
+    """
+    return rounds.plan_delivery_rounds(DataFolder(spark, data_dir).views.routes)
+
+
+def reconcile_stock_with_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each item's stock movement between snapshots against the units that were picked up.
+
+    What is ``unexplained`` is positive for unrecorded receipts, and negative for losses.
+    """
+    views = DataFolder(spark, data_dir).views
+    return stock.reconcile_with_pickups(
+        views.stock_levels, views.stock_calendar, views.orders, views.milestones
+    )

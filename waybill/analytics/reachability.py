@@ -45,8 +45,9 @@ def despike_tracks(fixes: DataFrame) -> DataFrame:
 def split_shared_logins(fixes: DataFrame) -> DataFrame:
     """Each fix with ``track_ended_at``, which with its courier names the track of one device.
 
-    A fix leads on to the first later one that can be reached in ``MAX_STEP_S``, and fixes that
-    lead to the same end form a track. Devices within reach of each other cannot be told apart.
+    Each fix joins one track: the most recently extended one that can reach it in ``MAX_STEP_S``, or
+    else a new one. So no step within a track is a jump. Devices within reach of each other cannot
+    be told apart.
     """
     ends = materialize(map_sorted_groups(_days(fixes), DAY, ["t"], _ends_in_day, _END))
     is_borrowed = F.col("t") < F.col(BLOCK) * BLOCK_S
@@ -73,16 +74,19 @@ def _chain_ends(successor: np.ndarray) -> np.ndarray:
     return successor
 
 
-def _successors(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _successors(
+    days: pd.DataFrame, starts: np.ndarray, is_exclusive: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """For each fix, the position of its successor, and that of its day's last fix.
 
     The successor is the first later fix that would be kept if this one were the last kept. A fix
-    that has none in its day is its own successor.
+    that has none in its day is its own successor. If ``is_exclusive``, a fix follows only the
+    latest of those that want it, and the others look further.
     """
     t, lat, lon = (days[name].to_numpy() for name in ("t", "lat", "lon"))
     ends = np.append(starts[1:], len(days))
     last = np.repeat(ends - 1, ends - starts)
-    successor = np.arange(len(days))
+    successor, is_taken = np.arange(len(days)), np.zeros(len(days), dtype=bool)
     undecided, ahead = np.flatnonzero(successor < last), 1
     while len(undecided):
         later = undecided + ahead
@@ -93,6 +97,9 @@ def _successors(days: pd.DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.
         a, b = undecided[is_close], later[is_close]
         metres[is_close] = array_distance_m(lat[a], lon[a], lat[b], lon[b])
         is_kept = (seconds > MAX_STEP_S) | (metres <= MAX_SPEED_MPS * seconds)
+        if is_exclusive:
+            is_kept &= (seconds > MAX_STEP_S) | ~is_taken[later]
+            is_taken[later[is_kept]] = True
         successor[undecided[is_kept]] = later[is_kept]
         undecided, ahead = undecided[~is_kept & (later < last[undecided])], ahead + 1
     return successor, last
@@ -155,7 +162,7 @@ def _keep(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
 
 def _ends_in_day(days: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     """Each fix with the time of the last fix of the day that it leads to."""
-    successor, _ = _successors(days, starts)
+    successor, _ = _successors(days, starts, is_exclusive=True)
     t = days["t"].to_numpy()
     reached = np.where(t[successor] - t <= MAX_STEP_S, successor, np.arange(len(t)))
     return days.assign(end=t[_chain_ends(reached)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.numbers import total
 from waybill.functions.snapshots import SnapshotCalendar
+from waybill.operators.rows import stack
 from waybill.operators.skew import lookup_join
 from waybill.operators.timelines import with_balanced_blocks, with_running
 from waybill.operators.totals import with_subtotals
@@ -148,3 +149,28 @@ def stock_at_order_time(
         .select("order_id", "item_id", "quantity", "order_ts", "snapshot_time", "on_hand")
         .withColumn("in_stock", F.col("on_hand") >= F.col("quantity"))
     )
+
+
+def reconcile_with_pickups(
+    levels: DataFrame, calendar: SnapshotCalendar, orders: DataFrame, milestones: DataFrame
+) -> DataFrame:
+    """Each item's stock at both ends of each period between snapshots, and the units picked up."""
+    number, period, level = F.col("snapshot_no"), F.col("period"), F.col("stock_level")
+    # A period has the number of the snapshot that opens it, and includes the time of the next.
+    just_before = F.col("picked_up_at") - F.expr("INTERVAL 1 MICROSECOND")
+    pickups = (
+        orders.where((F.col("quantity") > 0) & F.col("item_id").isNotNull())
+        .join(milestones, "order_id")
+        .select("item_id", "quantity", calendar.number_at(just_before).alias("period"))
+    )
+    return (
+        stack([levels.withColumn("period", F.explode(F.array(number - 1, number))), pickups])
+        .where(period.between(1, calendar.last_number - 1))
+        .groupBy(calendar.time_of(period + 1).alias("snapshot_time"), "item_id")
+        .agg(
+            F.sum(F.when(number == period, level)).alias("opening"),
+            F.sum(F.when(number > period, level)).alias("closing"),
+            total("quantity").alias("shipped"),
+        )
+        .withColumn("unexplained", F.col("closing") - F.col("opening") + F.col("shipped"))
+    )

@@ -17,8 +17,8 @@ from waybill.session import materialize
 # A stretch is a part of a shift between two kept fixes, named by the time of its first.
 STRETCH = ["courier_id", "stretch"]
 TOLERANCE_M = 50.0
-# Over a month at one fix per second, for which a task needs under a gigabyte.
-MAX_TASK_FIXES = 3_000_000
+# About three days at one fix per second.
+MAX_TASK_FIXES = 250_000
 
 
 def simplify_tracks(
