@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,6 +48,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """A copy of the sample with nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -3,21 +3,29 @@
 import csv
 import json
 from collections import defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_as_defined, assert_same_rows, bag, defined_rows, run_sql
+from tests.comparing import assert_as_defined, bag, defined_rows
 from waybill import schemas
 from waybill.analytics import queries as reports
 from waybill.data_folder import DataFolder
-from waybill.definitions import sql_definition
 from waybill.files import Folder
 from waybill.lake import Lake
-from waybill.plans import compaction, inventory_history, order_history, queries, status_history
+from waybill.plans import (
+    compaction,
+    inventory_history,
+    mart,
+    order_history,
+    queries,
+    status_history,
+)
 from waybill.plans.curate import curate_all
+from waybill.plans.early_events import EarlyEvents
 from waybill.plans.refresh import refresh_from_sources
 from waybill.sinks.tables import Table
 from waybill.sources.landing import LandedTable
@@ -73,9 +81,7 @@ def test_a_failure_stops_dependent_stages_and_a_rerun_completes(spark, sample_di
     report = curate_all(lake.landing, lake.curated)
     assert bag(report) == bag(defined_rows("curate_all", sample_dir))
     for dataset, name in CURATED.items():
-        expected = run_sql(sql_definition(name), sample_dir)
-        # Ids that are inferred from CSV get the narrowest type that fits.
-        assert_same_rows(lake.curated(dataset).read().toArrow().cast(expected.schema), expected)
+        assert_as_defined(lake.curated(dataset).read(), name, sample_dir)
     assert_as_defined(reports.courier_scorecard(spark, lake.root), "courier_scorecard", sample_dir)
 
 
@@ -84,7 +90,7 @@ def test_event_tables_are_written_sorted_nulls_first(spark, awkward_dir, tmp_pat
     curate_all(DataFolder(spark, awkward_dir).landing, lake.curated)
     sort_keys = {"status": ["order_id", "ts"], "gps": ["courier_id", "event_time"]}
     for dataset, keys in sort_keys.items():
-        parts = sorted(Path(lake.folder("curated", dataset)).glob("*/part-*"))
+        parts = sorted(Path(lake.folder("curated", dataset)).glob("part-*"))
         rows = pa.concat_tables(pq.ParquetFile(part).read(keys) for part in parts).to_pylist()
         order = [[(value is not None, value) for value in row.values()] for row in rows]
         assert len(parts) > 1 and order == sorted(order)
@@ -101,16 +107,43 @@ def test_a_second_refresh_lands_no_message_twice(spark, awkward_dir):
     assert refresh() == refresh()
 
 
-def test_status_files_load_once_however_they_are_shared(spark, awkward_dir, crash_before_commit):
+def test_status_files_load_once_however_they_are_shared(
+    spark, awkward_dir, crash_before_commit, monkeypatch
+):
     data = DataFolder(spark, awkward_dir)
     landing, history = data.landing("status"), status_history.history_table(spark, data.output("h"))
     load = status_history.load_new_status_files
     assert load(only(landing, landing.snapshots()[-1:]), history) == 1
     crash_before_commit(load, landing, history)
-    assert [load(landing, history, files_per_run=4) for _ in range(3)] == [4, 3, 0]
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(history, "add", None)
+        load(landing, history, files_per_load=2)
+    assert [load(landing, history, files_per_load=4) for _ in range(2)] == [7, 0]
     assert_as_defined(history.read(), "load_new_status_files", awkward_dir)
 
 
+def test_early_events_are_admitted_once_despite_a_stop(spark, awkward_dir, monkeypatch):
+    data = DataFolder(spark, awkward_dir)
+    landings = data.landing("orders"), data.landing("status")
+    early = EarlyEvents(spark, data.output("early"))
+    early.load(*landings, until=datetime(2025, 3, 2, tzinfo=UTC))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(early.held, "replace", None)
+        early.load(*landings)
+    assert_as_defined(early.read(), "hold_early_status_events", awkward_dir)
+    early.load(*landings)
+    assert_as_defined(early.read(), "hold_early_status_events", awkward_dir)
+    assert early.held.read().count() == early.read().where("outcome = 'held'").count() > 0
+
+
+def test_a_mart_that_loses_orders_is_not_offered(spark, awkward_dir, tmp_path, monkeypatch):
+    facts, views = mart._facts, DataFolder(spark, awkward_dir).views
+    monkeypatch.setattr(mart, "_facts", lambda *given: facts(*given).limit(3))
+    with pytest.raises(ValueError, match="orders and value"):
+        mart.load_delivery_mart(views, str(tmp_path / "mart"))
+    assert not (tmp_path / "mart").exists()
+
+
 def test_order_snapshots_merge_in_any_order_and_only_once(spark, awkward_dir, crash_before_commit):
     data = DataFolder(spark, awkward_dir)
     landing, current = data.landing("orders"), Table(spark, data.output("current"))

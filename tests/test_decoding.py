@@ -107,27 +107,26 @@ def test_documents_flatten_to_the_union_of_their_keys(spark):
     documents = ['{"_id": 1, "tags": ["a"], "name": " x "}', '{"item_id": 12345678901.0}', "7"]
     flat = flatten_documents(small_table(spark, ([doc] for doc in documents), "doc string"))
     assert flat.columns == ["item_id", "name", "tags"]
-    assert bag(flat) == bag([(None, " x ", '["a"]'), ("12345678901", None, None)])
+    assert bag(flat) == bag([(None, " x ", '["a"]'), ("12345678901.0", None, None)])
 
 
 def test_no_value_of_any_document_is_lost_in_flattening(spark, data_dir):
     def as_cell(value):
-        if isinstance(value, float) and value.is_integer():
-            return str(int(value))
         return str(value).lower() if isinstance(value, bool | int | float) else value
 
     def canonical(cells: dict) -> str:
         return json.dumps({k: v for k, v in cells.items() if v not in (None, "")}, sort_keys=True)
 
     def nested(cell):
-        return json.loads(cell, parse_int=float) if cell and cell[0] in "[{" else cell
+        return json.loads(cell) if cell and cell[0] in "[{" else cell
 
     expected = Counter()
     for text in pq.read_table(f"{data_dir}/inventory_docs.parquet")["doc"].to_pylist():
         if plain_reason(text.encode()) is None:
             cells = {key: as_cell(value) for key, value in nested(text).items() if key != "_id"}
             expected[canonical(cells)] += 1
-    rows = union_ragged_records(spark, data_dir).toArrow().to_pylist()
+    flat = union_ragged_records(spark, data_dir).withColumnRenamed("Name_2", "Name")
+    rows = flat.toArrow().to_pylist()
     assert Counter(canonical({k: nested(v) for k, v in row.items()}) for row in rows) == expected
 
 

@@ -7,8 +7,26 @@ from waybill.catalog import QUERIES
 from waybill.definitions import defined_names
 from waybill.session import session_setting
 
+DEFINED = [name for name in QUERIES if name in defined_names()]
+JOBS = [name for name in DEFINED if name.startswith(("curate_", "land_", "snapshot_", "refresh_"))]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in defined_names()])
+
+@pytest.mark.parametrize("name", JOBS)
+def test_landing_and_curation_bear_nulls_and_repeats(spark, odd_dir, name):
+    assert_as_defined(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [("order_timeline", ["order_id", "ts"]), ("courier_track", ["courier_id", "event_time"])],
+)
+def test_timelines_and_tracks_are_sorted_nulls_first(spark, awkward_dir, many_tasks, name, keys):
+    rows = QUERIES[name](spark, awkward_dir).collect()
+    order = [[(row[key] is not None, row[key]) for key in keys] for row in rows]
+    assert order == sorted(order)
+
+
+@pytest.mark.parametrize("name", DEFINED)
 def test_query_returns_the_rows_of_its_definition(spark, data_dir, name, capsys):
     # With no automatic broadcasts, small tables get the joins that large ones would.
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

@@ -6,12 +6,15 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.comparing import bag
 from waybill import schemas
+from waybill.files import Folder
 from waybill.operators.rows import small_table
 from waybill.plans import extract
 from waybill.session import session_setting
+from waybill.sinks.curated import CuratedFolder
 from waybill.sinks.snapshots import write_snapshot
 from waybill.sinks.tables import Table
 from waybill.sources.databases import read_documents, read_relational_table
@@ -60,32 +63,45 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert bag(rows) == bag(expected)
 
 
+@pytest.mark.parametrize("split_bytes", [700, 10**6])
 @pytest.mark.parametrize(
-    ("notes", "size", "line_end", "is_parallel"),
-    [
-        (['a, "b"'], '12" pan', "\n", True),
-        (TEXTS + ['a\n"b",\n\nc'], "large", "\n", True),
-        (TEXTS, "large", "\r\n", True),
-        (["a\nb"], '12" pan', "\n", False),
-    ],
+    "notes", [['a, "b"', " "], ["a\rb", "c\r"], [*TEXTS, 'a\n"b",\n\nc']]
 )
-def test_a_large_file_is_read_whole_and_by_many_tasks_where_possible(
-    spark, tmp_path, monkeypatch, many_tasks, notes, size, line_end, is_parallel
+def test_a_file_has_the_same_records_however_many_tasks_read_it(
+    spark, tmp_path, many_tasks, notes, split_bytes
 ):
-    monkeypatch.setattr("waybill.sources.landing.LARGE_FILE_BYTES", 1000)
-    records = [(n, notes[n % len(notes)], size) for n in range(500)]
-    lines = (f'{n},"{note.replace('"', '""')}",{size}' for n, note, size in records)
-    folder = write_files(tmp_path, {"a.csv": line_end.join(["id,note,size", *lines])})
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
-        rows = CsvFolder(spark, folder).read()
-        assert bag(rows) == bag((*record, "a.csv") for record in records)
-        assert (rows.rdd.getNumPartitions() > 1) == is_parallel
-
-
-def test_order_files_keep_their_further_columns_and_their_price_text(spark, tmp_path):
-    files = {"a.csv": "order_id,price,weight.kg\n9007199254740993,1.50,0.5\n"}
-    orders = csv_landing(spark, "orders", write_files(tmp_path, files)).read_newest()
-    assert orders.first().asDict() == {"order_id": 2**53 + 1, "price": "1.50", "weight.kg": 0.5}
+    sizes = ['12" pan', " large ", None]
+    records = [(n, sizes[n % 3], notes[n % len(notes)]) for n in range(500)]
+    ends = ["\n", "\r\n", "\n", "\r\n\r\n", "\n \n"]
+    text = "\ufeff\r\n\nid,size,note\r\n" + "".join(
+        f'{n},{size or ""},"{note.replace('"', '""')}"{ends[n % 5]}' for n, size, note in records
+    )
+    folder = write_files(tmp_path, {"a.csv": text + "500"})
+    schema = StructType.fromDDL("id long, size string, note string")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        rows = CsvFolder(spark, folder, schema).read_all()
+        assert bag(rows) == bag([*records, (500, None, None)])
+        assert rows.rdd.getNumPartitions() > 1 or split_bytes > 700
+
+
+def test_order_files_have_whole_ids_price_text_and_their_further_columns(spark, tmp_path):
+    header = "order_id,price,weight.kg,gift,code,Price\n"
+    body = "9007199254740993.0,1.50,0.5,TRUE,1,a\n9007199254740992.0,,2,false,x\nn/a\n"
+    folder = write_files(tmp_path, {"a.csv": header + body})
+    orders = csv_landing(spark, "orders", folder).read_all()
+    assert orders.columns == [*schemas.ORDER.names, "weight.kg", "gift", "code", "Price_2"]
+    assert bag(orders.select("order_id", "price", "`weight.kg`", "gift", "code")) == bag(
+        [(2**53 + 1, "1.50", 0.5, True, "1"), (2**53, None, 2.0, False, "x"), (None,) * 5]
+    )
+
+
+def test_only_one_file_of_each_header_is_opened_to_plan_a_read(spark, tmp_path, monkeypatch):
+    files = {f"{n}.csv": f"lat,lon\n{n},0\n" if n % 2 else f"lon,lat\n0,{n}\n" for n in range(400)}
+    opened, lines = [], Folder.lines
+    monkeypatch.setattr(Folder, "lines", lambda *given: opened.append(given) or lines(*given))
+    rows = csv_landing(spark, "gps", write_files(tmp_path, files)).read()
+    assert len(opened) == 2
+    assert bag(rows.select("lat", "file_name")) == bag(enumerate(files))
 
 
 def test_a_snapshot_changes_no_value_but_empty_text(spark, tmp_path):
@@ -117,6 +133,22 @@ def test_an_empty_collection_warns_and_still_has_a_header(spark, tmp_path, caplo
     assert parts == [",".join(schemas.INVENTORY.names) + "\n"]
 
 
+@pytest.mark.parametrize(
+    ("documents", "text"),
+    [
+        (['{"sku": 1}', "{}"], '"sku"\n"1"\n""\n'),
+        (['{\n "Name": [1.0, "a b"],\n "name": 1.50\n}'], 'name,Name\n1.50,"[1.0,""a b""]"\n'),
+    ],
+)
+def test_documents_land_under_their_own_keys_as_they_are_spelled(spark, tmp_path, documents, text):
+    collection = small_table(spark, zip(documents), "doc string").coalesce(1)
+    landed = extract.snapshot_inventory(collection, str(tmp_path))
+    assert [part.read_text() for part in (tmp_path / landed.file_name).glob("*.csv")] == [text]
+    read_back = csv_landing(spark, "inventory", str(tmp_path)).read()
+    assert landed.row_count == landed.preview.count() == read_back.count() == len(documents)
+    extract.flatten_documents(collection).write.parquet(str(tmp_path / "flat"))
+
+
 def test_a_connector_with_columns_yields_json_documents(spark, tmp_path):
     path = write_files(tmp_path, {"a.json": '{"a": 1}\n{"b": [2]}\n'})
     documents = read_documents(spark, "json", {"path": path})
@@ -136,13 +168,16 @@ def test_a_relational_table_is_read_whole_over_several_connections(spark, tmp_pa
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_a_table_returns_exactly_what_last_replaced_it(spark, tmp_path, file_format):
-    table, time = Table(spark, str(tmp_path), file_format), datetime(2025, 3, 1, 0, 0, 0, 1)
+def test_a_curated_folder_holds_exactly_what_last_replaced_it(spark, tmp_path, file_format):
+    path, time = str(tmp_path / "orders"), datetime(2025, 3, 1, 0, 0, 0, 1)
+    table = CuratedFolder(spark, path, file_format)
     values = [(text, time) for text in [*TEXTS, ""]] + [(None, None)]
-    table.replace(spark.range(3))
     assert table.replace(small_table(spark, values, "text string, at timestamp")) == len(values)
+    with pytest.raises(PySparkException):
+        table.replace(failing(spark.range(5)))
     assert bag(table.read()) == bag(values)
-    assert len(table.superseded()) == 1
+    table.replace(spark.range(3))
+    assert spark.read.load(path, file_format, header=True, recursiveFileLookup=True).count() == 3
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):

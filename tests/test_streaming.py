@@ -4,6 +4,8 @@ import os
 import signal
 import threading
 import time
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,16 +14,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_as_defined, bag, defined_rows
+from waybill import schemas
 from waybill.data_folder import DataFolder
 from waybill.files import Folder
 from waybill.lake import Lake
+from waybill.operators.rows import small_table
 from waybill.plans.curate import curate_orders
 from waybill.sinks.tables import Table
 from waybill.sources.topics import MESSAGE_COLUMNS, message_rows, read_archived_topic, read_topic
-from waybill.streaming import curation, landing, latest, proof, runs, windows
-from waybill.streaming.overdue import OverdueAlerts
+from waybill.streaming import curation, landing, latest, overdue, proof, runs, sessions, windows
+from waybill.streaming.queries import land_gps_all_fields
 from waybill.streaming.runs import StreamRun
-from waybill.streaming.sessions import CourierSessions
+from waybill.streaming.tracking import OrderTracking
 
 SEGMENTS = 6
 
@@ -62,11 +66,11 @@ class Broker:
         )
 
 
-def keeps(job, open_table, topic):
+def keeps(job, open_table, topic, read=Table.read):
     def run(broker: Broker):
         table = open_table(broker.spark, broker.output)
         job(broker.topic(topic), table, broker.run)
-        return table.read()
+        return read(table)
 
     return run
 
@@ -103,13 +107,12 @@ def delivery_proof(broker: Broker):
     return proof.read_delivery_proof(table)
 
 
-def watches(table_type, topic):
-    def run(broker: Broker):
-        table = table_type(broker.spark, broker.output)
-        table.watch(broker.topic(topic), broker.run)
-        return table.read()
-
-    return run
+def order_tracking(broker: Broker):
+    tracking = OrderTracking(broker.spark, broker.output)
+    # With no limit per batch, the pings run ahead of the status messages.
+    pings = read_archived_topic(broker.spark, str(broker.folder / "gps"))
+    tracking.follow(broker.topic("status"), pings, broker.run)
+    return tracking.read()
 
 
 JOBS = {
@@ -127,15 +130,21 @@ JOBS = {
     "stream_active_couriers": keeps(
         windows.count_active_couriers, windows.active_couriers_table, "gps"
     ),
-    "stream_courier_sessions": watches(CourierSessions, "gps"),
+    "stream_courier_sessions": keeps(
+        sessions.track_sessions, sessions.sessions_table, "gps", sessions.read_sessions
+    ),
     "stream_delivery_proof": delivery_proof,
-    "stream_overdue_deliveries": watches(OverdueAlerts, "status"),
+    "stream_overdue_deliveries": keeps(
+        overdue.raise_alerts, overdue.alerts_table, "status", overdue.read_alerts
+    ),
+    "stream_order_tracking": order_tracking,
 }
 BOUNDED = [
     "stream_status_counts",
     "stream_active_couriers",
     "stream_courier_sessions",
     "stream_delivery_proof",
+    "stream_overdue_deliveries",
 ]
 
 
@@ -174,16 +183,15 @@ def test_batches_restarts_and_replays_do_not_change_the_result(broker, crash_aft
 
     if name in BOUNDED:
         # Made-up messages of a much later day, which leave nothing older worth remembering.
-        payload = b'{"courier_id": "K1", "lat": 1, "lon": 1, "status": "delivered", "ts": "%s"}'
+        payload = b'{"order_id":1,"courier_id":"K","lat":1,"lon":1,"status":"delivered","ts":"%s"}'
         for number in range(3):
-            moment = f"2025-04-0{number + 1}T00:00:00Z"
+            moment = f"2025-09-0{number + 1}T00:00:00Z"
             message = {"message_id": [number], "payload": [payload % moment.encode()]}
             message["publish_time"] = pa.array([moment]).cast(pa.timestamp("us", "UTC"))
             for topic in ("status", "gps"):
                 pq.write_table(pa.table(message), broker.folder / topic / f"later{number}.parquet")
         job(broker)
         assert broker.state_rows() < 60
-        assert Table(broker.spark, f"{broker.output}/pending").row_count() <= 1
 
 
 def test_a_redelivery_in_a_later_run_adds_nothing(spark, broker, crash_after_commit):
@@ -231,6 +239,47 @@ def test_a_run_that_stops_stores_what_arrived_after_its_last_batch(spark, tmp_pa
     assert len(lake.landing("status").snapshots()) == 2
 
 
+def test_a_timed_run_leaves_a_backlog_for_the_next(spark, tmp_path):
+    (tmp_path / "topic").mkdir()
+    for number in range(10):
+        (tmp_path / "topic" / str(number)).write_text(f'{{"order_id": {number}}}')
+    lake, checkpoint = Lake(spark, str(tmp_path)), str(tmp_path / "progress")
+    messages = read_topic(spark, "text", {"path": f"{tmp_path}/topic", "maxFilesPerTrigger": "1"})
+    first = landing.land_messages(messages, "status", lake, StreamRun(checkpoint, 0.3, 0.01))
+    rest = landing.land_messages(messages, "status", lake, StreamRun.drain(checkpoint))
+    assert 0 < first.read_so_far <= 5 and rest.read_so_far == 10
+    assert bag(lake.landing("status").read().select("order_id")) == bag(zip(range(10)))
+
+
+@pytest.mark.parametrize("disorder_s", [600, 10 * 86_400])
+def test_a_topic_read_out_of_order_is_reported_or_allowed_for(broker, caplog, disorder_s):
+    broker.publish(5, 4, 0, 1, 2, 3)
+    broker.run = replace(broker.run, disorder_s=disorder_s)
+    counted = sum(row.messages for row in JOBS["stream_status_counts"](broker).collect())
+    sent = sum(row.messages for row in defined_rows("stream_status_counts", broker.data_dir))
+    assert (counted < sent) == ("late rows" in caplog.text) == (disorder_s == 600)
+
+
+def test_every_field_of_a_ping_reaches_the_landed_files(spark, tmp_path):
+    payloads = [
+        r'{"lat": 1, "v": 1, "v": 1.50, "V": {"a b": [1e3, "\u00e9 "]}, "none": null, "blank": ""}',
+        r'{"LAT": "x", "a,\n\"b": " \r\n ", "": true, "file_name": "f", "\u0074s": "t"}',
+        '{"lat": 2}',
+        "{}",
+        '{"lat": "north", "lost": 1}',
+    ]
+    messages = [(n, datetime(2025, 3, 1), payload.encode()) for n, payload in enumerate(payloads)]
+    topic = small_table(spark, messages, schemas.MESSAGE.toDDL())
+    topic.write.parquet(str(tmp_path / "gps_messages.parquet"))
+    fields = land_gps_all_fields(spark, str(tmp_path)).drop("courier_id", "lon")
+    odd = {"LAT": "x", 'a,\n"b': " \r\n ", "": "true", "file_name": "f"}
+    assert bag(fields) == bag(
+        [(1, None, "v", "1.50"), (1, None, "V", r'{"a b":[1e3,"\u00e9 "]}')]
+        + [(None, "t", *field) for field in odd.items()]
+        + [(2, None, None, None), (None,) * 4]
+    )
+
+
 def test_a_batch_with_nothing_accepted_leaves_no_file(spark, tmp_path):
     (tmp_path / "1.txt").write_text("keepalive\n")
     lake, run = Lake(spark, str(tmp_path / "lake")), StreamRun.drain(str(tmp_path / "progress"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.analytics.views import Views
 from waybill.catalog import QUERIES
 from waybill.deployment import Deployment
 from waybill.lake import Lake
@@ -15,17 +16,18 @@ from waybill.plans import (
     curate,
     extract,
     inventory_history,
+    mart,
     order_history,
     publish,
     refresh,
     status_history,
 )
+from waybill.plans.early_events import EarlyEvents
 from waybill.session import create_session
 from waybill.sinks.tables import Table
-from waybill.streaming import curation, landing, latest, proof, windows
-from waybill.streaming.overdue import OverdueAlerts
-from waybill.streaming.runs import StreamRun
-from waybill.streaming.sessions import CourierSessions
+from waybill.streaming import curation, landing, latest, overdue, proof, sessions, windows
+from waybill.streaming.runs import DEFAULT_DISORDER_S, StreamRun
+from waybill.streaming.tracking import OrderTracking
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,8 @@ class Invocation:
 
     @property
     def run(self) -> StreamRun:
-        checkpoint = self.lake.folder("checkpoints", self.options.job)
-        return StreamRun(checkpoint, self.options.seconds, self.options.interval)
+        options, checkpoint = self.options, self.lake.folder("checkpoints", self.options.job)
+        return StreamRun(checkpoint, options.seconds, options.interval, options.disorder)
 
     def source(self, name: str) -> DataFrame:
         return self.deployment.source(name)
@@ -83,6 +85,12 @@ def land_gps(call: Invocation) -> None:
     landing.land_messages(call.source("gps"), "gps", call.lake, call.run)
 
 
+@job
+def land_gps_briefly(call: Invocation) -> None:
+    """Land the GPS topic for half a minute, with a file every ten seconds."""
+    landing.land_gps_for_a_while(call.source("gps"), call.lake, call.run)
+
+
 @job
 def ingest_gps(call: Invocation) -> None:
     """Stream every GPS message into one CSV folder."""
@@ -120,8 +128,20 @@ def upsert_orders(call: Invocation) -> None:
 def load_status_history(call: Invocation) -> None:
     """Merge new status files into the history."""
     history = call.table("status_history", status_history.history_table)
-    while status_history.load_new_status_files(call.lake.landing("status"), history):
-        pass
+    status_history.load_new_status_files(call.lake.landing("status"), history)
+
+
+@job
+def admit_status_events(call: Invocation) -> None:
+    """Hold back the new events of unknown orders, and release those whose order has arrived."""
+    landings = map(call.lake.landing, ("orders", "status"))
+    call.table("early_events", EarlyEvents).load(*landings)
+
+
+@job
+def load_mart(call: Invocation) -> None:
+    """Replace the reporting mart."""
+    mart.load_delivery_mart(Views(call.lake.landing), call.lake.folder("tables", "mart"))
 
 
 @job
@@ -200,7 +220,8 @@ def live_activity(call: Invocation) -> None:
 @job
 def live_sessions(call: Invocation) -> None:
     """Keep the periods in which each device is online."""
-    call.table("courier_sessions", CourierSessions).watch(call.source("gps"), call.run)
+    table = call.table("courier_sessions", sessions.sessions_table)
+    sessions.track_sessions(call.source("gps"), table, call.run)
 
 
 @job
@@ -213,7 +234,15 @@ def live_proof(call: Invocation) -> None:
 @job
 def live_overdue(call: Invocation) -> None:
     """Raise alerts for orders that are not closed in time."""
-    call.table("overdue", OverdueAlerts).watch(call.source("status"), call.run)
+    alerts = call.table("overdue", overdue.alerts_table)
+    overdue.raise_alerts(call.source("status"), alerts, call.run)
+
+
+@job
+def live_tracking(call: Invocation) -> None:
+    """Keep where each order is."""
+    topics = call.source("status"), call.source("gps")
+    call.table("order_tracking", OrderTracking).follow(*topics, call.run)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -226,6 +255,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config", required=True, help="TOML file with the folders and sources")
     run.add_argument("--seconds", type=float, help="stop a stream after this long; 0 drains it")
     run.add_argument("--interval", type=float, help="seconds between a stream's batches")
+    run.add_argument(
+        "--disorder",
+        type=int,
+        default=DEFAULT_DISORDER_S,
+        help="seconds by which a topic may be read out of publishing order",
+    )
     run.add_argument("--all-files", action="store_true", help="curate every landed event file")
 
     query = commands.add_parser("query", help="run a query on a data folder")

@@ -1,6 +1,7 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,13 @@ FINISHED_MARKER = "_SUCCESS"
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # CSV as other tools write it: a header, doubled quotes, and backslashes as ordinary characters.
-CSV_READ = {"header": "true", "escape": '"', "multiLine": "true"}
+CSV_QUOTING = {"escape": '"'}
+# For reading what CSV_WRITE wrote. Files from elsewhere need ``sources.csv_records``.
+CSV_READ = {**CSV_QUOTING, "header": "true", "multiLine": "true", "lineSep": "\n"}
 CSV_WRITE = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Fields may hold line breaks, so a reader cannot split a part. This keeps parts task-sized.
@@ -22,6 +26,9 @@ CSV_WRITE = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_STATUS = re.compile(r"\{path=(.*?); isDirectory=(true|false);", re.DOTALL)
+_READ_BYTES = 2**16
+
 
 class Entry(NamedTuple):
     name: str
@@ -52,42 +59,48 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._locate(name))
 
-    def is_folder(self, name: str) -> bool:
-        return self._file_system.getFileStatus(self._locate(name)).isDirectory()
-
-    def size(self, name: str) -> int:
-        return self._file_system.getFileStatus(self._locate(name)).getLen()
-
     def is_finished(self, name: str) -> bool:
         """Whether a Spark write into this subfolder ran to its end."""
         return self.exists(f"{name}/{FINISHED_MARKER}")
 
-    def entries(self, name: str = "") -> list[Entry]:
-        """Direct children in name order, without the hidden ones that Spark's readers skip."""
-        if not self.exists(name):
-            return []
-        listing = self._file_system.listStatus(self._locate(name))
-        found = (Entry(status.getPath().getName(), status.isDirectory()) for status in listing)
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
-
-    def first_line(self, name: str) -> str:
-        stream = self._file_system.open(self._locate(name))
+    def entries(self, pattern: str = "[^_.]*") -> list[Entry]:
+        """What matches a glob, in name order; by default the children that are not hidden."""
+        root = self.qualified_path().rstrip("/")
+        listing = self._file_system.globStatus(self._path(f"{literal_path(root)}/{pattern}"))
+        # The listing crosses from the JVM as one text; a call per entry would take milliseconds.
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(listing)
+        found = _STATUS.findall(text)
+        return sorted(Entry(path[len(root) + 1 :], flag == "true") for path, flag in found)
+
+    def lines(self, name: str) -> Iterator[str]:
+        """The lines of a file with their ends, read only as far as they are asked for."""
+        stream, rest = self._file_system.open(self._locate(name)), b""
         try:
-            characters = self._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            return self._jvm.java.io.BufferedReader(characters).readLine() or ""
+            while chunk := stream.readNBytes(_READ_BYTES):
+                *whole, rest = (rest + chunk).split(b"\n")
+                yield from (line.decode(errors="replace") + "\n" for line in whole)
+            yield rest.decode(errors="replace")
         finally:
             stream.close()
 
     def create(self, name: str, text: str) -> None:
         """Write a new small text file, which appears whole or not at all."""
-        draft = self._locate(f"{name}.draft")
-        stream = self._file_system.create(draft, False)
+        stream = self._file_system.create(self._locate(f"{name}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._file_system.rename(draft, self._locate(name)):
-            raise OSError(f"Could not create {self / name}")
+        self.move(f"{name}.draft", name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, never over another."""
+        target = self._locate(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._file_system.rename(self._locate(name), target):
+            raise OSError(f"Could not move {self / name} to {self / new_name}")
 
     def _locate(self, name: str):
-        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(self / name)
+        return self._path(self / name)
+
+    def _path(self, path: str):
+        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)

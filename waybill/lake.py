@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from waybill.session import configure
-from waybill.sinks.tables import Table
+from waybill.sinks.curated import CuratedFolder
 from waybill.sources.landing import CsvFolder, csv_landing
 
 
@@ -32,5 +32,5 @@ class Lake:
     def landing(self, dataset: str) -> CsvFolder:
         return csv_landing(self.spark, dataset, self.folder("landing", dataset))
 
-    def curated(self, dataset: str) -> Table:
-        return Table(self.spark, self.folder("curated", dataset), self.curated_format)
+    def curated(self, dataset: str) -> CuratedFolder:
+        return CuratedFolder(self.spark, self.folder("curated", dataset), self.curated_format)

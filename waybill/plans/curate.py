@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waybill.operators.rows import sort_evenly
 from waybill.plans import cleaning
 from waybill.session import run_together
-from waybill.sinks.tables import Table
+from waybill.sinks.curated import CuratedFolder
 from waybill.sources.landing import Landing, Landings
 
 log = logging.getLogger(__name__)
@@ -35,18 +35,18 @@ class Curated(NamedTuple):
     rows_without_time: int
 
 
-def curate_orders(landing: Landing, target: Table) -> Curated:
+def curate_orders(landing: Landing, target: CuratedFolder) -> Curated:
     """Replace the clean orders with those of the newest snapshot."""
     return _curate("orders", landing, False, cleaning.clean_orders, "order_ts", target)
 
 
-def curate_inventory(landing: Landing, target: Table) -> Curated:
+def curate_inventory(landing: Landing, target: CuratedFolder) -> Curated:
     """Replace the clean inventory with that of the newest snapshot."""
     return _curate("inventory", landing, False, cleaning.clean_inventory, "last_update", target)
 
 
 def curate_status_events(
-    landing: Landing, orders: Table, target: Table, all_files: bool = False
+    landing: Landing, orders: CuratedFolder, target: CuratedFolder, all_files: bool = False
 ) -> Curated:
     """Replace the order timelines: the events of stored clean orders, by order and time."""
 
@@ -58,7 +58,7 @@ def curate_status_events(
 
 
 def curate_gps_events(
-    landing: Landing, events: Table, target: Table, all_files: bool = False
+    landing: Landing, events: CuratedFolder, target: CuratedFolder, all_files: bool = False
 ) -> Curated:
     """Replace the enriched pings: each with its courier's stored events, by courier and time."""
 
@@ -70,7 +70,7 @@ def curate_gps_events(
 
 
 def curate_all(
-    landings: Landings, tables: Callable[[str], Table], all_event_files: bool = False
+    landings: Landings, tables: Callable[[str], CuratedFolder], all_event_files: bool = False
 ) -> list[Curated]:
     """Curate the four datasets; ``tables`` gives the output table of each.
 
@@ -99,7 +99,7 @@ def _curate(
     all_files: bool,
     clean: Callable[[DataFrame], DataFrame],
     time_column: str,
-    target: Table,
+    target: CuratedFolder,
 ) -> Curated:
     input_file = None if all_files else landing.newest()
     loaded = landing.read(None if all_files else [input_file]).drop("file_name")

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill import schemas
-from waybill.files import CSV_READ, literal_path
-from waybill.functions.json_values import as_text
-from waybill.operators.decoding import json_objects
-from waybill.session import session_setting
-from waybill.sinks.snapshots import stamp_of, write_snapshot
+from waybill.operators.decoding import with_json
+from waybill.operators.ragged import distinct_names, field_names, spelled_fields
+from waybill.session import materialize
+from waybill.sinks.snapshots import read_snapshot, stamp_of, write_snapshot
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 STORE_ID = "_id"
-# The most columns that Spark's CSV reader accepts.
-MAX_COLUMNS = 20_480
 
 
 class Extract(NamedTuple):
@@ -45,36 +42,36 @@ def snapshot_inventory(
 
     ``sources.databases.read_documents`` reads them from their store.
     """
-    # "name" and "Name" are different keys, and so become different columns.
-    with session_setting(documents.sparkSession, "spark.sql.caseSensitive", "true"):
-        return _land(flatten_documents(documents), folder, f"inventory_data_{stamp_of(run_time)}")
+    rows, keys = _flattened(documents)
+    return _land(rows, folder, f"inventory_data_{stamp_of(run_time)}", keys)
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
     """A text column for every top-level key of any ``doc``, except the store's own id.
 
-    Nested values become JSON text, and a ``doc`` that is no JSON object gives no row.
+    Values keep their spelling, nested ones as JSON, and a ``doc`` that is no JSON object gives no
+    row. Of keys that differ only in case, the later columns are numbered: ``name``, ``Name_2``.
     """
-    objects = json_objects(documents, "doc")
-    keys = objects.select(F.explode(F.map_keys("fields"))).distinct().take(MAX_COLUMNS + 1)
-    if len(keys) > MAX_COLUMNS:
-        raise ValueError(f"The documents have more than {MAX_COLUMNS} keys, too many for a table")
-    found = {key for (key,) in keys} - {STORE_ID}
+    return _flattened(documents)[0]
+
+
+def _flattened(documents: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The flat table, and the key of each of its columns; the declared ones if there is no key."""
+    is_object = F.col("json").isNotNull() & F.col("doc").rlike(r"\A\s*\{")
+    texts = with_json(documents.select("doc"), F.col("doc"), "json").where(is_object)
+    objects = materialize(texts.select(spelled_fields(F.col("doc")).alias("fields")))
     declared = schemas.INVENTORY.names
-    if len(found) < 2:
-        # In a file of fewer than two columns an empty row is a blank line, which readers skip.
-        found.update(declared)
-    columns = [name for name in declared if name in found] + sorted(found.difference(declared))
-    values = (as_text(F.try_element_at("fields", F.lit(name))).alias(name) for name in columns)
-    return objects.select(*values)
+    found = field_names(objects, "fields") - {STORE_ID} or set(declared)
+    keys = [name for name in declared if name in found] + sorted(found.difference(declared))
+    values = (F.try_element_at("fields", F.lit(key)) for key in keys)
+    return objects.select(*values).toDF(*distinct_names(keys)), keys
 
 
-def _land(rows: DataFrame, folder: str, stem: str) -> Extract:
-    name, row_count = write_snapshot(rows, folder, stem)
+def _land(rows: DataFrame, folder: str, stem: str, header: list[str] | None = None) -> Extract:
+    name, row_count = write_snapshot(rows, folder, stem, header)
     if row_count == 0:
         log.warning("The source of %s is empty; the snapshot holds only a header", name)
-    reader = rows.sparkSession.read.options(**CSV_READ).schema(rows.schema)
-    preview = reader.csv(literal_path(f"{folder}/{name}")).limit(PREVIEW_ROWS)
+    preview = read_snapshot(rows.sparkSession, f"{folder}/{name}", rows.schema).limit(PREVIEW_ROWS)
     if log.isEnabledFor(logging.INFO):
         log.info("First rows of %s:\n%s", name, "\n".join(map(str, preview.collect())))
     return Extract(name, row_count, preview)

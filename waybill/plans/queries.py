@@ -1,12 +1,14 @@
 """The batch jobs run on a ``DataFolder``. Each returns what its job stored, as read back."""
 
 import math
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill import schemas
+from waybill.analytics.profiles import profile_columns
 from waybill.data_folder import DataFolder
 from waybill.operators.decoding import decode_messages
 from waybill.operators.rows import small_table, stack_labelled
@@ -15,15 +17,18 @@ from waybill.plans import (
     curate,
     extract,
     inventory_history,
+    mart,
     order_history,
     publish,
     recovery,
     refresh,
     status_history,
 )
+from waybill.plans.early_events import EarlyEvents
+from waybill.sinks.curated import CuratedFolder
+from waybill.sinks.snapshots import read_snapshot
 from waybill.sinks.tables import Table
 from waybill.sinks.topics import TopicSink
-from waybill.sources.landing import CsvFolder
 
 
 def snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     orders, folder = data.table("orders_source"), data.lake.folder("landing", "orders")
     name = extract.snapshot_orders(orders, folder).file_name
-    return CsvFolder(spark, folder, orders.schema).read([name]).drop("file_name")
+    return read_snapshot(spark, f"{folder}/{name}", orders.schema)
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +120,44 @@ def curate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, curate.curate_all(data.landing, data.lake.curated), curate.REPORT)
 
 
+def profile_curated_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the four curated CSV folders, to check the hand-over to their users.
+
+    Curation runs twice into the same folders, and every file found there afterwards is read, so
+    anything left over from the first run would show in the counts.
+    """
+    data = DataFolder(spark, data_dir)
+    for _ in range(2):
+        curate.curate_all(data.landing, data.lake.curated)
+    profiles = {name: profile_columns(data.lake.curated(name).read()) for name in schemas.DATASETS}
+    return stack_labelled(profiles, "dataset")
+
+
+def load_delivery_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a reporting mart, and return its order facts joined to their dimensions.
+
+    Each order has its customer's first order date, its item's category as listed when it was
+    placed, its wait for a courier, and the time and distance of its delivery.
+    """
+    data = DataFolder(spark, data_dir)
+    mart.load_delivery_mart(data.views, data.output("mart"))
+    return mart.read_mart(spark, data.output("mart"))
+
+
+def hold_early_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the status events of unknown orders aside until a snapshot brings their order.
+
+    One run takes the files up to the first order snapshot, and another the rest. Each distinct
+    event says when it landed, and whether it was admitted at once, released later or is still held.
+    """
+    data = DataFolder(spark, data_dir)
+    orders, early = data.landing("orders"), EarlyEvents(spark, data.output("early_events"))
+    first_s = min((snapshot.epoch_s for snapshot in orders.snapshots()), default=0)
+    for until in (datetime.fromtimestamp(first_s, UTC), None):
+        early.load(orders, data.landing("status"), until)
+    return early.read()
+
+
 def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, land and curate everything, and report how many rows survive each stage.
 
@@ -130,15 +173,14 @@ def refresh_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_status_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed status files into a history that holds each event once.
 
-    The backlog is worked off in two runs, the second reading only what the first left. Events need
+    The backlog is worked off in two loads, the second reading only what the first left. Events need
     an order id and a readable time; ``copies`` counts the rows merged into each.
     """
     data = DataFolder(spark, data_dir)
     landing = data.landing("status")
     history = status_history.history_table(spark, data.output("status_history"))
     half = math.ceil(landing.files().count() / 2)
-    for _ in range(2):
-        status_history.load_new_status_files(landing, history, files_per_run=half)
+    status_history.load_new_status_files(landing, history, files_per_load=half)
     return history.read()
 
 
@@ -232,22 +274,22 @@ def recover_uploaded_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.recover_uploaded_pings(data.table("csv_files"), data.views.raw_pings)
 
 
-def _stored_orders(data: DataFolder, file_format: str) -> Table:
-    orders = Table(data.spark, data.output("orders"), file_format)
+def _stored_orders(data: DataFolder, file_format: str) -> CuratedFolder:
+    orders = CuratedFolder(data.spark, data.output("orders"), file_format)
     curate.curate_orders(data.landing("orders"), orders)
     return orders
 
 
-def _stored_events(data: DataFolder, file_format: str, all_files: bool) -> Table:
+def _stored_events(data: DataFolder, file_format: str, all_files: bool) -> CuratedFolder:
     orders = _stored_orders(data, file_format)
-    events = Table(data.spark, data.output("status"), file_format)
+    events = CuratedFolder(data.spark, data.output("status"), file_format)
     curate.curate_status_events(data.landing("status"), orders, events, all_files)
     return events
 
 
-def _stored_pings(data: DataFolder, file_format: str, all_files: bool) -> Table:
+def _stored_pings(data: DataFolder, file_format: str, all_files: bool) -> CuratedFolder:
     events = _stored_events(data, file_format, all_files)
-    pings = Table(data.spark, data.output("gps"), file_format)
+    pings = CuratedFolder(data.spark, data.output("gps"), file_format)
     curate.curate_gps_events(data.landing("gps"), events, pings, all_files)
     return pings
 

@@ -10,7 +10,7 @@ from waybill.lake import Lake
 from waybill.plans.curate import curate_all
 from waybill.plans.extract import snapshot_inventory, snapshot_orders
 from waybill.session import run_together
-from waybill.streaming.landing import land_messages, quarantine_table
+from waybill.streaming.landing import land_messages
 from waybill.streaming.runs import StreamRun
 
 REPORT = "dataset string, rows_source long, rows_landed long, rows_written long"
@@ -40,20 +40,19 @@ def refresh_from_sources(
 
     def drain(topic: str, messages: DataFrame) -> int:
         run = StreamRun.drain(lake.folder("checkpoints", f"land-{topic}"))
-        land_messages(messages, topic, lake, run)
-        return quarantine_table(lake.spark, lake.folder("quarantine", topic)).row_count()
+        return land_messages(messages, topic, lake, run).read_so_far
 
-    _, inventory, document_count, bad_status, bad_gps = run_together(
+    *source_rows, _, _ = run_together(
         lake.spark,
-        partial(snapshot_orders, orders, lake.folder("landing", "orders"), run_time),
-        partial(snapshot_inventory, documents, lake.folder("landing", "inventory"), run_time),
+        orders.count,
         documents.count,
         partial(drain, "status", status_topic),
         partial(drain, "gps", gps_topic),
+        partial(snapshot_orders, orders, lake.folder("landing", "orders"), run_time),
+        partial(snapshot_inventory, documents, lake.folder("landing", "inventory"), run_time),
     )
-    not_landed = (0, document_count - inventory.row_count, bad_status, bad_gps)
     stages = curate_all(lake.landing, lake.curated, all_event_files=True)
     return [
-        Refreshed(stage.dataset, stage.rows_loaded + bad, stage.rows_loaded, stage.rows_written)
-        for stage, bad in zip(stages, not_landed)
+        Refreshed(stage.dataset, in_source, stage.rows_loaded, stage.rows_written)
+        for stage, in_source in zip(stages, source_rows, strict=True)
     ]

@@ -6,8 +6,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import schemas
-from waybill.operators.rows import small_table
 from waybill.plans.cleaning import normalise_events
+from waybill.sinks.ledger import new_loads
 from waybill.sinks.tables import Table
 from waybill.sources.landing import Landing
 
@@ -28,26 +28,22 @@ def _merged() -> list[Column]:
     return [F.sum("copies").alias("copies"), F.min("first_file").alias("first_file")]
 
 
-def load_new_status_files(landing: Landing, history: Table, files_per_run: int = 10_000) -> int:
-    """Merge the next files not loaded before into the history, and return how many there were.
+def load_new_status_files(landing: Landing, history: Table, files_per_load: int = 10_000) -> int:
+    """Merge all files not loaded before into the history, and return how many there were.
 
-    Call it until it returns 0. The names of the loaded files are committed together with their
-    events, so a run that is repeated after a stop counts no row twice.
+    Each load of ``files_per_load`` is committed on its own and finds the next from what is stored,
+    so a run that is repeated after a stop counts no row twice.
     """
-    loaded = history.notes().get("loaded_files", [])
-    ledger = small_table(landing.spark, ([name] for name in loaded), "file_name string")
-    waiting = landing.files().join(ledger, "file_name", "left_anti").orderBy("file_name")
-    names = [row.file_name for row in waiting.take(files_per_run)]
-    if not names:
-        return 0
-
-    events = (
-        normalise_events(landing.read(names))
-        .dropna(subset=["order_id", "ts"])
-        .withColumns({"copies": F.lit(1), "first_file": F.col("file_name")})
-        .groupBy(*EVENT)
-        .agg(*_merged())
-    )
-    changed = history.add(events, loaded_files=loaded + names)
-    log.info("Loaded %d files, which added or repeated %d events", len(names), changed)
-    return len(names)
+    loaded = 0
+    for names, load_no in new_loads(landing.files(), history, files_per_load):
+        events = (
+            normalise_events(landing.read(names))
+            .dropna(subset=["order_id", "ts"])
+            .withColumns({"copies": F.lit(1), "first_file": F.col("file_name")})
+            .groupBy(*EVENT)
+            .agg(*_merged())
+        )
+        changed = history.add(events, load_no=load_no)
+        log.info("Loaded %d files, which added or repeated %d events", len(names), changed)
+        loaded += len(names)
+    return loaded

@@ -2,12 +2,16 @@
 
 import itertools
 import logging
+import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.files import CSV_READ, CSV_WRITE, MARK_FINISHED, Folder, literal_path
+from waybill.session import configure
 
 log = logging.getLogger(__name__)
 
@@ -18,12 +22,15 @@ def stamp_of(time: datetime | None = None) -> str:
     return f"{time.astimezone(UTC) if time.tzinfo else time:%Y%m%d_%H%M%S}"
 
 
-def write_snapshot(rows: DataFrame, path: str, stem: str) -> tuple[str, int]:
+def write_snapshot(
+    rows: DataFrame, path: str, stem: str, header: Sequence[str] | None = None
+) -> tuple[str, int]:
     """Land the rows as ``<stem>.csv``, and return the name taken and the number of rows.
 
     The file is a folder of parts that all tasks write at once, and readers ignore it until it is
     finished. A finished file of that stem is kept as it is, which makes a repeated run harmless.
-    After an unfinished attempt, the next one takes a numbered name.
+    After an unfinished attempt, the next one takes a numbered name. A ``header`` replaces the
+    column names, and unlike them may have names that differ only in case.
     """
     spark = rows.sparkSession
     folder = Folder(spark, path)
@@ -31,10 +38,30 @@ def write_snapshot(rows: DataFrame, path: str, stem: str) -> tuple[str, int]:
     name = next(name for name in names if not folder.exists(name) or folder.is_finished(name))
     if folder.exists(name):
         log.info("%s has already landed", folder / name)
-        return name, spark.read.options(**CSV_READ).csv(literal_path(folder / name)).count()
+        return name, read_snapshot(spark, folder / name, rows.schema).count()
 
+    if header is not None and list(header) != rows.columns:
+        rows = _case_sensitive(rows).toDF(*header)
     written = Observation()
-    options = {**CSV_WRITE, **MARK_FINISHED, "emptyValue": ""}
+    # In a file of one column an empty row needs quotes, or it is a blank line, which readers skip.
+    options = {**CSV_WRITE, **MARK_FINISHED, "emptyValue": "", "quoteAll": len(rows.columns) == 1}
     rows.observe(written, F.count("*").alias("rows")).write.options(**options).csv(folder / name)
     log.info("Landed %d rows in %s", written.get["rows"], folder / name)
     return name, written.get["rows"]
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of one file that ``write_snapshot`` wrote, given their columns."""
+    return spark.read.options(**CSV_READ).csv(literal_path(path), schema)
+
+
+def _case_sensitive(rows: DataFrame) -> DataFrame:
+    """The rows in a session of their own, so that the setting affects no job running alongside."""
+    spark, view = rows.sparkSession, f"snapshot_{uuid.uuid4().hex}"
+    own = configure(spark.newSession())
+    own.conf.set("spark.sql.caseSensitive", "true")
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

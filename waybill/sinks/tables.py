@@ -1,4 +1,4 @@
-"""Stored tables that change all at once or not at all, on plain Parquet or CSV folders."""
+"""Stored tables that change all at once or not at all, on plain Parquet folders."""
 
 import json
 from collections.abc import Sequence
@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.files import CSV_READ, CSV_WRITE, Folder, literal_path
+from waybill.files import Folder, literal_path
 from waybill.operators.rows import best_per_key, column_named
 
 _RECORD = "_commit.json"
-_WRITE_OPTIONS = {"csv": CSV_WRITE}
-# With a null word that never occurs, only an unquoted empty field is null and "" stays empty text.
-_READ_OPTIONS = {"csv": {**CSV_READ, "nullValue": "\0null\0"}}
 
 
 @dataclass(frozen=True)
@@ -52,13 +49,12 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        file_format: str = "parquet",
         keys: Sequence[str] = (),
         merge: Sequence[Column] = (),
         partition_by: Sequence[str] = (),
         schema: str | None = None,
     ):
-        self.spark, self._folder, self._format = spark, Folder(spark, path), file_format
+        self.spark, self._folder = spark, Folder(spark, path)
         self._keys, self._merge, self._partition_by = keys, merge, partition_by
         self._schema, self._written = schema, None
 
@@ -90,8 +86,8 @@ class Table:
         schema = StructType.fromJson(state.schema)
         rows = (
             self.spark.read.schema(StructType(list(schema)).add("commit", "long"))
-            .options(basePath=self._folder.path, **_READ_OPTIONS.get(self._format, {}))
-            .load([literal_path(self._folder / _name(number)) for number in live], self._format)
+            .options(basePath=self._folder.path)
+            .parquet(*(literal_path(self._folder / _name(number)) for number in live))
         )
         if len(live) > 1 and self._merge:
             rows = rows.groupBy(*self._keys).agg(*self._merge)
@@ -132,18 +128,15 @@ class Table:
             return self._written
         records = (f"{_name(number)}/{_RECORD}" for number in reversed(self._attempts()))
         latest = next(filter(self._folder.exists, records), None)
-        return _State(**json.loads(self._folder.first_line(latest))) if latest else _State()
+        return _State(**json.loads(next(self._folder.lines(latest)))) if latest else _State()
 
     def _commit(self, rows: DataFrame, notes: dict[str, Any], is_whole: bool) -> int:
         before, written = self._state(), Observation()
         number = before.last + 1
         while self._folder.exists(_name(number)):
             number += 1
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            self._folder / _name(number),
-            self._format,
-            partitionBy=list(self._partition_by) or None,
-            **_WRITE_OPTIONS.get(self._format, {}),
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(
+            self._folder / _name(number), partitionBy=list(self._partition_by) or None
         )
         row_count = written.get["rows"]
         kept = _State(first=number, rows_in_first=row_count) if is_whole else before

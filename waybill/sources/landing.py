@@ -2,25 +2,23 @@
 
 import csv
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
-from typing import NamedTuple
+from itertools import chain, dropwhile
+from typing import Literal, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from waybill import schemas
-from waybill.files import CSV_READ, Entry, Folder, literal_path
-from waybill.functions.numbers import from_text
-from waybill.functions.times import file_time
+from waybill.files import FINISHED_MARKER, Folder
+from waybill.functions.numbers import INTEGER_PATTERN, from_text, real_number
+from waybill.functions.times import file_time, lenient_time
+from waybill.operators.ragged import distinct_names
 from waybill.operators.rows import column_named, shared, small_table, stack
-from waybill.sources.large_csv import splittable
+from waybill.sources.csv_records import describe_files, read_fields
 
-LISTING_THREADS = 16
-LARGE_FILE_BYTES = 2**30
 MAX_BROADCAST_NAMES = 100_000
 
 
@@ -91,31 +89,23 @@ class LandedTable(Landing):
         return self._rows if names is None else self._rows.where(F.col("file_name").isin(*names))
 
 
-class _Layout(NamedTuple):
-    """What files must have in common to share a scan; a very large one gets its own."""
-
-    header: str
-    has_parts: bool = False
-    large_file: str | None = None
-
-
 class CsvFolder(Landing):
     """A folder of ``*.csv`` files; a finished subfolder of that name counts as one file.
 
-    Columns are bound by each file's own header, in any order. With a ``schema``, absent columns
-    and unreadable values are null. With none, all columns are kept and their types inferred,
-    except that ``text_columns`` stay text.
+    The columns of ``schema`` are bound by each file's own header, in any order; absent columns and
+    unreadable values are null. A file's ``further`` columns are dropped, kept with their types
+    inferred, or kept by their exact names in the map ``further``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | None = None,
-        text_columns: Sequence[str] = (),
+        schema: StructType = StructType(),
+        further: Literal["drop", "infer", "map"] = "infer",
     ):
         self.spark, self._folder = spark, Folder(spark, path)
-        self._schema, self._text_columns = schema, text_columns
+        self._schema, self._further = schema, further
 
     def __str__(self) -> str:
         return self._folder.path
@@ -124,84 +114,79 @@ class CsvFolder(Landing):
         return small_table(self.spark, ([name] for name in self._names()), "file_name string")
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        names = self._names() if names is None else names
-        # Spark applies one header to all files of a scan, so there is a scan for each header.
-        by_layout = defaultdict(list)
-        with ThreadPoolExecutor(LISTING_THREADS) as pool:
-            for name, layout in zip(names, pool.map(self._layout, names)):
-                by_layout[layout].append(name)
-        scans = [self._scan(layout, group) for layout, group in by_layout.items() if layout.header]
-        if scans:
-            rows = stack(scans)
-            return rows.select(*map(column_named, rows.drop("file_name").columns), "file_name")
-        declared = [*(self._schema or ()), StructField("file_name", StringType())]
-        return self.spark.createDataFrame([], StructType(declared))
+        paths = [self._folder / name for name in (self._names() if names is None else names)]
+        # Tasks sort the files by header, and there is one scan for each kind that they find.
+        layouts = describe_files(self.spark, paths).groupBy("first_line", "is_plain")
+        scans = [
+            self._scan(sorted(map(unquote, urls)), is_plain)
+            for _, is_plain, urls in sorted(layouts.agg(F.collect_list("file_path")).collect())
+        ]
+        rows = stack(scans or [self._bound(small_table(self.spark, [], "file_path string"), [])])
+        columns = rows.drop("file_name").columns
+        if self._further == "infer":
+            rows = _with_inferred_types(rows, columns[len(self._schema) :])
+        return rows.select(*map(column_named, columns), "file_name")
 
     def _names(self) -> list[str]:
-        def is_complete(entry: Entry) -> bool:
-            return not entry.is_folder or self._folder.is_finished(entry.name)
-
-        entries = [entry for entry in self._folder.entries() if entry.name.endswith(".csv")]
-        with ThreadPoolExecutor(LISTING_THREADS) as pool:
-            return [entry.name for entry in compress(entries, pool.map(is_complete, entries))]
-
-    def _layout(self, name: str) -> _Layout:
-        if self._folder.is_folder(name):
-            parts = (f"{name}/{part.name}" for part in self._folder.entries(name))
-            return _Layout(next(filter(None, map(self._folder.first_line, parts)), ""), True)
-        header = self._folder.first_line(name).removeprefix("\ufeff")
-        is_large = self._folder.size(name) > LARGE_FILE_BYTES
-        return _Layout(header, large_file=name if is_large else None)
-
-    def _scan(self, layout: _Layout, names: list[str]) -> DataFrame:
-        paths, options = [literal_path(self._folder / name) for name in names], CSV_READ
-        if layout.large_file:
-            paths, options = splittable(self.spark, paths[0])
-        declared = self._schema.names if self._schema else []
-        columns = _usable_names(next(csv.reader([layout.header])), declared)
-        fields = [StructField(column, StringType()) for column in columns]
-        if self._schema is None:
-            inferred = self.spark.read.options(**options).csv(paths, inferSchema=True).schema
-            for field, found in zip(fields, inferred):
-                if field.name not in self._text_columns:
-                    field.dataType = found.dataType
-            bound = [column_named(column) for column in columns]
-        else:
-            texts = {column: column_named(column) for column in columns}
-            absent = F.lit(None).cast("string")
-            bound = [
-                from_text(texts.get(field.name, absent), field.dataType).alias(field.name)
-                for field in self._schema
-            ]
-        rows = self.spark.read.options(**options).schema(StructType(fields)).csv(paths)
-        file_name = F.lit(names[0]) if len(names) == 1 else _file_name(rows, layout.has_parts)
-        return rows.select(*bound, file_name.alias("file_name"))
-
-
-def _file_name(rows: DataFrame, has_parts: bool) -> Column:
-    """The name of the file that each row was read from, or of its folder of parts."""
-    url = rows.metadataColumn("_metadata")["file_path"]
-    segment = F.split_part(url, F.lit("/"), F.lit(-2 if has_parts else -1))
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
-
-
-def _usable_names(header: list[str], declared: Sequence[str]) -> list[str]:
-    """Header names, with blank ones and those Spark would confuse replaced by their position."""
-    owners = {}
-    for position, name in sorted(enumerate(header), key=lambda pair: pair[1] not in declared):
-        owners.setdefault(name.lower(), position)
-    return [
-        name if name and owners[name.lower()] == position else f"_c{position}"
-        for position, name in enumerate(header)
-    ]
+        markers = self._folder.entries(f"*.csv/{FINISHED_MARKER}")
+        finished = {marker.name.partition("/")[0] for marker in markers}
+        entries = self._folder.entries("[^_.]*.csv")
+        return [name for name, is_folder in entries if not is_folder or name in finished]
+
+    def _scan(self, paths: list[str], is_plain: bool) -> DataFrame:
+        folder, _, name = paths[0].rpartition("/")
+        lines = Folder(self.spark, folder).lines(name)
+        lines = chain([next(lines).removeprefix("\ufeff")], lines)
+        header = next(csv.reader(dropwhile(lambda line: max(line, default="") <= " ", lines)))
+        return self._bound(read_fields(self.spark, paths, len(header), is_plain), header)
+
+    def _bound(self, rows: DataFrame, header: list[str]) -> DataFrame:
+        declared, texts = [], list(zip(header, map(F.col, rows.columns)))
+        for field in self._schema:
+            found = (text for name, text in texts if name == field.name)
+            text = next(found, F.lit(None).cast("string"))
+            declared.append(from_text(text, field.dataType).alias(field.name))
+
+        others = [(name, text) for name, text in texts if name not in self._schema.names]
+        further = []
+        if self._further == "infer":
+            taken = [*self._schema.names, "file_name"]
+            names = distinct_names([*taken, *(name for name, _ in others)])[len(taken) :]
+            further = [text.alias(name) for name, (_, text) in zip(names, others)]
+        elif self._further == "map":
+            entries = chain(*((F.lit(name), text) for name, text in dict(others).items()))
+            further = [F.create_map(*entries).cast("map<string,string>").alias("further")]
+        return rows.select(*declared, *further, self._file_name().alias("file_name"))
+
+    def _file_name(self) -> Column:
+        """The name of the file that a row was read from, or of its folder of parts."""
+        depth = len([part for part in self._folder.qualified_path().split("/") if part])
+        segment = F.regexp_extract("file_path", f"^(?:[^/]+/+){{{depth}}}([^/]+)", 1)
+        return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+
+
+def _with_inferred_types(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Give each named text column the first type that reads every one of its values, if any."""
+
+    def readings(text: Column) -> list[Column]:
+        integer = F.when(text.rlike(INTEGER_PATTERN), text).try_cast("long")
+        truth = F.when(F.lower(text).isin("true", "false"), text).try_cast("boolean")
+        return [integer, real_number(text), truth, lenient_time(text), text]
+
+    def fitting(text: Column) -> Column:
+        fits = (F.count(reading) == F.count(text) for reading in readings(text))
+        return F.when(F.count(text) > 0, F.array_position(F.array(*fits), True) - 1).otherwise(-1)
+
+    if not names:
+        return rows
+    choices = rows.agg(*(fitting(column_named(name)) for name in names)).first()
+    return rows.withColumns({n: readings(column_named(n))[i] for n, i in zip(names, choices)})
 
 
 def csv_landing(spark: SparkSession, dataset: str, path: str) -> CsvFolder:
-    """The landing folder of a dataset. Orders have no declared schema: their table may grow."""
-    if dataset == "orders":
-        text_columns = [field.name for field in schemas.ORDER if field.dataType == StringType()]
-        return CsvFolder(spark, path, text_columns=text_columns)
-    return CsvFolder(spark, path, schemas.DATASETS[dataset])
+    """The landing folder of a dataset. Orders keep their further columns: their table may grow."""
+    further = "infer" if dataset == "orders" else "drop"
+    return CsvFolder(spark, path, schemas.DATASETS[dataset], further)
 
 
 # Gives the landing area of "orders", "inventory", "status" or "gps".

@@ -11,6 +11,8 @@ from waybill.files import literal_path
 MESSAGE_COLUMNS = {
     "kafka": ("shiftleft(bigint(partition), 48) + offset", "timestamp", "value"),
     "pubsublite": ("shiftleft(bigint(partition), 48) + offset", "publish_timestamp", "data"),
+    # Only the bytes are relied on, so equal payloads count as redeliveries.
+    "pubsub": ("xxhash64(data)", "current_timestamp()", "data"),
     # Lines have no id of their own, so equal lines of one file count as redeliveries.
     "text": ("xxhash64(_metadata.file_path, value)", "_metadata.file_modification_time", "value"),
 }

@@ -251,10 +251,10 @@ def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed columns that a later job gets from the curated order CSV."""
+    """The typed rows that a later job gets from the curated order CSV."""
     data = DataFolder(spark, data_dir)
     curate_orders(data.landing("orders"), data.lake.curated("orders"))
-    return data.lake.curated("orders").read().select("order_id", "order_ts", "total_order_value")
+    return data.lake.curated("orders").read()
 
 
 def _beside(data: DataFolder, dataset: str, *raw: str, **rules: Callable[..., Column]) -> DataFrame:

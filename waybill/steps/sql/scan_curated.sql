@@ -1,2 +1,2 @@
 -- uses: curate_orders
-SELECT order_id, order_ts, total_order_value FROM curate_orders
+SELECT * FROM curate_orders

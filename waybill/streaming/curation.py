@@ -5,23 +5,35 @@ in their state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill import schemas
-from waybill.operators.skew import thin_copies
-from waybill.session import cached
+from waybill.operators.skew import SALT, thin_copies
+from waybill.session import cached, task_count
+from waybill.sinks.curated import CuratedFolder
 from waybill.sinks.tables import Table
 from waybill.streaming import events
-from waybill.streaming.runs import StreamRun, keep_appending
+from waybill.streaming.runs import StreamRun, add_once, keep_appending
 
 
-def curate_status(messages: DataFrame, orders: Table, target: Table, run: StreamRun) -> None:
+def curate_status(
+    messages: DataFrame, orders: CuratedFolder, target: Table, run: StreamRun
+) -> None:
     """Add each distinct clean event of a stored clean order; the orders are read at the start."""
     cleaned = thin_copies(events.status_events(messages).select(*schemas.STATUS_EVENT.names))
+    salt = F.pmod(F.xxhash64(*cleaned.columns), 4 * task_count(target.spark))
     # Partitioned and sorted once, so that a batch shuffles only its own events.
     order_ids = orders.read().select("order_id").repartition("order_id")
+
+    def add_known(batch: DataFrame, batch_id: int) -> None:
+        # Only distinct salted ids meet the orders, so the events of a hot order stay spread out.
+        with cached(batch.withColumn(SALT, salt)) as salted:
+            asked = salted.select("order_id", SALT).distinct()
+            known = asked.join(order_ids, "order_id", "left_semi")
+            add_once(target, salted.join(known, asked.columns, "left_semi").drop(SALT), batch_id)
+
     with cached(order_ids.sortWithinPartitions("order_id")) as order_ids:
-        known = cleaned.join(order_ids, "order_id", "left_semi")
-        keep_appending(known.dropDuplicates(), target, run)
+        run.execute(cleaned.dropDuplicates().writeStream.foreachBatch(add_known))
 
 
 def pings_table(spark: SparkSession, path: str) -> Table:

@@ -7,15 +7,15 @@ from waybill import schemas
 from waybill.operators.decoding import accepted_messages
 from waybill.operators.skew import thin_copies
 from waybill.plans import cleaning
+from waybill.streaming.runs import StreamRun
 
 # A message is timely if its own time is at most this far from the time it was published.
 TIMELY_WITHIN_S = 3600
 
-# So in a topic read in publishing order, a timely message trails the latest by at most twice that.
-MAX_LATENESS_S = 2 * TIMELY_WITHIN_S
 
-# The extra ten minutes allow for partitions of a topic that are not read quite in step.
-WATERMARK_S = MAX_LATENESS_S + 600
+def lateness_s(run: StreamRun) -> int:
+    """How far the time of a timely message can trail that of one read before it."""
+    return 2 * TIMELY_WITHIN_S + run.disorder_s
 
 
 def is_timely(time: str) -> Column:
@@ -34,10 +34,10 @@ def pings(messages: DataFrame) -> DataFrame:
     return cleaning.usable_pings(accepted_messages(messages, schemas.PING))
 
 
-def timely_once(rows: DataFrame, time: str) -> DataFrame:
+def timely_once(rows: DataFrame, time: str, run: StreamRun) -> DataFrame:
     """Timely messages without redeliveries, under a watermark that bounds all later state.
 
     Untimely messages go first, so that one wrong clock cannot push the watermark ahead.
     """
-    timely = thin_copies(rows.where(is_timely(time))).withWatermark(time, f"{WATERMARK_S} seconds")
-    return timely.dropDuplicates(["message_id", time])
+    timely, delay = thin_copies(rows.where(is_timely(time))), f"{lateness_s(run)} seconds"
+    return timely.withWatermark(time, delay).dropDuplicates(["message_id", time])

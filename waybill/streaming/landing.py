@@ -1,19 +1,21 @@
 """Storing messages as they come, uncleaned, and keeping the undecodable ones apart."""
 
 import logging
+import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill import schemas
-from waybill.files import CSV_READ, CSV_WRITE
+from waybill.files import CSV_READ, CSV_WRITE, Folder
 from waybill.functions import times
 from waybill.lake import Lake
 from waybill.operators.decoding import decode_messages
-from waybill.operators.rows import known_columns, stack
+from waybill.operators.ragged import distinct_names, field_names, spelled_fields
+from waybill.operators.rows import stack
 from waybill.operators.skew import thin_copies
 from waybill.session import cached
 from waybill.sinks.snapshots import write_snapshot
@@ -24,15 +26,19 @@ from waybill.streaming.runs import StreamRun
 log = logging.getLogger(__name__)
 
 APPEND_INTERVAL_S = 10
+SHORT_RUN_DURATION_S, SHORT_RUN_INTERVAL_S = 30, 10
+# Devices add fields of their own, whereas a status event is only its declared columns.
+OPEN_TOPICS = {"gps"}
 REJECTED = "topic string, message_id long, publish_time timestamp, reason string, payload binary"
 
 
 @dataclass
 class Landed:
-    """The messages that one run has read."""
+    """The messages that one run has read, and that all runs on its checkpoint have together."""
 
     accepted: int = 0
     rejected: int = 0
+    read_so_far: int = 0
 
 
 def ping_feed(messages: DataFrame) -> DataFrame:
@@ -55,32 +61,49 @@ def append_csv(rows: DataFrame, folder: str, run: StreamRun) -> DataFrame:
 def land_messages(messages: DataFrame, topic: str, lake: Lake, run: StreamRun) -> Landed:
     """Land the ``status`` or ``gps`` topic as one stamped CSV file per interval.
 
-    Only the declared columns are kept. Rejected messages go to the quarantine, and an interval
-    with no accepted message leaves no file.
+    A file has the declared columns, and for GPS one more for every other key among its messages.
+    Rejected messages go to the quarantine, and an interval with no accepted one leaves no file.
     """
     schema, folder, landed = schemas.DATASETS[topic], lake.folder("landing", topic), Landed()
     quarantine = quarantine_table(lake.spark, lake.folder("quarantine", topic))
+    tally = Folder(lake.spark, f"{run.checkpoint}/tally")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            count, rejected, stamp = batch.agg(
-                F.count("*"), F.count("reason"), times.stamp(F.max("batch_time"))
+            count, rejected, ragged, stamp = batch.agg(
+                F.count("*"),
+                F.count("reason"),
+                F.count_if(F.isnull("reason") & F.isnotnull("payload")),
+                times.stamp(F.max("batch_time")),
             ).first()
-            if count > rejected:
-                # A replayed batch has its original time, so it finds its own file and keeps it.
-                stem = f"{topic}_{stamp}_{runs.stream_id(batch)[:8]}-{batch_id}"
-                write_snapshot(known_columns(_accepted(batch), schema.names), folder, stem)
+            # A replayed batch has its original time, so it finds its own file and keeps it.
+            stem = f"{topic}_{stamp}_{runs.stream_id(batch)[:8]}-{batch_id}"
+            if ragged:
+                _write_all_fields(batch.where(F.isnull("reason")), schema.names, folder, stem)
+            elif count > rejected:
+                write_snapshot(_accepted(batch).select(*schema.names), folder, stem)
             if rejected:
                 runs.add_once(quarantine, _rejected(batch, topic), batch_id)
+        if not tally.exists(f"{batch_id}-{count}"):
+            tally.create(f"{batch_id}-{count}", "")
         log.info("Batch %d of %s: %d messages, %d rejected", batch_id, topic, count, rejected)
         landed.accepted += count - rejected
         landed.rejected += rejected
 
-    decoded = _triaged(messages, schema).withColumn("batch_time", F.current_timestamp())
+    is_ragged = _may_have_other_keys(schema.names) & (topic in OPEN_TOPICS)
+    decoded = _triaged(messages, schema, is_ragged).withColumn("batch_time", F.current_timestamp())
     run.execute(decoded.writeStream.foreachBatch(land))
+    landed.read_so_far = sum(int(name.partition("-")[2]) for name, _ in tally.entries("*[0-9]"))
     return landed
 
 
+def land_gps_for_a_while(messages: DataFrame, lake: Lake, run: StreamRun) -> Landed:
+    """``land_messages`` for a scheduler: by default 30 seconds, with a file every 10."""
+    duration_s = SHORT_RUN_DURATION_S if run.duration_s is None else run.duration_s
+    limited = replace(run, duration_s=duration_s, interval_s=run.interval_s or SHORT_RUN_INTERVAL_S)
+    return land_messages(messages, "gps", lake, limited)
+
+
 def status_messages_table(spark: SparkSession, path: str) -> Table:
     columns = f"message_id long, publish_time timestamp, {schemas.STATUS_EVENT.toDDL()}"
     return Table(spark, path, schema=columns)
@@ -126,12 +149,27 @@ def read_quarantine(quarantine: Table) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))
 
 
-def _triaged(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Decoded messages, of which only the rejected ones still carry their payload."""
-    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+def _triaged(messages: DataFrame, schema: StructType, keep: Column | bool = False) -> DataFrame:
+    """Decoded messages, of which only the rejected and those to ``keep`` carry their payload."""
+    payload = F.when(F.col("reason").isNotNull() | keep, F.col("payload"))
     return decode_messages(messages, schema).withColumn("payload", payload)
 
 
+def _may_have_other_keys(names: list[str]) -> Column:
+    declared = "|".join(map(re.escape, names))
+    return F.col("payload").cast("string").rlike(rf'[{{,]\s*+"(?!(?:{declared})")')
+
+
+def _write_all_fields(accepted: DataFrame, names: list[str], folder: str, stem: str) -> None:
+    """Land messages with a column for every key; only those with a payload are parsed again."""
+    fields = spelled_fields(F.col("payload").cast("string")).alias("fields")
+    with cached(accepted.where(F.isnotnull("payload")).select(*names, fields)) as ragged:
+        others = sorted(field_names(ragged, "fields").difference(names))
+        rows = stack([ragged, accepted.where(F.isnull("payload")).select(*names)])
+        flat = rows.select(*names, *(F.try_element_at("fields", F.lit(key)) for key in others))
+        write_snapshot(flat.toDF(*distinct_names(names + others)), folder, stem, names + others)
+
+
 def _accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("payload", "reason")
 

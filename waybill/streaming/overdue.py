@@ -1,75 +1,109 @@
 """Alerts for orders that are picked up and not closed in time."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from waybill.operators.rows import best_per_key, stack_labelled
+from waybill.operators.skew import thin_copies
 from waybill.schemas import CLOSING_STATUSES
-from waybill.streaming import events
+from waybill.sinks.tables import Table
+from waybill.streaming import events, runs
 from waybill.streaming.runs import StreamRun
-from waybill.streaming.settling import SettlingTable
 
 ALLOWED_S = 1800
 
+_ALERT = ["courier_id", "pickup_s", "is_overdue"]
+_STORED = "order_id long, courier_id string, pickup_s long, is_overdue boolean"
+_STATE = "courier_id string, pickup_s long, is_overdue boolean, closings array<long>, last_s long"
 
-class OverdueAlerts(SettlingTable):
-    """One alert per order that is not delivered or cancelled within half an hour of its pickup.
 
-    Time is told by the latest event of any order, so an order that falls silent is still caught.
-    """
+def alerts_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, keys=["order_id"], schema=_STORED)
+
 
-    columns = "order_id long, courier_id string, picked_up_at timestamp, deadline timestamp"
-
-    def watch(self, messages: DataFrame, run: StreamRun) -> None:
-        """Follow the status topic.
-
-        The state has a row for each order's first pickup, and one for each half hour in which the
-        order was closed. The first and last closing of a half hour are enough to check any
-        deadline, so no row grows with the number of messages.
-        """
-        seconds, status = F.unix_seconds("ts"), F.col("status")
-        closing_s = F.when(status.isin(*CLOSING_STATUSES), seconds)
-        pickup = F.struct(seconds.alias("pickup_s"), F.isnull("courier_id"), "courier_id")
-        facts = (
-            events.status_events(messages)
-            .where(events.is_timely("ts") & F.col("order_id").isNotNull())
-            .groupBy("order_id", F.floor(closing_s / ALLOWED_S).alias("slot"))
-            .agg(
-                F.min(F.when(status == "picked_up", pickup)).alias("pickup"),
-                F.min(closing_s).alias("earliest_s"),
-                F.max(seconds).alias("latest_s"),
-            )
-            .select("*", "pickup.pickup_s", "pickup.courier_id")
-            .drop("pickup")
+def raise_alerts(
+    messages: DataFrame, target: Table, run: StreamRun, memory_s: int = 90 * 86_400
+) -> None:
+    """Keep an alert for each order not delivered or cancelled within half an hour of its pickup.
+
+    Time is told by the latest event of any order, and a timer catches an order that falls silent.
+    A late message may correct or withdraw an alert. An order is forgotten ``memory_s`` after its
+    last event, which must stay the same for the life of a checkpoint.
+    """
+    status = F.col("status")
+    facts = (
+        events.status_events(messages)
+        .where(events.is_timely("ts") & F.col("order_id").isNotNull())
+        .select(
+            "order_id",
+            "ts",
+            F.unix_seconds("ts").alias("seconds"),
+            (status == "picked_up").alias("is_pickup"),
+            status.isin(*CLOSING_STATUSES).alias("is_closing"),
+            F.when(status == "picked_up", F.col("courier_id")).alias("courier_id"),
         )
-        run.execute(facts.writeStream.outputMode("update").foreachBatch(self.advance))
-
-    def merge(self, new: DataFrame, pending: DataFrame | None) -> DataFrame:
-        if pending is None:
-            return new
-        versions = stack_labelled({"new": new, "old": pending}, "version")
-        return best_per_key(versions, ["order_id", "slot"], ["version"]).drop("version")
-
-    def results(self, facts: DataFrame, clock_s: int) -> DataFrame:
-        pickup_s, deadline_s = F.col("pickup_s"), F.col("pickup_s") + ALLOWED_S
-        slots = F.array(F.floor(pickup_s / ALLOWED_S), F.floor(deadline_s / ALLOWED_S))
-        closings = facts.select("order_id", "slot", "earliest_s", "latest_s")
-        in_time = (F.col("latest_s") >= pickup_s) & (F.col("earliest_s") <= deadline_s)
-        return (
-            facts.where(deadline_s < clock_s)
-            .select("order_id", "courier_id", pickup_s, F.explode(slots).alias("slot"))
-            .join(closings, ["order_id", "slot"], "left")
-            .groupBy("order_id", "courier_id", pickup_s)
-            .agg(F.count_if(in_time).alias("closings"))
-            .where(F.col("closings") == 0)
-            .select(
-                "order_id",
-                "courier_id",
-                F.timestamp_seconds(pickup_s).alias("picked_up_at"),
-                F.timestamp_seconds(deadline_s).alias("deadline"),
-                deadline_s.alias("decided_s"),
-            )
+    )
+    update = partial(_update, memory_s=memory_s)
+    changes = (
+        thin_copies(facts)
+        .withWatermark("ts", f"{memory_s} seconds")
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            update, _STORED, _STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
+    )
+    writer = changes.writeStream.outputMode("update").foreachBatch(partial(runs.add_once, target))
+    run.execute(writer, has_timers=True)
+
+
+def read_alerts(table: Table) -> DataFrame:
+    return table.read().where("is_overdue").select(
+        "order_id",
+        "courier_id",
+        F.timestamp_seconds("pickup_s").alias("picked_up_at"),
+        F.timestamp_seconds(F.col("pickup_s") + ALLOWED_S).alias("deadline"),
+    )
+
+
+def _update(
+    key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, memory_s: int
+) -> Iterator[pd.DataFrame]:
+    """Take in an order's new facts, or its timer, and give its alert if that has changed."""
+    before = state.get if state.exists else (None, None, False, [], 0)
+    courier, pickup_s, was_overdue, closings, last_s = before
+    for facts in filter(len, frames):
+        seconds, is_pickup = facts["seconds"].to_numpy(np.int64), facts["is_pickup"].to_numpy(bool)
+        pickups = list(zip(seconds[is_pickup].tolist(), facts["courier_id"].to_numpy()[is_pickup]))
+        if pickup_s is not None:
+            pickups.append((pickup_s, courier))
+        if pickups:
+            pickup_s, courier = min(pickups, key=lambda p: (p[0], p[1] is None, p[1]))
+        closings = _outermost(closings + seconds[facts["is_closing"].to_numpy(bool)].tolist())
+        last_s = max(last_s, int(seconds.max()))
+
+    # The watermark trails the clock by the length of the memory, and so must the timers.
+    watermark_s, wake_s, is_overdue = state.getCurrentWatermarkMs() // 1000, last_s, False
+    if pickup_s is not None and not any(0 <= s - pickup_s <= ALLOWED_S for s in closings):
+        due_s = pickup_s + ALLOWED_S - memory_s
+        is_overdue = due_s < watermark_s
+        wake_s = last_s if is_overdue else due_s
+    if last_s < watermark_s:
+        state.remove()
+    else:
+        state.update((courier, pickup_s, is_overdue, closings, last_s))
+        state.setTimeoutTimestamp(max(1000 * wake_s, 1))
+    alert = courier, pickup_s, is_overdue
+    if (is_overdue or was_overdue) and alert != tuple(before[:3]):
+        yield pd.DataFrame([alert], columns=_ALERT).assign(order_id=key[0])
+
 
-    def needed_until_s(self) -> Column:
-        return F.coalesce("pickup_s", "latest_s") + ALLOWED_S
+def _outermost(closings: list[int]) -> list[int]:
+    """The first and last of each half hour, which are enough to check any deadline."""
+    rising = sorted(closings)
+    first, last = ({s // ALLOWED_S: s for s in order} for order in (reversed(rising), rising))
+    return sorted({*first.values(), *last.values()})

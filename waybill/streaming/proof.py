@@ -25,7 +25,7 @@ def collect_delivery_proof(
     fewer reports are copied. The number must stay the same for the life of a checkpoint.
     """
     delivered = events.status_events(status_topic).where(F.col("status") == "delivered")
-    reports = events.timely_once(delivered, "ts").select(
+    reports = events.timely_once(delivered, "ts", run).select(
         F.col("message_id").alias("status_message_id"), "order_id", "courier_id", "ts"
     )
     reported_s = F.unix_seconds("ts")
@@ -36,7 +36,7 @@ def collect_delivery_proof(
     probes = reports.withColumn("slot", F.explode(slots)).withColumn(
         "salt", F.explode(F.lit(list(range(salts))))
     )
-    pings = events.timely_once(events.pings(gps_topic), "event_time").select(
+    pings = events.timely_once(events.pings(gps_topic), "event_time", run).select(
         F.col("courier_id").alias("sender"),
         F.floor(F.unix_seconds("event_time") / SLOT_S).alias("ping_slot"),
         F.pmod(F.hash("message_id"), salts).alias("ping_salt"),

@@ -4,13 +4,17 @@ Each returns what its job stored, as read back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waybill import schemas
 from waybill.data_folder import DataFolder
 from waybill.plans.curate import curate_orders
+from waybill.sinks.curated import CuratedFolder
 from waybill.sinks.tables import Table
-from waybill.streaming import curation, landing, latest, proof, windows
-from waybill.streaming.overdue import OverdueAlerts
-from waybill.streaming.sessions import CourierSessions
+from waybill.sources.landing import CsvFolder
+from waybill.streaming import curation, landing, latest, overdue, proof, sessions, windows
+from waybill.streaming.runs import StreamRun
+from waybill.streaming.tracking import OrderTracking
 
 
 def ingest_gps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +34,20 @@ def land_gps_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(DataFolder(spark, data_dir), "gps")
 
 
+def land_gps_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the GPS topic in two runs, and list the undeclared fields that reached the files.
+
+    A short run is followed by one that takes the rest. Each message gives a row per extra field
+    that has a value, spelled as it was sent, or one row with nulls if it has none.
+    """
+    data = DataFolder(spark, data_dir)
+    for run in (StreamRun(data.drain().checkpoint, duration_s=1), data.drain()):
+        landing.land_gps_for_a_while(data.topic("gps"), data.lake, run)
+    files = CsvFolder(spark, data.lake.folder("landing", "gps"), schemas.PING, further="map")
+    fields = F.explode_outer(F.map_filter("further", lambda _, value: value.isNotNull()))
+    return files.read().select(*schemas.PING.names, fields.alias("field_name", "field_value"))
+
+
 def land_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the status topic as stamped CSV batches for curation to read.
 
@@ -57,7 +75,8 @@ def stream_curate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     resent or respelled.
     """
     data = DataFolder(spark, data_dir)
-    orders, events = Table(spark, data.output("orders")), Table(spark, data.output("events"))
+    orders = CuratedFolder(spark, data.output("orders"), "parquet")
+    events = Table(spark, data.output("events"))
     curate_orders(data.landing("orders"), orders)
     curation.curate_status(data.topic("status"), orders, events, data.drain())
     return events.read()
@@ -125,9 +144,9 @@ def stream_courier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Over ten minutes of silence end a session. Sessions that are still open are included.
     """
     data = DataFolder(spark, data_dir)
-    sessions = CourierSessions(spark, data.output("courier_sessions"))
-    sessions.watch(data.topic("gps"), data.drain())
-    return sessions.read()
+    table = sessions.sessions_table(spark, data.output("courier_sessions"))
+    sessions.track_sessions(data.topic("gps"), table, data.drain())
+    return sessions.read_sessions(table)
 
 
 def stream_delivery_proof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +166,20 @@ def stream_overdue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     The alert stands even if the order is closed later.
     """
     data = DataFolder(spark, data_dir)
-    alerts = OverdueAlerts(spark, data.output("overdue"))
-    alerts.watch(data.topic("status"), data.drain())
-    return alerts.read()
+    alerts = overdue.alerts_table(spark, data.output("overdue"))
+    overdue.raise_alerts(data.topic("status"), alerts, data.drain())
+    return overdue.read_alerts(alerts)
+
+
+def stream_order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show live where each order is, from its courier's pings between pickup and close.
+
+    Each picked-up order has the number of those pings and the latest one, open orders included.
+    """
+    data = DataFolder(spark, data_dir)
+    tracking = OrderTracking(spark, data.output("order_tracking"))
+    tracking.follow(data.topic("status"), data.topic("gps"), data.drain())
+    return tracking.read()
 
 
 def _landed(data: DataFolder, topic: str) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import signal
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +19,8 @@ from waybill.sinks.tables import Table
 log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL_S = 30
-POLL_S = 0.05
+DEFAULT_DISORDER_S = 600
+POLL_S = 0.2
 
 # Used for this library's streams only, and only where the cluster has not set a value.
 STREAM_SETTINGS = {
@@ -27,9 +28,9 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here waits for the watermark to emit, so old state can go with the next batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Only timers need a batch of their own. Otherwise old state can go with the next batch of data.
+BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 _starting = threading.Lock()
 
@@ -41,44 +42,79 @@ class StreamRun:
     ``duration_s`` is None to run until a signal stops it. ``interval_s`` is the time between
     batches, or None for the job's own default. Each job needs a checkpoint folder of its own,
     outside its output; a later run with the same folder resumes where this one stopped.
+
+    ``disorder_s`` is how far out of publishing order the topic may be read, as when a backlog is
+    worked off partition by partition. Jobs with bounded state drop what comes later than that, and
+    warn of it.
     """
 
     checkpoint: str
     duration_s: float | None = None
     interval_s: float | None = None
+    disorder_s: int = DEFAULT_DISORDER_S
 
     @classmethod
     def drain(cls, checkpoint: str) -> "StreamRun":
         """Process what has arrived, then stop."""
         return cls(checkpoint, duration_s=0)
 
-    def execute(self, writer: DataStreamWriter, interval_s: float = DEFAULT_INTERVAL_S) -> None:
-        """Run the stream, and before returning store whatever arrived since its last batch."""
+    def execute(
+        self,
+        writer: DataStreamWriter,
+        interval_s: float = DEFAULT_INTERVAL_S,
+        has_timers: bool = False,
+    ) -> None:
+        """Run the stream until it is drained, its time is up or a signal comes.
+
+        In the last two cases it finishes the batch in hand, and one more for what has arrived
+        since. A backlog beyond the source's limit per batch is left for the next run.
+        """
         writer = writer.option("checkpointLocation", str(self.checkpoint))
-        if self.duration_s != 0:
-            milliseconds = int(1000 * (self.interval_s or interval_s))
-            with _stop_requests() as stop_requested:
-                query = _start(writer.trigger(processingTime=f"{milliseconds} milliseconds"))
-                try:
-                    self._wait(query, stop_requested)
-                finally:
-                    query.stop()
-        _start(writer.trigger(availableNow=True)).awaitTermination()
-
-    def _wait(self, query: StreamingQuery, stop_requested: threading.Event) -> None:
-        """Wait until it is time to stop, and then for the batch in hand. A failure is raised."""
-        deadline = time.monotonic() + (self.duration_s or math.inf)
-        while time.monotonic() < deadline and not stop_requested.is_set():
-            if query.awaitTermination(POLL_S):
-                return
-        finished = _last_batch(query)
-        while query.status["isTriggerActive"] and _last_batch(query) == finished:
-            if query.awaitTermination(POLL_S):
-                return
-
-
-def _last_batch(query: StreamingQuery) -> int | None:
-    return (query.lastProgress or {}).get("batchId")
+
+        def follow(is_over: Callable[[], bool], **trigger) -> None:
+            _follow(_start(writer.trigger(**trigger), has_timers), is_over)
+
+        with _stop_requests() as stop:
+            if self.duration_s == 0:
+                follow(stop.is_set, availableNow=True)
+            else:
+                deadline = time.monotonic() + (self.duration_s or math.inf)
+                period = f"{int(1000 * (self.interval_s or interval_s))} milliseconds"
+                follow(lambda: stop.is_set() or time.monotonic() >= deadline, processingTime=period)
+                # The first trigger fires at once. Unlike ``once``, it keeps the limit per batch.
+                follow(lambda: True, processingTime="1000 days")
+
+
+def _follow(query: StreamingQuery, is_over: Callable[[], bool]) -> None:
+    """Let a stream run until it ends or ``is_over``, then stop it after the batch in hand."""
+    reported_until = ""
+
+    def last_trigger() -> str:
+        return (query.lastProgress or {}).get("timestamp", "")
+
+    def wait_until(condition: Callable[[], bool]) -> None:
+        nonlocal reported_until
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(POLL_S) or condition()
+            if last_trigger() > reported_until:
+                reported_until = _warn_of_late_rows(query, reported_until)
+
+    try:
+        wait_until(is_over)
+        done = last_trigger()
+        wait_until(lambda: query.status["message"].startswith("Waiting") or last_trigger() > done)
+    finally:
+        query.stop()
+
+
+def _warn_of_late_rows(query: StreamingQuery, since: str) -> str:
+    """Report the rows that a watermark has dropped after a time, and return the time reached."""
+    batches = [batch for batch in query.recentProgress if batch.timestamp > since]
+    for batch in batches:
+        if count := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            log.warning("Batch %d dropped %d late rows; allow more disorder", batch.batchId, count)
+    return batches[-1].timestamp
 
 
 @contextmanager
@@ -95,11 +131,12 @@ def _stop_requests() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _start(writer: DataStreamWriter) -> StreamingQuery:
+def _start(writer: DataStreamWriter, has_timers: bool) -> StreamingQuery:
     """Start a stream, which takes its own copy of the session's settings as it does so."""
     spark = SparkSession.active()
+    own = {SHUFFLE_PARTITIONS: str(task_count(spark)), BATCHES_WITHOUT_DATA: str(has_timers)}
     with _starting, ExitStack() as restore:
-        for name, value in (STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}).items():
+        for name, value in (STREAM_SETTINGS | own).items():
             if spark.conf.get(name, None) is None:
                 restore.enter_context(session_setting(spark, name, value))
         return writer.start()

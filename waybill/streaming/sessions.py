@@ -1,61 +1,92 @@
 """When each courier's device comes online, and when it falls silent."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from waybill.sinks.tables import Table
 from waybill.streaming import events
-from waybill.streaming.runs import StreamRun
-from waybill.streaming.settling import SettlingTable
+from waybill.streaming.runs import StreamRun, keep_updated
 
 MAX_SILENCE_S = 600
 
+_SESSION = ["first_s", "last_s", "pings"]
+_STORED = "courier_id string, first_s long, last_s long, pings long"
+_STATE = "first_s array<long>, last_s array<long>, pings array<long>"
 
-class CourierSessions(SettlingTable):
-    """Runs of timely pings with no gap over ten minutes; a late ping may join two into one."""
-
-    columns = "courier_id string, started_at timestamp, ended_at timestamp, pings long"
-
-    def watch(self, messages: DataFrame, run: StreamRun) -> None:
-        """Follow the GPS topic. State and pending sessions cover the last few hours only."""
-
-        def advance(pings: DataFrame, batch_id: int) -> None:
-            # A slot this short cannot hold a gap, so even a flood of pings folds into one row.
-            seconds = F.unix_seconds("event_time")
-            slot = F.floor(seconds / MAX_SILENCE_S).alias("slot")
-            pieces = pings.groupBy("courier_id", slot).agg(
-                F.min(seconds).alias("first_s"),
-                F.max(seconds).alias("latest_s"),
-                F.count("*").alias("pings"),
-            )
-            self.advance(pieces.drop("slot"), batch_id)
-
-        heard = events.pings(messages).drop("lat", "lon")
-        run.execute(events.timely_once(heard, "event_time").writeStream.foreachBatch(advance))
-
-    def merge(self, new: DataFrame, pending: DataFrame | None) -> DataFrame:
-        history = Window.partitionBy("courier_id").orderBy("first_s")
-        heard_until = F.max("latest_s").over(history.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            (new if pending is None else new.unionByName(pending))
-            .withColumn("follows_silence", F.col("first_s") - heard_until > MAX_SILENCE_S)
-            .withColumn("session", F.count_if("follows_silence").over(history))
-            .groupBy("courier_id", "session")
-            .agg(
-                F.min("first_s").alias("first_s"),
-                F.max("latest_s").alias("latest_s"),
-                F.sum("pings").alias("pings"),
-            )
-            .drop("session")
-        )
 
-    def results(self, facts: DataFrame, clock_s: int) -> DataFrame:
-        return facts.select(
-            "courier_id",
-            F.timestamp_seconds("first_s").alias("started_at"),
-            F.timestamp_seconds("latest_s").alias("ended_at"),
-            "pings",
-            self.needed_until_s().alias("decided_s"),
+def sessions_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, keys=["courier_id", "first_s"], schema=_STORED)
+
+
+def track_sessions(messages: DataFrame, target: Table, run: StreamRun) -> None:
+    """Keep the runs of timely pings with no gap over ten minutes; a late ping may join two.
+
+    ``session_window`` would hold a session back until the watermark passes it, or for ever if the
+    topic falls silent. Here each batch upserts the sessions that it changes, and Spark's state
+    holds only those that a late ping could still reach.
+    """
+    heard, seconds = events.pings(messages).drop("lat", "lon"), F.unix_seconds("event_time")
+    pieces = events.timely_once(heard, "event_time", run).select(
+        "courier_id",
+        F.floor(seconds / MAX_SILENCE_S).alias("slot"),
+        "event_time",
+        seconds.alias("first_s"),
+        seconds.alias("last_s"),
+        F.lit(1).cast("long").alias("pings"),
+    )
+    changes = (
+        pieces.mapInArrow(_fold_slots, pieces.schema)
+        .groupBy("courier_id")
+        .applyInPandasWithState(
+            _update, _STORED, _STATE, "update", GroupStateTimeout.EventTimeTimeout
         )
+    )
+    keep_updated(changes, target, run)
+
+
+def read_sessions(table: Table) -> DataFrame:
+    """All sessions, open ones included."""
+    return table.read().where("pings > 0").select(
+        "courier_id",
+        F.timestamp_seconds("first_s").alias("started_at"),
+        F.timestamp_seconds("last_s").alias("ended_at"),
+        "pings",
+    )
+
+
+def _fold_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A slot is too short to hold a gap, so a flood of pings becomes one row before the shuffle."""
+    folds = [("event_time", "max"), ("first_s", "min"), ("last_s", "max"), ("pings", "sum")]
+    for batch in batches:
+        slots = pa.table(batch).group_by(["courier_id", "slot"], use_threads=False)
+        yield from slots.aggregate(folds).rename_columns(batch.schema.names).to_batches()
+
+
+def _update(
+    key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Merge a courier's new pieces in. A session that now begins earlier is left with 0 pings."""
+    before = list(zip(*state.get)) if state.exists else []
+    new = (zip(*(frame[name].tolist() for name in _SESSION)) for frame in frames)
+    sessions = []
+    for first, last, pings in sorted(before + [piece for pieces in new for piece in pieces]):
+        if sessions and first - sessions[-1][1] <= MAX_SILENCE_S:
+            first, heard_until, earlier_pings = sessions.pop()
+            last, pings = max(last, heard_until), pings + earlier_pings
+        sessions.append((first, last, pings))
 
-    def needed_until_s(self) -> Column:
-        return F.col("latest_s") + MAX_SILENCE_S
+    settled_s = state.getCurrentWatermarkMs() // 1000 - MAX_SILENCE_S
+    if unsettled := [session for session in sessions if session[1] >= settled_s]:
+        state.update(tuple(map(list, zip(*unsettled))))
+        state.setTimeoutTimestamp(1000 * (unsettled[-1][1] + MAX_SILENCE_S + 1))
+    else:
+        state.remove()
+    starts = {session[0] for session in sessions}
+    withdrawn = [(first, last, 0) for first, last, _ in before if first not in starts]
+    if changed := [*set(sessions).difference(before), *withdrawn]:
+        yield pd.DataFrame(changed, columns=_SESSION).assign(courier_id=key[0])

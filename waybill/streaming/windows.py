@@ -21,7 +21,7 @@ def status_counts_table(spark: SparkSession, path: str) -> Table:
 def count_statuses(messages: DataFrame, target: Table, run: StreamRun) -> None:
     """Keep the number of timely messages per status and quarter hour, open windows included."""
     counts = (
-        events.timely_once(events.status_events(messages), "ts")
+        events.timely_once(events.status_events(messages), "ts", run)
         .groupBy(F.window("ts", f"{COUNT_WINDOW_S} seconds"), "status")
         .agg(F.count("*").alias("messages"))
         .select(F.col("window.start").alias("window_start"), "status", "messages")
@@ -60,7 +60,7 @@ def count_active_couriers(messages: DataFrame, target: Table, run: StreamRun) ->
             F.inline(F.array(*marks)),
         )
         .transform(thin_copies)
-        .withWatermark("mark_time", f"{events.WATERMARK_S + ACTIVITY_WINDOW_S} seconds")
+        .withWatermark("mark_time", f"{events.lateness_s(run) + ACTIVITY_WINDOW_S} seconds")
         .dropDuplicates()
         .withColumn("window", window)
         .where(F.col("message_id").isNotNull() | (F.col("mark_time") == F.col("window.start")))
