@@ -26,7 +26,7 @@ def insulting(count: int, seed: int, insults: list[str] = INSULTS) -> str:
 def model(spark):
     texts = [(insulting if n % 4 == 0 else prose)(20 + n % 70, n) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    return train_toxicity_model(documents(spark, texts), table(spark, labels, LABELS), rounds=5)
+    return train_toxicity_model(documents(spark, texts), table(spark, labels, LABELS), tree_count=5)
 
 
 def test_disguises_are_seen_through():
@@ -69,7 +69,7 @@ def test_labels_of_one_class_give_a_constant_score(spark, labels, score):
 
 def test_two_labels_are_too_few_to_calibrate(spark):
     docs = documents(spark, ["calm words", "LOUD WORDS!!"])
-    model = train_toxicity_model(docs, table(spark, [(0, 0), (1, 1)], LABELS), rounds=2)
+    model = train_toxicity_model(docs, table(spark, [(0, 0), (1, 1)], LABELS), tree_count=2)
     assert model.calibration is None
     assert [row.predicted for row in in_order(score_toxicity(docs, model))] == [0, 1]
 

@@ -68,14 +68,14 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sequence_layout(_texts(spark, sf_dir))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Tokenize, cut and pack documents. A checksum stands for the ids of each piece."""
+def sequence_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Tokenize, cut and pack documents. A piece has a checksum of its ids, and them if asked."""
     tokenizer = tokenizer_file(BYTE_PAIR_TOKENIZER)
     encoded = encode_byte_pairs(docs.select("doc_id", "text"), tokenizer, END_OF_DOCUMENT_ID)
     pieces = packing.cut_into_pieces(encoded, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids"
     )
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def train_toxicity_model(
     labels: DataFrame,
     max_training_rows: int = 20_000,
     max_lexicon_words: int = 20_000,
-    rounds: int = 20,
-    depth: int = 3,
+    tree_count: int = 20,
+    tree_depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
@@ -70,7 +70,9 @@ def train_toxicity_model(
     tasks = math.ceil(total / _FEATURE_ROWS_PER_TASK)
     described = stored(described, "features").coalesce(tasks).sortWithinPartitions("text_key")
 
-    boosting = GBTClassifier(maxIter=rounds, maxDepth=depth, maxBins=128, stepSize=0.2, seed=1)
+    boosting = GBTClassifier(
+        maxIter=tree_count, maxDepth=tree_depth, maxBins=128, stepSize=0.2, seed=1
+    )
     held_back = sizes[_CALIBRATION_FOLD]
     if 0 in held_back or 0 in sizes.sum(axis=0) - held_back:
         return ToxicityModel(base_rate, lexicon, boosting.fit(described))
