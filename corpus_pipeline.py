@@ -5,16 +5,19 @@ and ``labels`` tables. All stages but the last return the columns that they were
 repeated rows and empty tables fare as the operators in ``waybill.llm`` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.data_folder import DataFolder
 from waybill.llm.line_dedup import dedup_lines
 from waybill.llm.near_duplicates import drop_near_duplicates
+from waybill.llm.packing import assemble_sequences
 from waybill.llm.quality import judge_quality
 from waybill.llm.queries import sequence_layout
 from waybill.llm.toxicity import score_toxicity, train_toxicity_model
-from waybill.session import configure, stored
+from waybill.session import configure, create_session, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +53,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its place; an empty or null text is its end id alone."""
+    """A row per piece, with its token ids and its place; an empty or null text is one end id.
+
+    ``assemble_sequences`` turns the pieces into one row per sequence.
+    """
     configure(spark)
-    return sequence_layout(docs)
+    return sequence_layout(docs, with_ids=True)
 
 
 STAGES = [
@@ -76,3 +82,11 @@ def _boxed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The whole row as ``document``, out of reach of the columns that an operator adds."""
     configure(spark)
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences")
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(create_session("corpus"), options.data)).write.parquet(options.output)
