@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from waybill.functions.json_values import json_object
 
@@ -17,14 +18,19 @@ def read_relational_table(
 ) -> DataFrame:
     """Every row of a table over JDBC, with the table's own schema.
 
-    ``options`` carries credentials and other JDBC options. Given a numeric, date or time
-    ``split_column``, ranges of it are read over several connections; null keys are read too.
+    ``options`` carries credentials and other JDBC options. Ranges of a numeric, date or time
+    ``split_column``, by default the first whole-number column, are read over several connections;
+    null keys are read too.
     """
     settings = {"url": url, "fetchsize": "10000", **(options or {})}
 
     def read(**more: str) -> DataFrame:
         return spark.read.format("jdbc").options(**settings, **more).load()
 
+    if not split_column:
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+        whole = (f for f in read(dbtable=table).schema if isinstance(f.dataType, IntegralType))
+        split_column = next((dialect.quoteIdentifier(field.name) for field in whole), None)
     if split_column:
         low, high = read(
             query=f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}"
