@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from waybill.functions import geo
 from waybill.operators.rows import stack, top_per_key
-from waybill.operators.skew import salted_join
+from waybill.operators.skew import Salts, rows_by_key
 from waybill.session import materialize
 
-POINTS_PER_SALT = 1_000
+PAIRS_PER_SALT = 100_000
 # With more probes than this in one box, a search for the nearest points starts close by.
 CROWDED_PROBES = 64
 
@@ -65,8 +65,10 @@ def proximity_join(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFr
     probe, point = F.col("probe"), F.col("point")
     boxed, visits = reach.own_boxes(points, "point"), reach.reached_boxes(probes, "probe")
     delay_s = F.unix_seconds(point["event_time"]) - F.unix_seconds(probe["event_time"])
+    crowds = rows_by_key("_box", points=boxed, probes=visits)
     return (
-        salted_join(boxed, visits, "_box", "inner", POINTS_PER_SALT)
+        Salts(crowds, "_box", PAIRS_PER_SALT, F.col("points") * F.col("probes"))
+        .join(boxed, visits, "inner")
         .where(delay_s.between(-reach.before_s, reach.after_s))
         .select(probe, point, geo.metres_apart(probe, point).alias("distance_m"))
         .where(F.col("distance_m") <= reach.radius_m)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.operators.rows import shared
+from waybill.operators.rows import shared, stack
 from waybill.session import task_count
 
 SALT = "_salt"
@@ -97,6 +97,12 @@ class Salts:
         return marked.select(*rows.columns, salt.alias(SALT))
 
 
+def rows_by_key(key: str, **tables: DataFrame) -> DataFrame:
+    """Each key with its number of rows in each of the named tables."""
+    keys = stack(rows.select(key, F.lit(True).alias(name)) for name, rows in tables.items())
+    return keys.groupBy(key).agg(*(F.count(name).alias(name) for name in tables))
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str, rows_per_salt: int
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from waybill import schemas
 from waybill.functions import geo, numbers, text, times
-from waybill.operators.rows import best_per_key, column_named, sort_evenly, stack, with_computed
-from waybill.operators.skew import Salts, lookup_join
+from waybill.operators.rows import best_per_key, column_named, sort_evenly, with_computed
+from waybill.operators.skew import Salts, lookup_join, rows_by_key
 from waybill.session import materialize_measured, task_count
 
 MAX_BUNDLE_EVENTS = 128
@@ -107,13 +107,9 @@ def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
     much more than another.
     """
     events, tasks = events.dropna(subset="courier_id"), task_count(pings.sparkSession)
-    senders = stack(
-        rows.select("courier_id", F.lit(True).alias(name))
-        for name, rows in (("pings", pings), ("events", events))
-    )
     pairs = F.col("pings") * F.greatest("events", F.lit(1))
     load, ping_count, pair_count = materialize_measured(
-        senders.groupBy("courier_id").agg(*(F.count(n).alias(n) for n in ("pings", "events"))),
+        rows_by_key("courier_id", pings=pings, events=events),
         numbers.total("pings"),
         numbers.total(pairs),
     )
