@@ -6,14 +6,17 @@ only where every record is one line with no CR inside it, so other files have th
 into records first.
 """
 
+import csv
+import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain, dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from waybill.files import CSV_QUOTING, literal_path
+from waybill.files import CSV_QUOTING, Folder, literal_path
 from waybill.functions.csv_text import ends_in_quotes
 from waybill.operators.timelines import BLOCK, with_running
 from waybill.session import materialize
@@ -45,6 +48,14 @@ def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first record of a file that is not blank."""
+    folder, _, name = path.rpartition("/")
+    lines = Folder(spark, folder).lines(name)
+    lines = chain([next(lines).removeprefix("\ufeff")], lines)
+    return next(csv.reader(dropwhile(lambda line: not re.search(_NOT_BLANK, line), lines)))
+
+
 def read_fields(spark: SparkSession, paths: Sequence[str], width: int, is_plain: bool) -> DataFrame:
     """The first ``width`` fields of each record but the header, and its ``file_path``."""
     schema = StructType([StructField(f"_c{position}", StringType()) for position in range(width)])

@@ -1,9 +1,9 @@
 """Landing areas: the stamped CSV files in which a dataset arrives."""
 
-import csv
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import chain, dropwhile
+from itertools import chain
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
@@ -17,7 +17,7 @@ from waybill.functions.numbers import INTEGER_PATTERN, from_text, real_number
 from waybill.functions.times import file_time, lenient_time
 from waybill.operators.ragged import distinct_names
 from waybill.operators.rows import column_named, shared, small_table, stack
-from waybill.sources.csv_records import describe_files, read_fields
+from waybill.sources.csv_records import describe_files, read_fields, read_header
 
 MAX_BROADCAST_NAMES = 100_000
 
@@ -115,11 +115,9 @@ class CsvFolder(Landing):
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         paths = [self._folder / name for name in (self._names() if names is None else names)]
-        # Tasks sort the files by header, and there is one scan for each kind that they find.
-        layouts = describe_files(self.spark, paths).groupBy("first_line", "is_plain")
         scans = [
-            self._scan(sorted(map(unquote, urls)), is_plain)
-            for _, is_plain, urls in sorted(layouts.agg(F.collect_list("file_path")).collect())
+            self._bound(read_fields(self.spark, files, len(header), is_plain), header)
+            for (header, is_plain), files in sorted(self._by_layout(paths).items())
         ]
         rows = stack(scans or [self._bound(small_table(self.spark, [], "file_path string"), [])])
         columns = rows.drop("file_name").columns
@@ -133,14 +131,19 @@ class CsvFolder(Landing):
         entries = self._folder.entries("[^_.]*.csv")
         return [name for name, is_folder in entries if not is_folder or name in finished]
 
-    def _scan(self, paths: list[str], is_plain: bool) -> DataFrame:
-        folder, _, name = paths[0].rpartition("/")
-        lines = Folder(self.spark, folder).lines(name)
-        lines = chain([next(lines).removeprefix("\ufeff")], lines)
-        header = next(csv.reader(dropwhile(lambda line: max(line, default="") <= " ", lines)))
-        return self._bound(read_fields(self.spark, paths, len(header), is_plain), header)
-
-    def _bound(self, rows: DataFrame, header: list[str]) -> DataFrame:
+    def _by_layout(self, paths: list[str]) -> dict[tuple, list[str]]:
+        """The files that can share a scan. Tasks sort them by header, and one of each is opened."""
+        kinds = describe_files(self.spark, paths).groupBy("first_line", "is_plain")
+        layouts = defaultdict(list)
+        for _, is_plain, urls in kinds.agg(F.collect_list("file_path")).collect():
+            files = list(map(unquote, urls))
+            header = read_header(self.spark, files[0])
+            while self._further == "drop" and header[1:] and header[-1] not in self._schema.names:
+                header.pop()
+            layouts[tuple(header), is_plain] += files
+        return layouts
+
+    def _bound(self, rows: DataFrame, header: Sequence[str]) -> DataFrame:
         declared, texts = [], list(zip(header, map(F.col, rows.columns)))
         for field in self._schema:
             found = (text for name, text in texts if name == field.name)
