@@ -246,8 +246,8 @@ def test_a_timed_run_leaves_a_backlog_for_the_next(spark, tmp_path):
     lake, checkpoint = Lake(spark, str(tmp_path)), str(tmp_path / "progress")
     messages = read_topic(spark, "text", {"path": f"{tmp_path}/topic", "maxFilesPerTrigger": "1"})
     first = landing.land_messages(messages, "status", lake, StreamRun(checkpoint, 0.3, 0.01))
-    rest = landing.land_messages(messages, "status", lake, StreamRun.drain(checkpoint))
-    assert 0 < first.read_so_far <= 5 and rest.read_so_far == 10
+    landing.land_messages(messages, "status", lake, StreamRun.drain(checkpoint))
+    assert 0 < first.accepted <= 5 and landing.messages_read(spark, StreamRun(checkpoint)) == 10
     assert bag(lake.landing("status").read().select("order_id")) == bag(zip(range(10)))
 
 

@@ -10,7 +10,7 @@ from waybill.lake import Lake
 from waybill.plans.curate import curate_all
 from waybill.plans.extract import snapshot_inventory, snapshot_orders
 from waybill.session import run_together
-from waybill.streaming.landing import land_messages
+from waybill.streaming.landing import land_messages, messages_read
 from waybill.streaming.runs import StreamRun
 
 REPORT = "dataset string, rows_source long, rows_landed long, rows_written long"
@@ -40,7 +40,8 @@ def refresh_from_sources(
 
     def drain(topic: str, messages: DataFrame) -> int:
         run = StreamRun.drain(lake.folder("checkpoints", f"land-{topic}"))
-        return land_messages(messages, topic, lake, run).read_so_far
+        land_messages(messages, topic, lake, run)
+        return messages_read(lake.spark, run)
 
     *source_rows, _, _ = run_together(
         lake.spark,

@@ -34,11 +34,10 @@ REJECTED = "topic string, message_id long, publish_time timestamp, reason string
 
 @dataclass
 class Landed:
-    """The messages that one run has read, and that all runs on its checkpoint have together."""
+    """The messages that one run has read."""
 
     accepted: int = 0
     rejected: int = 0
-    read_so_far: int = 0
 
 
 def ping_feed(messages: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def land_messages(messages: DataFrame, topic: str, lake: Lake, run: StreamRun) -
     """
     schema, folder, landed = schemas.DATASETS[topic], lake.folder("landing", topic), Landed()
     quarantine = quarantine_table(lake.spark, lake.folder("quarantine", topic))
-    tally = Folder(lake.spark, f"{run.checkpoint}/tally")
+    tally = _tally(lake.spark, run)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -93,10 +92,14 @@ def land_messages(messages: DataFrame, topic: str, lake: Lake, run: StreamRun) -
     is_ragged = _may_have_other_keys(schema.names) & (topic in OPEN_TOPICS)
     decoded = _triaged(messages, schema, is_ragged).withColumn("batch_time", F.current_timestamp())
     run.execute(decoded.writeStream.foreachBatch(land))
-    landed.read_so_far = sum(int(name.partition("-")[2]) for name, _ in tally.entries("*[0-9]"))
     return landed
 
 
+def messages_read(spark: SparkSession, run: StreamRun) -> int:
+    """How many messages ``land_messages`` has taken from the topic, in all runs on a checkpoint."""
+    return sum(int(name.partition("-")[2]) for name, _ in _tally(spark, run).entries("*[0-9]"))
+
+
 def land_gps_for_a_while(messages: DataFrame, lake: Lake, run: StreamRun) -> Landed:
     """``land_messages`` for a scheduler: by default 30 seconds, with a file every 10."""
     duration_s = SHORT_RUN_DURATION_S if run.duration_s is None else run.duration_s
@@ -149,6 +152,11 @@ def read_quarantine(quarantine: Table) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))
 
 
+def _tally(spark: SparkSession, run: StreamRun) -> Folder:
+    """Holds an empty file per batch, named after its number and its size."""
+    return Folder(spark, f"{run.checkpoint}/tally")
+
+
 def _triaged(messages: DataFrame, schema: StructType, keep: Column | bool = False) -> DataFrame:
     """Decoded messages, of which only the rejected and those to ``keep`` carry their payload."""
     payload = F.when(F.col("reason").isNotNull() | keep, F.col("payload"))
