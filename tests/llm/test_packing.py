@@ -23,7 +23,8 @@ def one_bin_at_a_time(lengths: list[int], capacity: int) -> list[list[int]]:
                 filling.append(length)
                 unpacked.remove(length)
         room = capacity - sum(filling[:-1])
-        if pairs := [pair for pair in combinations(unpacked, 2) if filling[-1] < sum(pair) <= room]:
+        tradable = [length for length in unpacked if 6 * length > capacity]
+        if pairs := [pair for pair in combinations(tradable, 2) if filling[-1] < sum(pair) <= room]:
             unpacked = sorted([*unpacked, filling.pop()], reverse=True)
             for length in max(pairs, key=lambda pair: (sum(pair), min(pair))):
                 filling.append(length)

@@ -98,7 +98,11 @@ def best_two_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Coun
 
 
 def _fill_one(unpacked: np.ndarray, capacity: int) -> list[int]:
-    """Take the longest piece that fits while any does, then trade the last for a tighter pair."""
+    """Take the longest piece that fits while any does, then trade the last for a tighter pair.
+
+    Short pieces are what fills the gaps of later sequences. So the pair is as even as it can be,
+    and each of the two is over a sixth of the capacity.
+    """
     taken, gap = [], capacity
     while len(fitting := np.flatnonzero(unpacked[: gap + 1])):
         taken.append(int(fitting[-1]))
@@ -106,11 +110,10 @@ def _fill_one(unpacked: np.ndarray, capacity: int) -> list[int]:
         gap -= taken[-1]
     smallest = taken[-1]
     for total in range(smallest + gap, smallest, -1):
-        shorter = np.arange(total // 2, 0, -1)
+        shorter = np.arange(total // 2, capacity // 6, -1)
         longer = total - shorter
         is_available = (unpacked[shorter] > (shorter == longer)) & (unpacked[longer] > 0)
         if is_available.any():
-            # The most even pair spares the short pieces, which fill gaps best.
             even = is_available.argmax()
             return [*taken[:-1], int(longer[even]), int(shorter[even])]
     return taken
