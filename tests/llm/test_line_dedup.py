@@ -25,11 +25,17 @@ def one_document_at_a_time(texts: dict[int, str], rare_holders: int = 100) -> li
         own = lines[doc_id]
         seen = {line for line in own if line and holders[line][0] < doc_id}
         common = {line for line in seen if len(holders[line]) > rare_holders}
-        runs = groupby((n for n, line in enumerate(own) if line), lambda n: own[n] in common)
-        blocks = [list(run) for is_common, run in runs if is_common]
-        for partner in {holders[line][0] for line in seen - common}:
-            blocks += common_blocks(own, lines[partner])
-        gone = {n for block in blocks if sum(len(own[n]) for n in block) >= 30 for n in block}
+
+        def long(blocks) -> set[int]:
+            return {n for block in blocks if sum(len(own[n]) for n in block) >= 30 for n in block}
+
+        def in_runs_of(kind: set[str]) -> set[int]:
+            runs = groupby((n for n, line in enumerate(own) if line), lambda n: own[n] in kind)
+            return long(list(run) for is_of_kind, run in runs if is_of_kind)
+
+        gone = in_runs_of(common)
+        for partner in {holders[own[n]][0] for n in in_runs_of(seen) if own[n] not in common}:
+            gone |= long(common_blocks(own, lines[partner]))
         return "\n".join(line for n, line in enumerate(texts[doc_id].split("\n")) if n not in gone)
 
     return list(map(cleaned, sorted(texts)))

@@ -21,11 +21,11 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 30, rare_holders: int =
     """Delete repeated blocks from ``text``, and add ``n_deleted_lines``.
 
     Lines end at ``\\n`` and are compared without their outer white space; a lesser ``doc_id`` is
-    earlier. A line in at most ``rare_holders`` documents pairs each of them with the first. Every
-    aligned block of a pair is deleted from the later document, unless it is shorter than
-    ``min_block_chars`` and so may be chance. A more common line is no sign that two documents
-    overlap and needs no partner: a block of such lines is deleted by the same rule wherever an
-    earlier document has them.
+    earlier. A run of repeated lines shorter than ``min_block_chars`` may be chance, and is ignored.
+    In a longer one, a line that at most ``rare_holders`` documents have pairs its document with the
+    first of them, and every aligned block of that length is deleted from the later of the pair. A
+    more common line is no sign that two documents overlap, and needs no partner: a long enough run
+    of such lines is deleted wherever an earlier document has them.
 
     The first document with a line always keeps it, however often. A text that loses nothing is
     unchanged, even if null, and one that loses everything is empty. Rows with a null id take no
