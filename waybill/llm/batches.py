@@ -38,6 +38,7 @@ def with_batch_columns(
         values = zip(compute(*batch), fields, strict=True)
         return pa.StructArray.from_arrays([pa.array(v, f.type) for v, f in values], fields=fields)
 
-    replaced = [rows[name] for name in rows.columns if name.lower() in schema.names]
+    added = {name.lower() for name in schema.names}
+    replaced = [rows[name] for name in rows.columns if name.lower() in added]
     # The optimizer cannot see through a generator, so a later filter does not compute it again.
     return rows.select("*", F.inline(F.array(computed(*inputs)))).drop(*replaced)
