@@ -172,16 +172,21 @@ class _Similarity:
         """Pairs from one bucket and two groups that may be similar, given their size and reach.
 
         One of the two is outside the bucket's largest group, which therefore never meets itself.
+        An outsider that could not even reach the bucket's smallest set meets nothing.
         """
         largest = (
             members.groupBy("bucket", "component")
-            .count()
+            .agg(F.count("*").alias("count"), F.min("n_shingles").alias("fewest"))
             .groupBy("bucket")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+            .agg(
+                F.max_by("component", F.struct("count", "component")).alias("largest"),
+                F.min("fewest").alias("fewest"),
+            )
         )
         outsiders = (
             lookup_join(members, largest, "bucket")
             .where("component != largest")
+            .where(self._is_enough(F.col("reach"), F.col("n_shingles") + F.col("fewest")))
             .select("bucket", F.struct("*").alias("other"))
         )
         most_common = F.least("reach", "other.reach")
