@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waybill.llm.batches import text_of
 from waybill.llm.pruning import most_frequent
 from waybill.operators.rows import with_computed
-from waybill.session import stored
+from waybill.session import stored, task_count
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
 
@@ -79,7 +79,9 @@ def judge_urls(
     """
     ruled = apply_url_rules(pages.drop("log_ratio", "block_probability"), rules)
     keyed = ruled.select(text_of("url").alias("address"), "verdict", F.struct("*").alias("row"))
-    urls = stored(keyed.drop("row").distinct(), "urls")
+    # A URL becomes a row per character, so its size in bytes would earn it too few tasks.
+    tasks = task_count(pages.sparkSession)
+    urls = stored(keyed.drop("row").distinct().repartition(tasks, "address"), "urls")
     is_held_back = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_ONE_IN)) == 0
     has_rule = F.col("verdict").isNotNull()
 
