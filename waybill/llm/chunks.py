@@ -78,11 +78,12 @@ class ChunkTable(ABC):
         self, docs: DataFrame, text: Column, before: Sequence[int] = (), after: Sequence[int] = ()
     ) -> DataFrame:
         """Add the ``ids`` of a text between two fixed lists of ids, and their ``n_tokens``."""
-        encoded = with_batch_columns(docs, "ids binary", lambda texts: [self._encode(texts)], text)
+        encoded = with_batch_columns(docs, "ids binary", lambda texts: [self.encode(texts)], text)
         ids = F.concat(F.lit(packed_ids(before)), "ids", F.lit(packed_ids(after)))
         return encoded.withColumn("ids", ids).withColumn("n_tokens", id_count("ids"))
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text of a batch."""
         data, text_offsets = ragged_bytes(texts)
         is_cut = np.append(self.is_cut(data), True)
         is_cut[text_offsets] = True

@@ -72,6 +72,12 @@ class _MarkedWords(ChunkTable):
         super().__init__(max_chunks)
         self._processor, self._by_word = processor, by_word
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids = super().encode(texts)
+        # Arrow would keep what each batch frees, and a decoder may need a second worker.
+        pa.default_memory_pool().release_unused()
+        return ids
+
     def is_cut(self, data: np.ndarray) -> np.ndarray:
         return is_space_after_word(data, " " + MARKER) & self._by_word
 
