@@ -11,12 +11,16 @@ large bucket are never listed:
    and Yu, 2008), which loses no similar pair and discards documents that merely share a passage.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waybill.llm.arrays import is_run_start, offsets_of, row_numbers
 from waybill.llm.batches import text_of, with_batch_columns
 from waybill.llm.minhash import CirculantMinHash, shingle_sets
 from waybill.operators.graphs import connected_components
@@ -24,6 +28,7 @@ from waybill.operators.rows import best_per_key
 from waybill.operators.skew import lookup_join, salted_join
 from waybill.session import stored
 
+_MEMBER = "doc_id long, component long, n_shingles long"
 _MEMBERS_PER_SALT = 200
 
 
@@ -43,7 +48,7 @@ def near_duplicate_groups(
     takes.
     """
     similarity = _Similarity(shingle_words, min_percent)
-    texts = docs.select("doc_id", text_of().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     signed = stored(similarity.signed(texts, minhash), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
@@ -147,26 +152,35 @@ class _Similarity:
         """A ``bucket`` for each shingle that could be the rarest one that a similar pair shares.
 
         ``reach`` counts the document's shingles from that one on, and so bounds what they share.
+        A shingle travels once per ``block`` of documents, however many of them hold it.
         """
 
-        def list_shingles(batch: pa.Array) -> list:
-            return [[shingles.view(np.int64) for shingles in shingle_sets(batch, self._words)]]
-
-        sets = with_batch_columns(crowd, "shingles array<long>", list_shingles, "text")
-        placed = stored(sets.drop("text"), "shingles").select(
-            "doc_id",
-            "component",
-            F.size("shingles").cast("long").alias("n_shingles"),
-            F.explode("shingles").alias("bucket"),
-        )
-        holders = placed.groupBy("bucket").count().where("count > 1")
-        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
-        return (
-            lookup_join(placed, holders, "bucket")
-            .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-            .where(100 * F.col("reach") >= self._percent * F.col("n_shingles"))
-            .drop("count")
-        )
+        def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sets = shingle_sets(batch["text"], self._words)
+                shingles, sizes = np.concatenate(sets).view(np.int64), list(map(len, sets))
+                members = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
+                order = np.argsort(shingles)
+                starts = np.flatnonzero(is_run_start(shingles[order]))
+                holders = members.to_struct_array().take(row_numbers(offsets_of(sizes))[order])
+                lists = pa.ListArray.from_arrays(np.append(starts, len(order)), holders)
+                block, buckets = pa.repeat(batch["doc_id"][0], len(starts)), shingles[order[starts]]
+                yield pa.record_batch({"block": block, "bucket": buckets, "holders": lists})
+
+        def rarest(lists: pa.Table) -> pa.Table:
+            lists = lists.sort_by([("count", "descending"), ("bucket", "ascending")])
+            held = pa.Table.from_struct_array(pc.list_flatten(lists["holders"]))
+            buckets = lists["bucket"].take(pc.list_parent_indices(lists["holders"]))
+            reach = held.to_pandas().groupby("doc_id").cumcount().to_numpy() + 1
+            placed = held.append_column("bucket", buckets).append_column("reach", pa.array(reach))
+            return placed.filter(100 * reach >= self._percent * held["n_shingles"].to_numpy())
+
+        texts = crowd.select("doc_id", "component", "text")
+        columns = f"block long, bucket long, holders array<struct<{_MEMBER}>>"
+        lists = stored(texts.mapInArrow(invert, columns), "shingles")
+        counts = lists.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count"))
+        shared = lookup_join(lists, counts.where("count > 1"), "bucket")
+        return shared.groupBy("block").applyInArrow(rarest, f"{_MEMBER}, bucket long, reach long")
 
     def pairs_across_groups(self, members: DataFrame) -> DataFrame:
         """Pairs from one bucket and two groups that may be similar, given their size and reach.
