@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.comparing import bag
 from tests.llm.made_up import ODD_TEXTS, documents, in_order, prose, table
 from waybill.llm.line_dedup import dedup_lines
-from waybill.llm.patience import align, common_blocks
+from waybill.llm.patience import align, common_blocks, moved_blocks
 from waybill.llm.queries import deduplicated_lines
 
 A, B, C, D, E, OWN = (prose(10, seed) for seed in range(6))
@@ -35,7 +35,8 @@ def one_document_at_a_time(texts: dict[int, str], rare_holders: int = 100) -> li
 
         gone = in_runs_of(common)
         for partner in {holders[own[n]][0] for n in in_runs_of(seen) if own[n] not in common}:
-            gone |= long(common_blocks(own, lines[partner]))
+            blocks = common_blocks(own, lines[partner])
+            gone |= long(blocks + moved_blocks(own, lines[partner], blocks))
         return "\n".join(line for n, line in enumerate(texts[doc_id].split("\n")) if n not in gone)
 
     return list(map(cleaned, sorted(texts)))
@@ -62,13 +63,26 @@ def test_unique_lines_outrank_repeated_ones():
     assert common_blocks("<u...>", "[...u]") == [range(1, 2)]
 
 
+@given(st.text("abcdef"), st.text("cdefgh"))
+def test_aligned_and_moved_blocks_hold_every_common_line_once(later, earlier):
+    blocks = common_blocks(later, earlier)
+    blocks += moved_blocks(later, earlier, blocks)
+    assert all(later[block.start : block.stop] in earlier for block in blocks)
+    held = sorted(at for block in blocks for at in block)
+    assert held == [at for at, line in enumerate(later) if line in earlier]
+
+
+def test_a_moved_block_grows_from_its_rarest_line():
+    assert moved_blocks("abcd.u.", ".v.u.abcd", [range(4)]) == [range(4, 7)]
+
+
 @pytest.mark.parametrize("rare_holders", [1000, 20])
 def test_aligned_blocks_go_from_the_later_document(spark, many_tasks, rare_holders):
     long, passage = prose(120_000, 10), prose(60, 11)
     cases = [
         (f"{A}\nok\n\n{B}\n{C}\n{D}\n{E}\n{A}",) * 2,
         (f"{OWN}\n{A}\nok\n\n  {B}\r\ntail", f"{OWN}\ntail"),
-        (f"{E}\nmoved\n{B}\n{C}\n{D}", f"{E}\nmoved"),
+        (f"{E}\nmoved\n{B}\n{C}\n{D}\ntwice\n{B}", "moved\ntwice"),
         ("by chance\nok\nonly",) * 2,
         (long,) * 2,
         (f"{long}\nend", "end"),
@@ -80,7 +94,7 @@ def test_aligned_blocks_go_from_the_later_document(spark, many_tasks, rare_holde
     texts, expected = zip(*cases)
     found = in_order(dedup_lines(documents(spark, texts), rare_holders=rare_holders))
     assert tuple(row.text for row in found) == expected
-    assert [row.n_deleted_lines for row in found[:7]] == [0, 4, 3, 0, 0, 10_000, 10_000]
+    assert [row.n_deleted_lines for row in found[:7]] == [0, 4, 5, 0, 0, 10_000, 10_000]
 
 
 def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark):
@@ -97,3 +111,6 @@ def test_the_sample(spark, sample_dir, sample_texts):
     assert found == one_document_at_a_time(sample_texts) != list(sample_texts.values())
     before, after = ("\n".join(texts).split("\n") for texts in (sample_texts.values(), found))
     assert set(map(str.strip, before)) <= set(map(str.strip, after))
+    distinct = [line for text in found for line in set(map(str.strip, text.split("\n")))]
+    long = [line for line in distinct if len(line) >= 30]
+    assert len(long) == len(set(long))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import text_of, with_batch_columns
-from waybill.llm.patience import common_blocks
+from waybill.llm.patience import common_blocks, moved_blocks
 from waybill.operators.skew import lookup_join
 from waybill.session import stored
 
@@ -23,13 +23,15 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 30, rare_holders: int =
     Lines end at ``\\n`` and are compared without their outer white space; a lesser ``doc_id`` is
     earlier. A run of repeated lines shorter than ``min_block_chars`` may be chance, and is ignored.
     In a longer one, a line that at most ``rare_holders`` documents have pairs its document with the
-    first of them, and every aligned block of that length is deleted from the later of the pair. A
-    more common line is no sign that two documents overlap, and needs no partner: a long enough run
-    of such lines is deleted wherever an earlier document has them.
-
-    The first document with a line always keeps it, however often. A text that loses nothing is
-    unchanged, even if null, and one that loses everything is empty. Rows with a null id take no
-    part, and rows with the same id do not affect each other.
+    first of them, and every aligned block of that length is deleted from the later of the pair,
+    also where it was moved or comes twice. A more common line is no sign that two documents
+    overlap, and needs no partner: a long enough run of such lines is deleted wherever an earlier
+    document has them.
+
+    The first document with a line always keeps it, however often, and if the line itself has
+    ``min_block_chars``, no other does. A text that loses nothing is unchanged, even if null, and
+    one that loses everything is empty. Rows with a null id take no part, and rows with the same id
+    do not affect each other.
     """
     outlines = stored(_outlines(docs), "outlines")
     repeats = stored(_repeated_lines(outlines), "repeated-lines")
@@ -113,6 +115,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_chars: int) -> Dat
 
     def block_lines(later: list[int], sizes: list[int], earlier: list[int]) -> list[int]:
         blocks = common_blocks(later, earlier)
+        blocks += moved_blocks(later, earlier, blocks)
         long = (block for block in blocks if sum(sizes[block.start : block.stop]) >= min_chars)
         return [line_no for block in long for line_no in block]
 

@@ -14,6 +14,32 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int]) -> list[range]:
     return [range(run[0], run[-1] + 1) for run in positions]
 
 
+def moved_blocks(later: Sequence[int], earlier: Sequence[int], aligned: list[range]) -> list[range]:
+    """The stretches outside the ``aligned`` ones that ``earlier`` has in another place.
+
+    One alignment cannot hold blocks that changed their order, or a block's second copy. Each line
+    that it left anchors a block of its own, the rarest first, which grows as far as both agree.
+    """
+    places, counts = _occurrences(earlier)
+    left = {at for at, line in enumerate(later) if line in counts}.difference(*aligned)
+
+    def agrees(at: int, shift: int) -> bool:
+        return at in left and 0 <= at + shift < len(earlier) and later[at] == earlier[at + shift]
+
+    blocks = []
+    for anchor in sorted(left, key=lambda at: (counts[later[at]], at)):
+        if anchor not in left:
+            continue
+        start, end, shift = anchor, anchor + 1, places[later[anchor], 1] - anchor
+        while agrees(start - 1, shift):
+            start -= 1
+        while agrees(end, shift):
+            end += 1
+        blocks.append(range(start, end))
+        left.difference_update(blocks[-1])
+    return blocks
+
+
 def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Positions of equal lines, rising in both sequences.
 
