@@ -12,6 +12,7 @@ from waybill.operators.decoding import decode_messages
 from waybill.operators.skew import thin_copies
 from waybill.plans import cleaning
 from waybill.session import session_setting
+from waybill.streaming.curation import with_listed_order
 
 
 @pytest.fixture
@@ -81,6 +82,18 @@ def test_the_events_of_a_hot_order_are_split_among_tasks(spark, many_tasks, fina
         assert "skew=true" in final_plan(cleaning.of_known_orders(events, orders))
 
 
+def test_a_stream_spreads_the_events_of_a_hot_order(spark, many_tasks):
+    events = spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS order_id", "id AS ts")
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "32"),
+    ):
+        listed = with_listed_order(events, spark.range(29_000).toDF("order_id"))
+        tasks = listed.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 29_000 and max(sizes) <= 2 * sum(sizes) / 32
+
+
 def test_a_flood_of_copies_is_thinned_without_losing_a_distinct_row(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr("if(id < 5, id, NULL) AS key")
     thinned = thin_copies(rows).collect()

@@ -21,21 +21,30 @@ def curate_status(
 ) -> None:
     """Add each distinct clean event of a stored clean order; the orders are read at the start."""
     cleaned = thin_copies(events.status_events(messages).select(*schemas.STATUS_EVENT.names))
-    salt = F.pmod(F.xxhash64(*cleaned.columns), 4 * task_count(target.spark))
     # Partitioned and sorted once, so that a batch shuffles only its own events.
     order_ids = orders.read().select("order_id").repartition("order_id")
 
     def add_known(batch: DataFrame, batch_id: int) -> None:
-        # Only distinct salted ids meet the orders, so the events of a hot order stay spread out.
-        with cached(batch.withColumn(SALT, salt)) as salted:
-            asked = salted.select("order_id", SALT).distinct()
-            known = asked.join(order_ids, "order_id", "left_semi")
-            add_once(target, salted.join(known, asked.columns, "left_semi").drop(SALT), batch_id)
+        with cached(batch):
+            add_once(target, with_listed_order(batch, order_ids), batch_id)
 
     with cached(order_ids.sortWithinPartitions("order_id")) as order_ids:
         run.execute(cleaned.dropDuplicates().writeStream.foreachBatch(add_known))
 
 
+def with_listed_order(batch: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """Those of a batch's distinct events whose order is listed. The batch is read twice.
+
+    Only distinct salted ids meet the orders, so the events of a hot order stay spread out even
+    where a stream runs without adaptive execution.
+    """
+    salt = F.pmod(F.xxhash64(*batch.columns), 4 * task_count(batch.sparkSession))
+    salted = batch.withColumn(SALT, salt)
+    asked = salted.select("order_id", SALT).distinct()
+    known = asked.join(order_ids, "order_id", "left_semi")
+    return salted.join(known, asked.columns, "left_semi").drop(SALT)
+
+
 def pings_table(spark: SparkSession, path: str) -> Table:
     """Timely pings and the late or wrongly clocked ones, in separate partitions."""
     return Table(spark, path, partition_by=["timely"])
