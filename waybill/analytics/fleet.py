@@ -10,8 +10,8 @@ from waybill.operators.proximity import Reach, proximity_join
 from waybill.operators.skew import lookup_join
 
 HEATMAP_CELLS_PER_DEGREE = 100
-# Every fix is a probe, so wide boxes pay.
-CONTACT = Reach(radius_m=50, after_s=60, box_scale=4)
+# Every fix is a probe. Boxes of twice its reach cost it five copies; the narrowest would cost 16.
+CONTACT = Reach(radius_m=50, after_s=60, box_scale=2)
 
 
 def ping_heatmap(steps: DataFrame) -> DataFrame:
