@@ -6,7 +6,8 @@ large bucket are never listed:
 1. Documents with equal sets are replaced by the first of them.
 2. Each member of a bucket is compared with the bucket's most central member. That joins most of
    every group with a number of comparisons proportional to its size.
-3. Only buckets that still span several groups are left, and in them only pairs from different
+3. Crowded buckets with the same centre become one, which lists a member once and not per band.
+4. Only buckets that still span several groups are left, and in them only pairs from different
    groups. The members of crowded ones are first dealt anew by prefix filtering (Xiao, Wang, Lin
    and Yu, 2008), which loses no similar pair and discards documents that merely share a passage.
 """
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.arrays import is_run_start, offsets_of, row_numbers
@@ -54,12 +55,14 @@ def near_duplicate_groups(
 
     members = stored(_bucket_members(best_per_key(linkable, ["set_key"], ["doc_id"])), "buckets")
     texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    groups = connected_components(similarity.confirmed(_pairs_with_centres(members), texts))
+    spokes = stored(_pairs_with_centres(members), "spokes")
+    groups = connected_components(similarity.confirmed(spokes, texts))
 
-    undecided = stored(_undecided(members, groups), "undecided")
-    is_crowded = F.col("size") > crowded_size
+    undecided = stored(_undecided(_merged(members, spokes, crowded_size), groups), "undecided")
+    is_crowded = F.col("is_crowded")
     crowd = undecided.where(is_crowded).select("doc_id", "component").distinct()
-    small = undecided.where(~is_crowded).drop("size").withColumn("reach", F.col("n_shingles"))
+    set_sizes = linkable.select("doc_id", "n_shingles", F.col("n_shingles").alias("reach"))
+    small = undecided.where(~is_crowded).drop("is_crowded").join(set_sizes.distinct(), "doc_id")
     dealt = stored(small.unionByName(similarity.prefixes(texts.join(crowd, "doc_id"))), "prefixes")
     late_links = similarity.confirmed(similarity.pairs_across_groups(dealt), texts)
     groups = connected_components(groups.toDF("source", "target").union(late_links))
@@ -84,13 +87,16 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``size``."""
-    placed = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    placed = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     return lookup_join(placed, sizes, "bucket")
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Each member with the one of its bucket that has most company over all bands."""
+    """Each member with the one of its bucket that has most company over all bands.
+
+    ``size`` is that of the largest bucket that pairs the two.
+    """
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     centres = (
         members.join(company, "doc_id")
@@ -98,16 +104,22 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
         .agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("target"))
     )
     pairs = lookup_join(members, centres, "bucket").where("doc_id != target")
-    return pairs.select(F.col("doc_id").alias("source"), "target").distinct()
+    return pairs.groupBy(F.col("doc_id").alias("source"), "target").agg(F.max("size").alias("size"))
+
+
+def _merged(members: DataFrame, spokes: DataFrame, crowded_size: int) -> DataFrame:
+    """The members of buckets with untested pairs; the crowded buckets of a centre count as one."""
+    is_crowded = F.col("size") > crowded_size
+    small = members.where(~is_crowded & (F.col("size") > 2)).select("doc_id", "bucket", is_crowded)
+    ends = F.explode(F.array("source", "target"))
+    crowded = spokes.where(is_crowded).select(ends, "target", is_crowded).distinct()
+    return small.union(crowded).toDF("doc_id", "bucket", "is_crowded")
 
 
 def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that have untested pairs across groups, with their ``component``."""
-    labelled = (
-        members.where("size > 2")
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
+    """The members of those buckets that span several groups, with their ``component``."""
+    labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     is_mixed = F.min("component") != F.max("component")
     mixed = labelled.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     return lookup_join(labelled, mixed.select("bucket"), "bucket")
