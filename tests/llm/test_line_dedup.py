@@ -33,7 +33,9 @@ def one_document_at_a_time(texts: dict[int, str], rare_holders: int = 100) -> li
             runs = groupby((n for n, line in enumerate(own) if line), lambda n: own[n] in kind)
             return long(list(run) for is_of_kind, run in runs if is_of_kind)
 
-        gone = in_runs_of(common)
+        phrases = {line for line in seen if len(line.split()) > 1}
+        stock = {line for line in phrases if len(line) * (len(holders[line]) - 1) >= 30}
+        gone = in_runs_of(common) | {n for n, line in enumerate(own) if line in stock}
         for partner in {holders[own[n]][0] for n in in_runs_of(seen) if own[n] not in common}:
             blocks = common_blocks(own, lines[partner])
             gone |= long(blocks + moved_blocks(own, lines[partner], blocks))
@@ -97,6 +99,19 @@ def test_aligned_blocks_go_from_the_later_document(spark, many_tasks, rare_holde
     assert [row.n_deleted_lines for row in found[:7]] == [0, 4, 5, 0, 0, 10_000, 10_000]
 
 
+@pytest.mark.parametrize("rare_holders", [100, 20])
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark, rare_holders):
+    bodies = [f"Yes.\n{prose(10, 100 + n)}" for n in range(40)]
+    texts = [f"{body}\nAll rights reserved." for body in bodies]
+    found = in_order(dedup_lines(documents(spark, texts), rare_holders=rare_holders))
+    assert [row.text for row in found] == [texts[0], *bodies[1:]]
+
+
+def test_a_short_phrase_of_two_documents_stays_however_often_their_rows_repeat(spark):
+    rows = [(1, f"{A}\nSee you soon."), (2, f"{B}\nSee you soon.")] * 5
+    assert bag(dedup_lines(table(spark, rows))) == bag((*row, 0) for row in rows)
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark):
     columns = "doc_id long, text string, n_deleted_lines string, row string, version string"
     texts = [(1, A), (1, A), (2, f"{A}\n{B}"), (2, f"{A}\n{B}"), (2, f"{B}\n{A}"), (None, A)]

@@ -28,19 +28,27 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 30, rare_holders: int =
     overlap, and needs no partner: a long enough run of such lines is deleted wherever an earlier
     document has them.
 
+    The more documents hold a line, the shorter it may be. One of several words, parted by white
+    space, is deleted even where it stands alone, once its copies, one for each later document,
+    together have ``min_block_chars``. A lone short word may be chance however common, and stays.
+
     The first document with a line always keeps it, however often, and if the line itself has
     ``min_block_chars``, no other does. A text that loses nothing is unchanged, even if null, and
     one that loses everything is empty. Rows with a null id take no part, and rows with the same id
     do not affect each other.
     """
-    outlines = stored(_outlines(docs), "outlines")
+    outlines = stored(_outlines(docs, min_block_chars), "outlines")
     repeats = stored(_repeated_lines(outlines), "repeated-lines")
     is_rare = F.col("holders") <= rare_holders
     pairs = _in_long_runs(repeats, min_block_chars).where(is_rare).select(*_DOCUMENT, "first")
     aligned = _aligned_lines(pairs.distinct(), outlines, min_block_chars)
     boilerplate = _in_long_runs(repeats.where(~is_rare), min_block_chars).select(*aligned.columns)
+    phrases = repeats.where(
+        F.col("is_phrase") & (F.col("size") * (F.col("holders") - 1) >= min_block_chars)
+    )
     deletions = (
         aligned.union(boilerplate)
+        .union(phrases.select(*aligned.columns))
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set("line_no").alias("deleted"))
     )
@@ -64,8 +72,12 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
-    """The ``hashes`` and ``sizes`` of each document's lines."""
+def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The ``hashes`` and ``sizes`` of each document's lines, and which are short ``phrases``."""
+
+    def is_phrase(line: Column) -> Column:
+        return (F.length(line) < min_chars) & line.rlike(r"(?U)\S\s+\S")
+
     trimmed = F.transform(_lines(text_of()), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     return (
         docs.where(F.col("doc_id").isNotNull())
@@ -74,6 +86,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
             *_DOCUMENT,
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
             F.transform("lines", F.length).alias("sizes"),
+            F.transform("lines", is_phrase).alias("phrases"),
         )
     )
 
@@ -85,14 +98,17 @@ def _repeated_lines(outlines: DataFrame) -> DataFrame:
     """
     numbers = F.sequence(F.lit(0), F.size("hashes") - 1)
     lines = F.arrays_zip(
-        F.col("hashes").alias("hash"), F.col("sizes").alias("size"), numbers.alias("line_no")
+        F.col("hashes").alias("hash"),
+        F.col("sizes").alias("size"),
+        F.col("phrases").alias("is_phrase"),
+        numbers.alias("line_no"),
     )
     non_blank = F.filter(lines, lambda line: line["size"] > 0)
     placed = outlines.select(*_DOCUMENT, F.posexplode(non_blank).alias("place", "line"))
     shared = (
         outlines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
         .groupBy("hash")
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("holders"))
+        .agg(F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("holders"))
         .where("holders > 1")
     )
     placed = placed.select(*_DOCUMENT, "place", "line.*")
