@@ -21,6 +21,19 @@ def one_document_at_a_time(texts: dict[int, str], rare_holders: int = 100) -> li
         for line in set(lines[doc_id]):
             holders[line].append(doc_id)
 
+    def stretches(own: list[str]):
+        for start in (n for n, line in enumerate(own) if line):
+            for stop in range(start + 1, len(own) + 1):
+                if own[stop - 1] and sum(map(len, own[start:stop])) >= 30:
+                    yield tuple(own[start:stop]), range(start, stop)
+                if sum(map(len, own[start + 1 : stop])) >= 60:
+                    break
+
+    first_with = {}
+    for doc_id in sorted(lines):
+        for stretch, _ in stretches(lines[doc_id]):
+            first_with.setdefault(stretch, doc_id)
+
     def cleaned(doc_id: int) -> str:
         own = lines[doc_id]
         seen = {line for line in own if line and holders[line][0] < doc_id}
@@ -36,6 +49,7 @@ def one_document_at_a_time(texts: dict[int, str], rare_holders: int = 100) -> li
         phrases = {line for line in seen if len(line.split()) > 1}
         stock = {line for line in phrases if len(line) * (len(holders[line]) - 1) >= 30}
         gone = in_runs_of(common) | {n for n, line in enumerate(own) if line in stock}
+        gone |= long(block for stretch, block in stretches(own) if first_with[stretch] < doc_id)
         for partner in {holders[own[n]][0] for n in in_runs_of(seen) if own[n] not in common}:
             blocks = common_blocks(own, lines[partner])
             gone |= long(blocks + moved_blocks(own, lines[partner], blocks))
@@ -112,6 +126,15 @@ def test_a_short_phrase_of_two_documents_stays_however_often_their_rows_repeat(s
     assert bag(dedup_lines(table(spark, rows))) == bag((*row, 0) for row in rows)
 
 
+def test_a_block_goes_though_its_short_lines_were_first_seen_apart(spark, many_tasks):
+    items = ["Homepage", "Products", "Services", "Contacts", "Imprint"]
+    apart = [f"{item}\n{prose(10, 100 + n)}" for n, item in enumerate(items)]
+    menu, signed = "\n\n".join(items), f"Imprint\n{C}\nHomepage"
+    texts = [*apart, f"{A}\n{menu}", f"{menu}\n{B}", C, signed, f"{signed}\n{D}"]
+    found = [row.text for row in in_order(dedup_lines(documents(spark, texts)))]
+    assert found == [*apart, f"{A}\n{menu}", B, C, "Imprint\nHomepage", D]
+
+
 def test_null_ids_repeated_rows_clashing_columns_and_empty_tables(spark):
     columns = "doc_id long, text string, n_deleted_lines string, row string, version string"
     texts = [(1, A), (1, A), (2, f"{A}\n{B}"), (2, f"{A}\n{B}"), (2, f"{B}\n{A}"), (None, A)]

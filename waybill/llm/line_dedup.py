@@ -4,6 +4,9 @@ Documents that share a rare line are aligned by patience diff. Only hashes and l
 take part in that, so the texts are shuffled once, to meet their deletions.
 """
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +29,9 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 30, rare_holders: int =
     first of them, and every aligned block of that length is deleted from the later of the pair,
     also where it was moved or comes twice. A more common line is no sign that two documents
     overlap, and needs no partner: a long enough run of such lines is deleted wherever an earlier
-    document has them.
+    document has them. Short lines may each be first seen elsewhere than their block, so they are
+    also looked up together with their neighbours: no block of ``min_block_chars`` stays if an
+    earlier document has it whole.
 
     The more documents hold a line, the shorter it may be. One of several words, parted by white
     space, is deleted even where it stands alone, once its copies, one for each later document,
@@ -49,6 +54,7 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = 30, rare_holders: int =
     deletions = (
         aligned.union(boilerplate)
         .union(phrases.select(*aligned.columns))
+        .union(_lines_in_repeated_spans(outlines, min_block_chars))
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set("line_no").alias("deleted"))
     )
@@ -126,6 +132,42 @@ def _in_long_runs(lines: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def _lines_in_repeated_spans(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The ``line_no`` of each line in a span around short lines that an earlier document has."""
+
+    def find(sizes: pa.Array) -> list:
+        return [[_spans(row.tolist(), min_chars) for row in sizes.to_numpy(zero_copy_only=False)]]
+
+    def hashed(span: Column) -> Column:
+        hashes = F.slice("hashes", span["start"] + 1, span["stop"] - span["start"])
+        return F.struct(F.xxhash64(hashes).alias("hash"), span.alias("span"))
+
+    with_short = outlines.where(F.exists("sizes", lambda size: size.between(1, min_chars - 1)))
+    found = with_batch_columns(with_short, "spans array<struct<start:int,stop:int>>", find, "sizes")
+    spans = stored(found.select(*_DOCUMENT, F.inline(F.transform("spans", hashed))), "line-spans")
+    shared = (
+        spans.groupBy("hash")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("last > first")
+    )
+    line_nos = F.sequence("span.start", F.col("span.stop") - 1)
+    later = lookup_join(spans, shared, "hash").where("doc_id > first")
+    return later.select(*_DOCUMENT, F.explode(line_nos).alias("line_no"))
+
+
+def _spans(sizes: list[int], min_chars: int) -> list[tuple[int, int]]:
+    """The shortest stretches of ``min_chars`` that start or end at each short line.
+
+    Those that lie within a block of that length cover all of its short lines.
+    """
+    offsets, spans = [0, *accumulate(sizes)], set()
+    for at, size in enumerate(sizes):
+        if 0 < size < min_chars:
+            spans.add((at, bisect_left(offsets, offsets[at] + min_chars)))
+            spans.add((bisect_right(offsets, offsets[at + 1] - min_chars) - 1, at + 1))
+    return [(start, stop) for start, stop in spans if start >= 0 and stop <= len(sizes)]
+
+
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, min_chars: int) -> DataFrame:
     """The ``line_no`` of each line in a long enough block that a pair has in common."""
 
