@@ -68,9 +68,11 @@ def test_rules_are_as_defined_and_need_no_python(spark, sample_dir, tmp_path, ca
         assert "Python" not in capsys.readouterr().out
 
 
-def test_ratios_are_those_of_plain_markov_models(spark):
+@pytest.mark.parametrize("max_grams", [500_000, 40])
+def test_ratios_are_those_of_plain_markov_models(spark, max_grams):
     addresses = [*urls("good.test", "aa", 0, 30) * 2, *urls("bad.test", "bb", 0, 30), *ODD_URLS]
-    judged = judge_urls(table(spark, enumerate(addresses), PAGES), RULES, order=3)
+    pages = table(spark, enumerate(addresses), PAGES)
+    judged = judge_urls(pages, RULES, order=3, max_grams=max_grams)
     rows = judged.withColumn("trains", F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()
     allowed, blocked = (
         witten_bell(list({r.url for r in rows if r.rule and r.trains and r.verdict == verdict}), 3)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.batches import text_of
-from waybill.llm.pruning import most_frequent
 from waybill.operators.rows import with_computed
+from waybill.operators.skew import lookup_join
 from waybill.session import stored, task_count
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
@@ -71,8 +71,8 @@ def judge_urls(
     ``log_ratio`` is the log-likelihood per character of the whole URL under the blocked model less
     that under the allowed one, with contexts of up to ``order`` characters. A fifth of the ruled
     URLs are held back to calibrate it into ``block_probability``; all others are counted, each
-    distinct URL once. The models are pruned to their ``max_grams`` most frequent grams, which
-    bounds the broadcasts.
+    distinct URL once. The models keep every gram. Up to ``max_grams`` scores are broadcast to the
+    URLs' characters, and more are joined to them, with the same result.
 
     A null URL counts as empty. Unless both models have something to learn from, the probability is
     0.5, so that by default every URL without a rule is allowed.
@@ -86,7 +86,7 @@ def judge_urls(
     has_rule = F.col("verdict").isNotNull()
 
     counts = stored(_gram_counts(urls.where(has_rule & ~is_held_back), order), "url-grams")
-    ratios = stored(_log_ratios(urls, most_frequent(counts, "verdict", max_grams), order), "ratios")
+    ratios = stored(_log_ratios(urls, counts, order, max_grams), "ratios")
     if counts.select("verdict").distinct().count() == len(VERDICTS):
         slope, intercept = _calibration(ratios.where(has_rule & is_held_back))
     else:
@@ -122,8 +122,25 @@ def _gram_counts(urls: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _log_ratios(urls: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+def _log_ratios(urls: DataFrame, counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     """Add the ``log_ratio`` of each URL."""
+    windows = _windows(urls, order).drop("verdict")
+    distinct = stored(windows.select("window").distinct(), "url-windows")
+    scores = stored(_window_ratios(distinct, counts, order), "window-ratios")
+    if scores.count() <= max_grams:
+        scored = windows.join(F.broadcast(scores), "window")
+    else:
+        scored = lookup_join(windows, scores, "window")
+    ratios = scored.groupBy("url_key").agg(F.avg("log_ratio").alias("log_ratio"))
+    return urls.join(ratios, F.xxhash64("address") == F.col("url_key")).drop("url_key")
+
+
+def _window_ratios(windows: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+    """The ``log_ratio`` of the last character of each distinct ``window``.
+
+    Each order scores only its own distinct grams, so no join key has more rows than there are
+    different characters.
+    """
 
     def by_verdict(value: Column) -> Column:
         sums = (F.sum(F.when(F.col("verdict") == name, value)).alias(name) for name in VERDICTS)
@@ -140,18 +157,21 @@ def _log_ratios(urls: DataFrame, counts: DataFrame, order: int) -> DataFrame:
         shorter = F.col(verdict)
         return F.coalesce((F.coalesce(seen, F.lit(0)) + kinds * shorter) / (total + kinds), shorter)
 
-    scored = _windows(urls, order).withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN_PROBABILITY)))
+    def endings(size: int) -> DataFrame:
+        return windows.select(F.right("window", F.lit(size)).alias("gram")).distinct()
+
+    scored = endings(1).withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN_PROBABILITY)))
     for size in range(order + 1):
+        if size:
+            longer = endings(size + 1).withColumn("shorter", F.right("gram", F.lit(size)))
+            scored = longer.join(scored.withColumnRenamed("gram", "shorter"), "shorter")
         scored = (
-            scored.withColumn("gram", F.substring("window", order - size + 1, size + 1))
-            .withColumn("context", F.substring("window", order - size + 1, size))
-            .join(F.broadcast(grams), "gram", "left")
-            .join(F.broadcast(contexts), "context", "left")
-            .select("url_key", "window", *(interpolated(name).alias(name) for name in VERDICTS))
+            scored.join(grams, "gram", "left")
+            .withColumn("context", context)
+            .join(contexts, "context", "left")
+            .select("gram", *(interpolated(name).alias(name) for name in VERDICTS))
         )
-    log_ratio = F.avg(F.log(F.col(BLOCK) / F.col(ALLOW))).alias("log_ratio")
-    ratios = scored.groupBy("url_key").agg(log_ratio)
-    return urls.join(ratios, F.xxhash64("address") == F.col("url_key")).drop("url_key")
+    return scored.select("gram", F.log(F.col(BLOCK) / F.col(ALLOW))).toDF("window", "log_ratio")
 
 
 def _calibration(held_back: DataFrame) -> tuple[float, float]:
