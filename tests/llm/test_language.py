@@ -61,6 +61,20 @@ def test_whole_texts_are_judged_and_letterless_ones_are_undetermined(spark, max_
     assert [row.score for row in found] == pytest.approx([0, 0, 0, 1, 1])
 
 
+@pytest.mark.parametrize("order, max_grams", [(4, 900), (6, 1)])
+def test_trees_too_large_to_broadcast_lose_no_gram(spark, order, max_grams):
+    models = train_language_models(table(spark, TRAINING, LABELLED), order, max_grams)
+    texts = ["k", "k", "ka str ол", "汉字 x", *(prose(30, 9, name) for name in SYLLABLES)]
+    docs = documents(spark, texts).selectExpr("*", "'old' AS score")
+    training = {name: [t or "" for lang, t in TRAINING if lang == name] for name in SYLLABLES}
+    for row, text in zip(in_order(identify_language(docs, models)), texts, strict=True):
+        bits = {name: ppm_bits(training[name], text, order) for name in SYLLABLES}
+        least = min(bits.values())
+        assert bits[row.lang_pred] == least
+        assert row.bits_per_byte == pytest.approx(least / len(text.encode()))
+        assert row.score == pytest.approx(1 / sum(2 ** (least - b) for b in bits.values()))
+
+
 def test_a_tie_goes_to_the_least_name_and_clashing_columns_are_replaced(spark):
     models = train_language_models(table(spark, [("y", "same"), ("x", "same")], LABELLED))
     docs = table(spark, [("same", "y", "old")] * 2, "text string, lang string, score string")

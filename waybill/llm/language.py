@@ -7,19 +7,21 @@ A *gram* is a byte with its context, packed into one integer: nine bits per byte
 value plus one, the latest byte lowest. The empty context is therefore 0.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.llm.arrays import per_row, ragged_bytes
+from waybill.llm.arrays import offsets_of, per_row, ragged_bytes
 from waybill.llm.batches import text_of, use_small_batches, with_batch_columns
 from waybill.llm.pruning import most_frequent
-from waybill.session import materialize
+from waybill.operators.rows import best_per_key, stack
+from waybill.operators.skew import lookup_join
+from waybill.session import stored
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -27,6 +29,7 @@ MAX_ORDER = 6
 _BYTE_BITS = 9
 _LEAST_GRAM_OF_ORDER = 2 ** (_BYTE_BITS * np.arange(MAX_ORDER + 1))
 _COUNTS_PER_TASK = 1_000_000
+_VERDICT = "lang_pred string, score double, bits_per_byte double"
 
 
 class ContextTree:
@@ -76,21 +79,52 @@ class LanguageModels:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each whole text (columns) under each language (rows)."""
         grams, offsets = _grams(texts, self.order)
-        encoded = pa.array(grams).dictionary_encode()
-        # Each distinct gram is coded once, and in rising order the searches stay in the cache.
-        distinct, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        index = rank.take(encoded.indices.to_numpy())
+        distinct, index = _distinct(grams)
         bits = (tree.code_lengths(distinct).take(index) for tree in self.trees.values())
         return np.array([per_row(np.add, of_bytes, offsets) for of_bytes in bits])
 
 
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """Trees too large to broadcast, as tables of the costs that ``ContextTree`` would hold."""
+
+    order: int
+    names: list[str]
+    gram_bits: DataFrame
+    escape_bits: DataFrame
+    common_grams: DataFrame
+
+    def code_lengths(self, grams: DataFrame) -> DataFrame:
+        """The ``bits`` of the last byte of each distinct ``gram``, in the order of the names."""
+        endings = grams.select("gram").distinct().withColumn("end", F.explode(_endings(self.order)))
+        costs = (
+            endings.select("end")
+            .distinct()
+            .withColumn("context", F.shiftright("end", _BYTE_BITS))
+            .withColumn("lang", F.explode(F.lit(self.names)))
+            .join(self.gram_bits.withColumnRenamed("gram", "end"), ["lang", "end"], "left")
+            .join(self.escape_bits, ["lang", "context"], "left")
+        )
+        is_seen = F.col("gram_bits").isNotNull()
+        escapes = F.coalesce(F.sum(F.when(~is_seen, F.col("escape_bits"))), F.lit(0.0))
+        byte = F.coalesce(F.max_by("gram_bits", F.when(is_seen, F.col("end"))), F.lit(8.0))
+        return (
+            lookup_join(endings, costs, "end")
+            .groupBy("gram", "lang")
+            .agg((escapes + byte).alias("bits"))
+            .groupBy("gram")
+            .agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
+        )
+
+
 def train_language_models(
     docs: DataFrame, order: int = 4, max_grams: int = 2_000_000
-) -> LanguageModels:
+) -> LanguageModels | StoredLanguageModels:
     """Count the contexts of up to ``order`` bytes in every whole text that has a ``lang``.
 
-    The trees are pruned to their most frequent grams, ``max_grams`` in all, which bounds what is
-    collected and broadcast at 32 bytes each. A language with only empty texts is not learned.
+    Every gram is kept. Up to ``max_grams`` in all are collected and broadcast, at 32 bytes each;
+    larger trees stay in tables and give the same code lengths by joins, which takes longer. A
+    language with only empty texts is not learned.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
@@ -100,45 +134,124 @@ def train_language_models(
         .select(F.col("lang").cast("string").alias("lang"), text_of().alias("text"))
         .mapInArrow(lambda batches: _count(batches, order), "lang string, gram long, count long")
     )
-    endings = [F.col("gram").bitwiseAND(2 ** (_BYTE_BITS * n) - 1) for n in range(1, order + 2)]
-    counts = materialize(
+    counts = stored(
         longest.groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("gram", F.explode(F.array_distinct(F.array(*endings))))
+        .withColumn("gram", F.explode(_endings(order)))
         .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count")),
+        "language-grams",
     )
-    kept = most_frequent(counts, "lang", max_grams).toArrow().sort_by("gram")
+    if counts.count() > max_grams:
+        return _stored_models(counts, order, max_grams)
     trees = {
         name: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy())
-        for name, rows in _by_language(kept)
+        for name, rows in _by_language(counts.toArrow().sort_by("gram"))
     }
     return LanguageModels(order, trees)
 
 
-def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_language(docs: DataFrame, models: LanguageModels | StoredLanguageModels) -> DataFrame:
     """Add ``lang_pred``, its posterior probability ``score``, and its ``bits_per_byte``.
 
     Only the text is read. Languages are equally likely beforehand, and a tie goes to the least
     name. A text without a letter, or any text if no language was learned, is ``und`` with score 0
     and null bits. Many bits per byte suggest a language that was not learned.
     """
-    names = np.array(list(models.trees), object)
+    if isinstance(models, StoredLanguageModels):
+        return _identify_by_join(docs, models)
 
     def identify(texts: pa.Array) -> tuple:
-        language = np.full(len(texts), UNDETERMINED, object)
-        score, rate = np.zeros((2, len(texts)))
-        is_known = np.asarray(pc.match_substring_regex(texts, r"\pL")) & (len(names) > 0)
-        if is_known.any():
-            texts = texts.filter(is_known)
-            bits = models.code_lengths(texts)
-            language[is_known] = names[bits.argmin(axis=0)]
-            score[is_known] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-            rate[is_known] = bits.min(axis=0) / pc.binary_length(texts).to_numpy()
-        return language, score, pa.array(rate, mask=~is_known)
+        names, sizes = list(models.trees), _judged_bytes(texts)
+        return _verdicts(names, sizes, lambda at: models.code_lengths(texts.filter(at)))
+
+    return with_batch_columns(docs, _VERDICT, identify, text_of())
+
+
+def _judged_bytes(texts: pa.Array) -> np.ndarray:
+    """The size of each text, or 0 if it has no letter."""
+    has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+    return pc.binary_length(texts).to_numpy() * has_letter
+
+
+def _verdicts(names: list[str], sizes: np.ndarray, code_lengths: Callable) -> tuple:
+    """The language, score and rate of texts; ``code_lengths`` takes a mask of those to judge."""
+    language = np.full(len(sizes), UNDETERMINED, object)
+    score, rate = np.zeros((2, len(sizes)))
+    is_known = (sizes > 0) & (len(names) > 0)
+    if is_known.any():
+        bits = code_lengths(is_known)
+        language[is_known] = np.array(names, object)[bits.argmin(axis=0)]
+        score[is_known] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+        rate[is_known] = bits.min(axis=0) / sizes[is_known]
+    return language, score, pa.array(rate, mask=~is_known)
+
+
+def _stored_models(counts: DataFrame, order: int, max_grams: int) -> StoredLanguageModels:
+    """Work out the costs in Spark; a context has at most 256 rows."""
+    names = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    mass = F.sum(F.col("count") + 1).over(Window.partitionBy("lang", "context"))
+    grams = counts.withColumn("context", F.shiftright("gram", _BYTE_BITS)).withColumn("mass", mass)
+    gram_bits = F.log2(F.col("mass") / F.col("count")).alias("gram_bits")
+
+    shortened = F.array_max(F.filter(_endings(order), lambda ending: ending < F.col("gram")))
+    shorter = grams.select("lang", "gram", "count", "mass")
+    # Below the empty context, all 256 bytes are equally likely.
+    excluded = F.coalesce(F.sum("next_count") / F.max("next_mass"), F.count("*") / 256)
+    escapes = (
+        grams.withColumn("next", shortened)
+        .join(shorter.toDF("lang", "next", "next_count", "next_mass"), ["lang", "next"], "left")
+        .groupBy("lang", "context")
+        .agg(F.log2(F.max("mass") / F.count("*") * (1 - excluded)).alias("escape_bits"))
+    )
+    return StoredLanguageModels(
+        order,
+        names,
+        stored(grams.select("lang", "gram", gram_bits), "gram-bits"),
+        stored(escapes, "escape-bits"),
+        most_frequent(counts, "lang", max_grams // len(names)),
+    )
+
 
-    columns = "lang_pred string, score double, bits_per_byte double"
-    return with_batch_columns(docs, columns, identify, text_of())
+def _identify_by_join(docs: DataFrame, models: StoredLanguageModels) -> DataFrame:
+    """Sum the bits of the common grams in the tasks, and shuffle only the others to theirs."""
+    names, order = models.names, models.order
+    common = models.code_lengths(models.common_grams).toArrow().sort_by("gram")
+    # No text has the gram 0, which stands for the uncommon ones and costs nothing.
+    common_grams = np.pad(common["gram"].to_numpy(), (1, 0))
+    flat_bits = np.pad(pc.list_flatten(common["bits"]).to_numpy(), (len(names), 0))
+
+    def split(texts: pa.Array) -> tuple:
+        grams, offsets = _grams(texts, order)
+        distinct, index = _distinct(grams)
+        at = np.multiply(*_find(common_grams, distinct)).take(index)
+        by_language = flat_bits.reshape(-1, len(names)).T
+        bits = np.array([per_row(np.add, costs[at], offsets) for costs in by_language])
+        rest = np.split(grams[at == 0], offsets_of(at == 0)[offsets[1:-1]])
+        return _judged_bytes(texts), bits.T.tolist(), rest
+
+    def identify(sizes: pa.Array, sums: pa.Array) -> tuple:
+        bits = sums.flatten().to_numpy().reshape(-1, len(names))
+        return _verdicts(names, sizes.to_numpy(), lambda at: bits[at].T)
+
+    # A hash stands for the text, so that a gram's row does not cost as much as its text is long.
+    key = F.xxhash64(text_of()).alias("key")
+    texts = docs.select(key, text_of().alias("text"))
+    columns = "size long, bits array<double>, rest array<long>"
+    parts = with_batch_columns(texts, columns, split, "text").drop("text")
+    parts = stored(best_per_key(parts, ["key"], ["size"]), "text-grams")
+    rest = parts.select("key", F.explode("rest").alias("gram"))
+    coded = lookup_join(rest, stored(models.code_lengths(rest), "uncommon-bits"), "gram")
+    sums = F.array(*(F.sum(F.col("bits")[number]) for number in range(len(names))))
+    totals = (
+        stack([parts.drop("rest"), coded.drop("gram")])
+        .groupBy("key")
+        .agg(F.max("size").alias("size"), sums.alias("bits"))
+    )
+    verdicts = with_batch_columns(totals, _VERDICT, identify, "size", "bits").drop("size", "bits")
+    added = verdicts.drop("key").columns
+    keyed = docs.drop(*added).select(key, F.struct("*").alias("row"))
+    return lookup_join(keyed, verdicts, "key").select("row.*", *added)
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -181,6 +294,20 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, and the place of each gram among them."""
+    encoded = pa.array(grams).dictionary_encode()
+    # Each distinct gram is coded once, and in rising order the searches stay in the cache.
+    distinct, rank = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, rank.take(encoded.indices.to_numpy())
+
+
+def _endings(order: int) -> Column:
+    """The column ``gram`` and all its shortened forms."""
+    masks = (2 ** (_BYTE_BITS * size) - 1 for size in range(1, order + 2))
+    return F.array_distinct(F.array(*map(F.col("gram").bitwiseAND, masks)))
+
+
 def _shortened(grams: np.ndarray) -> np.ndarray:
     """Each gram without its oldest byte."""
     order = np.searchsorted(_LEAST_GRAM_OF_ORDER[1:], grams, side="right")
