@@ -12,6 +12,7 @@ import pytest
 from tests import brute_force
 from tests.comparing import bag, defined_rows
 from waybill.analytics import queries, reachability, thinning, tracks
+from waybill.analytics.rounds import plan_delivery_rounds
 from waybill.operators.rows import small_table
 
 FIXES = "courier_id string, event_time timestamp, lat double, lon double"
@@ -131,6 +132,26 @@ def test_rounds_keep_all_times_and_are_as_few_as_possible(spark, data_dir):
         assert rounds == len({first for first, _ in stops}) == fewest
 
 
+def test_a_day_too_crowded_for_one_task_gets_the_fewest_rounds(spark):
+    dice, noon = random.Random(1), datetime(2025, 3, 1, 12)
+    times = [(dice.randrange(5000), dice.randrange(300, 900)) for _ in range(40)]
+    times += [(20_000, 300), (20_400, 300)]
+    rows = [(n, noon + timedelta(seconds=at), took) for n, (at, took) in enumerate(times)]
+    places = (f"1D AS {end}_{axis}" for end in ("start", "end") for axis in ("lat", "lon"))
+    routes = small_table(spark, rows, "order_id long, picked_up_at timestamp, delivery_s long")
+    routes = routes.selectExpr("*", "2 AS fixes", *places)
+    plan = plan_delivery_rounds(routes, max_task_links=100).collect()
+    options = {
+        a: [b for b, (start, _) in enumerate(times) if 0 <= start - sum(times[a]) <= 1800]
+        for a in range(len(times))
+    }
+    stops = {(stop.round_id, stop.stop_no): stop.order_id for stop in plan}
+    assert len(plan) == len(times) and sorted(stops.values()) == list(options)
+    for (first, number), order in stops.items():
+        assert order in options[stops[first, number - 1]] if number > 1 else order == first
+    assert {stop.rounds for stop in plan} == {len(times) - brute_force.matching_size(options)}
+
+
 def test_hotspot_regions(spark, data_dir):
     counts = Counter(cell(fix, 1000) for fix in defined_rows("courier_tracks", data_dir))
     regions = busy_regions(counts)

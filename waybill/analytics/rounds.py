@@ -1,36 +1,51 @@
 """Chaining each day's deliveries into as few courier rounds as their times allow."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.times import seconds_between
-from waybill.operators.graphs import connected_components
+from waybill.operators.graphs import EDGES_PER_TASK, connected_components
 from waybill.operators.groups import map_sorted_groups
 from waybill.operators.proximity import Reach, proximity_join
+from waybill.operators.rows import best_per_key, stack
 from waybill.operators.skew import lookup_join
-from waybill.session import materialize
+from waybill.session import materialize, materialize_measured, stored
 
 MAX_GAP_S = 1800
 TRANSFER_SPEED_MPS = 7
 TRANSFER = Reach(radius_m=MAX_GAP_S * TRANSFER_SPEED_MPS, after_s=MAX_GAP_S)
 
+_ENDS = ["source", "target"]
+
 
-def plan_delivery_rounds(routes: DataFrame) -> DataFrame:
+def plan_delivery_rounds(routes: DataFrame, max_task_links: int = EDGES_PER_TASK) -> DataFrame:
     """Each delivery's round and its place there, with the least number of ``rounds`` for its day.
 
     Every link from one delivery to the next saves a round, so the best plan is a maximum matching.
     That is found on its own for each set of deliveries that links connect, in practice a town's
-    day, which must fit one task.
+    day. A set of up to ``max_task_links`` is matched in one task, and larger ones across tasks.
     """
     deliveries = materialize(
         routes.where(F.col("fixes") >= 2).withColumn("work_date", F.to_date("picked_up_at"))
     )
     links = materialize(_possible_links(deliveries))
-    grouped = links.join(connected_components(links).toDF("source", "component"), "source")
+    components = connected_components(links).toDF("source", "component")
+    grouped = materialize(links.join(components, "source"))
+    sizes = grouped.groupBy("component").count()
+    large, large_count = materialize_measured(
+        sizes.where(F.col("count") > max_task_links), F.count("*")
+    )
+    small = grouped.join(F.broadcast(large), "component", "left_anti")
     columns = "order_id long, round_id long, stop_no int"
-    later_stops = map_sorted_groups(grouped, ["component"], ["source", "target"], _chain, columns)
+    later_stops = map_sorted_groups(small, ["component"], _ENDS, _chain, columns)
+    if large_count:
+        crowded = grouped.join(F.broadcast(large), "component", "left_semi").drop("component")
+        chosen = _completed(crowded, _matched_in_chunks(crowded, max_task_links))
+        later_stops = later_stops.unionByName(_chain_by_joins(chosen))
     placed = materialize(
         deliveries.join(later_stops, "order_id", "left").select(
             "order_id",
@@ -94,3 +109,75 @@ def _maximum_matching(source: np.ndarray, target: np.ndarray, size: int) -> np.n
             released = target_of[owners]
             target_of[owners], source_of[ends] = ends, owners
             ends = released[released >= 0]
+
+
+def _matched_in_chunks(links: DataFrame, chunk_links: int) -> DataFrame:
+    """A matching to start from, found in chunks of about ``chunk_links`` that share no end.
+
+    The links whose ends are both still free are dealt out anew, until none is left.
+    """
+
+    def match(chunk: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        codes, orders = pd.factorize(np.concatenate([chunk["source"], chunk["target"]]))
+        before = _maximum_matching(*np.split(codes, 2), len(orders))
+        return pd.DataFrame({"source": orders[before], "target": orders})[before >= 0]
+
+    matchings, link_count = [], links.count()
+    while link_count:
+        chunks, seed = math.ceil(math.sqrt(link_count / chunk_links)), F.lit(len(matchings))
+        of_source, of_target = (F.pmod(F.xxhash64(end, seed), F.lit(chunks)) for end in _ENDS)
+        within = links.where(of_source == of_target).withColumn("chunk", of_source)
+        found = map_sorted_groups(within, ["chunk"], _ENDS, match, "source long, target long")
+        matchings.append(materialize(found))
+        for end in _ENDS:
+            links = links.join(matchings[-1].select(end), end, "left_anti")
+        links, link_count = materialize_measured(links, F.count("*"))
+    return stack(matchings)
+
+
+def _completed(links: DataFrame, matching: DataFrame) -> DataFrame:
+    """Enlarge a matching to a maximum one, by the phases of ``_maximum_matching`` as joins."""
+    sources = stored(links.select("source").distinct(), "link-sources")
+    no_links = F.array().cast("array<struct<source:long,target:long>>")
+    while True:
+        free = sources.join(matching, "source", "left_anti")
+        frontier = free.withColumns({"root": F.col("source"), "path": no_links})
+        owners = matching.select("target", F.col("source").alias("owner"))
+        levels = []
+        while not levels or not frontier.isEmpty():
+            onward = links.join(frontier.select("source"), "source")
+            # Choosing by a hash shares the targets among the trees, so that many find a path.
+            reached = onward.groupBy("target").agg(
+                F.min_by("source", F.xxhash64(*_ENDS)).alias("source")
+            )
+            if levels:
+                reached = reached.join(stack(levels).select("target"), "target", "left_anti")
+            level = (
+                reached.join(frontier, "source")
+                .join(owners, "target", "left")
+                .withColumn("path", F.array_append("path", F.struct(*_ENDS)))
+            )
+            levels.append(stored(level, "reached-targets"))
+            ends = stack(levels).where(F.col("owner").isNull())
+            growing = levels[-1].join(ends.select("root"), "root", "left_anti")
+            frontier = growing.select(F.col("owner").alias("source"), "root", "path")
+        if ends.isEmpty():
+            return matching
+        flipped = best_per_key(ends, ["root"], ["target"]).select(F.inline("path"))
+        kept = matching.join(flipped.select("source"), "source", "left_anti")
+        matching = stored(kept.unionByName(flipped).hint("rebalance"), "matching")
+
+
+def _chain_by_joins(chosen: DataFrame) -> DataFrame:
+    """Follow the links back to each round's first delivery, doubling the reach with every join."""
+    stops = chosen.select("target", "source", F.lit(2)).toDF("order_id", "round_id", "stop_no")
+    while True:
+        ahead = stops.toDF("round_id", "earlier", "earlier_no")
+        joined = stored(stops.join(ahead, "round_id", "left"), "stops")
+        if joined.where(F.col("earlier").isNotNull()).isEmpty():
+            return stops
+        stops = joined.select(
+            "order_id",
+            F.coalesce("earlier", "round_id").alias("round_id"),
+            (F.col("stop_no") + F.coalesce(F.col("earlier_no") - 1, F.lit(0))).alias("stop_no"),
+        )
