@@ -71,6 +71,13 @@ def test_messages_in_and_near_the_standard_layout_decode_alike(spark):
         assert decoded[payload][:-1] == tuple(map(fields.get, schemas.STATUS_EVENT.names))
 
 
+def test_white_space_does_not_change_how_a_number_is_read(spark):
+    numbers = ["-0", "-0.0", "0.1", "51.123456", "123456789012345678.123456789012345678"]
+    plain = [f'{{"courier_id": "K", "lat": {n}, "lon": 1, "ts": "t"}}'.encode() for n in numbers]
+    decoded = decode(spark, plain + [b" " + payload for payload in plain], schemas.PING)
+    assert [repr(decoded[p]) for p in plain] == [repr(decoded[b" " + p]) for p in plain]
+
+
 def test_fields_are_decoded_by_exact_name_and_the_last_repeat_counts(spark):
     expected = {
         b"{}": (None, None, None, None, None),

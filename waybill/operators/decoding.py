@@ -1,21 +1,12 @@
 """Strict JSON decoding of messages and documents, for tables and streams alike."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from waybill.functions import json_values
 from waybill.operators.rows import with_computed
 
-# JSON values that can be read as they stand: ASCII text with no escape, and short numbers.
-_PLAIN_VALUES = {
-    StringType(): r'"[ !#-\[\]-~]++"',
-    LongType(): r"-?(?:0|[1-9]\d{0,17})",
-    DoubleType(): r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?",
-}
-
 
 def with_json(rows: DataFrame, source: Column, name: str) -> DataFrame:
     """Parse text or bytes into a variant; null unless it is one JSON value in valid UTF-8."""
@@ -43,23 +34,18 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     A wrongly typed field is null and leaves the others readable; extra fields are ignored.
     """
     text, document = F.col("payload").cast("string"), F.col("_json")
-    standard_layout, cut_values = _standard_layout(schema, F.col("_pieces"))
-    is_standard = F.col("_pieces").isNotNull()
-    cut = messages.withColumn("_pieces", F.when(text.rlike(standard_layout), F.split(text, '"')))
-    parsed = with_json(cut, F.when(~is_standard, text), "_json")
+    parsed = with_json(messages, text, "_json")
 
     values, mistyped = {}, F.lit(False)
-    for field, cut_value in zip(schema, cut_values):
+    for field in schema:
         member = json_values.member(document, field.name)
         if field.dataType == StringType():
-            parsed_value = json_values.as_written(member, text, field.name)
+            values[field.name] = json_values.as_written(member, text, field.name)
         else:
-            parsed_value = json_values.as_number(member, field.dataType)
+            values[field.name] = json_values.as_number(member, field.dataType)
             mistyped |= F.col(field.name).isNull() & json_values.is_filled(member)
-        values[field.name] = F.when(is_standard, cut_value).otherwise(parsed_value)
     reason = (
-        F.when(is_standard, None)
-        .when(F.octet_length(text) == 0, "empty")
+        F.when(F.octet_length(text) == 0, "empty")
         .when(~F.is_valid_utf8(text), "bad_utf8")
         .when(document.isNull(), "bad_json")
         .when(~text.rlike(r"\A\s*\{"), "not_object")
@@ -70,24 +56,6 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     return decoded.select(*messages.columns, *schema.names, "reason")
 
 
-def _standard_layout(schema: StructType, pieces: Column) -> tuple[str, list[Column]]:
-    """A pattern for standard messages, and their values among the ``pieces`` between quotes.
-
-    Most messages hold just the declared fields, in order and plainly written, and cutting those up
-    takes half the time of parsing them.
-    """
-    members, values, position = [], [], 0
-    for field in schema:
-        members.append(f'"{re.escape(field.name)}": ?{_PLAIN_VALUES[field.dataType]}')
-        if field.dataType == StringType():
-            values.append(pieces[position + 3])
-            position += 4
-        else:
-            values.append(F.btrim(pieces[position + 2], F.lit(":, }")).try_cast(field.dataType))
-            position += 2
-    return r"\A\{" + ", ?".join(members) + r"\}\z", values
-
-
 def accepted_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """The decoded messages that have no fault, without their payload."""
     decoded = decode_messages(messages, schema)
