@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -65,3 +65,18 @@ def cell_offset(rows: Column | int, columns: Column | int) -> Column | int:
 def cell_coordinates(cell: Column) -> tuple[Column, Column]:
     """The row and the column of a cell id."""
     return F.shiftright(cell, 32).cast("int"), (cell.bitwiseAND(2**32 - 1) - 2**31).cast("int")
+
+
+def tile_id(y: Column, x: Column, tile_cells: int) -> Column:
+    """The square of ``tile_cells`` a side that holds a cell; tiles are numbered like cells."""
+    return cell_offset(F.floor(y / tile_cells), F.floor(x / tile_cells)) + 2**31
+
+
+def with_tiles(
+    rows: DataFrame, name: str, y: tuple[Column, Column], x: tuple[Column, Column], tile_cells: int
+) -> DataFrame:
+    """Each row once for every ``tile_id`` in a box, given its first and last row and column."""
+    for axis, span in (("_y", y), ("_x", x)):
+        first, last = (F.floor(cell / tile_cells) for cell in span)
+        rows = rows.withColumn(axis, F.explode(F.sequence(first, last)))
+    return rows.withColumn(name, cell_offset(F.col("_y"), F.col("_x")) + 2**31).drop("_y", "_x")

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.analytics import tracks
-from waybill.functions import geo
+from waybill.functions import geo, numbers
 from waybill.models.routing import shortest_paths
 from waybill.operators.rows import stack
 from waybill.operators.timelines import BLOCK, with_recent_previous
-from waybill.session import materialize
+from waybill.session import materialize, materialize_measured, task_count
 
 # Cells of about 55 m.
 CELLS_PER_DEGREE = 2000
@@ -28,6 +28,9 @@ MIN_RIDES = 2
 SNAP_WITHIN_M = 30
 # A path longer than this many times the straight line points to a missing road, not to a detour.
 MAX_DETOUR = 1.6
+# Rows travel to square tiles of this many cells a side, and are only there broken up into cells.
+TILE_CELLS = 32
+SAMPLES_PER_TASK = 500_000
 
 
 def with_straightness(steps: DataFrame) -> DataFrame:
@@ -49,45 +52,82 @@ def with_straightness(steps: DataFrame) -> DataFrame:
 
 
 def learn_segments(steps: DataFrame) -> DataFrame:
-    """The road segments that straight steps support, with their ends, length and ``rides``."""
-    start = F.col("previous")
+    """The road segments that straight steps support, with their ends, length and ``rides``.
+
+    A segment is learned in the tile of its ``node_a``, so the steps take a single shuffle.
+    """
+    end, at_end = F.col("end"), Window.partitionBy("tile", "end")
+
+    def own(name: str) -> Column:
+        return F.sum(F.when(end == F.col("node"), F.col(name)))
+
+    mean = {axis: own(axis).over(at_end) / own("rides").over(at_end) for axis in ("lat", "lon")}
+    places = {
+        f"{axis}_{side}": F.max(F.when(end == F.col(f"node_{side}"), F.col(axis)))
+        for side in "ab"
+        for axis in mean
+    }
+    home = geo.tile_id(*geo.cell_coordinates(F.col("node_a")), TILE_CELLS)
+    return (
+        _crossings(steps)
+        .withColumn("end", F.explode(F.array_distinct(F.array("node", "next"))))
+        .withColumns(mean)
+        .withColumns({"node_a": F.least("node", "next"), "node_b": F.greatest("node", "next")})
+        .where((F.col("node") != F.col("next")) & (F.col("tile") == home))
+        .groupBy("tile", "node_a", "node_b")
+        .agg(*(place.alias(name) for name, place in places.items()), own("rides").alias("rides"))
+        .where(F.col("rides") >= MIN_RIDES)
+        .withColumn("length_m", geo.distance_m(*map(F.col, places)))
+        .select("node_a", "node_b", *places, "length_m", "rides")
+    )
+
+
+def _crossings(steps: DataFrame) -> DataFrame:
+    """In and just around each ``tile``, the summed samples of a ``node`` by their ``next`` cell."""
+    start = {axis: F.col(f"start_{axis}") for axis in ("lat", "lon")}
     rise, run = F.col("lat") - start["lat"], F.col("lon") - start["lon"]
     # Samples less than a cell apart, so that consecutive ones lie in the same or touching cells.
     parts = F.floor(F.greatest(F.abs(rise), F.abs(run)) * CELLS_PER_DEGREE) + 1
+    # A segment ends in a touching cell, or by rounding in the one after.
+    rim = 2
 
     def sample(number: Column) -> tuple[Column, Column]:
         progress = F.least(number / F.col("parts"), F.lit(1.0))
         return start["lat"] + rise * progress, start["lon"] + run * progress
 
+    def is_around(degrees: Column, tile: Column) -> Column:
+        cell = geo.cell_index(degrees, CELLS_PER_DEGREE)
+        return (cell - tile * TILE_CELLS).between(-rim, TILE_CELLS - 1 + rim)
+
+    starts = (F.col("previous")[axis].alias(f"start_{axis}") for axis in start)
+    lines, samples = materialize_measured(
+        steps.where("is_straight").select(*starts, "lat", "lon"), numbers.total(parts + 1)
+    )
+    # The rows grow after the shuffle, which adaptive execution cannot foresee.
+    tasks = max(task_count(steps.sparkSession), math.ceil(samples / SAMPLES_PER_TASK))
+    margin = F.lit((rim + 0.01) / CELLS_PER_DEGREE)
+    spans = (_cell_span(f"start_{axis}", axis, margin) for axis in start)
     lat, lon = sample(F.col("number"))
-    crossings = materialize(
-        steps.where("is_straight")
+    tile_y, tile_x = geo.cell_coordinates(F.col("tile"))
+    return (
+        geo.with_tiles(lines, "tile", *spans, TILE_CELLS)
+        .repartition(tasks, "tile")
         .withColumn("parts", parts)
         .withColumn("number", F.explode(F.sequence(F.lit(0), "parts")))
+        .where(is_around(lat, tile_y) & is_around(lon, tile_x))
         .groupBy(
+            "tile",
             geo.cell_id(lat, lon, CELLS_PER_DEGREE).alias("node"),
             geo.cell_id(*sample(F.col("number") + 1), CELLS_PER_DEGREE).alias("next"),
         )
         .agg(F.sum(lat).alias("lat"), F.sum(lon).alias("lon"), F.count("*").alias("rides"))
     )
-    mean = ((F.sum(axis) / F.sum("rides")).alias(axis) for axis in ("lat", "lon"))
-    nodes = crossings.groupBy("node").agg(F.struct(*mean).alias("place"))
-    return (
-        crossings.where(F.col("node") != F.col("next"))
-        .withColumns({"node_a": F.least("node", "next"), "node_b": F.greatest("node", "next")})
-        .groupBy("node_a", "node_b")
-        .agg(F.sum("rides").alias("rides"))
-        .where(F.col("rides") >= MIN_RIDES)
-        .join(nodes.toDF("node_a", "a"), "node_a")
-        .join(nodes.toDF("node_b", "b"), "node_b")
-        .select(
-            "node_a",
-            "node_b",
-            *(F.col(end)[axis].alias(f"{axis}_{end}") for end in "ab" for axis in ("lat", "lon")),
-            geo.metres_apart(F.col("a"), F.col("b")).alias("length_m"),
-            "rides",
-        )
-    )
+
+
+def _cell_span(a: str, b: str, margin: Column) -> tuple[Column, Column]:
+    """The first and last row, or column, of the cells between two coordinates and around them."""
+    low, high = F.least(a, b) - margin, F.greatest(a, b) + margin
+    return geo.cell_index(low, CELLS_PER_DEGREE), geo.cell_index(high, CELLS_PER_DEGREE)
 
 
 def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
