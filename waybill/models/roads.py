@@ -8,15 +8,19 @@ the shortest path between their ends.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waybill.analytics import tracks
 from waybill.functions import geo, numbers
 from waybill.models.routing import shortest_paths
+from waybill.models.snapping import snap_batches
 from waybill.operators.rows import stack
-from waybill.operators.timelines import BLOCK, with_recent_previous
+from waybill.operators.skew import SALT, Salts
+from waybill.operators.timelines import BLOCK
 from waybill.session import materialize, materialize_measured, task_count
 
 # Cells of about 55 m.
@@ -31,6 +35,7 @@ MAX_DETOUR = 1.6
 # Rows travel to square tiles of this many cells a side, and are only there broken up into cells.
 TILE_CELLS = 32
 SAMPLES_PER_TASK = 500_000
+FIXES_PER_SALT = 200_000
 
 
 def with_straightness(steps: DataFrame) -> DataFrame:
@@ -136,13 +141,20 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     ``is_routed`` says that the distance follows the network. Otherwise it is the straight line,
     or null for a step that is not plausible.
     """
-    snapped = with_nearest_road(steps.drop("previous", "step_s"), segments)
-    seconds = F.unix_seconds("event_time")
-    linked = with_recent_previous(snapped, tracks.COURIER, seconds, ["road"], tracks.MAX_STEP_S)
-    road, origin = F.col("road"), F.col("previous.road")
-    linked = materialize(linked).withColumns({"source": origin["node"], "target": road["node"]})
-    is_turn = (~F.col("is_straight") & (F.col("source") != F.col("target"))).eqNullSafe(True)
-    turns = linked.where(is_turn)
+    key, is_turn = [*tracks.COURIER, "event_time"], F.col("is_straight").eqNullSafe(False)
+    # Only turns need the road that they start on. Snapping their starts again spares putting all
+    # fixes back into the order of their tracks.
+    starts = steps.where(is_turn).select(*key, "previous.lat", "previous.lon")
+    places = stack([steps.drop("previous", "step_s"), starts.withColumn("is_start", F.lit(True))])
+    snapped = materialize(with_nearest_road(places, segments))
+    fixes, road, origin = snapped.where(F.isnull("is_start")), F.col("road"), F.col("origin")
+    origins = snapped.where("is_start").select(
+        *key, F.struct("road.node", "road.lat", "road.lon").alias("origin")
+    )
+    ends = {"source": origin["node"], "target": road["node"]}
+    turns = materialize(fixes.where(is_turn).join(origins, key)).withColumns(ends)
+    is_trip = (F.col("source") != F.col("target")).eqNullSafe(True)
+    turns, unrouted = turns.where(is_trip), [turns.where(~is_trip), fixes.where(~is_turn)]
     trips = turns.groupBy("source", "target").agg((MAX_DETOUR * F.max("step_m")).alias("budget_m"))
     paths = shortest_paths(trips, segments, CELLS_PER_DEGREE)
     routed_m = (
@@ -152,7 +164,7 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     )
     is_routed = (routed_m <= MAX_DETOUR * F.col("step_m")).eqNullSafe(True)
     riding_m = F.greatest(F.when(is_routed, routed_m), "step_m")
-    return stack([turns.join(paths, ["source", "target"], "left"), linked.where(~is_turn)]).select(
+    return stack([turns.join(paths, ["source", "target"], "left"), *unrouted]).select(
         "courier_id",
         *tracks.FIX,
         "road.node_a",
@@ -166,46 +178,44 @@ def match_tracks(steps: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def _cells_between(a: str, b: str, margin: Column) -> Column:
-    low, high = F.least(a, b) - margin, F.greatest(a, b) + margin
-    return F.explode(F.sequence(F.floor(low * CELLS_PER_DEGREE), F.floor(high * CELLS_PER_DEGREE)))
-
-
 def with_nearest_road(fixes: DataFrame, segments: DataFrame) -> DataFrame:
     """Add each fix's ``road``: the nearest point of the network, with its segment and node.
 
-    A fix meets only the segments that pass its cell, and a node has at most eight.
+    Fixes and segments meet by tile, and a crowded tile is shared among tasks. There a fix is tried
+    only with the segments that pass its cell, and a node has at most eight.
     """
+    segment, along = F.col("segment"), F.col("along")
     margin = F.lit(SNAP_WITHIN_M / geo.METRES_PER_DEGREE)
-    lon_margin = margin / F.greatest(F.cos(F.radians("lat_a")), F.lit(0.1))
-    by_cell = (
-        segments.withColumn("cell_y", _cells_between("lat_a", "lat_b", margin))
-        .withColumn("cell_x", _cells_between("lon_a", "lon_b", lon_margin))
-        # Spark's size estimate misses the copies, and could have this broadcast.
-        .hint("merge")
+    lon_margin = margin / F.greatest(F.cos(F.radians("segment.lat_a")), F.lit(0.1))
+    rows = _cell_span("segment.lat_a", "segment.lat_b", margin)
+    columns = _cell_span("segment.lon_a", "segment.lon_b", lon_margin)
+    cell = [geo.cell_index(F.col("fix")[axis], CELLS_PER_DEGREE) for axis in ("lat", "lon")]
+
+    line = F.struct("node_a", "node_b", "lat_a", "lon_a", "lat_b", "lon_b").alias("segment")
+    lines = geo.with_tiles(segments.select(line), "tile", rows, columns, TILE_CELLS)
+    points = fixes.select(F.struct("*").alias("fix"))
+    points = points.withColumn("tile", geo.tile_id(*cell, TILE_CELLS))
+    salts = Salts(points, "tile", FIXES_PER_SALT)
+    tiles = (
+        stack([salts.copy(lines), salts.deal(points)])
+        .repartition("tile", SALT)
+        .sortWithinPartitions("tile", SALT, segment.isNull())
+        .select("fix", segment, F.array(*cell).alias("cell"), F.array(*rows, *columns).alias("box"))
     )
-    lat, lon, along = F.col("lat"), F.col("lon"), F.col("along")
-    in_cell = [
-        geo.cell_index(lat, CELLS_PER_DEGREE) == F.col("cell_y"),
-        geo.cell_index(lon, CELLS_PER_DEGREE) == F.col("cell_x"),
-    ]
-    north, run = F.col("lat_b") - F.col("lat_a"), F.col("lon_b") - F.col("lon_a")
-    squeeze, x, y, east = F.cos(F.radians(lat)), F.col("x"), lat - F.col("lat_a"), F.col("east")
-    projection = F.try_divide(x * east + y * north, east * east + north * north)
-    offset = F.sqrt((x - along * east) ** 2 + (y - along * north) ** 2)
+    snapped = StructType(tiles.schema.fields[:2]).add("along", "double").add("offset_m", "double")
+
+    def on_segment(axis: str) -> Column:
+        a, b = segment[f"{axis}_a"], segment[f"{axis}_b"]
+        return (a + along * (b - a)).alias(axis)
+
     road = F.struct(
         "offset_m",
-        "node_a",
-        "node_b",
-        F.when(along < 0.5, F.col("node_a")).otherwise(F.col("node_b")).alias("node"),
-        (F.col("lat_a") + along * north).alias("lat"),
-        (F.col("lon_a") + along * run).alias("lon"),
+        "segment.node_a",
+        "segment.node_b",
+        F.when(along < 0.5, segment["node_a"]).otherwise(segment["node_b"]).alias("node"),
+        on_segment("lat"),
+        on_segment("lon"),
     )
-    return (
-        fixes.join(by_cell, in_cell, "left")
-        .withColumns({"x": (lon - F.col("lon_a")) * squeeze, "east": run * squeeze})
-        .withColumn("along", F.greatest(F.least(projection, F.lit(1.0)), F.lit(0.0)))
-        .withColumn("offset_m", offset * geo.METRES_PER_DEGREE)
-        .groupBy(*fixes.columns)
-        .agg(F.min(F.when(F.col("offset_m") <= SNAP_WITHIN_M, road)).alias("road"))
+    return tiles.mapInArrow(partial(snap_batches, within_m=SNAP_WITHIN_M), snapped).select(
+        "fix.*", F.when(segment.isNotNull(), road).alias("road")
     )

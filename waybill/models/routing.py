@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions import geo
-from waybill.session import materialize_measured
+from waybill.session import materialize, stored
 
-# Tiles of level 0 are this many cells wide, and each further level doubles that.
-TILE_CELLS = 64
+# Trips are routed in tiles this many cells wide, which fetch their segments in smaller patches.
+TILE_CELLS = 128
+PATCH_CELLS = 16
 
-_TILE = ["level", "tile_y", "tile_x"]
+_SEGMENT = ["node_a", "lat_a", "lon_a", "node_b", "lat_b", "lon_b", "length_m"]
 _STATES_PER_PASS = 2_000_000
 _PATHS = (
     "source long, target long, first_lat double, first_lon double, "
@@ -23,22 +24,24 @@ def shortest_paths(trips: DataFrame, segments: DataFrame, cells_per_degree: int)
     """The ``first_via`` and ``last_via`` node between each trip's ends, and their ``between_m``.
 
     A trip has no row if its ends are neighbours, or no path is within its ``budget_m``. It is
-    routed in the tile of its midpoint, over the segments up to half a tile beyond that, and its
-    level is the least at which every path within the budget stays inside.
+    routed in the tile of its midpoint. A tile gets one copy of the segments that a path within the
+    budget of one of its trips could use.
     """
     source, target, node = (geo.cell_coordinates(F.col(c)) for c in ("source", "target", "node_a"))
+    y, x = ((a + b) / 2 for a, b in zip(source, target))
     squeeze = F.greatest(F.cos(F.radians(source[0] / cells_per_degree)), F.lit(0.1))
-    span_cells = F.col("budget_m") * cells_per_degree / (geo.METRES_PER_DEGREE * squeeze) + 4
-    level = F.greatest(F.ceil(F.log2(span_cells / TILE_CELLS)), F.lit(0))
-    trips, top_level = materialize_measured(trips.withColumn("level", level), F.max("level"))
-    levels = F.sequence(F.lit(0), F.lit(top_level or 0).cast("long"))
-    segments, size = segments.withColumn("level", F.explode(levels)), TILE_CELLS * F.pow(2, "level")
-    for axis, name in enumerate(_TILE[1:]):
-        trips = trips.withColumn(name, F.floor((source[axis] + target[axis]) / (2 * size)))
-        first = F.floor(node[axis] / size - 0.5)
-        segments = segments.withColumn(name, F.explode(F.array(first, first + 1)))
-    needed = segments.join(trips.select(*_TILE).distinct(), _TILE, "left_semi")
-    paths = trips.groupBy(*_TILE).cogroup(needed.groupBy(*_TILE)).applyInPandas(_route_tile, _PATHS)
+    # No point of a path is further from the midpoint than half its length.
+    reach = F.col("budget_m") * cells_per_degree / (2 * geo.METRES_PER_DEGREE)
+    height, width = reach + 2, reach / squeeze + 2
+    trips = materialize(trips).withColumn("tile", geo.tile_id(y, x, TILE_CELLS))
+    box = (y - height, y + height), (x - width, x + width)
+    patches = geo.with_tiles(trips, "patch", *box, PATCH_CELLS).select("patch", "tile").distinct()
+    needed = (
+        segments.withColumn("patch", geo.tile_id(*node, PATCH_CELLS))
+        .join(stored(patches, "patches"), "patch")
+        .select("tile", *_SEGMENT)
+    )
+    paths = trips.groupBy("tile").cogroup(needed.groupBy("tile")).applyInPandas(_route_tile, _PATHS)
     vias = (
         F.expr(f"struct({end}_lat AS lat, {end}_lon AS lon) AS {end}_via")
         for end in ("first", "last")
