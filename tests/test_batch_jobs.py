@@ -1,6 +1,7 @@
 """How the batch jobs behave over real folders: order, reruns, failures and late files."""
 
 import csv
+import gzip
 import json
 from collections import defaultdict
 from datetime import UTC, datetime
@@ -107,6 +108,18 @@ def test_a_second_refresh_lands_no_message_twice(spark, awkward_dir):
     assert refresh() == refresh()
 
 
+def test_a_refresh_stores_every_paired_ping_as_compressed_csv(spark, awkward_dir):
+    data = DataFolder(spark, awkward_dir)
+    stores = data.table("orders_source"), data.table("inventory_docs")
+    *_, pings = refresh_from_sources(data.lake, *stores, data.topic("status"), data.topic("gps"))
+    rows = []
+    for part in Path(data.lake.folder("curated", "gps").removeprefix("file:")).glob("part-*"):
+        with gzip.open(part, "rt", newline="") as file:
+            rows += csv.DictReader(file)
+    table = data.lake.curated("gps").read()
+    assert len(rows) == pings.rows_written == table.count() and list(rows[0]) == table.columns
+
+
 def test_status_files_load_once_however_they_are_shared(
     spark, awkward_dir, crash_before_commit, monkeypatch
 ):

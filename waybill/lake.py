@@ -32,5 +32,6 @@ class Lake:
     def landing(self, dataset: str) -> CsvFolder:
         return csv_landing(self.spark, dataset, self.folder("landing", dataset))
 
-    def curated(self, dataset: str) -> CuratedFolder:
-        return CuratedFolder(self.spark, self.folder("curated", dataset), self.curated_format)
+    def curated(self, dataset: str, compressed: bool = False) -> CuratedFolder:
+        folder = self.folder("curated", dataset)
+        return CuratedFolder(self.spark, folder, self.curated_format, compressed)

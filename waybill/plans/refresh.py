@@ -10,6 +10,7 @@ from waybill.lake import Lake
 from waybill.plans.curate import curate_all
 from waybill.plans.extract import snapshot_inventory, snapshot_orders
 from waybill.session import run_together
+from waybill.sinks.curated import CuratedFolder
 from waybill.streaming.landing import land_messages, messages_read
 from waybill.streaming.runs import StreamRun
 
@@ -32,12 +33,19 @@ def refresh_from_sources(
     status_topic: DataFrame,
     gps_topic: DataFrame,
     run_time: datetime | None = None,
+    compress_pings: bool = True,
 ) -> list[Refreshed]:
     """Snapshot both stores and drain both topics, all at once, then curate what has landed.
 
     The topics resume from their checkpoints, so a rerun lands no message twice.
+
+    Over the whole history, each ping is repeated for every event of its courier. So that table's
+    CSV parts are gzipped, unless ``compress_pings`` is off.
     """
 
+    def curated(dataset: str) -> CuratedFolder:
+        return lake.curated(dataset, compressed=compress_pings and dataset == "gps")
+
     def drain(topic: str, messages: DataFrame) -> int:
         run = StreamRun.drain(lake.folder("checkpoints", f"land-{topic}"))
         land_messages(messages, topic, lake, run)
@@ -52,7 +60,7 @@ def refresh_from_sources(
         partial(snapshot_orders, orders, lake.folder("landing", "orders"), run_time),
         partial(snapshot_inventory, documents, lake.folder("landing", "inventory"), run_time),
     )
-    stages = curate_all(lake.landing, lake.curated, all_event_files=True)
+    stages = curate_all(lake.landing, curated, all_event_files=True)
     return [
         Refreshed(stage.dataset, in_source, stage.rows_loaded, stage.rows_written)
         for stage, in_source in zip(stages, source_rows, strict=True)

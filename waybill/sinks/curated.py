@@ -36,10 +36,14 @@ class CuratedFolder:
     """A folder whose CSV or Parquet files hold the current rows of a table, and no others.
 
     A hidden file beside them keeps the column types, which CSV loses, and the number of rows.
+    If ``compressed``, CSV parts are written as ``.csv.gz``; both kinds are read alike.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "csv"):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "csv", compressed: bool = False
+    ):
         self.spark, self._folder, self._format = spark, Folder(spark, path), file_format
+        self._codec = {"compression": "gzip"} if compressed and file_format == "csv" else {}
 
     def __str__(self) -> str:
         return self._folder.path
@@ -60,7 +64,7 @@ class CuratedFolder:
         written, options = Observation(), _WRITE_OPTIONS.get(self._format, {})
         with replacing(self.spark, str(self)) as draft:
             counted = rows.observe(written, F.count("*").alias("rows"))
-            counted.write.save(draft.path, self._format, **options)
+            counted.write.save(draft.path, self._format, **options, **self._codec)
             description = written.get | {"schema": rows.schema.jsonValue()}
             draft.create(_DESCRIPTION, json.dumps(description))
         return written.get["rows"]
