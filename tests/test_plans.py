@@ -115,3 +115,11 @@ def test_a_hot_courier_leaves_no_task_with_much_more_to_pair(
         sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == pings.join(events, "courier_id", "left").count()
     assert max(sizes) <= 4 * sum(sizes) / 32
+
+
+def test_transitions_are_not_worked_out_in_the_tasks_of_the_order_join(
+    spark, awkward_dir, many_tasks, final_plan
+):
+    plan = re.sub(r"#\d+L?", "", final_plan(queries.status_transitions(spark, awkward_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert {"order_id, status, ts", "order_id, _block"} <= set(shuffles)

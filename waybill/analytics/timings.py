@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waybill import schemas
 from waybill.functions.text import event_rank
 from waybill.functions.times import seconds_between
+from waybill.operators.rows import shared
 from waybill.operators.timelines import BLOCK, time_block, with_previous
 
 PERCENTILES = (50, 90, 99)
@@ -36,7 +37,9 @@ def order_milestones(events: DataFrame) -> DataFrame:
 
 def status_transitions(events: DataFrame) -> DataFrame:
     """How often, and how fast, orders go from each status to the next; null is the start."""
-    distinct = events.dropna(subset="ts").select("order_id", "status", "ts").distinct()
+    # Large inputs come from a join by order. If Spark saw that, it would run every step below in
+    # the tasks of that join, each holding whole orders and all the sorts and hash tables at once.
+    distinct = shared(events.dropna(subset="ts").select("order_id", "status", "ts")).distinct()
     gap_s = seconds_between("previous.ts", "ts")
     linked = with_previous(
         distinct, ["order_id"], F.unix_seconds("ts"), ["status", "ts"], ties=[event_rank("status")]
