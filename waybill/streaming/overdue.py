@@ -7,17 +7,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from waybill.operators.skew import thin_copies
 from waybill.schemas import CLOSING_STATUSES
 from waybill.sinks.tables import Table
 from waybill.streaming import events, runs
+from waybill.streaming.keyed import changes_by_key
 from waybill.streaming.runs import StreamRun
 
 ALLOWED_S = 1800
 
-_ALERT = ["courier_id", "pickup_s", "is_overdue"]
+_ALERT = ["order_id", "courier_id", "pickup_s", "is_overdue"]
 _STORED = "order_id long, courier_id string, pickup_s long, is_overdue boolean"
 _STATE = "courier_id string, pickup_s long, is_overdue boolean, closings array<long>, last_s long"
 
@@ -48,15 +49,8 @@ def raise_alerts(
             F.when(status == "picked_up", F.col("courier_id")).alias("courier_id"),
         )
     )
-    update = partial(_update, memory_s=memory_s)
-    changes = (
-        thin_copies(facts)
-        .withWatermark("ts", f"{memory_s} seconds")
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            update, _STORED, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    orders = thin_copies(facts).withWatermark("ts", f"{memory_s} seconds").groupBy("order_id")
+    changes = changes_by_key(orders, partial(_update, memory_s=memory_s), _STORED, _STATE)
     writer = changes.writeStream.outputMode("update").foreachBatch(partial(runs.add_once, target))
     run.execute(writer, has_timers=True)
 
@@ -99,7 +93,7 @@ def _update(
         state.setTimeoutTimestamp(max(1000 * wake_s, 1))
     alert = courier, pickup_s, is_overdue
     if (is_overdue or was_overdue) and alert != tuple(before[:3]):
-        yield pd.DataFrame([alert], columns=_ALERT).assign(order_id=key[0])
+        yield pd.DataFrame([(*key, *alert)], columns=_ALERT)
 
 
 def _outermost(closings: list[int]) -> list[int]:

@@ -6,10 +6,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
 from waybill.sinks.tables import Table
 from waybill.streaming import events
+from waybill.streaming.keyed import changes_by_key
 from waybill.streaming.runs import StreamRun, keep_updated
 
 MAX_SILENCE_S = 600
@@ -39,14 +40,8 @@ def track_sessions(messages: DataFrame, target: Table, run: StreamRun) -> None:
         seconds.alias("last_s"),
         F.lit(1).cast("long").alias("pings"),
     )
-    changes = (
-        pieces.mapInArrow(_fold_slots, pieces.schema)
-        .groupBy("courier_id")
-        .applyInPandasWithState(
-            _update, _STORED, _STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    keep_updated(changes, target, run)
+    couriers = pieces.mapInArrow(_fold_slots, pieces.schema).groupBy("courier_id")
+    keep_updated(changes_by_key(couriers, _update, _STORED, _STATE), target, run)
 
 
 def read_sessions(table: Table) -> DataFrame:
