@@ -207,3 +207,13 @@ def test_upserts_keep_the_latest_row_of_each_key_through_compaction(spark, tmp_p
         table.add(small_table(spark, [(None, step), (step, step)], "key int, value int"), step=step)
     assert bag(table.read()) == bag([(None, 3), (0, 0), (1, 1), (2, 2), (3, 3)])
     assert (len(table.superseded()), table.notes()) == (3, {"step": 3})
+
+
+def test_what_one_task_wrote_to_a_curated_folder_is_read_by_several(spark, tmp_path):
+    table = CuratedFolder(spark, str(tmp_path / "notes"))
+    table.replace(spark.range(750_000, numPartitions=1).withColumn("note", F.lit("two\nlines")))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        whole = table.read().where(F.col("note") == "two\nlines")
+        tasks = whole.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 750_000 and max(sizes) <= 250_000

@@ -20,8 +20,9 @@ CSV_WRITE = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Fields may hold line breaks, so a reader cannot split a part. This keeps parts task-sized.
-    "maxRecordsPerFile": "5000000",
+    # Fields may hold line breaks, so a reader cannot split a part. With rows of up to 500 bytes,
+    # this keeps a part within the 128 MB that Spark gives to a task.
+    "maxRecordsPerFile": "250000",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
