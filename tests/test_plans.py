@@ -117,6 +117,16 @@ def test_a_hot_courier_leaves_no_task_with_much_more_to_pair(
     assert max(sizes) <= 4 * sum(sizes) / 32
 
 
+def test_the_tasks_that_pair_pings_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "PAIRS_PER_TASK", 1000, raising=False)
+    pings = spark.range(6000).selectExpr("string(id % 200) AS courier_id", "id AS event_time")
+    events = spark.range(1000).selectExpr("string(id % 200) AS courier_id", "id AS ts")
+    paired = cleaning.pair_pings_with_events(pings, events)
+    tasks = paired.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= 2000
+
+
 def test_transitions_are_not_worked_out_in_the_tasks_of_the_order_join(
     spark, awkward_dir, many_tasks, final_plan
 ):

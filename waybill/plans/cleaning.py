@@ -3,6 +3,7 @@
 All but order deduplication work on streams too, so batch and live jobs share one set of rules.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from waybill.session import materialize_measured, task_count
 
 MAX_BUNDLE_EVENTS = 128
 EVENTS_PER_SALT = 100_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def latest_order_rows(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +106,7 @@ def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
     The output is pings times events per courier, sorted by courier and ping time. Couriers are
     salted by that product. To keep the sort small, events travel in bundles that are unpacked only
     after it; a bundle holds at most twice the events of the average ping, so that no task unpacks
-    much more than another.
+    much more than another. The number of tasks grows with the pairs.
     """
     events, tasks = events.dropna(subset="courier_id"), task_count(pings.sparkSession)
     pairs = F.col("pings") * F.greatest("events", F.lit(1))
@@ -113,6 +115,7 @@ def pair_pings_with_events(pings: DataFrame, events: DataFrame) -> DataFrame:
         numbers.total("pings"),
         numbers.total(pairs),
     )
+    tasks = max(tasks, math.ceil(pair_count / PAIRS_PER_TASK))
     size = min(max(2 * pair_count // max(ping_count, 1), 1), MAX_BUNDLE_EVENTS)
     bundles = Salts(load, "courier_id", EVENTS_PER_SALT, F.col("events")).bundle(events, size)
     salts = Salts(load, "courier_id", pair_count // (4 * tasks) + 1, pairs)
