stream_overdue_deliveries: hand Python fewer, cheaper columns

Symptom: Over nine tenths of the stream's CPU went to Python workers, though an order has only a few events.
Evidence: The stage that updates each order's state took 163 of 199 task seconds on 247,463 messages. PySpark converts every column to pandas and joins them up again once per order; there were six, and the dearest, a timestamp, was never read.
Fix: Send four columns: the order, its time in microseconds (still under the watermark), the kind of step and the courier. Alerts, timers and the stored state are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3278 -> 1921 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 214 -> 118 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 16983 -> 10950 s, shuffle 0.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 1173 -> 761 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 3801 -> 1901 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 258 -> 120 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from waybill.streaming.runs import StreamRun
 
 ALLOWED_S = 1800
 
+_PICKUP, _CLOSING = "pickup", "closing"
 _ALERT = ["order_id", "courier_id", "pickup_s", "is_overdue"]
 _STORED = "order_id long, courier_id string, pickup_s long, is_overdue boolean"
 _STATE = "courier_id string, pickup_s long, is_overdue boolean, closings array<long>, last_s long"
@@ -37,19 +37,22 @@ def raise_alerts(
     last event, which must stay the same for the life of a checkpoint.
     """
     status = F.col("status")
+    step = F.when(status == "picked_up", _PICKUP).when(status.isin(*CLOSING_STATUSES), _CLOSING)
     facts = (
         events.status_events(messages)
         .where(events.is_timely("ts") & F.col("order_id").isNotNull())
         .select(
             "order_id",
             "ts",
-            F.unix_seconds("ts").alias("seconds"),
-            (status == "picked_up").alias("is_pickup"),
-            status.isin(*CLOSING_STATUSES).alias("is_closing"),
+            step.alias("step"),
             F.when(status == "picked_up", F.col("courier_id")).alias("courier_id"),
         )
     )
-    orders = thin_copies(facts).withWatermark("ts", f"{memory_s} seconds").groupBy("order_id")
+    timed = thin_copies(facts).withWatermark("ts", f"{memory_s} seconds")
+    # PySpark turns each column into pandas once per order, and a timestamp costs it the most. So
+    # the time goes as Spark holds it, in microseconds; the metadata keeps it under the watermark.
+    micros = F.unix_micros("ts").alias("micros", metadata=timed.schema["ts"].metadata)
+    orders = timed.select("order_id", micros, "step", "courier_id").groupBy("order_id")
     changes = changes_by_key(orders, partial(_update, memory_s=memory_s), _STORED, _STATE)
     writer = changes.writeStream.outputMode("update").foreachBatch(partial(runs.add_once, target))
     run.execute(writer, has_timers=True)
@@ -71,14 +74,15 @@ def _update(
     before = state.get if state.exists else (None, None, False, [], 0)
     courier, pickup_s, was_overdue, closings, last_s = before
     for facts in filter(len, frames):
-        seconds, is_pickup = facts["seconds"].to_numpy(np.int64), facts["is_pickup"].to_numpy(bool)
-        pickups = list(zip(seconds[is_pickup].tolist(), facts["courier_id"].to_numpy()[is_pickup]))
+        _, micros, steps, couriers = facts.to_numpy(object).T
+        seconds, is_pickup = micros // 1_000_000, steps == _PICKUP
+        pickups = list(zip(seconds[is_pickup], couriers[is_pickup]))
         if pickup_s is not None:
             pickups.append((pickup_s, courier))
         if pickups:
             pickup_s, courier = min(pickups, key=lambda p: (p[0], p[1] is None, p[1]))
-        closings = _outermost(closings + seconds[facts["is_closing"].to_numpy(bool)].tolist())
-        last_s = max(last_s, int(seconds.max()))
+        closings = _outermost(closings + seconds[steps == _CLOSING].tolist())
+        last_s = max(last_s, seconds.max())
 
     # The watermark trails the clock by the length of the memory, and so must the timers.
     watermark_s, wake_s, is_overdue = state.getCurrentWatermarkMs() // 1000, last_s, False
