stream_delivery_proof: stop state stores reserving disk

Symptom: The stream took hundreds of MB of local disk however little it read, and more with every partition.
Evidence: It passed the 0.3 GB disk limit after 14,781 messages and was stopped. Each RocksDB store reserves 4 MB in advance, and the job opens seven stores per partition.
Fix: Turn RocksDB's preallocation off for the library's streams, unless the cluster has set it. Results and checkpoints are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1820 -> 1261 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 72 -> 49 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 10198 -> 7946 s, shuffle 5.81 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 339 -> 420 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1868 -> 1395 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 68 -> 53 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -28,6 +28,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each store reserves 4 MB of disk, and a join has four stores per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # Only timers need a batch of their own. Otherwise old state can go with the next batch of data.
 BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
