@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.comparing import bag
 from waybill import schemas
 from waybill.analytics.file_audits import infer_column_types, json_field_census
+from waybill.functions import json_values
 from waybill.operators.decoding import decode_messages
 from waybill.operators.rows import small_table
 from waybill.plans.extract import flatten_documents
@@ -92,6 +94,15 @@ def test_fields_are_decoded_by_exact_name_and_the_last_repeat_counts(spark):
     assert decode(spark, expected, schemas.PING) == expected
 
 
+def test_strings_are_read_without_parsing_their_message_again(spark):
+    texts = {'{"a": "K1"}': "K1", '{"a": "5.0"}': "5.0", '{"a": ""}': None, "{}": None, None: None}
+    rows = small_table(spark, zip(texts), "source string").repartition(2)
+    value = json_values.member(F.parse_json("source"), "a")
+    unreadable = F.raise_error("source").cast("string")
+    written = rows.select("source", json_values.as_written(value, unreadable, "a"))
+    assert bag(written) == bag(texts.items())
+
+
 def test_only_faults_that_leave_no_doubt_are_repaired(spark):
     repairable = {
         b'[{"lat": 1}]': ("unwrapped", '{"lat": 1}'),

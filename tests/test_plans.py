@@ -46,6 +46,12 @@ def test_decoding_is_one_stage_of_generated_code(spark, awkward_dir, final_plan)
     assert all("*(1)" in line for line in operators) and "FileScan" in scan
 
 
+def test_decoding_looks_up_each_field_once(spark, awkward_dir, final_plan):
+    messages = DataFolder(spark, awkward_dir).table("gps_messages")
+    plan = final_plan(decode_messages(messages, schemas.PING))
+    assert [plan.count(f'$["{name}"]') for name in schemas.PING.names] == [1, 1, 1, 1]
+
+
 def test_repeated_orders_are_trimmed_before_the_shuffle(spark, awkward_dir, final_plan):
     plan = final_plan(DataFolder(spark, awkward_dir).views.orders)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

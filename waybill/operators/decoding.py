@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from waybill.functions import json_values
-from waybill.operators.rows import with_computed
+from waybill.operators.rows import column_named, with_computed
 
 
 def with_json(rows: DataFrame, source: Column, name: str) -> DataFrame:
@@ -34,11 +34,11 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     A wrongly typed field is null and leaves the others readable; extra fields are ignored.
     """
     text, document = F.col("payload").cast("string"), F.col("_json")
-    parsed = with_json(messages, text, "_json")
+    members = {f"_member_{name}": json_values.member(document, name) for name in schema.names}
+    parsed = with_json(messages, text, "_json").withColumns(members)
 
     values, mistyped = {}, F.lit(False)
-    for field in schema:
-        member = json_values.member(document, field.name)
+    for field, member in zip(schema, map(column_named, members)):
         if field.dataType == StringType():
             values[field.name] = json_values.as_written(member, text, field.name)
         else:
