refresh_from_sources: count rows in the passes that use them

Symptom: Both stores and all four landed datasets were read one more time only to count their rows.
Evidence: A refresh of 1.8 million source rows read 9,346,572. Six of its jobs were plain counts, and the one for orders repeated the windows and shuffles that rebuild multi-line CSV records.
Fix: Take the counts from the snapshot and curation passes. They stay exact when a sort or a retry reads a partition again; a separate count remains for uneven re-reads, a branch that Spark drops as empty, and an order snapshot that already exists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2368 -> 1622 s, shuffle 1.77 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 7.41 GB, longest task 61 -> 24 s, peak JVM execution memory of a task 210 -> 352 MB; at 6 GB of input CPU 10890 -> 6963 s, shuffle 10.59 -> 8.95 GB, spill 4.22 -> 4.22 GB, read 49.92 -> 44.65 GB, longest task 163 -> 37 s, peak JVM execution memory of a task 1177 -> 1445 MB; with hot keys, at 1 GB of input CPU 2392 -> 1499 s, shuffle 1.76 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 7.36 GB, longest task 72 -> 19 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -6,7 +6,6 @@ jobs take ``all_files=True`` to rebuild the whole history.
 
 import logging
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.rows import sort_evenly
 from waybill.plans import cleaning
-from waybill.session import run_together
+from waybill.session import counted_in_passing, run_together
 from waybill.sinks.curated import CuratedFolder
 from waybill.sources.landing import Landing, Landings
 
@@ -103,11 +102,12 @@ def _curate(
 ) -> Curated:
     input_file = None if all_files else landing.newest()
     loaded = landing.read(None if all_files else [input_file]).drop("file_name")
+    loaded, count_loaded = counted_in_passing(loaded)
     untimed = Observation()
     # Observed after any sort, whose sampling pass would otherwise be counted too.
     rows = clean(loaded).observe(untimed, F.count_if(F.isnull(time_column)).alias("rows"))
-    write = partial(target.replace, rows)
-    rows_loaded, rows_written = run_together(target.spark, loaded.count, write)
+    rows_written = target.replace(rows)
+    rows_loaded = count_loaded()
     log.info("Loaded %d %s rows from %s", rows_loaded, dataset, input_file or landing)
     log.info("Wrote %d %s rows to %s", rows_written, dataset, target)
     return Curated(dataset, input_file, rows_loaded, rows_written, untimed.get["rows"])

@@ -6,10 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from waybill.files import Folder
 from waybill.lake import Lake
 from waybill.plans.curate import curate_all
 from waybill.plans.extract import snapshot_inventory, snapshot_orders
-from waybill.session import run_together
+from waybill.session import counted_in_passing, run_together
 from waybill.sinks.curated import CuratedFolder
 from waybill.streaming.landing import land_messages, messages_read
 from waybill.streaming.runs import StreamRun
@@ -46,19 +47,29 @@ def refresh_from_sources(
     def curated(dataset: str) -> CuratedFolder:
         return lake.curated(dataset, compressed=compress_pings and dataset == "gps")
 
+    def extract_orders() -> int:
+        folder = lake.folder("landing", "orders")
+        earlier = {entry.name for entry in Folder(lake.spark, folder).entries()}
+        snapshot = snapshot_orders(orders, folder, run_time)
+        # A snapshot that already has this stamp is kept, and then nothing has read the source.
+        return orders.count() if snapshot.file_name in earlier else snapshot.row_count
+
+    def extract_inventory() -> int:
+        counted, count = counted_in_passing(documents)
+        snapshot_inventory(counted, lake.folder("landing", "inventory"), run_time)
+        return count()
+
     def drain(topic: str, messages: DataFrame) -> int:
         run = StreamRun.drain(lake.folder("checkpoints", f"land-{topic}"))
         land_messages(messages, topic, lake, run)
         return messages_read(lake.spark, run)
 
-    *source_rows, _, _ = run_together(
+    source_rows = run_together(
         lake.spark,
-        orders.count,
-        documents.count,
+        extract_orders,
+        extract_inventory,
         partial(drain, "status", status_topic),
         partial(drain, "gps", gps_topic),
-        partial(snapshot_orders, orders, lake.folder("landing", "orders"), run_time),
-        partial(snapshot_inventory, documents, lake.folder("landing", "inventory"), run_time),
     )
     stages = curate_all(lake.landing, curated, all_event_files=True)
     return [

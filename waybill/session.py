@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.files import Folder, literal_path
 
@@ -124,6 +127,31 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
     return materialize(observed), *map(observation.get.get, names)
 
 
+def counted_in_passing(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, and a function that gives their number. Call it only after a job has used them.
+
+    An observation counts a partition again whenever it is read again, for the sample of a sort or
+    in a retry. So it also notes each start of a partition, and if they were not all read equally
+    often, or none was, the rows get a count of their own.
+    """
+    observation, row_id = Observation(), f"_row_{uuid.uuid4().hex}"
+    numbered = rows.withColumn(row_id, F.monotonically_increasing_id())
+    # The lower 33 bits of the id number the rows within their partition.
+    starts = F.collect_list(F.when(F.col(row_id) % 2**33 == 0, F.col(row_id)))
+    observed = numbered.observe(observation, F.count("*").alias("rows"), starts.alias("starts"))
+
+    def count() -> int:
+        try:
+            seen = observation.get
+        except Py4JJavaError:
+            # Spark drops a branch that turns out empty, and its observation with it.
+            return rows.count()
+        passes = set(Counter(seen.get("starts")).values())
+        return seen["rows"] // passes.pop() if len(passes) == 1 else rows.count()
+
+    return observed.drop(row_id), count
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent jobs at the same time. All of them finish before a failure is raised."""
     with ThreadPoolExecutor(len(jobs)) as pool:
